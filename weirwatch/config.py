@@ -51,8 +51,9 @@ class ForestParams:
 class BoostParams:
     """Multi-class gradient boosting.
 
-    ``overlap`` is the number of rounds whose trees grow at the same time. At 1 a round takes one
-    pass over the data per tree level; at ``max_depth`` every pass completes a round.
+    ``overlap`` is the number of rounds whose trees grow at the same time. At 1 a round takes a
+    pass over the data for each tree level and one for its leaves; above ``max_depth`` every pass
+    completes a round.
     """
 
     rounds: int = 100
@@ -63,12 +64,12 @@ class BoostParams:
     l2: float = 1.0
     min_child_hessian: float = 0.001
     max_bins: int = 64
-    overlap: int = 6
+    overlap: int = 8
     seed: int = 42
 
     def __post_init__(self) -> None:
         _require(self.rounds > 0 and self.overlap > 0, "rounds and overlap must be positive")
-        _require(1 <= self.max_depth <= 8, "max_depth must be from 1 to 8")
+        _require(1 <= self.max_depth <= 7, "max_depth must be from 1 to 7")
         _require(self.max_leaves is None or self.max_leaves > 1, "max_leaves must be above 1")
         _require(2 <= self.max_bins <= 256, "max_bins must be from 2 to 256")
         _require(0 < self.row_share <= 1, "row_share must be in (0, 1]")
@@ -97,6 +98,7 @@ class DriftParams:
     few_values: int = 5
     drifted_share: float = 0.5
     distance_threshold: float = 0.1
+    smallest_deviation: float = 0.001
 
 
 @dataclass(frozen=True)

@@ -3,6 +3,8 @@
 Spark orders NaN above infinity, so one comparison with infinity rules out both.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,6 +24,19 @@ def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
+def vector_of(elements: Iterable[str]) -> Column:
+    """An array of doubles with one SQL expression per element.
+
+    Spelled out like this the arithmetic is compiled, whereas ``transform`` interprets it.
+    """
+    return F.expr(f"CAST(array({', '.join(elements)}) AS array<double>)")
+
+
+def sql_double(value: float | None) -> str:
+    """A number as SQL text, without losing a digit."""
+    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
+
+
 def is_complete(vector: Column, width: int) -> Column:
     """Whether an array holds exactly ``width`` values, all finite. Never null.
 

@@ -1,9 +1,23 @@
-"""Conversions between Arrow list columns and numpy matrices."""
+"""Conversions between Arrow batches, their list columns and numpy matrices."""
+
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
 
+def in_tables(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Join consecutive batches into tables that have reached ``rows`` rows, and one of the rest."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= rows:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long lists as one row per list."""
     if isinstance(lists, pa.ChunkedArray):

@@ -8,6 +8,8 @@ from functools import cached_property
 
 import numpy as np
 
+_SMALL_TREE_NODES = 256
+
 
 @dataclass(frozen=True, eq=False)
 class Trees:
@@ -48,14 +50,34 @@ class Trees:
 
     def scores(self, vectors: np.ndarray) -> np.ndarray:
         """Per row and class: the margin of a boosted model, or the mean share in a forest."""
-        scores = np.zeros((len(vectors), self.n_classes))
-        width = self.value.shape[1]
-        for root, first in zip(self.roots, self.root_class):
-            leaves = np.full(len(vectors), root)
-            for rows, _, reached in self.walk(root, vectors):
-                leaves[rows] = reached
-            scores[:, first : first + width] += self.value.take(leaves, axis=0)
-        return scores * self.tree_weight
+        if self.is_forest:
+            shares = (self.value.take(self._leaves(root, vectors), axis=0) for root in self.roots)
+            return sum(shares) * self.tree_weight
+        columns = list(np.ascontiguousarray(vectors.T))
+        margins = np.zeros((self.n_classes, len(vectors)))
+        ends = [*self.roots[1:], len(self.value)]
+        for root, end, class_idx in zip(self.roots.tolist(), ends, self.root_class):
+            if end - root <= _SMALL_TREE_NODES:
+                margins[class_idx] += self.value[root:end].take(self._select(root, root, columns))
+            else:
+                margins[class_idx] += self.value.take(self._leaves(root, vectors))
+        return np.ascontiguousarray(margins.T)
+
+    def _leaves(self, root: int, vectors: np.ndarray) -> np.ndarray:
+        leaves = np.full(len(vectors), root)
+        for rows, _, reached in self.walk(root, vectors):
+            leaves[rows] = reached
+        return leaves
+
+    def _select(self, root: int, node: int, columns: list[np.ndarray]) -> np.ndarray:
+        """The leaf below ``node`` that each row would reach, as one byte counted from the root.
+
+        In a small tree, testing every split on whole columns is cheaper than following the rows.
+        """
+        if (feature := self.feature[node]) < 0:
+            return np.uint8(node - root)
+        left, right = (self._select(root, child, columns) for child in self.children[node].tolist())
+        return left + (columns[feature] >= self.threshold[node]).view(np.uint8) * (right - left)
 
     def probabilities(self, scores: np.ndarray) -> np.ndarray:
         weights = scores if self.is_forest else np.exp(scores - scores.max(axis=1, keepdims=True))

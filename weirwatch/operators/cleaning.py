@@ -6,22 +6,21 @@ Null, NaN and both infinities all count as missing.
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirwatch.functions.numbers import INFINITY, finite_or_null, is_finite
-from weirwatch.operators.columns import feature_values
-from weirwatch.operators.ordered import exact_quantiles
-from weirwatch.session import cut_lineage, literal_table
+from weirwatch.functions.numbers import finite_or_null, sql_double, vector_of
+from weirwatch.operators.distributions import order_statistics, sorted_runs
+from weirwatch.session import literal_table
 
 log = logging.getLogger(__name__)
 
-SKETCH_ACCURACY = 2_000
-_BRACKET = [0.5 - 2 / SKETCH_ACCURACY, 0.5 + 2 / SKETCH_ACCURACY]
+SINGLE_PASS_ROWS = 500_000
+BRACKET_ERROR = 0.002
 
 
 @dataclass(frozen=True)
@@ -36,7 +35,7 @@ class CleanFlows:
 def profile(vectors: DataFrame, names: Sequence[str], **extra: Column) -> DataFrame:
     """One row per feature with its counts, extremes and ``extra`` aggregates of ``value``."""
     found = (
-        feature_values(vectors)
+        vectors.select(F.posexplode("features").alias("feature_idx", "value"))
         .withColumn("value", finite_or_null(F.col("value")))
         .groupBy("feature_idx")
         .agg(
@@ -47,10 +46,7 @@ def profile(vectors: DataFrame, names: Sequence[str], **extra: Column) -> DataFr
             *[aggregate.alias(name) for name, aggregate in extra.items()],
         )
     )
-    listed = literal_table(
-        vectors.sparkSession, enumerate(names), "feature_idx int, column_name string"
-    )
-    return listed.join(F.broadcast(found), "feature_idx", "left").fillna(0, ["n_rows", "n_values"])
+    return _for_every_column(found, names).fillna(0, ["n_rows"])
 
 
 def drop_decisions(profiled: DataFrame, null_threshold: float = 0.5) -> DataFrame:
@@ -70,20 +66,14 @@ def drop_decisions(profiled: DataFrame, null_threshold: float = 0.5) -> DataFram
 def approximate_medians(
     vectors: DataFrame, names: Sequence[str], rank_error: float = 0.001
 ) -> DataFrame:
-    """A `profile` with ``median_value`` within ``rank_error`` of the middle, in one pass."""
-    sketch = F.percentile_approx("value", 0.5, math.ceil(2 / rank_error))
-    return profile(vectors, names, median_value=sketch)
+    """Every feature's ``median_value`` to within ``rank_error`` of its rank, from one pass."""
+    found = order_statistics(sorted_runs(vectors, rank_error=rank_error), [0.5])
+    return _for_every_column(found.select("feature_idx", "n_values", _midpoint(0, 1)), names)
 
 
 def exact_medians(vectors: DataFrame, names: Sequence[str]) -> DataFrame:
-    """``column_name``, ``n_values`` and the exact ``median_value`` of every feature."""
-    columns = _bracketed_profile(vectors, names)
-    medians = _medians_in_brackets(vectors, columns)
-    return literal_table(
-        vectors.sparkSession,
-        [(column.column_name, column.n_values, median) for column, median in zip(columns, medians)],
-        "column_name string, n_values bigint, median_value double",
-    )
+    """Every feature's ``n_values`` and exact ``median_value``."""
+    return _median_profile(vectors, names).drop("n_rows", "min_value", "max_value")
 
 
 def clean(
@@ -94,63 +84,53 @@ def clean(
     No row is removed; ``n_filled`` counts each row's replaced values. ``keep_all`` is for a fixed
     feature list: nothing is dropped, and a feature without any value is filled with 0.
     """
-    columns = _bracketed_profile(vectors, names, null_threshold)
-    medians = _medians_in_brackets(vectors, columns)
+    columns = sorted(drop_decisions(_median_profile(vectors, names), null_threshold).collect())
     dropped = {c.column_name: c.decision for c in columns if c.decision != "keep" and not keep_all}
-    kept = [column.feature_idx for column in columns if column.column_name not in dropped]
-    log.info("keeping %d of %d columns; dropped: %s", len(kept), len(names), dropped)
-
-    values = F.col("features")
-    if dropped:
-        values = F.transform(F.lit(kept).cast("array<int>"), lambda i: F.col("features")[i])
-    fills = F.lit([medians[i] or 0.0 for i in kept]).cast("array<double>")
-    rows = vectors.withColumn("features", values).withColumns(
-        {
-            "features": F.zip_with(
-                "features", fills, lambda value, fill: F.coalesce(finite_or_null(value), fill)
-            ),
-            "n_filled": len(kept) - F.array_size(F.filter("features", is_finite)),
-        }
+    fills = {c.feature_idx: c.median_value or 0.0 for c in columns if c.column_name not in dropped}
+    log.info("keeping %d of %d columns; dropped: %s", len(fills), len(names), dropped)
+
+    is_present = {i: f"abs(features[{i}]) < double('inf')" for i in fills}
+    filled = (f"if({is_present[i]}, features[{i}], {sql_double(fills[i])})" for i in fills)
+    gaps = vector_of(f"if({present}, 0D, 1D)" for present in is_present.values())
+    rows = vectors.withColumns(
+        {"features": vector_of(filled), "n_filled": F.array_size(F.array_remove(gaps, 0.0))}
     )
-    return CleanFlows(rows, [names[i] for i in kept], dropped)
-
+    return CleanFlows(rows, [names[i] for i in fills], dropped)
 
-def _bracketed_profile(
-    vectors: DataFrame, names: Sequence[str], null_threshold: float = 0.5
-) -> list[Row]:
-    """Per feature, in order: its drop decision and two sketched values around its median."""
-    bracket = F.percentile_approx("value", _BRACKET, SKETCH_ACCURACY)
-    columns = drop_decisions(profile(vectors, names, bracket=bracket), null_threshold).collect()
-    return sorted(columns, key=lambda column: column.feature_idx)
 
+def _median_profile(vectors: DataFrame, names: Sequence[str]) -> DataFrame:
+    """A `profile` with the exact ``median_value``; its extremes only show whether values differ.
 
-def _medians_in_brackets(vectors: DataFrame, columns: list[Row]) -> list[float | None]:
-    """Exact medians from a pass that only counts the values outside each bracket.
-
-    Just the 0.2% of values inside it are shuffled. A bracket that missed its median shows as an
-    infinite result, and the pass is then repeated with open brackets.
+    A large input is read twice so that little of it is stored or shuffled: a coarse pass brackets
+    each median, and the exact pass merely counts the values outside the bracket.
     """
-    unbounded = [-INFINITY, INFINITY]
-    medians = _select_medians(vectors, [column.bracket or unbounded for column in columns])
-    if all(median is None or math.isfinite(median) for median in medians):
-        return medians
-    return _select_medians(vectors, [unbounded] * len(columns))
-
-
-def _select_medians(vectors: DataFrame, brackets: list[list[float]]) -> list[float | None]:
-    value, feature = F.col("value"), F.col("feature_idx")
-    lows, highs = (F.lit([pair[end] for pair in brackets]).cast("array<double>") for end in (0, 1))
-    coarse = (
-        F.when(value < lows[feature], -INFINITY)
-        .when(value > highs[feature], INFINITY)
-        .otherwise(value)
-    )
-    counts = (
-        feature_values(vectors)
-        .where(is_finite(value))
-        .groupBy(feature, coarse.alias("value"))
-        .agg(F.count("*").alias("weight"))
+    n_rows = vectors.count()
+    limits = _brackets(vectors, len(names)) if n_rows > SINGLE_PASS_ROWS else None
+    found = order_statistics(sorted_runs(vectors, limits=limits), [0, 0.5, 1]).select(
+        "feature_idx",
+        "n_values",
+        F.array_min("neighbours").alias("min_value"),
+        F.array_max("neighbours").alias("max_value"),
+        _midpoint(2, 3),
     )
-    found = exact_quantiles(cut_lineage(counts), ["feature_idx"], {"median": 0.5})
-    medians = {row.feature_idx: row["median"] for row in found.collect()}
-    return [medians.get(position) for position in range(len(brackets))]
+    return _for_every_column(found, names).withColumn("n_rows", F.lit(n_rows))
+
+
+def _brackets(vectors: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each feature, a number that is surely below its middle values and one surely above."""
+    coarse = sorted_runs(vectors, rank_error=BRACKET_ERROR)
+    low, high = np.zeros((2, width))
+    for feature in order_statistics(coarse, [0.5, 0.5 + 2 * BRACKET_ERROR]).collect():
+        low[feature.feature_idx], *_, high[feature.feature_idx] = feature.neighbours
+    return np.nextafter(low, -np.inf), np.nextafter(high, np.inf)
+
+
+def _midpoint(first: int, second: int) -> Column:
+    lower, upper = F.col("neighbours")[first], F.col("neighbours")[second]
+    return F.when(lower == upper, lower).otherwise(lower / 2 + upper / 2).alias("median_value")
+
+
+def _for_every_column(per_feature: DataFrame, names: Sequence[str]) -> DataFrame:
+    schema = "feature_idx int, column_name string"
+    listed = literal_table(per_feature.sparkSession, enumerate(names), schema)
+    return listed.join(per_feature, "feature_idx", "left").fillna(0, ["n_values"])

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, NumericType
 
+from weirwatch.functions.numbers import vector_of
 from weirwatch.functions.text import WHITE_SPACE, clean_label
 
 
@@ -35,7 +36,7 @@ def numeric_columns(flows: DataFrame, kind: type = NumericType) -> list[str]:
 
 def value_array(names: Sequence[str]) -> Column:
     """The named columns as one array of doubles."""
-    return F.expr(f"CAST(array({', '.join(f'double({quoted(n)})' for n in names)}) AS array<double>)")
+    return vector_of(f"double({quoted(name)})" for name in names)
 
 
 def as_vectors(flows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -55,11 +56,6 @@ def labelled(flows: DataFrame) -> DataFrame:
     return flows.where(F.col("label").isNotNull())
 
 
-def feature_values(vectors: DataFrame, *keep: str) -> DataFrame:
-    """One row per flow and feature: ``feature_idx`` and ``value``."""
-    return vectors.select(*keep, F.posexplode("features").alias("feature_idx", "value"))
-
-
 def name_at(names: Sequence[str], position: Column) -> Column:
     """The entry of a short list at a position counted from 0; null outside the list."""
     return F.get(F.lit(list(names)).cast("array<string>"), position)

@@ -1,26 +1,27 @@
 """Two-sample drift tests between baseline flows and current traffic, feature by feature.
 
-Both sides are raw, unstandardised values. They are reduced to counts per distinct value first, so
-a value that most flows share is one row, and a feature's values are ranked across many tasks.
+Both sides are raw, unstandardised values. ``baseline`` comes as the runs of
+`weirwatch.operators.distributions.sorted_runs`, so that it can be stored and used again;
+``current`` is distinct live flows with complete vectors.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirwatch.config import DriftParams
-from weirwatch.functions.numbers import is_complete, is_finite, ratio_or_zero
+from weirwatch.functions.numbers import is_complete, ratio_or_zero
 from weirwatch.functions.p_values import chi_square_tail, kolmogorov_tail
-from weirwatch.operators.columns import feature_values
-from weirwatch.operators.ordered import running_totals
+from weirwatch.kernels import gaps
+from weirwatch.operators.distributions import RANGE, Ranges, sorted_runs
 from weirwatch.session import broadcast_if_small
 
-SMALLEST_DEVIATION = 0.001
-_SIDES = ["baseline", "current"]
+_COMPARED = "n_current bigint, n_matched bigint, n_unseen bigint, chi_square double, ks_d double"
+_MEASURED = """feature_idx int, n_distinct bigint, divergence double, area double,
+    baseline_share double, current_share double, mean double, scatter double"""
 
 
 def newest_flows(flows: DataFrame, width: int, size: int, per: Sequence[str] = ()) -> DataFrame:
@@ -40,54 +41,44 @@ def newest_flows(flows: DataFrame, width: int, size: int, per: Sequence[str] = (
     return valid.join(broadcast_if_small(winners), "live_id").dropDuplicates(["live_id"])
 
 
-def value_counts(vectors: DataFrame, *keys: str) -> DataFrame:
-    """How often (``n``) each finite value of each feature occurs."""
-    values = feature_values(vectors, *keys).where(is_finite(F.col("value")))
-    return values.groupBy(*keys, "feature_idx", "value").agg(F.count("*").alias("n"))
-
-
 def ks_tests(
     baseline: DataFrame, current: DataFrame, params: DriftParams = DriftParams()
 ) -> DataFrame:
     """The asymptotic Kolmogorov-Smirnov test of every feature that has values on either side."""
-    ranked = running_totals(
-        _counts_by_side(_both_sides(baseline, current)), ["feature_idx"], ["value"], _SIDES
-    )
     return (
-        ranked.groupBy("feature_idx")
-        .agg(*_side_sizes(), F.max(_gap_at_value()).alias("ks_d"))
+        ks_distances(baseline, current)
         .withColumn("p_value", _ks_p_value())
         .withColumn("drifted", _is_significant(params))
     )
 
 
-def chi_square_tests(
-    baseline: DataFrame, current: DataFrame, params: DriftParams = DriftParams()
+def ks_distances(
+    baseline: DataFrame, current: DataFrame, keys: Sequence[str] = (), rank_error: float = 0.0
 ) -> DataFrame:
-    """Pearson's test of the features with few distinct values and values on both sides.
+    """Each group's Kolmogorov-Smirnov distance ``ks_d`` on every feature.
 
-    A distinct-count sketch first rules out the features that are nowhere near few-valued, so that
-    their values are never shuffled.
+    It is off by at most ``rank_error`` plus the rank error of the baseline's runs.
     """
-    values = _both_sides(baseline, current)
-    candidates = (
-        values.groupBy("feature_idx")
-        .agg(F.approx_count_distinct("value").alias("roughly"))
-        .where(F.col("roughly") <= 4 * params.few_values)
-    )
+    found = _statistics(baseline, _grouped_runs(current, keys, rank_error), keys, few_values=0)
+    return found.select(*keys, "feature_idx", "n_baseline", "n_current", "ks_d")
+
+
+def chi_square_tests(
+    baseline: DataFrame, current: DataFrame, params: DriftParams = DriftParams()
+) -> DataFrame:
+    """Pearson's test of the features with few distinct values and values on both sides."""
+    counts = _few_value_counts(_both_sides(baseline, sorted_runs(current)), params.few_values)
     feature = Window.partitionBy("feature_idx")
+    n, m = (F.col(name).cast("double") for name in ("n_baseline", "n_current"))
+    term = gaps.chi_square_term(F.col("baseline"), F.col("current"), n, m)
     return (
-        _counts_by_side(values.join(F.broadcast(candidates), "feature_idx", "left_semi"))
-        .withColumns({f"{side}_total": F.sum(side).over(feature) for side in _SIDES})
-        .where(_has_both_sides())
-        .groupBy("feature_idx")
-        .agg(
-            F.count("*").cast("int").alias("n_distinct"),
-            *_side_sizes(),
-            F.sum(_chi_square_term()).alias("chi_square"),
-        )
+        counts.withColumns({f"n_{side}": F.sum(side).over(feature) for side in _by_side("n")})
+        .where((n > 0) & (m > 0))
+        .groupBy("feature_idx", "n_baseline", "n_current")
+        .agg(_distinct_if_few().cast("int").alias("n_distinct"), F.sum(term).alias("chi_square"))
         .where(F.col("n_distinct") <= params.few_values)
-        .withColumn("p_value", chi_square_tail(F.col("chi_square"), F.col("n_distinct") - 1))
+        .select("feature_idx", "n_distinct", "n_baseline", "n_current", "chi_square")
+        .withColumn("p_value", _chi_square_p_value())
         .withColumn("drifted", _is_significant(params))
     )
 
@@ -97,111 +88,48 @@ def distances(
 ) -> DataFrame:
     """The size of each feature's drift, which unlike a p-value does not grow with the row count.
 
-    Few-valued features get the Jensen-Shannon distance. The others get the Wasserstein distance in
-    baseline deviations, summed by parts so that no row needs its successor's value.
+    Few-valued features get the Jensen-Shannon distance, the others the Wasserstein distance in
+    baseline deviations.
     """
-    value = F.col("value")
-    counts = _counts_by_side(_both_sides(baseline, current))
-    ranked = running_totals(
-        counts.withColumn("mass", F.col("baseline") * value),
-        ["feature_idx"],
-        ["value"],
-        [*_SIDES, "mass"],
-    )
-    p, q = (F.col(side) / F.col(f"{side}_total") for side in _SIDES)
-    divergence = sum(F.when(s > 0, s * F.log(2 * s / (p + q)) / 2).otherwise(0.0) for s in (p, q))
-    variance = p * (value - F.col("mass_total") / F.col("baseline_total")) ** 2
-    deviation = F.greatest(F.sqrt(F.sum(variance)), F.lit(SMALLEST_DEVIATION))
-    area = F.abs(F.sum(value * (_gap_below_value() - _gap_at_value())))
-    is_few_valued = F.count("*") <= params.few_values
+    ranges = Ranges.of(_both_sides(baseline, sorted_runs(current))).with_offsets(**_by_side("n"))
+    share, mean = F.col("baseline_share"), F.col("mean")
+    variance = F.sum(F.col("scatter") + share * (mean - F.col("centre")) ** 2)
+    deviation = F.greatest(F.sqrt(variance), F.lit(params.smallest_deviation))
+    is_few_valued = F.sum("n_distinct") <= params.few_values
     return (
-        ranked.where(_has_both_sides())
+        ranges.runs.groupBy(*RANGE)
+        .applyInArrow(gaps.measure_distances, _MEASURED)
+        .withColumn("centre", F.sum(share * mean).over(Window.partitionBy("feature_idx")))
         .groupBy("feature_idx")
         .agg(
             F.when(is_few_valued, "jensen_shannon").otherwise("wasserstein").alias("method"),
-            F.when(is_few_valued, F.sqrt(F.abs(F.sum(divergence))))
-            .otherwise(area / deviation)
+            F.when(is_few_valued, F.sqrt(F.abs(F.sum("divergence"))))
+            .otherwise(F.abs(F.sum("area")) / deviation)
             .alias("distance"),
+            ((F.sum(share) > 0) & (F.sum("current_share") > 0)).alias("has_both_sides"),
         )
+        .where("has_both_sides")
+        .drop("has_both_sides")
         .withColumn("drifted", F.col("distance") >= params.distance_threshold)
     )
 
 
-def approximate_ks(
-    baseline: DataFrame, current: DataFrame, keys: Sequence[str], error: float = 0.02
-) -> DataFrame:
-    """Each group's Kolmogorov-Smirnov distance within ``error``, from quantile sketches alone."""
-    n_quantiles = math.ceil(1.5 / error)
-    ranks = [(i + 0.5) / n_quantiles for i in range(n_quantiles)]
-
-    def sketch(vectors: DataFrame, groups: Sequence[str], side: str, step: int) -> DataFrame:
-        quantiles = F.percentile_approx("value", ranks, math.ceil(10 / error))
-        steps = F.transform(quantiles, lambda q: F.struct(q.alias("at"), F.lit(step).alias("by")))
-        values = feature_values(vectors, *groups).where(is_finite(F.col("value")))
-        return values.groupBy(*groups, "feature_idx").agg(
-            F.count("*").alias(f"n_{side}"), steps.alias(side)
-        )
-
-    def walk(so_far: Column, step: Column) -> Column:
-        settled = F.when(step["at"] != so_far["at"], F.abs(so_far["gap"]))
-        return F.struct(
-            step["at"].alias("at"),
-            (so_far["gap"] + step["by"]).alias("gap"),
-            F.greatest(so_far["widest"], settled).alias("widest"),
-        )
-
-    start = F.expr("named_struct('at', double(null), 'gap', 0, 'widest', 0)")
-    widest = F.aggregate(F.sort_array(F.concat(*_SIDES)), start, walk)["widest"]
-    return (
-        sketch(current, keys, "current", -1)
-        .join(F.broadcast(sketch(baseline, [], "baseline", 1)), "feature_idx", "left")
-        .fillna(0, ["n_baseline"])
-        .select(*keys, "feature_idx", "n_baseline", "n_current", (widest / n_quantiles).alias("ks_d"))
-    )
-
-
 def feature_tests(
-    baseline_counts: DataFrame,
+    baseline: DataFrame,
     current: DataFrame,
-    keys: Sequence[str],
+    keys: Sequence[str] = (),
     params: DriftParams = DriftParams(),
 ) -> DataFrame:
-    """Test every feature of every group of current flows against the same `value_counts`.
+    """Test every feature of every group of current flows against the same baseline.
 
-    Few-valued features get Pearson's test and the others Kolmogorov-Smirnov. Both statistics
-    follow from the baseline's rank at the group's own values, so the baseline is ranked once and
-    never repeated per group.
+    Few-valued features get Pearson's test and the others Kolmogorov-Smirnov.
     """
-    counts = value_counts(current, *keys).withColumnRenamed("n", "current")
-    ranked = running_totals(counts, [*keys, "feature_idx"], ["value"], ["current"])
-    baseline_ranks = running_totals(
-        baseline_counts.unionByName(ranked.select("feature_idx", "value", F.lit(0).alias("n")))
-        .groupBy("feature_idx", "value")
-        .agg(F.sum("n").alias("baseline"), (F.sum("n") > 0).cast("int").alias("distinct")),
-        ["feature_idx"],
-        ["value"],
-        ["baseline", "distinct"],
-    )
-    n, m = F.max("baseline_total"), F.max("current_total")
-    baseline_only_terms = (n - F.sum("baseline")) * F.try_divide(m, n)
     is_few_valued = F.col("n_distinct") <= params.few_values
+    p_value = F.when(is_few_valued, _chi_square_p_value()).otherwise(_ks_p_value())
     return (
-        ranked.join(baseline_ranks, ["feature_idx", "value"])
-        .groupBy(*keys, "feature_idx")
-        .agg(
-            n.alias("n_baseline"),
-            m.alias("n_current"),
-            (F.max("distinct_total") + F.count_if(F.col("baseline") == 0)).alias("n_distinct"),
-            F.max(F.greatest(_gap_at_value(), _gap_below_value())).alias("ks_d"),
-            (F.sum(_chi_square_term()) + baseline_only_terms).alias("chi_square"),
-        )
+        _statistics(baseline, _grouped_runs(current, keys), keys, params.few_values)
         .withColumn("method", F.when(is_few_valued, "chi_square").otherwise("ks"))
-        .withColumn(
-            "p_value",
-            F.when(
-                is_few_valued, chi_square_tail(F.col("chi_square"), F.col("n_distinct") - 1)
-            ).otherwise(_ks_p_value()),
-        )
+        .withColumn("p_value", p_value)
         .withColumn("drifted", _is_significant(params) & (F.col("n_current") >= params.min_rows))
     )
 
@@ -230,44 +158,99 @@ def verdicts(
     )
 
 
-def _both_sides(baseline: DataFrame, current: DataFrame) -> DataFrame:
-    sides = baseline.select("features", F.lit(True).alias("is_baseline")).unionByName(
-        current.select("features", F.lit(False).alias("is_baseline"))
+def _statistics(
+    baseline: DataFrame, current_runs: DataFrame, keys: Sequence[str], few_values: int
+) -> DataFrame:
+    """Per group and feature: both sizes, ``ks_d``, ``chi_square`` and, if few, ``n_distinct``."""
+    sides, group = _by_side("n"), [*keys, "feature_idx"]
+    ranges = Ranges.of(_both_sides(baseline, current_runs))
+    per_feature = (
+        _few_value_counts(ranges.runs.where("is_baseline"), few_values)
+        .groupBy("feature_idx")
+        .agg(F.sum("baseline").alias("n_baseline"), _distinct_if_few().alias("n_known"))
+    )
+    ranges = ranges.with_offsets(baseline=sides["baseline"])
+    compared = (
+        _with_copies(ranges.with_offsets(keys, current=sides["current"]), keys)
+        .groupBy(*RANGE, "copy")
+        .applyInArrow(
+            lambda runs: gaps.compare_groups(runs, group),
+            f"{current_runs.select(*group).schema.toDDL()}, {_COMPARED}",
+        )
+        .groupBy(*group)
+        .agg(
+            F.max("ks_d").alias("ks_d"),
+            *[F.sum(c).alias(c) for c in ("n_current", "n_matched", "n_unseen", "chi_square")],
+        )
+    )
+    if keys:
+        joined = compared.join(F.broadcast(per_feature), "feature_idx", "left")
+    else:
+        joined = compared.join(per_feature, "feature_idx", "full")
+    n, m = F.col("n_baseline"), F.col("n_current")
+    baseline_only_terms = (n - F.col("n_matched")) * F.try_divide(m, n)
+    return joined.fillna(0, ["n_baseline", "n_current"]).select(
+        *group,
+        n,
+        m,
+        (F.col("n_known") + F.col("n_unseen")).alias("n_distinct"),
+        F.when(n > 0, F.col("ks_d")).alias("ks_d"),
+        (F.col("chi_square") + baseline_only_terms).alias("chi_square"),
     )
-    return feature_values(sides, "is_baseline").where(is_finite(F.col("value")))
 
 
-def _counts_by_side(values: DataFrame) -> DataFrame:
-    return values.groupBy("feature_idx", "value").agg(
-        F.count_if("is_baseline").alias("baseline"),
-        F.count_if(~F.col("is_baseline")).alias("current"),
+def _grouped_runs(current: DataFrame, keys: Sequence[str], rank_error: float = 0.0) -> DataFrame:
+    """Range partitioning keeps a small group in one run and spreads a large one over tasks."""
+    if keys:
+        current = current.repartitionByRange(*keys, "live_id").sortWithinPartitions(*keys)
+    return sorted_runs(current, keys, rank_error)
+
+
+def _with_copies(ranges: Ranges, keys: Sequence[str]) -> DataFrame:
+    """Deal out the groups of an overfull range, each ``copy`` with the range's baseline runs.
+
+    No edge can divide a value, and a common one has an entry in every group.
+    """
+    if not (keys and ranges.is_cut):
+        return ranges.runs.withColumn("copy", F.lit(0))
+    load = F.sum(_by_side(F.array_size("values"))["current"])
+    copies = ranges.runs.groupBy(*RANGE).agg((F.floor(load / ranges.capacity) + 1).alias("copies"))
+    numbers = F.when(F.col("is_baseline"), F.sequence(F.lit(0), F.col("copies") - 1)).otherwise(
+        F.array(F.pmod(F.hash(*keys), "copies"))
     )
+    dealt = ranges.runs.join(broadcast_if_small(copies), RANGE)
+    return dealt.withColumn("copy", F.explode(numbers))
 
 
-def _side_sizes() -> list[Column]:
-    return [F.sum(side).alias(f"n_{side}") for side in _SIDES]
+def _both_sides(baseline: DataFrame, current_runs: DataFrame) -> DataFrame:
+    return baseline.withColumn("is_baseline", F.lit(True)).unionByName(
+        current_runs.withColumn("is_baseline", F.lit(False)), allowMissingColumns=True
+    )
 
 
-def _has_both_sides() -> Column:
-    return (F.col("baseline_total") > 0) & (F.col("current_total") > 0)
+def _by_side(amount: Column | str) -> dict[str, Column]:
+    amount = F.col(amount) if isinstance(amount, str) else amount
+    baseline = F.when(F.col("is_baseline"), amount).otherwise(0)
+    return {"baseline": baseline, "current": amount - baseline}
 
 
-def _gap_at_value() -> Column:
-    """How far the sides' shares of values up to and including this one lie apart."""
-    a, b = (F.try_divide(f"{side}_running", f"{side}_total") for side in _SIDES)
-    return F.abs(a - b)
+def _few_value_counts(runs: DataFrame, few_values: int) -> DataFrame:
+    """Each side's count of every value; a run with too many is counted whole, under null."""
+    entries = F.when(F.array_size("values") <= few_values, F.arrays_zip("values", "counts"))
+    sides = _by_side(F.coalesce("count", "n"))
+    return (
+        runs.select("*", F.inline_outer(entries).alias("value", "count"))
+        .groupBy("feature_idx", "value")
+        .agg(*[F.sum(count).alias(side) for side, count in sides.items()])
+    )
 
 
-def _gap_below_value() -> Column:
-    a, b = (F.try_divide(F.col(f"{s}_running") - F.col(s), f"{s}_total") for s in _SIDES)
-    return F.abs(a - b)
+def _distinct_if_few() -> Column:
+    return F.when(F.count("*") == F.count("value"), F.count("*"))
 
 
-def _chi_square_term() -> Column:
-    """What one value's two cells add to Pearson's statistic."""
-    n, m = (F.col(f"{side}_total").cast("double") for side in _SIDES)
-    b, c = (F.col(side) for side in _SIDES)
-    return F.try_divide((c * n - b * m) ** 2, n * m * (b + c))
+def _chi_square_p_value() -> Column:
+    return chi_square_tail(F.col("chi_square"), F.col("n_distinct") - 1)
 
 
 def _ks_p_value() -> Column:

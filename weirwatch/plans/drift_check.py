@@ -10,21 +10,28 @@ from pyspark.sql import functions as F
 from weirwatch.config import DriftParams
 from weirwatch.operators import drift
 from weirwatch.operators.columns import as_vectors, complete_vectors, name_at
+from weirwatch.operators.distributions import RUNS_SCHEMA, sorted_runs
 from weirwatch.operators.sampling import uniform_sample
 from weirwatch.plans.stages import run_stage
 from weirwatch.session import cut_lineage
 from weirwatch.sources import files, store, tables
 from weirwatch.sources.models import model_folder
 
-COUNTS_SCHEMA = "feature_idx int, value double, n bigint"
 FEATURES_FILE = "features.json"
+# A run is a large row, and a reader decodes a whole row group of them at once.
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": 16 * 2**20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 10,
+    "parquet.enable.dictionary": False,
+}
 
 
 @dataclass(frozen=True)
 class Baseline:
     """How often each raw value of each feature occurs among the training flows."""
 
-    counts: DataFrame
+    runs: DataFrame
     features: list[str]
 
 
@@ -52,11 +59,12 @@ def refresh_baseline(
     """The stored baseline, computed anew only if the flows or the arguments have changed."""
 
     def write(draft: str) -> None:
-        flows = tables.read(spark, flows_path, "flows", spread=True)
+        flows = tables.read(spark, flows_path, "flows")
         vectors = as_vectors(flows, features)
         if sample_rows:
             vectors = uniform_sample(complete_vectors(flows, features), sample_rows, seed)
-        drift.value_counts(vectors).write.parquet(tables.table_path(draft, "counts"))
+        writer = sorted_runs(vectors).write.options(**_SMALL_ROW_GROUPS)
+        writer.parquet(tables.table_path(draft, "runs"))
         files.write_json(spark, f"{draft}/{FEATURES_FILE}", features)
 
     inputs = {
@@ -72,8 +80,8 @@ def load_baseline(spark: SparkSession, baseline_dir: str) -> Baseline | None:
     folder = store.latest_version(spark, baseline_dir)
     if folder is None:
         return None
-    counts = spark.read.schema(COUNTS_SCHEMA).parquet(tables.table_path(folder, "counts"))
-    return Baseline(counts, files.read_json(spark, f"{folder}/{FEATURES_FILE}"))
+    runs = spark.read.schema(RUNS_SCHEMA).parquet(tables.table_path(folder, "runs"))
+    return Baseline(runs, files.read_json(spark, f"{folder}/{FEATURES_FILE}"))
 
 
 def check_instances(
@@ -98,7 +106,7 @@ def check_instances(
     elif baseline.features != features:
         raise ValueError(f"the baseline in {baseline_dir} is for other features than the model")
     else:
-        tests = drift.feature_tests(baseline.counts, current, ["instance"], params)
+        tests = drift.feature_tests(baseline.runs, current, ["instance"], params)
         named = tests.withColumn("feature", name_at(features, F.col("feature_idx")))
         stored = store.replace_table(named, f"{out_dir}/feature_tests")
         found = drift.verdicts(stored, ["instance"], len(features), params)

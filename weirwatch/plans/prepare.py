@@ -110,7 +110,7 @@ def write_sets(
 
     train = _training_rows(split.where(~F.col("is_test")), params)
     scaler = fit_scaler(train, cleaned.features)
-    scaled = scaler.transform(F.col("features")).alias("features")
+    scaled = scaler.transform().alias("features")
     outputs = {
         "train": labels.encode(train, classes).select("row_id", "class_idx", "is_synthetic", scaled),
         "test": labels.encode(split.where("is_test"), classes).select(

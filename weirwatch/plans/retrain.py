@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from weirwatch.config import Params
 from weirwatch.operators import drift, promotion
 from weirwatch.operators.columns import as_vectors
+from weirwatch.operators.distributions import sorted_runs
 from weirwatch.plans import evaluate, prepare, registry, stages, train
 from weirwatch.session import literal_table
 from weirwatch.sources import files, store, tables
@@ -62,10 +63,9 @@ def retrain_on_drift(
     features = serving.model.features
     live = store.read_table(spark, live_path, tables.SCHEMAS["live_flows"])
     current = drift.newest_flows(live, len(features), params.drift.buffer_rows)
-    flows = tables.read(spark, flows_path, "flows", spread=True)
-    baseline_counts = drift.value_counts(as_vectors(flows, features))
+    baseline = sorted_runs(as_vectors(tables.read(spark, flows_path, "flows"), features))
     retrainer = Retrainer(spark, flows_path, registry_dir, out_dir, params)
-    return retrainer.respond(baseline_counts, current, serving.model, force).to_table(spark)
+    return retrainer.respond(baseline, current, serving.model, force).to_table(spark)
 
 
 @dataclass(frozen=True)
@@ -79,11 +79,11 @@ class Retrainer:
     params: Params
 
     def respond(
-        self, baseline_counts: DataFrame, current: DataFrame, champion: Model, force: bool = False
+        self, baseline: DataFrame, current: DataFrame, champion: Model, force: bool = False
     ) -> Outcome:
         """Test ``current`` for drift and, given a reason, challenge the champion."""
         settings = self.params.drift
-        tests = drift.feature_tests(baseline_counts, current, [], settings)
+        tests = drift.feature_tests(baseline, current, [], settings)
         verdict = drift.verdicts(tests, [], len(champion.features), settings).first()
         checked = Outcome(verdict.n_drifted_features, verdict.drift_detected)
         if not (force or checked.drift_detected):

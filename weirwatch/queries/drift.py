@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from weirwatch.config import DriftParams
 from weirwatch.operators import drift
 from weirwatch.operators.columns import as_vectors, name_at
+from weirwatch.operators.distributions import sorted_runs
 from weirwatch.operators.sampling import uniform_sample
 from weirwatch.plans.drift_check import check_instances, store_baseline
 from weirwatch.queries import inputs
@@ -17,6 +18,7 @@ from weirwatch.sources.tables import table_path
 from weirwatch.streaming.drift import buffer_recent_flows, track_drift_windows
 
 BASELINE_SAMPLE_ROWS = 1_000
+SIDE_RANK_ERROR = 0.01
 
 
 def drift_baseline_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +55,8 @@ def drift_ks_per_feature(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_ks_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instance's Kolmogorov-Smirnov distance on every feature, to within 0.02."""
-    baseline, current, names = _sides(spark, data_dir)
-    return _named(drift.approximate_ks(baseline, current, ["instance"]), names)
+    baseline, current, names = _sides(spark, data_dir, SIDE_RANK_ERROR)
+    return _named(drift.ks_distances(baseline, current, ["instance"], SIDE_RANK_ERROR), names)
 
 
 def drift_chi_square_per_feature(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,10 +86,12 @@ def drift_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, list[str]]:
+def _sides(
+    spark: SparkSession, data_dir: str, rank_error: float = 0.0
+) -> tuple[DataFrame, DataFrame, list[str]]:
     names = tables.feature_names(spark, data_dir)
-    baseline = as_vectors(tables.load(spark, data_dir, "flows", spread=True), names)
-    return baseline, inputs.live_flows(spark, data_dir), names
+    training = as_vectors(tables.load(spark, data_dir, "flows"), names)
+    return sorted_runs(training, rank_error=rank_error), inputs.live_flows(spark, data_dir), names
 
 
 def _named(per_feature: DataFrame, names: list[str]) -> DataFrame:

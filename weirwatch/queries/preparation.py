@@ -25,7 +25,8 @@ def column_drop_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median of each numeric column's finite values."""
-    return cleaning.exact_medians(*inputs.measurements(spark, data_dir))
+    medians = cleaning.exact_medians(*inputs.measurements(spark, data_dir))
+    return medians.select("column_name", "n_values", "median_value")
 
 
 def column_medians_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,7 @@ def clean_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_downcast_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The narrowest safe type of each numeric column; the flows are stored with those types."""
-    flows = tables.load(spark, data_dir, "flows", spread=True)
+    flows = tables.load(spark, data_dir, "flows")
     plan = cut_lineage(profiling.downcast_plan(flows))
     store.replace_table(profiling.downcast(flows, plan), scratch_folder(spark, "narrow-flows"))
     return plan
@@ -127,7 +128,7 @@ def standardise_live_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live vectors, standardised by a scaler that saw only the training flows."""
     scaler = fit_scaler(*inputs.complete_flows(spark, data_dir))
     live = inputs.live_flows(spark, data_dir).where(F.lit(scaler.n_rows > 0))
-    return live.select("live_id", scaler.transform(F.col("features")).alias("scaled"))
+    return live.select("live_id", scaler.transform().alias("scaled"))
 
 
 def _training_flows(spark: SparkSession, data_dir: str) -> DataFrame:

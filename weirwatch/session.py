@@ -18,6 +18,17 @@ from pyspark.sql.types import StructType
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 500_000
 
+_DEFAULTS = {
+    # The JVM only interprets methods above 8,000 bytes, which code generated for 70 columns is.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # State for duplicate detection grows with the input, so it belongs on disk, not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -28,13 +39,27 @@ def build_session(
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.python.unix.domain.socket.enabled", "true")
         .config(map=dict(settings or {}))
     )
-    return (builder.master(master) if master else builder).getOrCreate()
+    return with_defaults((builder.master(master) if master else builder).getOrCreate())
+
+
+def with_defaults(spark: SparkSession) -> SparkSession:
+    """Give any session the SQL settings that these jobs want, unless it has its own for them."""
+    defaults = dict(_DEFAULTS)
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for name, value in defaults.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextmanager

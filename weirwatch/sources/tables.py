@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weirwatch.session import collect_bounded
+from weirwatch.session import collect_bounded, with_defaults
 from weirwatch.sources import files
 
 MAX_FEATURES = 10_000
@@ -54,7 +54,8 @@ def read(spark: SparkSession, path: str, name: str, spread: bool = False) -> Dat
     A small table scans as a single task. With ``spread`` it is dealt out to all cores, which pays
     off before heavy per-row work; a large table is never shuffled for this.
     """
-    table = (spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read).parquet(path)
+    reader = with_defaults(spark).read
+    table = (reader.schema(SCHEMAS[name]) if name in SCHEMAS else reader).parquet(path)
     cores = spark.sparkContext.defaultParallelism
     if spread and files.size(spark, path) < cores * SMALL_TABLE_BYTES_PER_CORE:
         return table.repartition(cores, table.columns[0])

@@ -82,7 +82,8 @@ def track_drift_windows(
     arriving = (
         distinct_flows(spark, live_path, stream)
         .where(is_complete(F.col("features"), width))
-        .select(ticks.floor_time(F.col("ts"), WINDOW_S).alias("window_start"), "features")
+        .withColumn("window_start", ticks.floor_time(F.col("ts"), WINDOW_S))
+        .select("window_start", "live_id", "features")
     )
     seen = AppendTable(spark, f"{out_dir}/window_flows", arriving.schema)
     history = UpsertTable(spark, f"{out_dir}/drift_history", key, HISTORY_SCHEMA)
@@ -94,9 +95,8 @@ def track_drift_windows(
             return
         # The bound reaches the scan, which then skips the files of older windows.
         recent = seen.read().where(F.col("window_start") >= F.timestamp_micros(F.lit(oldest)))
-        tests = drift.feature_tests(
-            baseline.counts, recent.join(touched, key, "left_semi"), key, params
-        )
+        current = recent.join(touched, key, "left_semi")
+        tests = drift.feature_tests(baseline.runs, current, key, params)
         history.upsert(drift.verdicts(tests, key, width, params), batch_id)
 
     runner.run(arriving, out_dir, stream, retest)

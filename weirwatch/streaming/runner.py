@@ -8,19 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirwatch.config import StreamParams
-from weirwatch.session import cut_lineage, is_local, session_settings
+from weirwatch.session import cut_lineage, session_settings, with_defaults
 from weirwatch.sources import tables
 from weirwatch.sources.store import UpsertTable
 
-# State for duplicate detection grows with the input, so it belongs on disk and not on the heap.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def follow(spark: SparkSession, path: str, table: str, params: StreamParams) -> DataFrame:
     """A standard table as a stream, with a watermark if a lateness is set."""
@@ -42,7 +33,7 @@ def run(
     `weirwatch.sources.store` ignore the repeat. Each batch is evaluated exactly once, whether
     ``handle`` then reads it twice or not at all.
     """
-    spark = stream.sparkSession
+    with_defaults(stream.sparkSession)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         rows = cut_lineage(batch)
@@ -58,8 +49,7 @@ def run(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{params.interval_s} seconds")
-    with session_settings(spark, _unset_defaults(spark)):
-        query = writer.start()
+    query = writer.start()
     try:
         query.awaitTermination()
     finally:
@@ -98,10 +88,3 @@ class Clock:
         latest = F.greatest(F.max(F.unix_micros(time)), F.lit(earlier)).alias("micros")
         self.table.upsert(batch.agg(F.lit(0).alias("clock"), latest), batch_id)
         return earlier, self.table.read().first().micros
-
-
-def _unset_defaults(spark: SparkSession) -> dict[str, str]:
-    defaults = dict(_STATE_SETTINGS)
-    if is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}

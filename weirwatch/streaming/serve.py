@@ -48,7 +48,7 @@ def serve_and_retrain(
         scored = outputs.write(cut_lineage(answer_flows(flows, serving.model)), batch_id)
         refill_buffer(buffer, flows, batch_id, len(features), params.drift.buffer_rows)
         baseline = drift_check.refresh_baseline(spark, flows_path, features, f"{out_dir}/baseline")
-        outcome = retrainer.respond(baseline.counts, buffer.read(), serving.model, force)
+        outcome = retrainer.respond(baseline.runs, buffer.read(), serving.model, force)
         facts = {
             "cycle_no": F.lit(batch_id).cast("bigint"),
             "model_name": F.lit(serving.model.name),
