@@ -6,6 +6,12 @@ import dataclasses
 import tomllib
 from dataclasses import dataclass
 
+# The largest model that is supported. Whatever is collected or broadcast per feature, class or
+# node is checked against these.
+MAX_FEATURES = 10_000
+MAX_CLASSES = 10_000
+MAX_NODES = 5_000_000
+
 
 def _require(condition: bool, message: str) -> None:
     if not condition:
@@ -88,6 +94,26 @@ class TrainParams:
         return {field.name: getattr(self, field.name) for field in dataclasses.fields(self)}
 
 
+@dataclass(frozen=True)
+class ServingParams:
+    """How flows are answered.
+
+    Beside a challenger, ``mode`` is ``shadow``, ``solo``, or ``split`` with ``share`` of the flows
+    going to the challenger. ``explain`` adds each answer's three most influential features, by
+    ``shapley`` values or by the cheaper decision ``path``.
+    """
+
+    mode: str = "shadow"
+    share: float = 0.1
+    seed: int = 42
+    explain: str | None = None
+
+    def __post_init__(self) -> None:
+        _require(self.mode in ("shadow", "split", "solo"), "mode must be shadow, split or solo")
+        _require(0 <= self.share <= 1, "share must be in [0, 1]")
+        _require(self.explain in (None, "shapley", "path"), "explain must be shapley or path")
+
+
 @dataclass(frozen=True)
 class DriftParams:
     """When a feature, and the traffic as a whole, counts as drifted."""
@@ -157,6 +183,7 @@ class Params:
 
     prepare: PrepareParams = PrepareParams()
     train: TrainParams = TrainParams()
+    serving: ServingParams = ServingParams()
     drift: DriftParams = DriftParams()
     promotion: PromotionParams = PromotionParams()
     alerts: AlertRules = AlertRules()
@@ -167,14 +194,15 @@ class Params:
 def load_params(path: str) -> Params:
     """Read a TOML file whose tables are named after the fields of `Params`."""
     with open(path, "rb") as file:
-        return _override(Params(), tomllib.load(file))
+        return override(Params(), tomllib.load(file))
 
 
-def _override(defaults, values: dict):
+def override(defaults, values: dict):
+    """A copy of some parameters with the given values; nested dicts reach into sections."""
     unknown = values.keys() - {field.name for field in dataclasses.fields(defaults)}
     _require(not unknown, f"unknown parameters for {type(defaults).__name__}: {sorted(unknown)}")
     changes = {
-        name: _override(getattr(defaults, name), value) if isinstance(value, dict) else value
+        name: override(getattr(defaults, name), value) if isinstance(value, dict) else value
         for name, value in values.items()
     }
     return dataclasses.replace(defaults, **changes)

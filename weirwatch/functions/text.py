@@ -1,4 +1,4 @@
-"""Trimming of labels and titles, and the reading of numbers from CSV cells."""
+"""Trimming of labels and titles, and the kinds of CSV cells."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ WHITE_SPACE = (
 
 # The forms a cell can take, each with optional blanks around it.
 INTEGER_CELL = r"^\s*[+-]?\d+\s*\z"
-DECIMAL_CELL = r"^\s*[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
+DECIMAL_CELL = r"^\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
 INFINITE_CELL = r"(?i)^\s*[+-]?inf(?:inity)?\s*\z"
 MISSING_CELL = r"(?i)^\s*+(?:nan)?\s*\z"
 
@@ -27,12 +27,6 @@ def clean_label(label: Column) -> Column:
     return F.nullif(trim_white_space(label), F.lit(""))
 
 
-def finite_number(cell: Column) -> Column:
-    """The finite decimal number in a cell, or null. A bare cast would also accept ``1f``."""
-    number = F.when(cell.rlike(DECIMAL_CELL), cell.try_cast("double"))
-    return F.when(F.abs(number) < float("inf"), cell.try_cast("double"))
-
-
 def cell_kind(cell: Column) -> Column:
     """``integer`` (64 bits), ``number``, ``missing`` or ``text``."""
     return (

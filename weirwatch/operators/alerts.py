@@ -40,12 +40,10 @@ def evaluate(requests: DataFrame, scrapes: DataFrame, rules: AlertRules = AlertR
         "n_timed": timed,
         "n_slow": timed & (F.col("latency_s") > rules.slow_latency_s),
     }
-    events = series.with_scrapes(
-        requests.select(
-            "request_id", "instance", "ts", *[f.cast("int").alias(n) for n, f in flags.items()]
-        ),
-        scrapes.select("instance", "ts", "up", "drift_detected", F.unix_micros("ts").alias("read")),
-    )
+    distinct = series.once(requests, "instance", *[f.cast("int").alias(n) for n, f in flags.items()])
+    # Only the newest scrape counts, so its repeats do no harm.
+    gauges = scrapes.select("instance", "ts", "up", "drift_detected", F.col("ts").alias("read"))
+    events = distinct.unionByName(gauges, allowMissingColumns=True)
     merges = [
         *series.sums(*flags),
         F.max("read").alias("read"),
@@ -93,21 +91,25 @@ def with_active_since(breaching: DataFrame, keys: list[str]) -> DataFrame:
     ).withColumn("active_since", F.max("active_since").over(in_order))
 
 
-def states(breaching: DataFrame, rules: AlertRules = AlertRules()) -> DataFrame:
-    """Add to `breaches` when each run began and fires, and its ``state``: pending or firing."""
+def hold_times(rules: AlertRules) -> dict[str, int]:
+    """The seconds, in whole ticks, for which each alert's rule must hold before it fires."""
     holds = {
         DOWN: rules.down_hold_s,
         DRIFT: rules.drift_hold_s,
         ERROR_RATE: rules.error_hold_s,
         SLOW: rules.latency_hold_s,
     }
-    hold_s = F.coalesce(
-        *[F.when(F.col("alert_name") == name, ticks.whole_ticks(s)) for name, s in holds.items()]
-    )
+    return {name: ticks.whole_ticks(seconds) for name, seconds in holds.items()}
+
+
+def states(breaching: DataFrame, rules: AlertRules = AlertRules()) -> DataFrame:
+    """Add to `breaches` when each run began and fires, and its ``state``: pending or firing."""
+    name, has_fired = F.col("alert_name"), F.col("tick") >= F.col("fired_at")
+    hold_s = F.coalesce(*[F.when(name == alert, s) for alert, s in hold_times(rules).items()])
     return (
         with_active_since(breaching, ALERT)
         .withColumn("fired_at", ticks.plus_seconds(F.col("active_since"), hold_s))
-        .withColumn("state", F.when(F.col("tick") >= F.col("fired_at"), "firing").otherwise("pending"))
+        .withColumn("state", F.when(has_fired, "firing").otherwise("pending"))
     )
 
 

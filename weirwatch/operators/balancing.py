@@ -2,28 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from weirwatch.config import PrepareParams
 from weirwatch.functions.draws import draw, uniform
+from weirwatch.functions.numbers import vector_of
+from weirwatch.operators.columns import name_at
 from weirwatch.operators.neighbours import same_class_neighbours
 from weirwatch.operators.sampling import undersample
-from weirwatch.session import broadcast_if_small, cut_lineage
-
-CLASS_ROWS = 100_000
-_DRAWS_PER_BLOCK = 5_000
+from weirwatch.session import cut_lineage, run_together
 
 
-def modest_target(sizes: DataFrame, class_rows: int = CLASS_ROWS) -> int:
+def modest_target(sizes: Mapping[str, int], class_rows: int = PrepareParams.class_rows) -> int:
     """``class_rows``, or the mean class size rounded up if that is smaller."""
-    total, classes = sizes.agg(F.sum("n_rows"), F.count("*")).first()
-    return min(class_rows, -(-total // classes)) if classes else 0
+    return min(class_rows, -(-sum(sizes.values()) // len(sizes))) if sizes else 0
 
 
-def resampling_plan(sizes: DataFrame, target: int = CLASS_ROWS) -> DataFrame:
+def resampling_plan(class_sizes: DataFrame, target: int = PrepareParams.class_rows) -> DataFrame:
     """How many rows each class keeps, loses and gains on its way to ``target``."""
     kept = F.least("n_rows", F.lit(target))
-    return sizes.select(
+    return class_sizes.select(
         "label",
         "n_rows",
         kept.alias("kept_rows"),
@@ -32,65 +33,72 @@ def resampling_plan(sizes: DataFrame, target: int = CLASS_ROWS) -> DataFrame:
     )
 
 
+def below_target(
+    flows: DataFrame, sizes: Mapping[str, int], target: int
+) -> tuple[DataFrame, dict[str, int]]:
+    """The flows of the classes that have to grow, stored for repeated use, and their sizes."""
+    growing = {label: size for label, size in sizes.items() if size < target}
+    members = flows.where(F.col("label").isin(list(growing)))
+    return cut_lineage(members.select("flow_id", "label", "features")), growing
+
+
 def smote(
-    flows: DataFrame, sizes: DataFrame, target: int, k: int = 5, seed: int = 42
+    flows: DataFrame, sizes: Mapping[str, int], target: int, k: int = 5, seed: int = 42
 ) -> DataFrame:
     """The synthetic rows that bring every smaller class to ``target``, each with its origin.
 
     A row lies at a random ``step`` between a random flow and one of that flow's ``k`` nearest
     neighbours. The draws are shuffled while they are still narrow; their vectors never are.
     """
-    growing = resampling_plan(sizes, target).where(F.col("synthetic_rows") > 0)
-    members = cut_lineage(
-        flows.join(broadcast_if_small(growing.select("label")), "label").select(
-            "flow_id", "label", "features"
-        )
-    )
-    between = F.zip_with("base", "neighbour", lambda a, b: a + F.col("step") * (b - a))
+    members, growing = below_target(flows, sizes, target)
+    (width,) = members.select(F.array_size("features")).first() or [0]
+    between = vector_of(f"base[{i}] + step * (neighbour[{i}] - base[{i}])" for i in range(width))
     return (
-        _draws(growing, k, seed)
-        .join(_segments(members, k), ["label", "base_no", "neighbour_rank"])
-        .select(
-            "label", "synthetic_no", "base_id", "neighbour_id", "step", between.alias("features")
-        )
+        _draws(flows.sparkSession, growing, target, k, seed)
+        .join(_segments(members, growing, k), ["label", "base_no", "neighbour_rank"])
+        .select("label", "synthetic_no", "base_id", "neighbour_id", "step", between.alias("features"))
     )
 
 
 def rebalance(
-    flows: DataFrame, sizes: DataFrame, target: int, k: int = 5, seed: int = 42
+    flows: DataFrame, sizes: Mapping[str, int], target: int, k: int = 5, seed: int = 42
 ) -> DataFrame:
     """Exactly ``target`` rows per class, numbered by ``row_no`` with the originals first."""
-    kept = undersample(flows, sizes, target, seed).where("is_kept")
-    originals = kept.select(
-        "label",
-        _number_in_class().cast("bigint").alias("row_no"),
-        F.lit(False).alias("is_synthetic"),
-        "flow_id",
-        "features",
-    )
-    synthetic = smote(flows, sizes, target, k, seed).select(
-        "label",
-        (target + 1 - F.col("synthetic_no")).alias("row_no"),
-        F.lit(True).alias("is_synthetic"),
-        "features",
-    )
-    return cut_lineage(originals).unionByName(synthetic, allowMissingColumns=True)
 
+    def originals() -> DataFrame:
+        kept = undersample(flows, sizes, target, seed).where("is_kept")
+        numbered = kept.select(
+            "label",
+            _number_in_class().cast("bigint").alias("row_no"),
+            F.lit(False).alias("is_synthetic"),
+            "flow_id",
+            "features",
+        )
+        return cut_lineage(numbered)
+
+    def synthetic() -> DataFrame:
+        return smote(flows, sizes, target, k, seed).select(
+            "label",
+            (target + 1 - F.col("synthetic_no")).alias("row_no"),
+            F.lit(True).alias("is_synthetic"),
+            "features",
+        )
 
-def _number_in_class():
+    kept, added = run_together(flows.sparkSession, originals, synthetic)
+    return kept.unionByName(added, allowMissingColumns=True)
+
+
+def _number_in_class() -> Column:
     """Row numbers within a class; only for classes already known to be within the target."""
     return F.row_number().over(Window.partitionBy("label").orderBy("flow_id"))
 
 
-def _segments(members: DataFrame, k: int) -> DataFrame:
+def _segments(members: DataFrame, sizes: Mapping[str, int], k: int) -> DataFrame:
     """Each flow's vector beside each of its neighbours'; a lone flow is its own neighbour."""
-    bases = members.select(
-        "label", "flow_id", (_number_in_class() - 1).alias("base_no"), F.col("features").alias("base")
-    )
-    ends = members.select(
-        F.col("flow_id").alias("neighbour_id"), F.col("features").alias("neighbour")
-    )
-    neighbours = same_class_neighbours(members, k).drop("label").join(ends, "neighbour_id")
+    base_no = (_number_in_class() - 1).alias("base_no")
+    bases = members.select("label", "flow_id", base_no, F.col("features").alias("base"))
+    ends = members.select("flow_id", "features").toDF("neighbour_id", "neighbour")
+    neighbours = same_class_neighbours(members, sizes, k).drop("label").join(ends, "neighbour_id")
     return cut_lineage(
         bases.join(neighbours, "flow_id", "left").select(
             "label",
@@ -104,22 +112,24 @@ def _segments(members: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _draws(growing: DataFrame, k: int, seed: int) -> DataFrame:
-    """One narrow row per synthetic flow, generated in blocks that are spread over all cores."""
+def _draws(
+    spark: SparkSession, sizes: Mapping[str, int], target: int, k: int, seed: int
+) -> DataFrame:
+    """One narrow row per synthetic flow: the places up to ``target`` that no original takes."""
     key = ("label", "synthetic_no")
-    n_neighbours = F.greatest(F.least(F.col("n_rows") - 1, F.lit(k)), F.lit(1))
-    blocks = F.sequence(F.lit(1).cast("bigint"), "synthetic_rows", F.lit(_DRAWS_PER_BLOCK))
-    block_end = F.least(F.col("first") + (_DRAWS_PER_BLOCK - 1), "synthetic_rows")
+    class_no = (F.col("id") % max(len(sizes), 1)).cast("int")
+    n_rows = F.lit(list(sizes.values())).cast("array<bigint>")[class_no]
+    n_neighbours = F.greatest(F.least(n_rows - 1, F.lit(k)), F.lit(1))
+    neighbour_rank = F.pmod(draw("neighbour", seed, *key), n_neighbours) + 1
     return (
-        growing.withColumn("first", F.explode(blocks))
-        .repartition(growing.sparkSession.sparkContext.defaultParallelism, "label", "first")
-        .withColumn("synthetic_no", F.explode(F.sequence("first", block_end)))
+        spark.range(len(sizes) * target)
+        .withColumn("label", name_at(list(sizes), class_no))
+        .withColumn("synthetic_no", F.expr(f"id div {max(len(sizes), 1)} + 1"))
+        .where(F.col("synthetic_no") <= target - n_rows)
         .select(
             *key,
-            F.pmod(draw("base", seed, *key), "n_rows").cast("int").alias("base_no"),
-            (F.pmod(draw("neighbour", seed, *key), n_neighbours) + 1)
-            .cast("int")
-            .alias("neighbour_rank"),
+            F.pmod(draw("base", seed, *key), n_rows).cast("int").alias("base_no"),
+            neighbour_rank.cast("int").alias("neighbour_rank"),
             uniform("step", seed, *key).alias("step"),
         )
     )

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirwatch.operators.ordered import numbered
-from weirwatch.session import broadcast_if_small
+from weirwatch.config import MAX_CLASSES
+from weirwatch.operators.ordered import running_totals
+from weirwatch.session import collect_bounded, literal_table
 
+DICTIONARY_SCHEMA = "class_name string, class_idx int, threat_level string, source_rows bigint"
 DEFAULT_THREAT_LEVEL = "HIGH"
 
 # Threat level of each known traffic class. Capture files spell the web attacks with U+FFFD.
@@ -44,27 +46,43 @@ def class_sizes(flows: DataFrame) -> DataFrame:
 
 
 def class_distribution(flows: DataFrame) -> DataFrame:
-    """Each class's size, its share of all flows, and its rank from the largest down."""
-    ranked = numbered(class_sizes(flows), [F.desc("n_rows"), "label"], "size_rank", ["n_rows"])
-    return ranked.select(
+    """Each label's size, its share of all flows, and its rank from the largest down."""
+    sizes = class_sizes(flows).withColumn("labels", F.lit(1))
+    return running_totals(sizes, [], [F.desc("n_rows"), "label"], ["n_rows", "labels"]).select(
         "label",
         "n_rows",
         (F.col("n_rows") / F.col("n_rows_total")).alias("share"),
-        F.col("size_rank").cast("int"),
+        F.col("labels_running").cast("int").alias("size_rank"),
     )
 
 
-def fit_dictionary(flows: DataFrame, levels: Mapping[str, str] = THREAT_LEVELS) -> DataFrame:
-    """Number the distinct labels from 0 in code-point order, each with its threat level."""
-    return numbered(flows.select("label").distinct(), ["label"], "place").select(
-        F.col("label").alias("class_name"),
-        (F.col("place") - 1).cast("int").alias("class_idx"),
-        threat_level(F.col("label"), levels).alias("threat_level"),
-        F.col("place_total").cast("int").alias("n_classes"),
-    )
+def count_classes(flows: DataFrame) -> dict[str, int]:
+    """The size of each class, in code-point order.
+
+    A model has at most `MAX_CLASSES` classes. More labels than that point to a wrong column, which
+    `class_distribution` can show, and fail here before anything per class is broadcast.
+    """
+    return dict(sorted(collect_bounded(class_sizes(flows), MAX_CLASSES, "distinct labels")))
+
+
+def with_class_facts(flows: DataFrame, facts: Iterable[Sequence], schema: str) -> DataFrame:
+    """Join flows to one row per counted class: its label, then the columns of ``schema``."""
+    per_class = literal_table(flows.sparkSession, facts, f"label string, {schema}")
+    return flows.join(F.broadcast(per_class), "label")
+
+
+def dictionary(
+    spark: SparkSession, sizes: Mapping[str, int], levels: Mapping[str, str] = THREAT_LEVELS
+) -> DataFrame:
+    """The counted classes with their codes, threat levels and sizes."""
+    rows = [
+        (name, class_idx, levels.get(name, DEFAULT_THREAT_LEVEL), size)
+        for class_idx, (name, size) in enumerate(sizes.items())
+    ]
+    return literal_table(spark, rows, DICTIONARY_SCHEMA).coalesce(1)
 
 
-def encode(flows: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Add each flow's ``class_idx``, null for a label outside the dictionary."""
-    codes = dictionary.select(F.col("class_name").alias("label"), "class_idx")
-    return flows.join(broadcast_if_small(codes), "label", "left")
+def encode(flows: DataFrame, classes: Iterable[str]) -> DataFrame:
+    """The flows of the counted classes, with the position of their label as ``class_idx``."""
+    codes = [(name, class_idx) for class_idx, name in enumerate(classes)]
+    return with_class_facts(flows, codes, "class_idx int")

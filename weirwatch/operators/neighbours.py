@@ -8,6 +8,7 @@ cells that reach inside the radius.
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,13 +19,13 @@ from pyspark.sql import functions as F
 from weirwatch.functions.draws import uniform
 from weirwatch.kernels import nearest
 from weirwatch.kernels.arrays import to_matrix
-from weirwatch.operators.labels import class_sizes
-from weirwatch.session import collect_bounded, cut_lineage, literal_table
-from weirwatch.sources.tables import MAX_CLASSES
+from weirwatch.operators.labels import encode
+from weirwatch.session import cut_lineage, literal_table
 
 CELL_ROWS = 20_000
 MAX_CELLS = 500_000
 _MAX_FAN_OUT = 256
+_TASKS_PER_CORE = 6
 _SAMPLE_ROWS_PER_CELL = 128
 _FOUND = "flow_id bigint, label string, neighbour_id bigint, distance double"
 
@@ -37,9 +38,15 @@ class _Cells:
     nodes: np.ndarray
     capacity: int
 
+    @property
+    def tasks(self) -> int:
+        """A search costs far more than its bytes suggest, so adaptive execution must not size it."""
+        cores = self.flows.sparkSession.sparkContext.defaultParallelism
+        return max(1, min(len(self.nodes), _TASKS_PER_CORE * cores))
+
 
 def same_class_neighbours(
-    flows: DataFrame, k: int = 5, reach: float = 1.0, cell_rows: int = CELL_ROWS
+    flows: DataFrame, sizes: Mapping[str, int], k: int = 5, reach: float = 1.0
 ) -> DataFrame:
     """For each flow, ``k`` others of its class by rising Euclidean ``distance``.
 
@@ -47,7 +54,7 @@ def same_class_neighbours(
     that share of the search radius: less data moves, and neighbours just across a cell's border
     may be missed. Every neighbour nearer than ``reach`` times the true k-th distance is found.
     """
-    cells = _divide(flows.select("flow_id", "label", "features"), cell_rows)
+    cells = _divide(flows.select("flow_id", "label", "features"), sizes)
     found = _search_own_cells(cells, k, reach)
     if (cells.nodes["feature"] < 0).all():
         return found.select("flow_id", "neighbour_rank", "label", "neighbour_id", "distance")
@@ -70,20 +77,17 @@ def _points(table: pa.Table) -> nearest.Points:
     return nearest.Points(table["flow_id"].to_numpy(), to_matrix(table["features"]))
 
 
-def _divide(flows: DataFrame, cell_rows: int) -> _Cells:
+def _divide(flows: DataFrame, class_sizes: Mapping[str, int]) -> _Cells:
     """Start from one cell per class and split overfull cells until none is left.
 
-    Cells grow beyond ``cell_rows`` only to keep their number, and with it every table that is
+    Cells grow beyond `CELL_ROWS` only to keep their number, and with it every table that is
     collected or broadcast here, within a small multiple of `MAX_CELLS`.
     """
-    spark = flows.sparkSession
-    classes = sorted(collect_bounded(class_sizes(flows), MAX_CLASSES, "classes"))
-    sizes = dict(enumerate(row.n_rows for row in classes))
-    capacity = max(cell_rows, math.ceil(sum(sizes.values()) / MAX_CELLS))
-    roots = literal_table(spark, enumerate(row.label for row in classes), "root int, label string")
-    rooted = flows.join(F.broadcast(roots), "label")
-
-    nodes = np.array([nearest.LEAF] * len(classes), dtype=nearest.NODE)
+    sizes = dict(enumerate(class_sizes.values()))
+    capacity = max(CELL_ROWS, math.ceil(sum(sizes.values()) / MAX_CELLS))
+    rooted = encode(flows, class_sizes).withColumnRenamed("class_idx", "root")
+
+    nodes = np.array([nearest.LEAF] * len(sizes), dtype=nearest.NODE)
     placed = rooted.withColumn("cell", F.col("root"))
     while overfull := {cell: size for cell, size in sizes.items() if size > capacity}:
         nodes = _split_cells(placed, nodes, overfull, capacity)
@@ -167,7 +171,8 @@ def _search_own_cells(cells: _Cells, k: int, reach: float) -> DataFrame:
         return pa.concat_tables(parts, promote_options="default")
 
     schema = f"{_FOUND}, neighbour_rank int, features array<double>, cell int"
-    return cells.flows.groupBy("cell").applyInArrow(search, schema)
+    by_cell = cells.flows.repartitionById(cells.tasks, "cell").groupBy("cell")
+    return by_cell.applyInArrow(search, schema)
 
 
 def _search_visited_cells(cells: _Cells, visitors: DataFrame, k: int) -> DataFrame:
@@ -191,5 +196,8 @@ def _search_visited_cells(cells: _Cells, visitors: DataFrame, k: int) -> DataFra
         )
         return _found_rows(visiting, ids, distances).drop("neighbour_rank")
 
-    meetings = guests.groupBy("cell", "copy").cogroup(hosts.groupBy("cell", "copy"))
-    return meetings.applyInArrow(search, _FOUND)
+    visiting, resident = (
+        side.repartition(cells.tasks, "cell", "copy").groupBy("cell", "copy")
+        for side in (guests, hosts)
+    )
+    return visiting.cogroup(resident).applyInArrow(search, _FOUND)

@@ -1,7 +1,7 @@
 """Grouped notifications: one message per alert name, not one per instance and tick.
 
-A group is first reviewed a short wait after one of its alerts fires, and then at every update
-interval until a review finds nothing firing. A review sends a notification if an unmuted alert is
+A group is first flushed a short wait after one of its alerts fires, and then at every update
+interval until a flush finds nothing firing. A flush sends a notification if an unmuted alert is
 new, if an announced one has resolved, or as a reminder when nothing changed for a long time.
 """
 
@@ -17,23 +17,23 @@ from weirwatch.config import NotificationPolicy
 from weirwatch.functions import ticks
 from weirwatch.operators.alerts import ALERT, severity
 
-REVIEWS_SCHEMA = "alert_name string, review_no bigint, due_s bigint"
-_REVIEW = ["alert_name", "review_no"]
+FLUSHES_SCHEMA = "alert_name string, flush_no bigint, due_s bigint"
+_FLUSH = ["alert_name", "flush_no"]
 
 
-def schedule_reviews(
-    firing_ticks: DataFrame, reviews: DataFrame, period: range, policy: NotificationPolicy
+def schedule_flushes(
+    firing_ticks: DataFrame, flushes: DataFrame, period: range, policy: NotificationPolicy
 ) -> DataFrame:
-    """The reviews that the alerts firing in ``period``, in epoch seconds, add to ``reviews``.
+    """The flushes that the alerts firing in ``period``, in epoch seconds, add to ``flushes``.
 
-    Each review's time depends on the one before, so a group is walked in order. It has one row per
+    Each flush's time depends on the one before, so a group is walked in order. It has one row per
     tick of the period here, whatever the number of instances.
     """
     first_wait, interval = (ticks.whole_ticks(s) for s in (policy.first_wait_s, policy.update_s))
 
     def walk(group: pa.Table) -> pa.Table:
         busy = sorted(group["tick_s"].drop_null().to_pylist())
-        number = max(group["review_no"].drop_null().to_pylist(), default=0)
+        number = max(group["flush_no"].drop_null().to_pylist(), default=0)
         due = max(group["due_s"].drop_null().to_pylist(), default=period.start - 1)
         added, is_open, idle_since = [], due >= period.start, period.start - 1
         while not (is_open and due >= period.stop):
@@ -48,34 +48,34 @@ def schedule_reviews(
         return pa.table(
             {
                 "alert_name": pa.repeat(group["alert_name"][0], len(added)),
-                "review_no": pa.array(range(number + 1, number + 1 + len(added)), pa.int64()),
+                "flush_no": pa.array(range(number + 1, number + 1 + len(added)), pa.int64()),
                 "due_s": pa.array(added, pa.int64()),
             }
         )
 
-    latest = reviews.groupBy("alert_name").agg(*[F.max(c).alias(c) for c in ("review_no", "due_s")])
+    latest = flushes.groupBy("alert_name").agg(*[F.max(c).alias(c) for c in ("flush_no", "due_s")])
     return (
         firing_ticks.select("alert_name", F.unix_seconds("tick").alias("tick_s"))
         .distinct()
         .unionByName(latest, allowMissingColumns=True)
         .groupBy("alert_name")
-        .applyInArrow(walk, REVIEWS_SCHEMA)
+        .applyInArrow(walk, FLUSHES_SCHEMA)
     )
 
 
-def reviewed_alerts(firing_ticks: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Which instances each review found firing, and whether they were muted."""
+def flushed_alerts(firing_ticks: DataFrame, flushes: DataFrame) -> DataFrame:
+    """Which instances each flush found firing, and whether they were muted."""
     timed = firing_ticks.withColumn("due_s", F.unix_seconds("tick"))
-    return timed.join(reviews, ["alert_name", "due_s"]).select(*_REVIEW, "instance", "muted")
+    return timed.join(flushes, ["alert_name", "due_s"]).select(*_FLUSH, "instance", "muted")
 
 
-def notifications(found: DataFrame, reviews: DataFrame, policy: NotificationPolicy) -> DataFrame:
-    """What the ``reviews`` held so far sent, given the `reviewed_alerts` they ``found``.
+def notifications(found: DataFrame, flushes: DataFrame, policy: NotificationPolicy) -> DataFrame:
+    """What the ``flushes`` held so far sent, given the `flushed_alerts` they ``found``.
 
     ``reason`` is ``firing``, ``update``, ``repeat`` or, once nothing is left, ``resolved``.
     """
-    number = F.col("review_no")
-    streak = number - F.row_number().over(Window.partitionBy(*ALERT).orderBy("review_no"))
+    number = F.col("flush_no")
+    streak = number - F.row_number().over(Window.partitionBy(*ALERT).orderBy("flush_no"))
     changes = (
         found.withColumn("streak", streak)
         .groupBy(*ALERT, "streak")
@@ -83,18 +83,18 @@ def notifications(found: DataFrame, reviews: DataFrame, policy: NotificationPoli
             F.min(F.when(~F.col("muted"), number)).alias("new"), (F.max(number) + 1).alias("resolved")
         )
         .where(F.isnotnull("new"))
-        .unpivot("alert_name", ["new", "resolved"], "event", "review_no")
+        .unpivot("alert_name", ["new", "resolved"], "event", "flush_no")
     )
     tallies = (
         found.where(~F.col("muted"))
-        .select(*_REVIEW, F.lit("firing").alias("event"))
+        .select(*_FLUSH, F.lit("firing").alias("event"))
         .unionByName(changes)
-        .groupBy(*_REVIEW)
+        .groupBy(*_FLUSH)
         .agg(*[F.count_if(F.col("event") == e).alias(f"n_{e}") for e in ("firing", "new", "resolved")])
-        .join(reviews, _REVIEW)
+        .join(flushes, _FLUSH)
     )
 
-    in_order = Window.partitionBy("alert_name").orderBy("review_no")
+    in_order = Window.partitionBy("alert_name").orderBy("flush_no")
     n_firing, n_new, n_resolved = F.col("n_firing"), F.col("n_new"), F.col("n_resolved")
     changed = n_new + n_resolved > 0
     quiet_s = F.col("due_s") - F.max(F.when(changed, F.col("due_s"))).over(in_order)
@@ -114,7 +114,7 @@ def notifications(found: DataFrame, reviews: DataFrame, policy: NotificationPoli
             n_firing,
             n_new,
             n_resolved,
-            "review_no",
+            "flush_no",
         )
         .where(F.isnotnull("reason"))
     )

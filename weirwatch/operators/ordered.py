@@ -1,4 +1,4 @@
-"""Running totals, row numbers and exact quantiles that never put a whole group in one task."""
+"""Running totals and exact quantiles that never put a whole group in one task."""
 
 from __future__ import annotations
 
@@ -58,21 +58,13 @@ def _sums_in_other_slices(
     )
 
 
-def numbered(
-    df: DataFrame, order: Sequence[Column | str], name: str, amounts: Sequence[str] = ()
-) -> DataFrame:
-    """Number all rows from 1 as ``name``, with their count as ``<name>_total``."""
-    counted = running_totals(df.withColumn(name, F.lit(1)), [], order, [name, *amounts])
-    return counted.drop(name).withColumnRenamed(f"{name}_running", name)
-
-
 def exact_quantiles(
     rows: DataFrame,
     keys: Sequence[str],
     quantiles: Mapping[str, float],
     small_group_rows: int = SMALL_GROUP_ROWS,
 ) -> DataFrame:
-    """Interpolated quantiles of ``value`` per group, with the summed ``weight`` as ``n_values``.
+    """Interpolated quantiles of ``value`` per group, with its size as ``n_values``.
 
     Rows that are equal in every column count once. ``percentile`` holds a group in memory, so it
     serves only groups counted to be small; the others are ranked with `running_totals`.
@@ -90,13 +82,13 @@ def exact_quantiles(
 def _small_group_quantiles(
     rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]
 ) -> DataFrame:
-    found = F.percentile("value", list(quantiles.values()), F.col("weight"))
+    found = F.percentile("value", list(quantiles.values()))
     return (
         rows.repartition(*keys)
         .distinct()
         .groupBy(*keys)
         .agg(
-            F.sum("weight").alias("n_values"),
+            F.count("*").alias("n_values"),
             *[found[position].alias(name) for position, name in enumerate(quantiles)],
         )
     )
@@ -105,7 +97,7 @@ def _small_group_quantiles(
 def _large_group_quantiles(
     rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]
 ) -> DataFrame:
-    counts = rows.distinct().groupBy(*keys, "value").agg(F.sum("weight").alias("weight"))
+    counts = rows.distinct().groupBy(*keys, "value").agg(F.count("*").alias("weight"))
 
     def quantile(q: float) -> Column:
         position = (F.col("weight_total") - 1) * q

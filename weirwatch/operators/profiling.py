@@ -26,7 +26,8 @@ def capture_profile(flows: DataFrame) -> DataFrame:
     """Rows, classes and incomplete rows for each capture and, as ``is_total``, for all of them."""
     names = numeric_columns(flows)
     fractions = value_array(numeric_columns(flows, FractionalType))
-    infinite = F.array_size(F.filter(fractions, lambda value: F.abs(value) == INFINITY))
+    others = F.array_remove(F.array_remove(fractions, INFINITY), -INFINITY)
+    infinite = F.array_size(fractions) - F.array_size(others)
     per_class = flows.groupBy("capture", trimmed_label(flows)).agg(
         F.count("*").alias("n"),
         F.count_if(~is_complete(value_array(names), len(names))).alias("incomplete"),

@@ -95,7 +95,7 @@ def exact_latency(requests: DataFrame) -> DataFrame:
     rows = (
         requests.where(has_latency())
         .withColumn("window_start", ticks.floor_time(F.col("ts"), ticks.LOOKBACK_S))
-        .select(*keys, "request_id", F.col("latency_s").alias("value"), F.lit(1).alias("weight"))
+        .select(*keys, "request_id", F.col("latency_s").alias("value"))
     )
     return exact_quantiles(rows, keys, QUANTILES).withColumnRenamed("n_values", "n_requests")
 
@@ -185,24 +185,17 @@ def confidence_histogram(requests: DataFrame) -> DataFrame:
     )
 
 
-def with_scrapes(requests: DataFrame, scrapes: DataFrame) -> DataFrame:
-    """Requests and scrapes as one set of distinct events; a scrape has no ``request_id``."""
-    events = requests.unionByName(scrapes, allowMissingColumns=True)
-    return events.dropDuplicates(["request_id", "instance", "ts"])
-
-
 def dashboard(requests: DataFrame, scrapes: DataFrame) -> DataFrame:
     """Per instance and tick: request and prediction rates, latency quantiles and drift status."""
-    events = with_scrapes(
-        requests.select(
-            "request_id",
-            "instance",
-            "ts",
-            F.when(has_latency(), F.col("latency_s")).alias("latency_s"),
-            F.coalesce(F.array_size("predictions"), F.lit(0)).alias("n_predictions"),
-        ),
-        scrapes.where(F.col("drift_detected").isin(0, 1)).select("instance", "ts", "drift_detected"),
+    distinct = once(
+        requests,
+        "instance",
+        F.when(has_latency(), F.col("latency_s")).alias("latency_s"),
+        F.coalesce(F.array_size("predictions"), F.lit(0)).alias("n_predictions"),
     )
+    # Only the newest scrape counts, so its repeats do no harm.
+    gauges = scrapes.select("instance", "ts", "drift_detected").where("drift_detected IN (0, 1)")
+    events = distinct.unionByName(gauges, allowMissingColumns=True)
     is_request = F.col("request_id").isNotNull()
     age_s = ticks.seconds_between(F.col("ts"), ticks.window_tick(F.col("window")))
     return (

@@ -1,92 +1,94 @@
-"""Samples of an exact size per class, drawn without sorting or shuffling the flows.
+"""Samples of an exact size, drawn without sorting or shuffling the flows.
 
 Flows need a unique bigint ``flow_id``; it alone decides, with the seed, which ones are drawn.
+``sizes`` are the flows' `weirwatch.operators.labels.count_classes`.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Mapping
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirwatch.functions.draws import draw
-from weirwatch.operators.labels import class_sizes
-from weirwatch.operators.ordered import numbered, running_totals
-from weirwatch.session import broadcast_if_small
+from weirwatch.operators.labels import with_class_facts
 
-# By Hoeffding's bound, a class's cut-off lies further than this many sqrt(n) rows from where it is
-# expected with a probability below 1e-21.
-_CUT_OFF_MARGIN = 5
+LOWEST_TICKET, HIGHEST_TICKET = -(2**63), 2**63 - 1
 
+# The rows that hold a ticket below a given one stray this many deviations from their expected
+# number with a probability below 1e-21 (Chernoff's bound).
+_DEVIATIONS = 10
 
-def mark_quota(flows: DataFrame, quotas: DataFrame, ticket: Column, flag: str) -> DataFrame:
-    """Add ``quota``, and set ``flag`` on exactly that many flows of each class.
 
-    ``quotas`` has ``label``, ``n_rows`` and ``quota``. The flows with the lowest tickets win.
-    Tickets are uniform, so the winning cut-off is known in advance to within a few sqrt(n) rows:
-    only those are ranked and all others are merely counted (Meng, ICML 2013).
+def holdout_quotas(sizes: Mapping[str, int], test_share: float) -> dict[str, int]:
+    """Apportion ceil(n * test_share) places to classes by largest remainder, ties by label."""
+    total = sum(sizes.values())
+    places = math.ceil(total * Fraction(test_share).limit_denominator(10**9))
+    quotas = {label: places * size // total for label, size in sizes.items()}
+    by_remainder = sorted(sizes, key=lambda label: (-(places * sizes[label] % total), label))
+    for label in by_remainder[: places - sum(quotas.values())]:
+        quotas[label] += 1
+    return quotas
+
+
+def stratified_split(
+    flows: DataFrame, sizes: Mapping[str, int], test_share: float = 0.2, seed: int = 42
+) -> DataFrame:
+    """Add ``is_test``, true for each class's proportional share, and ``class_test_rows``."""
+    quotas = holdout_quotas(sizes, test_share)
+    marked = _mark_quota(flows, sizes, quotas, draw("split", seed, "flow_id"), "is_test")
+    return marked.withColumnRenamed("quota", "class_test_rows")
+
+
+def undersample(
+    flows: DataFrame, sizes: Mapping[str, int], target: int, seed: int = 42
+) -> DataFrame:
+    """Add ``is_kept``, true for at most ``target`` flows of each class, and that ``quota``."""
+    quotas = {label: min(size, target) for label, size in sizes.items()}
+    return _mark_quota(flows, sizes, quotas, draw("undersample", seed, "flow_id"), "is_kept")
+
+
+def uniform_sample(flows: DataFrame, size: int, seed: int = 42) -> DataFrame:
+    """``size`` flows, each as likely as any other, with ``sample_no`` by rising id.
+
+    Hopeless tickets are filtered out first, or every task would pass on ``size`` rows of its own.
     """
+    ticket = draw("sample", seed, "flow_id")
+    _, highest = _cut_off_band(size, max(flows.count(), 1))
+    chosen = flows.where(ticket <= highest).orderBy(ticket).limit(size)
+    return chosen.withColumn("sample_no", F.row_number().over(Window.orderBy("flow_id")))
+
 
-    def edge(side: int) -> Column:
-        share = (F.col("quota") + side * _CUT_OFF_MARGIN * F.sqrt("n_rows")) / F.col("n_rows")
-        return ((share - 0.5) * float(2**64)).try_cast("bigint")
+def _mark_quota(
+    flows: DataFrame, sizes: Mapping[str, int], quotas: Mapping[str, int], ticket: Column, flag: str
+) -> DataFrame:
+    """Add ``quota``, and set ``flag`` on that many flows of each class: the lowest tickets win.
 
-    bands = quotas.select("label", "quota", edge(-1).alias("low"), edge(1).alias("high"))
+    Only the few tickets inside a class's `_cut_off_band` are ranked. All others are moved to its
+    edges, where the tasks count them before the shuffle.
+    """
+    bands = [(label, quota, *_cut_off_band(quota, sizes[label])) for label, quota in quotas.items()]
     reached = F.sum("count").over(Window.partitionBy("label").orderBy("ticket"))
     cut_offs = (
-        flows.join(broadcast_if_small(bands), "label")
+        with_class_facts(flows, bands, "quota bigint, low bigint, high bigint")
         .groupBy("label", "quota", F.least(F.greatest(ticket, "low"), "high").alias("ticket"))
         .count()
         .withColumn("is_full", reached >= F.col("quota"))
         .groupBy("label", "quota")
-        .agg(F.min(F.when(F.col("is_full"), F.col("ticket"))).alias("cut_off"))
+        .agg(F.min(F.when(F.col("is_full"), F.col("ticket"))))
     )
     return (
-        flows.join(broadcast_if_small(cut_offs), "label")
+        with_class_facts(flows, cut_offs.collect(), "quota bigint, cut_off bigint")
         .withColumn(flag, (F.col("quota") > 0) & (ticket <= F.col("cut_off")))
         .drop("cut_off")
     )
 
 
-def holdout_quotas(sizes: DataFrame, test_share: float) -> DataFrame:
-    """Apportion ceil(n * test_share) places to classes by largest remainder, ties by label."""
-    top, bottom = Fraction(test_share).limit_denominator(10**9).as_integer_ratio()
-    claim = "CAST(places AS decimal(19)) * n_rows"
-    shares = (
-        running_totals(sizes, [], ["label"], ["n_rows"])
-        .selectExpr(
-            "*", f"(CAST(n_rows_total AS decimal(19)) * {top} + {bottom - 1}) div {bottom} AS places"
-        )
-        .selectExpr(
-            "label",
-            "n_rows",
-            "places",
-            f"{claim} div n_rows_total AS whole",
-            f"{claim} % n_rows_total AS remainder",
-        )
-    )
-    ranked = numbered(shares, [F.desc("remainder"), "label"], "turn", ["whole"])
-    extra = F.col("turn") <= F.col("places") - F.col("whole_total")
-    return ranked.select("label", "n_rows", (F.col("whole") + extra.cast("int")).alias("quota"))
-
-
-def stratified_split(
-    flows: DataFrame, test_share: float = 0.2, seed: int = 42, sizes: DataFrame | None = None
-) -> DataFrame:
-    """Add ``is_test``, true for each class's proportional share, and ``class_test_rows``."""
-    quotas = holdout_quotas(class_sizes(flows) if sizes is None else sizes, test_share)
-    marked = mark_quota(flows, quotas, draw("split", seed, "flow_id"), "is_test")
-    return marked.withColumnRenamed("quota", "class_test_rows")
-
-
-def undersample(flows: DataFrame, sizes: DataFrame, target: int, seed: int = 42) -> DataFrame:
-    """Add ``is_kept``, true for at most ``target`` flows of each class, and that ``quota``."""
-    quotas = sizes.withColumn("quota", F.least("n_rows", F.lit(target)))
-    return mark_quota(flows, quotas, draw("undersample", seed, "flow_id"), "is_kept")
-
-
-def uniform_sample(flows: DataFrame, size: int, seed: int = 42) -> DataFrame:
-    """``size`` flows, each as likely as any other, with ``sample_no`` by rising id."""
-    chosen = flows.orderBy(draw("sample", seed, "flow_id")).limit(size)
-    return chosen.withColumn("sample_no", F.row_number().over(Window.orderBy("flow_id")))
+def _cut_off_band(quota: int, n_rows: int) -> tuple[int, int]:
+    """Two tickets between which lies the ``quota``-th lowest of ``n_rows`` uniform ones."""
+    margin = _DEVIATIONS * (math.isqrt(quota) + _DEVIATIONS + 1)
+    low, high = (LOWEST_TICKET + (quota + side) * 2**64 // n_rows for side in (-margin, margin))
+    return max(low, LOWEST_TICKET), min(high, HIGHEST_TICKET)

@@ -20,12 +20,22 @@ from weirwatch.sources.models import Model
 
 PLACES = 4
 NEGLIGIBLE_IMPACT = 1e-9
+TOP_FEATURES = "top_features array<struct<feature: string, impact: double>>"
 _VERDICT = "class_idx int, probability double"
 
 
 def scorable(flows: DataFrame, width: int) -> DataFrame:
-    """Each flow with a complete vector, once. Rows that share a ``live_id`` are copies."""
-    return flows.where(is_complete(F.col("features"), width)).dropDuplicates(["live_id"])
+    """The flows with a complete vector."""
+    return flows.where(is_complete(F.col("features"), width))
+
+
+def once(flows: DataFrame) -> DataFrame:
+    """One of the copies that share a ``live_id``.
+
+    Scoring a repeat costs less than shuffling every vector, so apply this to the answers wherever
+    they are narrower than the flows.
+    """
+    return flows.dropDuplicates(["live_id"])
 
 
 def classify(
@@ -81,8 +91,7 @@ def explain_briefly(
         offsets = np.arange(len(top) + 1, dtype=np.int32) * top.shape[1]
         return [winner, probability, pa.ListArray.from_arrays(offsets, entries)]
 
-    fields = f"{_VERDICT}, top_features array<struct<feature: string, impact: double>>"
-    return _per_vector(compute, fields)(vector)
+    return _per_vector(compute, f"{_VERDICT}, {TOP_FEATURES}")(vector)
 
 
 def answer(model: Model, verdict: Column) -> dict[str, Column]:
@@ -101,10 +110,10 @@ def score(flows: DataFrame, model: Model, verdict: Column | None = None) -> Data
 
 
 def class_summary(flows: DataFrame, model: Model) -> DataFrame:
-    """How many flows are predicted as each class, and with what mean probability."""
-    per_class = score(flows, model).groupBy("prediction")
-    return per_class.agg(
-        F.count("*").alias("n_flows"), F.avg("verdict.probability").alias("mean_confidence")
+    """How many distinct flows are predicted as each class, and with what mean probability."""
+    answers = once(score(flows, model).select("live_id", "prediction", "verdict.probability"))
+    return answers.groupBy("prediction").agg(
+        F.count("*").alias("n_flows"), F.avg("probability").alias("mean_confidence")
     )
 
 

@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirwatch.config import PrepareParams
-from weirwatch.operators import balancing, labels
+from weirwatch.operators import balancing, labels, sampling
 from weirwatch.operators.cleaning import CleanFlows, clean
 from weirwatch.operators.columns import as_vectors, labelled
-from weirwatch.operators.sampling import stratified_split
 from weirwatch.operators.scaling import fit_scaler
 from weirwatch.session import cut_lineage, run_together
 from weirwatch.sources import files, store, tables
@@ -21,7 +20,6 @@ from weirwatch.sources.captures import read_captures
 TRAIN_SCHEMA = "row_id bigint, class_idx int, is_synthetic boolean, features array<double>"
 TEST_SCHEMA = """flow_id bigint, label string, class_idx int, features array<double>,
     raw_features array<double>"""
-CLASSES_SCHEMA = tables.SCHEMAS["model_classes"] + ", source_rows bigint"
 
 
 @dataclass(frozen=True)
@@ -40,7 +38,7 @@ class PreparedSets:
             "train": TRAIN_SCHEMA,
             "test": TEST_SCHEMA,
             "model_features": tables.SCHEMAS["model_features"],
-            "model_classes": CLASSES_SCHEMA,
+            "model_classes": labels.DICTIONARY_SCHEMA,
         }
         return cls(
             *[spark.read.schema(s).parquet(tables.table_path(folder, n)) for n, s in schemas.items()]
@@ -101,33 +99,32 @@ def write_sets(
     """
     spark = cleaned.rows.sparkSession
     flows = labelled(cleaned.rows).select("flow_id", "label", "features")
-    sizes = cut_lineage(labels.class_sizes(flows))
-    if not cleaned.features or sizes.isEmpty():
+    sizes = labels.count_classes(flows)
+    if not cleaned.features or not sizes:
         raise ValueError("nothing to prepare: no labelled flow or no usable feature")
-    source_rows = sizes.select(F.col("label").alias("class_name"), F.col("n_rows").alias("source_rows"))
-    classes = cut_lineage(labels.fit_dictionary(sizes, levels).join(source_rows, "class_name"))
-    split = stratified_split(flows, params.test_share, params.split_seed, sizes)
+    split = sampling.stratified_split(flows, sizes, params.test_share, params.split_seed)
+    held_out = sampling.holdout_quotas(sizes, params.test_share)
+    left = {label: size - held_out[label] for label, size in sizes.items() if size > held_out[label]}
 
-    train = _training_rows(split.where(~F.col("is_test")), params)
+    train = _training_rows(split.where(~F.col("is_test")), left, params)
     scaler = fit_scaler(train, cleaned.features)
     scaled = scaler.transform().alias("features")
     outputs = {
-        "train": labels.encode(train, classes).select("row_id", "class_idx", "is_synthetic", scaled),
-        "test": labels.encode(split.where("is_test"), classes).select(
+        "train": labels.encode(train, sizes).select("row_id", "class_idx", "is_synthetic", scaled),
+        "test": labels.encode(split.where("is_test"), sizes).select(
             "flow_id", "label", "class_idx", scaled, F.col("features").alias("raw_features")
         ),
-        "model_features": scaler.to_table(spark).coalesce(1),
-        "model_classes": classes.drop("n_classes"),
+        "model_features": scaler.to_table(spark),
+        "model_classes": labels.dictionary(spark, sizes, levels),
     }
     run_together(spark, *[tables.writer(rows, folder, name) for name, rows in outputs.items()])
     files.write_json(spark, f"{folder}/dropped_columns.json", cleaned.dropped)
     return split
 
 
-def _training_rows(flows: DataFrame, params: PrepareParams) -> DataFrame:
+def _training_rows(flows: DataFrame, sizes: Mapping[str, int], params: PrepareParams) -> DataFrame:
     if not params.balance:
         return flows.withColumns({"row_id": F.col("flow_id"), "is_synthetic": F.lit(False)})
-    sizes = cut_lineage(labels.class_sizes(flows))
     target = params.class_rows
     if params.cap_at_mean:
         target = balancing.modest_target(sizes, target)

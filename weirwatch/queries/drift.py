@@ -77,6 +77,22 @@ def drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_instances(spark, live_path, data_dir, _stored_baseline(spark, data_dir), out_dir)
 
 
+def drift_check_sampled_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same verdicts against 1,000 sampled flows, a baseline that is cheap to check often."""
+    baseline_dir = _stored_baseline(spark, data_dir, BASELINE_SAMPLE_ROWS)
+    live_path, out_dir = table_path(data_dir, "live_flows"), scratch_folder(spark, "drift-check")
+    return check_instances(spark, live_path, data_dir, baseline_dir, out_dir)
+
+
+def drift_feature_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test of every feature on each instance's last 500 flows, to see what has drifted."""
+    baseline, _, names = _sides(spark, data_dir)
+    live = tables.load(spark, data_dir, "live_flows")
+    buffers = drift.newest_flows(live, len(names), DriftParams.buffer_rows, ["instance"])
+    tests = _named(drift.feature_tests(baseline, buffers, ["instance"]), names)
+    return tests.select("instance", "feature", "n_current", "method", "p_value", "drifted")
+
+
 def drift_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fleet's drift verdict for every ten minutes, as a stream keeps it."""
     live_path, out_dir = table_path(data_dir, "live_flows"), scratch_folder(spark, "drift-windows")
@@ -91,7 +107,8 @@ def _sides(
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     names = tables.feature_names(spark, data_dir)
     training = as_vectors(tables.load(spark, data_dir, "flows"), names)
-    return sorted_runs(training, rank_error=rank_error), inputs.live_flows(spark, data_dir), names
+    baseline = sorted_runs(training, rank_error=rank_error)
+    return baseline, inputs.distinct_live_flows(spark, data_dir), names
 
 
 def _named(per_feature: DataFrame, names: list[str]) -> DataFrame:
@@ -99,7 +116,7 @@ def _named(per_feature: DataFrame, names: list[str]) -> DataFrame:
     return named.withColumnRenamed("feature_idx", "feature")
 
 
-def _stored_baseline(spark: SparkSession, data_dir: str) -> str:
+def _stored_baseline(spark: SparkSession, data_dir: str, sample_rows: int | None = None) -> str:
     folder = scratch_folder(spark, "baseline")
-    store_baseline(spark, table_path(data_dir, "flows"), data_dir, folder)
+    store_baseline(spark, table_path(data_dir, "flows"), data_dir, folder, sample_rows)
     return folder

@@ -79,6 +79,13 @@ SELECT instance, coalesce(max(m), 0) AS n_current, count(*) FILTER (drifted) >=
     if(n_current < 10, 'too_few_rows', 'ok') AS status
 FROM (SELECT DISTINCT instance FROM live_flows) LEFT JOIN tests ON grp = instance GROUP BY instance"""
 
+DRIFT_FEATURE_TESTS = f"""
+WITH {_tests(_BUFFERS)}
+SELECT grp AS instance, feature, m AS n_current,
+    if(n_distinct <= 5 AND n > 0, 'chi_square', 'ks') AS method,
+    if(method = 'ks', ks_p, chi_p) AS p_value, coalesce(drifted, false) AS drifted
+FROM tests JOIN model_features USING (feature_idx)"""
+
 DRIFT_WINDOWS_STREAM = f"""
 WITH {_tests("SELECT floor(epoch(ts) / 600) AS grp, live_id AS id FROM live")}
 SELECT to_timestamp(grp * 600) AS window_start, max(m) AS n_current,

@@ -35,5 +35,9 @@ def complete_flows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[
 
 
 def live_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct live flows that can be scored."""
+    """The live flows that can be scored, repeats included."""
     return scoring.scorable(tables.load(spark, data_dir, "live_flows", spread=True), N_FEATURES)
+
+
+def distinct_live_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoring.once(live_flows(spark, data_dir))

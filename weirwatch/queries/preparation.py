@@ -9,7 +9,7 @@ from weirwatch.operators import balancing, cleaning, labels, neighbours, profili
 from weirwatch.operators.columns import labelled
 from weirwatch.operators.scaling import fit_scaler
 from weirwatch.queries import inputs
-from weirwatch.session import broadcast_if_small, cut_lineage, scratch_folder
+from weirwatch.session import cut_lineage, scratch_folder
 from weirwatch.sources import store, tables
 
 APPROXIMATE_REACH = 0.5
@@ -64,19 +64,22 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled flow's code in a freshly fitted and stored dictionary."""
     flows = inputs.flow_labels(spark, data_dir)
-    dictionary = store.replace_table(labels.fit_dictionary(flows), scratch_folder(spark, "labels"))
-    return labels.encode(flows, dictionary).select("flow_id", "label", "class_idx")
+    sizes = labels.count_classes(flows)
+    store.replace_table(labels.dictionary(spark, sizes), scratch_folder(spark, "labels"))
+    return labels.encode(flows, sizes).select("flow_id", "label", "class_idx")
 
 
 def class_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classes that a model trained on the flows would know, with their threat levels."""
-    levels = tables.threat_levels(spark, data_dir)
-    return labels.fit_dictionary(inputs.flow_labels(spark, data_dir), levels)
+    sizes = labels.count_classes(inputs.flow_labels(spark, data_dir))
+    classes = labels.dictionary(spark, sizes, tables.threat_levels(spark, data_dir))
+    return classes.drop("source_rows").withColumn("n_classes", F.lit(len(sizes)))
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which flows are held out for testing: a fifth, with every class in proportion."""
-    split = sampling.stratified_split(inputs.flow_labels(spark, data_dir))
+    flows = inputs.flow_labels(spark, data_dir)
+    split = sampling.stratified_split(flows, labels.count_classes(flows))
     return split.select("flow_id", "label", "class_test_rows", "is_test")
 
 
@@ -95,15 +98,15 @@ def undersample_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def same_class_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact five nearest neighbours within each class that is below the target size."""
     flows = _training_flows(spark, data_dir)
-    sizes, target = _sizes_and_target(flows)
-    small = broadcast_if_small(sizes.where(F.col("n_rows") < target))
-    return neighbours.same_class_neighbours(flows.join(small, "label", "left_semi"))
+    members, sizes = balancing.below_target(flows, *_sizes_and_target(flows))
+    return neighbours.same_class_neighbours(members, sizes)
 
 
 def same_class_neighbours_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five near neighbours within every class, however large, nearly all among the true five."""
     flows = _training_flows(spark, data_dir)
-    return neighbours.same_class_neighbours(flows, reach=APPROXIMATE_REACH)
+    sizes = labels.count_classes(flows)
+    return neighbours.same_class_neighbours(flows, sizes, reach=APPROXIMATE_REACH)
 
 
 def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,13 +124,13 @@ def rebalance_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def scaler_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model feature's mean and scale over the complete flows, as stored for scoring."""
     scaler = fit_scaler(*inputs.complete_flows(spark, data_dir))
-    return store.replace_table(scaler.to_table(spark).coalesce(1), scratch_folder(spark, "scaler"))
+    return store.replace_table(scaler.to_table(spark), scratch_folder(spark, "scaler"))
 
 
 def standardise_live_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live vectors, standardised by a scaler that saw only the training flows."""
     scaler = fit_scaler(*inputs.complete_flows(spark, data_dir))
-    live = inputs.live_flows(spark, data_dir).where(F.lit(scaler.n_rows > 0))
+    live = inputs.distinct_live_flows(spark, data_dir).where(F.lit(scaler.n_rows > 0))
     return live.select("live_id", scaler.transform().alias("scaled"))
 
 
@@ -136,6 +139,6 @@ def _training_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut_lineage(labelled(flows))
 
 
-def _sizes_and_target(flows: DataFrame) -> tuple[DataFrame, int]:
-    sizes = cut_lineage(labels.class_sizes(flows))
+def _sizes_and_target(flows: DataFrame) -> tuple[dict[str, int], int]:
+    sizes = labels.count_classes(flows)
     return sizes, balancing.modest_target(sizes)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirwatch.config import ServingParams
 from weirwatch.functions.numbers import is_complete
 from weirwatch.operators import routing, scoring
 from weirwatch.operators.requests import once
@@ -13,7 +14,7 @@ from weirwatch.queries import inputs
 from weirwatch.session import scratch_folder
 from weirwatch.sources import tables
 from weirwatch.sources.models import load_model
-from weirwatch.streaming.scoring import ScoringOutputs, score_stream
+from weirwatch.streaming.scoring import ScoringOutputs, score_call_stream, score_stream
 
 _ANSWER = ["prediction", "confidence", "threat_level"]
 
@@ -28,21 +29,19 @@ def validate_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_flows_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The champion's answer and all class probabilities for every flow, null if it is invalid."""
     model = load_model(spark, inputs.deployed(data_dir))
-    flows = (
-        tables.load(spark, data_dir, "live_flows", spread=True)
-        .dropDuplicates(["live_id"])
-        .withColumn("is_valid", is_complete(F.col("features"), len(model.features)))
+    flows = tables.load(spark, data_dir, "live_flows", spread=True).withColumn(
+        "is_valid", is_complete(F.col("features"), len(model.features))
     )
     vector = F.when(F.col("is_valid"), F.col("features"))
     scored = scoring.score(flows, model, scoring.classify(model, vector, probabilities=True))
-    return scored.select("live_id", "is_valid", *_ANSWER, "verdict.probabilities")
+    return scoring.once(scored.select("live_id", "is_valid", *_ANSWER, "verdict.probabilities"))
 
 
 def shapley_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature's exact Shapley value for the margin of each flow's predicted class."""
     model = load_model(spark, inputs.deployed(data_dir))
     verdict = scoring.explain(model, F.col("features"), places=scoring.PLACES)
-    scored = scoring.score(inputs.live_flows(spark, data_dir), model, verdict)
+    scored = scoring.score(inputs.distinct_live_flows(spark, data_dir), model, verdict)
     return scored.select("live_id", "prediction", "verdict.base_value", "verdict.impacts")
 
 
@@ -50,9 +49,10 @@ def decision_path_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three features that moved each prediction most along its decision paths."""
     model = load_model(spark, inputs.deployed(data_dir))
     verdict = scoring.explain_briefly(model, F.col("features"), "path")
+    scored = scoring.score(inputs.live_flows(spark, data_dir), model, verdict)
     return (
-        scoring.score(inputs.live_flows(spark, data_dir), model, verdict)
-        .select("live_id", "prediction", F.posexplode("verdict.top_features").alias("place", "top"))
+        scoring.once(scored.select("live_id", "prediction", "verdict.top_features"))
+        .select("live_id", "prediction", F.posexplode("top_features").alias("place", "top"))
         .select("live_id", (F.col("place") + 1).alias("impact_rank"), "prediction", "top.*")
     )
 
@@ -60,7 +60,7 @@ def decision_path_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_impact_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which features drive each predicted class across all live traffic."""
     model = load_model(spark, inputs.deployed(data_dir))
-    return scoring.impact_summary(inputs.live_flows(spark, data_dir), model)
+    return scoring.impact_summary(inputs.distinct_live_flows(spark, data_dir), model)
 
 
 def decode_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,6 +107,12 @@ def score_flow_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return outputs.predictions.read().select("live_id", "ts", "instance", *_ANSWER)
 
 
+def score_calls_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The explained predictions that a stream stores for the flows of raw calls."""
+    calls_path, out_dir = tables.table_path(data_dir, "predict_calls"), scratch_folder(spark, "calls")
+    return score_call_stream(spark, calls_path, inputs.deployed(data_dir), out_dir)
+
+
 def score_and_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-instance counters and confidence buckets that a scoring stream ends with."""
     return _stream_scores(spark, data_dir).counters.read()
@@ -115,7 +121,8 @@ def score_and_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def ab_split_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers of a scoring stream that sends a tenth of the flows to the challenger."""
     challenger = inputs.deployed(data_dir, routing.CHALLENGER)
-    outputs = _stream_scores(spark, data_dir, challenger=challenger, mode="split", share=0.1)
+    split = ServingParams(mode="split", share=0.1)
+    outputs = _stream_scores(spark, data_dir, challenger=challenger, params=split)
     return outputs.predictions.read().select("live_id", "instance", "served_by", *_ANSWER)
 
 

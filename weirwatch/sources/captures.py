@@ -1,8 +1,8 @@
 """Folders of capture files: unquoted CSV whose columns differ from file to file.
 
 Spark's CSV reader binds all files to one header by position, and one reader per file does not
-scale to many files. So the folder is read as splittable text, in a single scan, and every line is
-joined to what its own file's header says.
+scale to many files. So the folder is read as splittable text, and every line is joined to what
+its own file's header says.
 """
 
 from __future__ import annotations
@@ -14,16 +14,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weirwatch.functions.text import cell_kind, clean_label, finite_number, trim_white_space
-from weirwatch.operators.ordered import running_totals
-from weirwatch.session import broadcast_if_small, collect_bounded, cut_lineage
+from weirwatch.config import MAX_FEATURES
+from weirwatch.functions.text import cell_kind, clean_label
+from weirwatch.kernels.lines import SPLIT, number_lines, numbers_at, parse_header
+from weirwatch.session import collect_bounded, cut_lineage, with_defaults
 from weirwatch.sources import files, store
-from weirwatch.sources.tables import MAX_FEATURES
 
 log = logging.getLogger(__name__)
 
 CSV_FILES = "*.csv"
-_SPLIT = ["file_name", "split_start"]
+_LINES = "file_name string, split_start bigint, line string, position bigint, is_opening boolean"
+_HEADER = "titles array<string>, names array<string>, label_no int, keys array<string>"
 _MAX_BROADCAST_SPLITS = 50_000
 
 
@@ -38,7 +39,7 @@ def require_captures(spark: SparkSession, folder: str) -> None:
 def read_captures(spark: SparkSession, folder: str) -> Captures:
     """Read the files directly in ``folder`` whose names end in lower-case ``.csv``."""
     require_captures(spark, folder)
-    return Captures.from_text(_text(spark, spark.read, folder))
+    return Captures.from_text(_text(spark, with_defaults(spark).read, folder))
 
 
 def scan_captures(spark: SparkSession, raw_dir: str, report_dir: str) -> DataFrame:
@@ -71,7 +72,7 @@ def _text(spark: SparkSession, reader, folder: str) -> DataFrame:
         .select(
             name.alias("file_name"),
             F.col("_metadata.file_block_start").alias("split_start"),
-            F.col("value").alias("line"),
+            F.make_valid_utf8("value").alias("line"),
         )
     )
 
@@ -85,41 +86,30 @@ class Captures:
     titled ``label`` in any case.
     """
 
-    text: DataFrame
+    lines: DataFrame
     splits: DataFrame
+    n_splits: int
 
     @classmethod
-    def from_text(cls, lines: DataFrame) -> Captures:
-        # Positions hold only for one reading of the files, so that reading is kept.
-        text = cut_lineage(lines.withColumn("position", F.monotonically_increasing_id()))
-        filled = F.when(F.col("line") != "", F.col("position"))
-        extents = text.groupBy(*_SPLIT).agg(
-            F.count("*").alias("n_lines"),
-            F.min("position").alias("first_position"),
-            F.min(filled).alias("position"),
-        )
-        extents = cut_lineage(running_totals(extents, [], _SPLIT, ["n_lines"]))
-        openings = text.join(broadcast_if_small(extents.select("position")), "position")
-
+    def from_text(cls, text: DataFrame) -> Captures:
+        """Find every file's header in one pass that keeps a single row per split."""
+        lines = text.mapInArrow(number_lines, _LINES)
+        openings = F.collect_list(F.when(F.col("is_opening"), F.struct("position", "line")))
         file = Window.partitionBy("file_name")
-        id_shift = F.col("n_lines_running") - F.col("n_lines") - F.col("first_position")
-        opening_id = F.col("position") + F.col("id_shift")
-        splits = (
-            extents.join(openings.select("position", "line"), "position", "left")
-            .withColumn("id_shift", id_shift)
-            .select(
-                *_SPLIT,
-                "id_shift",
-                F.min(F.col("first_position") + F.col("id_shift")).over(file).alias("first_id"),
-                F.min(opening_id).over(file).alias("header_id"),
-                F.split(F.min_by("line", opening_id).over(file), ",").alias("titles"),
-            )
-            .where(F.col("header_id").isNotNull())
-            .withColumn("names", F.transform("titles", trim_white_space))
-            .withColumn("label_no", _position(F.transform("names", F.lower), F.lit("label")))
-            .withColumn("names", _number_twins(F.col("names")))
+        lines_before = F.sum("n_lines").over(file.orderBy("split_start")) - F.col("n_lines")
+        opening_no = F.col("lines_before") + F.col("opening.position")
+        header = F.udf(parse_header, _HEADER, useArrow=False)("header_line").alias("header")
+        splits = cut_lineage(
+            lines.groupBy(*SPLIT)
+            .agg(F.count("*").alias("n_lines"), F.get(openings, 0).alias("opening"))
+            .withColumn("lines_before", lines_before)
+            .withColumn("header_no", F.min(opening_no).over(file))
+            .withColumn("header_line", F.min_by("opening.line", opening_no).over(file))
+            .where(F.isnotnull("header_no"))
+            .select(*SPLIT, "lines_before", "header_no", header)
+            .select(*SPLIT, "lines_before", "header_no", "header.*")
         )
-        return cls(text, cut_lineage(splits))
+        return cls(lines, splits, splits.count())
 
     def headers(self) -> DataFrame:
         """Per file: raw ``titles``, column ``names`` and ``label_no``, -1 without a label."""
@@ -145,32 +135,32 @@ class Captures:
     def data_lines(self, **per_file: Column) -> DataFrame:
         """The non-empty lines after the header, split into ``cells``.
 
-        ``flow_id`` numbers the lines of all files, however they were split for reading.
         ``is_surplus`` marks a line with more cells than its header. ``per_file`` columns are
         worked out from the `headers` once per split and not once per line.
         """
         layout = self.splits.select(
-            *_SPLIT,
-            "id_shift",
-            "first_id",
-            "header_id",
+            *SPLIT,
+            "lines_before",
+            "header_no",
             "label_no",
             F.array_size("titles").alias("width"),
             *[column.alias(name) for name, column in per_file.items()],
         )
+        if self.n_splits <= _MAX_BROADCAST_SPLITS:
+            layout = F.broadcast(layout)
+        commas = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(",")))
         return (
-            self.text.join(broadcast_if_small(layout, _MAX_BROADCAST_SPLITS), _SPLIT)
-            .withColumn("flow_id", F.col("position") + F.col("id_shift"))
-            .where((F.col("flow_id") > F.col("header_id")) & (F.col("line") != ""))
+            self.lines.join(layout, SPLIT)
+            .withColumn("line_no", F.col("lines_before") + F.col("position"))
+            .where((F.col("line_no") > F.col("header_no")) & (F.col("line") != ""))
             .withColumn("cells", F.split("line", ","))
             .select(
                 "file_name",
-                (F.col("flow_id") - F.col("first_id")).alias("line_no"),
-                "flow_id",
+                "line_no",
                 "line",
                 "cells",
                 "width",
-                (F.array_size("cells") > F.col("width")).alias("is_surplus"),
+                (commas >= F.col("width")).alias("is_surplus"),
                 clean_label(F.get("cells", "label_no")).alias("label"),
                 *per_file,
             )
@@ -183,32 +173,27 @@ class Captures:
 
     def aligned(self, names: Sequence[str]) -> DataFrame:
         """The sound lines with one cell per name, null where a line or its file has none."""
-        places = F.transform(
-            F.lit(list(names)).cast("array<string>"), lambda name: _position(F.col("names"), name)
-        )
-        cells = F.transform("places", lambda place: _null_if_empty(F.get("cells", place)))
-        lines = self.data_lines(places=places).where(~F.col("is_surplus"))
-        return lines.select("file_name", "line_no", "flow_id", "label", cells.alias("cells"))
+        picked = (f"get(cells, places[{i}])" for i in range(len(names)))
+        filled = ", ".join(f"if({cell} != '', {cell}, NULL)" for cell in picked)
+        cells = F.expr(f"CAST(array({filled}) AS array<string>)").alias("cells")
+        return self._sound_lines(places=_places(names)).select("file_name", "line_no", cells)
 
     def vectors(self) -> tuple[DataFrame, list[str]]:
         """Rows of ``flow_id``, ``label`` and numeric ``features``, and the features' names."""
         if self.splits.where(F.col("label_no") >= 0).isEmpty():
             raise ValueError("no capture file has a label column")
         names = self.column_names(with_labels=False)
-        features = F.transform("cells", finite_number).alias("features")
-        return self.aligned(names).select("flow_id", "label", features), names
+        lines = self._sound_lines(places=_places(names))
+        flow_id = F.xxhash64("file_name", "line_no").alias("flow_id")
+        return lines.select(flow_id, "label", _numbers().alias("features")), names
 
     def typed_flows(self) -> DataFrame:
         """The sound lines with a map from column name to number, which fits any future header."""
         positions = F.sequence(F.lit(0), F.array_size("names") - 1)
         places = F.array_remove(positions, F.col("label_no"))
-        # Numbering twins once more separates a literal title "x.1" from the second "x".
-        keys = _number_twins(F.transform(places, lambda place: F.col("names")[place]), "#")
-        values = F.transform("places", lambda place: finite_number(F.get("cells", place)))
-        lines = self.data_lines(places=places, keys=keys).where(~F.col("is_surplus"))
-        return lines.select(
-            "file_name", "line_no", "label", F.map_from_arrays("keys", values).alias("features")
-        )
+        features = F.map_from_arrays("keys", _numbers()).alias("features")
+        lines = self._sound_lines(places=places, keys=F.col("keys"))
+        return lines.select("file_name", "line_no", "label", features)
 
     def inferred_types(self) -> DataFrame:
         """Each file's column types, judged on all its lines, with its missing and text cells."""
@@ -216,8 +201,7 @@ class Captures:
         kind = F.col("kind")
         padding = F.array_repeat(F.lit(""), F.col("width") - F.array_size("cells"))
         tallies = (
-            self.data_lines()
-            .where(~F.col("is_surplus"))
+            self._sound_lines()
             .select("file_name", F.posexplode(F.concat("cells", padding)).alias("column_no", "cell"))
             .groupBy(*column, cell_kind(F.col("cell")).alias("kind"))
             .count()
@@ -233,6 +217,9 @@ class Captures:
         every_column = self._header_cells().select(*column).join(tallies, column, "left")
         return every_column.fillna({"n_missing": 0, "n_text": 0, "inferred_type": "string"})
 
+    def _sound_lines(self, **per_file: Column) -> DataFrame:
+        return self.data_lines(**per_file).where(~F.col("is_surplus"))
+
     def _header_cells(self) -> DataFrame:
         number = F.col("column_no")
         cells = self.headers().select("*", F.posexplode("titles").alias("column_no", "raw_title"))
@@ -245,17 +232,12 @@ class Captures:
         )
 
 
-def _position(names: Column, name: Column) -> Column:
-    return (F.array_position(names, name) - 1).cast("int")
-
-
-def _null_if_empty(cell: Column) -> Column:
-    return F.when(cell != "", cell)
-
+def _places(names: Sequence[str]) -> Column:
+    """Where a file has each of the names; -1 for those it lacks."""
+    wanted = F.lit(list(names)).cast("array<string>")
+    return F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1)
 
-def _number_twins(names: Column, mark: str = ".") -> Column:
-    def numbered(name: Column, position: Column) -> Column:
-        earlier = position - F.array_size(F.array_remove(F.slice(names, 1, position), name))
-        return F.when(earlier > 0, F.concat_ws(mark, name, earlier.cast("string"))).otherwise(name)
 
-    return F.transform(names, numbered)
+def _numbers() -> Column:
+    """A cast in the JVM would need a pattern match per cell first: it also accepts ``1f``."""
+    return F.arrow_udf(numbers_at, "array<double>")("line", "places")

@@ -16,13 +16,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirwatch.config import MAX_CLASSES, MAX_FEATURES, MAX_NODES
 from weirwatch.kernels.arrays import to_matrix
 from weirwatch.kernels.trees import Trees
 from weirwatch.session import run_together
 from weirwatch.sources import files, store, tables
 
 MODEL_TABLES = ("model_nodes", "model_features", "model_classes")
-MAX_NODES = 5_000_000
 
 
 class ModelUnavailable(RuntimeError):
@@ -80,7 +80,7 @@ def copy_model(spark: SparkSession, location: str, folder: str, name: str) -> No
 
 def load_model(spark: SparkSession, location: str) -> Model:
     """Load and check a model. Its size is bounded here, since every scoring task gets a copy."""
-    limits = (MAX_NODES, tables.MAX_FEATURES, tables.MAX_CLASSES)
+    limits = (MAX_NODES, MAX_FEATURES, MAX_CLASSES)
     try:
         reads = [t.limit(n + 1).toArrow for t, n in zip(model_tables(spark, location), limits)]
         parts = run_together(spark, *reads)
@@ -93,6 +93,15 @@ def load_model(spark: SparkSession, location: str) -> Model:
         raise ModelUnavailable(f"cannot load the model at {location}: {reason}") from error
 
 
+def describe_model(spark: SparkSession, model: str) -> DataFrame:
+    """Load a model, and list the features that callers must send and the classes it can answer."""
+    loaded = load_model(spark, model)
+    classes = [("class", i, *pair) for i, pair in enumerate(zip(loaded.classes, loaded.threat_levels))]
+    features = [("feature", i, name, None) for i, name in enumerate(loaded.features)]
+    schema = "kind string, position int, name string, threat_level string"
+    return literal_table(spark, classes + features, schema).withColumn("model", F.lit(loaded.name))
+
+
 def _assemble(nodes: pa.Table, features: pa.Table, classes: pa.Table) -> Model:
     names = nodes["model_role"].unique().to_pylist()
     if len(names) > 1:

@@ -82,7 +82,7 @@ def _reader(spark: SparkSession, schema: str | StructType | None):
 class AppendTable:
     """A table that grows by numbered batches; writing a number again changes nothing."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str | StructType | None):
+    def __init__(self, spark: SparkSession, folder: str, schema: str | StructType | None = None):
         self.spark, self.folder, self.schema = spark, folder, schema
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
@@ -93,7 +93,7 @@ class AppendTable:
         if not files.exists(self.spark, f"{self.folder}/{name}"):
             with _commit(self.spark, self.folder, name) as draft:
                 rows.write.parquet(draft)
-        return _reader(self.spark, self.schema).parquet(f"{self.folder}/{name}")
+        return _reader(self.spark, self.schema or rows.schema).parquet(f"{self.folder}/{name}")
 
     def read(self, before: float = float("inf")) -> DataFrame:
         """The rows of all batches, or of those numbered below ``before``."""

@@ -7,11 +7,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weirwatch.config import MAX_CLASSES, MAX_FEATURES
 from weirwatch.session import collect_bounded, with_defaults
 from weirwatch.sources import files
 
-MAX_FEATURES = 10_000
-MAX_CLASSES = 10_000
 SMALL_TABLE_BYTES_PER_CORE = 16 * 2**20
 
 # The labelled ``flows`` table is absent: its numeric columns are whatever was captured.
@@ -69,7 +68,9 @@ def load(spark: SparkSession, data_dir: str, name: str, spread: bool = False) ->
 
 def writer(rows: DataFrame, folder: str, name: str) -> Callable[[], None]:
     """The action that writes ``rows`` as a new table of a folder, to run beside others."""
-    return partial(rows.write.parquet, table_path(folder, name))
+    # A vector mixes the values of many features, far too many for a dictionary to pay off.
+    plain_vectors = rows.write.option("parquet.enable.dictionary#features.list.element", False)
+    return partial(plain_vectors.parquet, table_path(folder, name))
 
 
 def read_stream(

@@ -23,8 +23,8 @@ from weirwatch.sources.store import AppendTable, UpsertTable
 from weirwatch.streaming import runner
 
 NOTIFICATIONS_SCHEMA = """alert_name string, severity string, sent_at timestamp, reason string,
-    n_firing bigint, n_new bigint, n_resolved bigint, review_no bigint"""
-REVIEWED_SCHEMA = "alert_name string, review_no bigint, instance string, muted boolean"
+    n_firing bigint, n_new bigint, n_resolved bigint, flush_no bigint"""
+FLUSHED_SCHEMA = "alert_name string, flush_no bigint, instance string, muted boolean"
 
 
 def track_alerts(
@@ -77,15 +77,15 @@ def send_notifications(
 ) -> DataFrame:
     """Append grouped notifications to a log as the data's own time passes.
 
-    What was sent is never revised: a review records what it found, and rows that arrive afterwards
-    affect only later reviews. Reviews stay ``delay_s`` behind the newest row to wait for
-    stragglers. ``reviewed_alerts`` lists the instances behind each notification's ``review_no``.
+    What was sent is never revised: a flush records what it found, and rows that arrive afterwards
+    affect only later flushes. Flushes stay ``delay_s`` behind the newest row to wait for
+    stragglers. ``flushed_alerts`` lists the instances behind each notification's ``flush_no``.
     """
     evaluations = _evaluations(spark, requests_path, scrapes_path, rules, stream)
     breaches = _breach_table(evaluations, out_dir)
     clock = runner.Clock(spark, f"{out_dir}/clock")
-    reviews = AppendTable(spark, f"{out_dir}/reviews", notifications.REVIEWS_SCHEMA)
-    found = AppendTable(spark, f"{out_dir}/reviewed_alerts", REVIEWED_SCHEMA)
+    flushes = AppendTable(spark, f"{out_dir}/flushes", notifications.FLUSHES_SCHEMA)
+    found = AppendTable(spark, f"{out_dir}/flushed_alerts", FLUSHED_SCHEMA)
     sent = AppendTable(spark, f"{out_dir}/notifications", NOTIFICATIONS_SCHEMA)
 
     def notify(changed: DataFrame, batch_id: int) -> None:
@@ -95,12 +95,14 @@ def send_notifications(
         period = range(earlier // ticks.MICROS + 1, now // ticks.MICROS + 1)
         if not period:
             return
-        firing = alerts.inhibit(alerts.firing(breaches.read(), rules))
+        since = period.start - max(alerts.hold_times(rules).values())
+        recent = breaches.read().where(F.col("tick") >= F.timestamp_seconds(F.lit(since)))
+        firing = alerts.inhibit(alerts.firing(recent, rules))
         firing = cut_lineage(firing.where(F.unix_seconds("tick").between(period[0], period[-1])))
-        earlier_reviews = reviews.read(before=batch_id)
-        reviews.append(notifications.schedule_reviews(firing, earlier_reviews, period, policy), batch_id)
-        held = reviews.read().where(F.col("due_s") < period.stop)
-        found.append(notifications.reviewed_alerts(firing, held), batch_id)
+        earlier_flushes = flushes.read(before=batch_id)
+        flushes.append(notifications.schedule_flushes(firing, earlier_flushes, period, policy), batch_id)
+        held = flushes.read().where(F.col("due_s") < period.stop)
+        found.append(notifications.flushed_alerts(firing, held), batch_id)
         log = notifications.notifications(found.read(), held, policy)
         sent.append(log.where(F.unix_seconds("sent_at") >= period.start), batch_id)
 

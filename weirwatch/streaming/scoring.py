@@ -2,25 +2,29 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirwatch.config import PromotionParams, StreamParams
+from weirwatch.config import PromotionParams, ServingParams, StreamParams
 from weirwatch.functions.histograms import CONFIDENCE
 from weirwatch.functions.numbers import vector_fault
 from weirwatch.operators import routing
 from weirwatch.operators.requests import sums
+from weirwatch.operators.scoring import TOP_FEATURES
 from weirwatch.plans.registry import load_serving_model
-from weirwatch.plans.score import load_challenger
+from weirwatch.plans.score import CALL_ANSWERS_SCHEMA, answer_calls, load_challenger
 from weirwatch.session import run_together
-from weirwatch.sources.models import Model
+from weirwatch.sources import calls, tables
+from weirwatch.sources.models import Model, load_model
 from weirwatch.sources.store import AppendTable, UpsertTable
 from weirwatch.streaming import runner
 
-PREDICTIONS_SCHEMA = """live_id bigint, ts timestamp, instance string, model_name string,
+PREDICTIONS_SCHEMA = f"""live_id bigint, ts timestamp, instance string, model_name string,
     ab_mode string, served_by string, prediction string, confidence double, threat_level string,
-    shadow_prediction string, shadow_confidence double, agree boolean"""
-REJECTED_SCHEMA = "live_id bigint, ts timestamp, instance string, features array<double>, reason string"
+    {TOP_FEATURES}, shadow_prediction string, shadow_confidence double, agree boolean"""
+REJECTED_SCHEMA = tables.SCHEMAS["live_flows"] + ", reason string"
 COUNTERS_SCHEMA = """instance string, prediction string, threat_level string, n_flows bigint,
     confidence_sum double, confidence_buckets array<bigint>"""
 TOTALS_SCHEMA = """instance string, routed_requests bigint, champion_total bigint,
@@ -35,9 +39,8 @@ def score_stream(
     registry_dir: str | None = None,
     experiment: str = PromotionParams.experiment,
     challenger: str | None = None,
-    mode: str = "shadow",
-    share: float = 0.1,
     counters: bool = True,
+    params: ServingParams = ServingParams(),
     stream: StreamParams = StreamParams(),
 ) -> DataFrame:
     """Append a prediction for every arriving flow, and keep counters that agree with them.
@@ -47,12 +50,39 @@ def score_stream(
     """
     champion = load_serving_model(spark, registry_dir, model, experiment).model
     rival = load_challenger(spark, challenger, champion)
-    answers = answer_flows(distinct_flows(spark, live_path, stream), champion, rival, mode, share)
+    answers = answer_flows(distinct_flows(spark, live_path, stream), champion, rival, params)
     outputs = ScoringOutputs(spark, out_dir, counters)
     runner.run(answers, out_dir, stream, outputs.write)
     return outputs.predictions.read()
 
 
+def score_call_stream(
+    spark: SparkSession,
+    calls_path: str,
+    model: str,
+    out_dir: str,
+    method: str = "shapley",
+    stream: StreamParams = StreamParams(),
+) -> DataFrame:
+    """Check raw calls as they arrive and append an explained prediction for each of their flows."""
+    loaded = load_model(spark, model)
+    predictions = AppendTable(spark, f"{out_dir}/predictions", CALL_ANSWERS_SCHEMA)
+    outputs = {
+        predictions: lambda checked: answer_calls(checked, loaded, method),
+        AppendTable(spark, f"{out_dir}/accepted_flows"): calls.accepted_flows,
+        AppendTable(spark, f"{out_dir}/rejected_calls"): calls.rejected_calls,
+    }
+
+    def answer(batch: DataFrame, batch_id: int) -> None:
+        checked = calls.check_calls(batch, len(loaded.features))
+        writes = [partial(table.append, rows(checked), batch_id) for table, rows in outputs.items()]
+        run_together(spark, *writes)
+
+    arriving = runner.follow(spark, calls_path, "predict_calls", stream)
+    runner.run(arriving.dropDuplicates(["call_id", "ts"]), out_dir, stream, answer)
+    return predictions.read()
+
+
 def distinct_flows(spark: SparkSession, live_path: str, stream: StreamParams) -> DataFrame:
     return runner.follow(spark, live_path, "live_flows", stream).dropDuplicates(["live_id", "ts"])
 
@@ -61,8 +91,7 @@ def answer_flows(
     flows: DataFrame,
     champion: Model,
     challenger: Model | None = None,
-    mode: str = "solo",
-    share: float = 0.0,
+    params: ServingParams = ServingParams(),
 ) -> DataFrame:
     """Valid flows with their answers; invalid ones with their ``features`` and a ``reason``."""
     is_valid, features = F.isnull("reason"), F.col("features")
@@ -71,7 +100,7 @@ def answer_flows(
     )
     name = F.when(F.col("served_by") == routing.CHAMPION, champion.name)
     return (
-        routing.route(checked, champion, challenger, mode, share)
+        routing.route(checked, champion, challenger, params)
         .withColumn("model_name", name.otherwise((challenger or champion).name))
         .drop("features")
         .withColumnRenamed("invalid", "features")

@@ -45,7 +45,8 @@ def serve_and_retrain(
             spark, registry_dir, local_model, params.promotion.experiment
         )
         features = serving.model.features
-        scored = outputs.write(cut_lineage(answer_flows(flows, serving.model)), batch_id)
+        answers = cut_lineage(answer_flows(flows, serving.model, params=params.serving))
+        scored = outputs.write(answers, batch_id)
         refill_buffer(buffer, flows, batch_id, len(features), params.drift.buffer_rows)
         baseline = drift_check.refresh_baseline(spark, flows_path, features, f"{out_dir}/baseline")
         outcome = retrainer.respond(baseline.runs, buffer.read(), serving.model, force)
