@@ -13,6 +13,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        # Thousands of tiny tasks finish sooner with small pages and the quick JIT compiler alone.
+        "spark.buffer.pageSize": "2m",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -1,10 +1,18 @@
 """Every ready-made query whose result SQL can state, against that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparison import assert_same_rows, run_sql
-from weirwatch.cli import QUERIES
-from weirwatch.queries import drift_sql, evaluation_sql, monitoring_sql, preparation_sql, serving_sql
+from weirwatch.queries import (
+    drift_sql,
+    evaluation_sql,
+    monitoring_sql,
+    preparation_sql,
+    serving_sql,
+)
+from weirwatch.queries.catalogue import QUERIES
 
 STATEMENTS = {
     name.lower(): sql
@@ -14,10 +22,24 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def running(spark, data_dir, request):
+    """The selected queries, started a few at a time because a small one leaves most cores idle."""
+
+    def run(name: str):
+        result = QUERIES[name](spark.newSession(), data_dir)
+        return result, result.toArrow()
+
+    selected = [test for test in request.session.items if "running" in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {test.callspec.id: pool.submit(run, test.callspec.id) for test in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, data_dir, name, capsys):
-    result = QUERIES[name](spark, data_dir)
-    assert_same_rows(result.toArrow(), run_sql(STATEMENTS[name], data_dir))
+def test_query_matches_its_sql(running, data_dir, name, capsys):
+    result, rows = running[name].result()
+    assert_same_rows(rows, run_sql(STATEMENTS[name], data_dir))
     result.explain()
     plan = capsys.readouterr().out
     assert not any(step in plan for step in ("Cartesian", "NestedLoop", "BatchEvalPython"))

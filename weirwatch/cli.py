@@ -17,19 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weirwatch import config
 from weirwatch.plans import drift_check, evaluate, prepare, registry, retrain, score, stages, train
-from weirwatch.queries import drift, evaluation, monitoring, preparation, serving, training
+from weirwatch.queries.catalogue import QUERIES
 from weirwatch.session import build_session
 from weirwatch.sources import captures, models, store
 from weirwatch.streaming import alerts, ingest, scoring, series, serve, silences
 from weirwatch.streaming.drift import buffer_recent_flows, track_drift_windows
 
-QUERIES = {
-    name: function
-    for module in (preparation, training, evaluation, serving, drift, monitoring)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
-
 
 def run_query(spark: SparkSession, name: str, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run a ready-made query on a folder of the standard tables, and store it if asked to."""

@@ -7,8 +7,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-LEAF_ROWS = 256
-_QUERY_BLOCK = 2_048
+LEAF_ROWS = 384
+_QUERY_BLOCK = 512
+_SMALLEST_SIDE = 0.03
 _RELATIVE_ROUNDING = 1e-12
 
 # A point goes to ``child`` if (value, tiebreak) is below (threshold, tiebreak), else to the next
@@ -23,7 +24,7 @@ class Points(NamedTuple):
 
 
 def grow(points: Points, leaf_rows: float) -> np.ndarray:
-    """Halve the points along their most varied feature until each part fits in a leaf."""
+    """Divide the points along their most varied feature until each part fits in a leaf."""
     nodes, pending = [LEAF], [(0, np.arange(len(points.ids)))]
     while pending:
         node, members = pending.pop()
@@ -33,14 +34,28 @@ def grow(points: Points, leaf_rows: float) -> np.ndarray:
         with np.errstate(over="ignore", invalid="ignore"):
             feature = int(values.var(axis=0).argmax())
         members = members[np.lexsort((points.ids[members], values[:, feature]))]
-        half = len(members) // 2
-        pivot = members[half]
-        nodes[node] = (feature, points.values[pivot, feature], points.ids[pivot], len(nodes))
-        pending += [(len(nodes), members[:half]), (len(nodes) + 1, members[half:])]
+        cut, *border = _border(points.values[members, feature], points.ids[members])
+        nodes[node] = (feature, *border, len(nodes))
+        pending += [(len(nodes), members[:cut]), (len(nodes) + 1, members[cut:])]
         nodes += [LEAF, LEAF]
     return np.array(nodes, dtype=NODE)
 
 
+def _border(values: np.ndarray, ids: np.ndarray) -> tuple[int, float, int]:
+    """Where to cut sorted values near their middle: the position, threshold and tiebreak.
+
+    Points on a border have to search both sides, so equal values stay together if that leaves a
+    fair share on the other side.
+    """
+    half = len(values) // 2
+    ends = [np.searchsorted(values, values[half], side) for side in ("left", "right")]
+    cut = min(ends, key=lambda end: abs(2 * end - len(values)))
+    if min(cut, len(values) - cut) < _SMALLEST_SIDE * len(values):
+        return half, values[half], ids[half]
+    lower, upper = values[cut - 1], values[cut]
+    return cut, max(lower / 2 + upper / 2, np.nextafter(lower, upper)), np.iinfo(np.int64).min
+
+
 def leaves_within(
     nodes: np.ndarray, roots: np.ndarray | int, points: Points, radius: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -81,6 +96,8 @@ def nearest(
     def search(rows: np.ndarray, leaves: np.ndarray) -> None:
         for leaf, visitors in _by_leaf(rows, leaves):
             hosts = Points(residents.ids[members[leaf]], residents.values[members[leaf]])
+            outside = _distance_to_box(queries.values[visitors], hosts.values)
+            visitors = visitors[outside <= distances[visitors, -1]]
             for start in range(0, len(visitors), _QUERY_BLOCK):
                 block = visitors[start : start + _QUERY_BLOCK]
                 guests = Points(queries.ids[block], queries.values[block])
@@ -100,6 +117,16 @@ def _by_leaf(rows: np.ndarray, leaves: np.ndarray) -> Iterator[tuple[int, np.nda
     return zip(distinct, np.split(rows[order], starts[1:]))
 
 
+def _distance_to_box(values: np.ndarray, enclosed: np.ndarray) -> np.ndarray:
+    with np.errstate(over="ignore"):
+        beyond = values - values.clip(enclosed.min(axis=0), enclosed.max(axis=0))
+        return np.sqrt(_squared_lengths(beyond))
+
+
+def _squared_lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", vectors, vectors)
+
+
 def _improve(
     guests: Points, hosts: Points, ids: np.ndarray, distances: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -111,14 +138,17 @@ def _improve(
     count, k = ids.shape
     with np.errstate(over="ignore", invalid="ignore"):
         a, b = guests.values - hosts.values[0], hosts.values - hosts.values[0]
-        sizes = np.einsum("ij,ij->i", a, a)[:, None] + np.einsum("ij,ij->i", b, b)
-        squares = sizes - 2 * (a @ b.T)
-        allowance = sizes * _RELATIVE_ROUNDING
-        bound = distances[:, -1] ** 2
+        own, other = _squared_lengths(a), _squared_lengths(b)
+        # A squared distance is ``own`` plus this, give or take the guest's allowance.
+        rest = a @ (-2 * b.T)
+        rest += other
+        allowance = (own + other.max()) * _RELATIVE_ROUNDING
+        bound = distances[:, -1] ** 2 - own
         if len(hosts.ids) > k and np.isinf(bound).any():
-            bound = np.fmin(bound, np.partition(squares + allowance, k, axis=1)[:, k])
-        hopeless = squares - allowance > bound[:, None]
-        guest, host = np.nonzero(~hopeless & (guests.ids[:, None] != hosts.ids))
+            bound = np.fmin(bound, np.partition(rest, k, axis=1)[:, k] + allowance)
+        guest, host = divmod(np.flatnonzero(~(rest > (bound + allowance)[:, None])), len(b))
+        is_other = guests.ids[guest] != hosts.ids[host]
+        guest, host = guest[is_other], host[is_other]
         exact = np.linalg.norm(guests.values[guest] - hosts.values[host], axis=1)
 
     owner = np.concatenate([np.repeat(np.arange(count), k), guest])

@@ -2,17 +2,24 @@
 
 from weirwatch.queries.inputs_sql import CELLS, COMPLETE_FLOWS, LABELLED, LIVE
 
+_BY_COLUMN = """(
+    SELECT column_name, column_type FROM (DESCRIBE flows)
+    WHERE column_name NOT IN ('flow_id', 'capture', 'label')
+) LEFT JOIN cells USING (column_name)"""
+
 COLUMN_DROP_DECISIONS = f"""
 WITH {CELLS}
-SELECT column_name, count(*) - count(x) AS n_missing, n_missing / count(*) AS missing_share,
+SELECT column_name, count(flow_id) - count(x) AS n_missing,
+    n_missing / nullif(count(flow_id), 0) AS missing_share,
     min(x) AS min_value, max(x) AS max_value,
-    CASE WHEN 2 * n_missing > count(*) THEN 'drop_missing'
+    CASE WHEN 2 * n_missing > count(flow_id) THEN 'drop_missing'
          WHEN count(DISTINCT x) < 2 THEN 'drop_constant' ELSE 'keep' END AS decision
-FROM cells GROUP BY column_name"""
+FROM {_BY_COLUMN} GROUP BY column_name"""
 
 COLUMN_MEDIANS = f"""
 WITH {CELLS}
-SELECT column_name, count(x) AS n_values, median(x) AS median_value FROM cells GROUP BY ALL"""
+SELECT column_name, count(x) AS n_values, median(x) AS median_value
+FROM {_BY_COLUMN} GROUP BY column_name"""
 
 CLEAN_FLOWS = f"""
 WITH {CELLS}, {LABELLED},
@@ -37,8 +44,7 @@ SELECT column_name, lower(column_type) AS source_type, min(x) AS min_value, max(
          WHEN min(x) < -32768 OR max(x) > 32767 THEN 'int'
          WHEN min(x) < -128 OR max(x) > 127 THEN 'smallint'
          ELSE 'tinyint' END AS target_type
-FROM cells JOIN (SELECT column_name, column_type FROM (DESCRIBE flows)) USING (column_name)
-GROUP BY column_name, column_type"""
+FROM {_BY_COLUMN} GROUP BY column_name, column_type"""
 
 DATASET_PROFILE = f"""
 WITH {CELLS}, {LABELLED},
@@ -48,7 +54,8 @@ per_flow AS (
 )
 SELECT grouping(capture) = 1 AS is_total, coalesce(capture, '') AS capture, count(*) AS n_rows,
     count(l.label) AS labelled_rows, count(DISTINCT l.label) AS n_classes,
-    count(*) FILTER (incomplete) AS incomplete_rows, sum(infinite)::BIGINT AS infinite_cells
+    count(*) FILTER (incomplete) AS incomplete_rows,
+    coalesce(sum(infinite), 0)::BIGINT AS infinite_cells
 FROM flows JOIN per_flow USING (flow_id) LEFT JOIN labelled l USING (flow_id)
 GROUP BY ROLLUP (capture)"""
 
