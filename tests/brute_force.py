@@ -11,7 +11,7 @@ from weirwatch.kernels.trees import Trees
 
 
 def neighbour_distances(rows: list[tuple], k: int = 5) -> dict[int, np.ndarray]:
-    """For rows of ``(id, label, vector)``, the rising distances to the nearest of the same class."""
+    """For rows of ``(id, label, vector)``, the rising distances to the nearest of its class."""
     found = {}
     for label in {row[1] for row in rows}:
         ids, _, vectors = zip(*[row for row in rows if row[1] == label])

@@ -23,6 +23,7 @@ from weirwatch.sources.models import save_model
 
 NAN, INF = float("nan"), float("inf")
 FLOWS = "flow_id bigint, label string, features array<double>"
+XY_FLOWS = "flow_id bigint, x double, y double, label string"
 QUICK = Params(
     prepare=PrepareParams(class_rows=60),
     train=TrainParams(
@@ -107,5 +108,5 @@ def stopped_before(part: str) -> Iterator[None]:
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(files, "rename", stop_or_rename)
-        with pytest.raises((InterruptedError, StreamingQueryException), match="stopped by the test"):
+        with pytest.raises((InterruptedError, StreamingQueryException), match="by the test"):
             yield

@@ -17,7 +17,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
-    assert actual.column_names == expected.column_names, (actual.column_names, expected.column_names)
+    assert actual.column_names == expected.column_names, f"columns are {actual.column_names}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     exact = [field.name for field in actual.schema if "double" not in str(field.type)]
     got, wanted = (

@@ -4,13 +4,12 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from weirwatch.session import CHECKPOINT_SETTING, build_session
+from weirwatch.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+def spark() -> Iterator[SparkSession]:
     settings = {
-        CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         # Thousands of tiny tasks finish sooner with small pages and the quick JIT compiler alone.

@@ -9,7 +9,9 @@ from weirwatch.streaming.alerts import send_notifications
 
 
 def readings(instance: str, down: range, until: int = 1_800) -> list[dict]:
-    return [{"instance": instance, "ts": at(s), "up": int(s not in down)} for s in range(0, until, 15)]
+    return [
+        {"instance": instance, "ts": at(s), "up": int(s not in down)} for s in range(0, until, 15)
+    ]
 
 
 def calls(instance: str, seconds: range, **facts) -> list[dict]:
@@ -28,7 +30,8 @@ def rows_of(df) -> list[tuple]:
 
 
 def test_alerts_fire_after_their_hold_and_resolve_in_silence(spark):
-    scraped = readings("a", range(60, 150)) + readings("b", range(60, 120)) + readings("c", range(99), 99)
+    scraped = readings("a", range(60, 150)) + readings("b", range(60, 120))
+    scraped += readings("c", range(99), until=99)
     slow = calls("d", range(1, 61), latency_s=2.5) + calls("e", range(1, 61), latency_s=NAN)
     assert rows_of(alerts.history(firing(spark, slow, scraped))) == [
         ("a", alerts.DOWN, at(120), at(150), "critical"),
@@ -45,13 +48,17 @@ def test_one_error_in_twenty_is_no_breach_however_often_it_is_repeated(spark):
 
 
 def test_only_a_firing_outage_mutes(spark):
-    found = alerts.inhibit(firing(spark, calls("a", range(1), status=500), readings("a", range(120, 240))))
+    failing, down = calls("a", range(1), status=500), readings("a", range(120, 240))
+    found = alerts.inhibit(firing(spark, failing, down))
     assert rows_of(found.where("muted").select("tick")) == [(at(180),), (at(210),)]
 
 
 def test_a_counter_that_falls_was_reset(spark):
     counters = [(10, 100, 5), (20, 130, 5), (25, None, 9), (30, 10, 6)]
-    rows = [{"instance": "a", "ts": at(s), "requests_total": r, "errors_total": e} for s, r, e in counters]
+    rows = [
+        {"instance": "a", "ts": at(s), "requests_total": r, "errors_total": e}
+        for s, r, e in counters
+    ]
     rates = rows_of(scrapes.counter_rates(table(spark, "scrapes", rows * 2)))
     assert rates == [("a", at(tick), 40, 1, 2.0, 0.025) for tick in range(30, 330, 30)]
 
@@ -65,8 +72,11 @@ def test_notifications_wait_group_mute_repeat_and_resolve(spark, folder, cuts):
         for name, rows in (("request_log", requests), ("scrapes", scraped)):
             arrived = [row for row in rows if at(start) <= row["ts"] < at(end)]
             deliver(table(spark, name, arrived), f"{folder}/{name}")
-        sent = send_notifications(spark, f"{folder}/request_log", f"{folder}/scrapes", folder, policy=policy)
-    assert rows_of(sent.select("sent_at", "alert_name", "reason", "n_firing", "n_new", "n_resolved")) == [
+        sent = send_notifications(
+            spark, f"{folder}/request_log", f"{folder}/scrapes", folder, policy=policy
+        )
+    shown = ["sent_at", "alert_name", "reason", "n_firing", "n_new", "n_resolved"]
+    assert rows_of(sent.select(*shown)) == [
         (at(150), alerts.DOWN, "firing", 1, 1, 0),
         (at(450), alerts.DOWN, "update", 2, 1, 0),
         (at(1_050), alerts.DOWN, "repeat", 2, 0, 0),

@@ -10,7 +10,10 @@ from weirwatch.sources import captures, store
 from weirwatch.streaming.ingest import ingest_captures
 
 FILES = {
-    "a b+%.csv": b"\n\n x, y, x, Label\r\n1,2,3, DDoS \r\n\r\ninf,,#ERR,Web \x96 XSS\r\n1,2,3,4,5\r\n4\r\n",
+    "a b+%.csv": (
+        b"\n\n x, y, x, Label\r\n1,2,3, DDoS \r\n\r\n"
+        b"inf,,#ERR,Web \x96 XSS\r\n1,2,3,4,5\r\n4\r\n"
+    ),
     "b.csv": b"\xef\xbb\xbfLABEL,z,y\nBENIGN,99999999999999999999,7",
     "header.csv": b"only\n",
     "blank.csv": b"\n\n",
@@ -35,10 +38,11 @@ def raw_dir(folder):
 
 def test_files_are_aligned_by_name_and_surplus_lines_reported(spark, raw_dir, folder):
     aligned = captures.scan_captures(spark, raw_dir, f"{folder}/report")
-    assert aligned.schema["cells"].metadata["names"] == ["LABEL", "Label", "only", "x", "x.1", "y", "z"]
+    names = aligned.schema["cells"].metadata["names"]
+    assert names == ["LABEL", "Label", "only", "x", "x.1", "y", "z"]
     assert sorted(aligned.collect()) == [
         ("a b+%.csv", 3, [None, " DDoS ", None, "1", "3", "2", None]),
-        ("a b+%.csv", 5, [None, "Web � XSS", None, "inf", "#ERR", None, None]),
+        ("a b+%.csv", 5, [None, "Web \ufffd XSS", None, "inf", "#ERR", None, None]),
         ("a b+%.csv", 7, [None, None, None, "4", None, None, None]),
         ("b.csv", 1, ["BENIGN", None, None, None, None, "7", "99999999999999999999"]),
     ]
@@ -60,14 +64,16 @@ def test_vectors_take_the_label_whatever_its_title(spark, raw_dir):
     assert names == ["x", "y", "x.1", "z", "only"]
     assert {row.label: row.features for row in vectors.collect()} == {
         "DDoS": [1.0, 2.0, 3.0, None, None],
-        "Web � XSS": [None] * 5,
+        "Web \ufffd XSS": [None] * 5,
         None: [4.0, None, None, None, None],
         "BENIGN": [None, 7.0, None, 1e20, None],
     }
 
 
 @pytest.mark.parametrize("broadcast_splits", [0, 1_000])
-def test_a_file_read_in_many_splits_keeps_its_line_numbers(spark, folder, monkeypatch, broadcast_splits):
+def test_a_file_read_in_many_splits_keeps_its_line_numbers(
+    spark, folder, monkeypatch, broadcast_splits
+):
     monkeypatch.setattr(captures, "_MAX_BROADCAST_SPLITS", broadcast_splits)
     text = "\n" * 700 + "n\n" + "".join(f"{number}\n" for number in range(701, 1_500))
     write(folder, {"long.csv": text.encode()})

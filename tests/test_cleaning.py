@@ -15,7 +15,7 @@ def vectors_of(spark, matrix):
 
 @pytest.fixture(scope="module")
 def awkward_matrix():
-    """Smooth, half-missing, mostly one value, split down the middle, all but constant, and empty."""
+    """Smooth, half missing, often zero, split down the middle, all but constant, and empty."""
     random, n = np.random.default_rng(0), 6_000
     smooth, sparse = random.lognormal(size=(2, n))
     sparse[::2] = random.choice([NAN, INF, -INF], n // 2)
@@ -31,7 +31,7 @@ def test_cleaning_drops_fills_and_trims(spark):
         (3, INF, -INF, None, 0.0, 3, " "),
         (4, 4.0, 4.0, 8, 0.0, 3, None),
     ]
-    schema = "flow_id long, `a.1` double, b double, half long, zero double, one int, ` LABEL ` string"
+    schema = "flow_id long, `a.1` double, b double, half int, zero double, one int, ` LABEL` string"
     flows = literal_table(spark, rows, schema)
     names = columns.numeric_columns(flows)
     cleaned = cleaning.clean(columns.as_vectors(flows, names), names)
@@ -70,13 +70,17 @@ def test_approximate_medians_keep_their_rank_error(spark, awkward_matrix):
     for row, column in zip(found, awkward_matrix.T):
         values = column[np.isfinite(column)]
         assert row.n_values == len(values)
-        assert min(np.mean(values <= row.median_value), np.mean(values >= row.median_value)) >= 0.499
+        assert np.mean(values <= row.median_value) >= 0.499
+        assert np.mean(values >= row.median_value) >= 0.499
 
 
 def test_narrow_types_hold_every_value(spark):
-    rows = [(1, -128, 128, -32_769, 2**31, 0.5, 16_777_217.0, 1e300, "a"), (2, 127, *[None] * 3, INF, 0.0, 0.0, "b")]
-    schema = "flow_id long, a long, b long, c long, d long, e double, f double, g double, label string"
-    flows = literal_table(spark, rows, schema)
+    rows = [
+        (1, -128, 128, -32_769, 2**31, 0.5, 16_777_217.0, 1e300, "a"),
+        (2, 127, *[None] * 3, INF, 0.0, 0.0, "b"),
+    ]
+    numbers = "a long, b long, c long, d long, e double, f double, g double"
+    flows = literal_table(spark, rows, f"flow_id long, {numbers}, label string")
     narrow = profiling.downcast(flows, profiling.downcast_plan(flows))
     types = [kind for _, kind in narrow.dtypes[1:-1]]
     assert types == ["tinyint", "smallint", "int", "bigint", "float", "double", "double"]

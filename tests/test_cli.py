@@ -53,6 +53,7 @@ def test_a_model_describes_itself(spark, small_data_dir, capsys):
 
 
 def test_the_status_tells_a_failed_gate_from_unusable_input(spark, folder):
-    assert cli.main(["gate", "--candidate", folder, "--champion", folder, "--test-path", folder]) == 1
+    missing = ["--candidate", folder, "--champion", folder, "--test-path", folder]
+    assert cli.main(["gate", *missing]) == 1
     with pytest.raises(SystemExit, match="2"):
         cli.main(["prepare", "--raw-dir", folder, "--out-dir", folder])

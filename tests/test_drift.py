@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.builders import INF, NAN, deliver, live_flows, stopped_before, store_stump
+from tests.builders import INF, NAN, XY_FLOWS, deliver, live_flows, stopped_before, store_stump
 from weirwatch.operators import distributions, drift
 from weirwatch.operators.distributions import sorted_runs
 from weirwatch.plans.drift_check import check_instances, load_baseline, store_baseline
@@ -62,7 +62,8 @@ def test_group_statistics_match_brute_force(baseline, current):
         values, gaps = brute_force.distribution_gaps(a, b)
         assert (row.n_baseline, row.n_current) == (len(a), len(b))
         assert row.method == ("chi_square" if len(values) <= 5 else "ks")
-        assert (row.ks_d, row.chi_square) == pytest.approx((gaps.max(), brute_force.chi_square(a, b)))
+        assert row.ks_d == pytest.approx(gaps.max())
+        assert row.chi_square == pytest.approx(brute_force.chi_square(a, b))
         assert row.drifted == (row.instance == "shifted" and row.feature_idx in (0, 2))
 
 
@@ -103,7 +104,7 @@ def test_an_empty_side_is_no_drift(baseline, current):
 def test_gauges_follow_only_checks_that_finish(spark, folder):
     model, paths = store_stump(spark, f"{folder}/model", 5), (f"{folder}/baseline", f"{folder}/out")
     training = [(i, float(i), i % 7, "calm") for i in range(100)]
-    deliver(literal_table(spark, training, "flow_id long, x double, y long, label string"), f"{folder}/flows")
+    deliver(literal_table(spark, training, XY_FLOWS), f"{folder}/flows")
     far = live_flows(spark, [[500.0 + i, 50.0] for i in range(20)], "far")
     deliver(far.union(far).union(live_flows(spark, [[NAN, 1.0]], "broken", 99)), f"{folder}/live")
 
@@ -119,5 +120,8 @@ def test_gauges_follow_only_checks_that_finish(spark, folder):
     with stopped_before("feature_tests"):
         check()
     assert gauges() == [("broken", False, 0), ("far", False, 0)]
-    assert check() == [("broken", 0, False, 0, 2, 0.0, "too_few_rows"), ("far", 20, True, 2, 2, 1.0, "ok")]
+    assert check() == [
+        ("broken", 0, False, 0, 2, 0.0, "too_few_rows"),
+        ("far", 20, True, 2, 2, 1.0, "ok"),
+    ]
     assert gauges() == [("broken", False, 0), ("far", True, 2)]

@@ -21,12 +21,13 @@ def apply(spark, function, values, kind):
 
 
 def test_labels_lose_unicode_white_space_and_nothing_else(spark):
-    labels = ["\t DDoS  ", "a � b", "​x", " \n", None]
-    assert apply(spark, clean_label, labels, "string") == ["DDoS", "a � b", "​x", None, None]
+    labels = ["\t DDoS\u00a0\u2003", "a \ufffd b", "\u200bx", " \n", None]
+    cleaned = apply(spark, clean_label, labels, "string")
+    assert cleaned == ["DDoS", "a \ufffd b", "\u200bx", None, None]
 
 
 def test_an_unknown_class_is_a_high_threat(spark):
-    labels = ["BENIGN", "benign", "Web Attack � XSS", None]
+    labels = ["BENIGN", "benign", "Web Attack \ufffd XSS", None]
     assert apply(spark, threat_level, labels, "string") == ["LOW", "HIGH", "MEDIUM", "HIGH"]
 
 
@@ -43,7 +44,9 @@ def test_numbers_survive_being_written_as_sql(spark):
 
 def test_kolmogorov_tail_matches_its_series(spark):
     points = [0.05, 0.3, 0.999, 1.0, 1.36, 3.0, 9.0]
-    series = [2 * sum(-((-1) ** k) * math.exp(-2 * (k * x) ** 2) for k in range(1, 999)) for x in points]
+    series = [
+        2 * sum(-((-1) ** k) * math.exp(-2 * (k * x) ** 2) for k in range(1, 999)) for x in points
+    ]
     expected = [max(p, SMALLEST_P) for p in series]
     assert apply(spark, kolmogorov_tail, points, "double") == pytest.approx(expected, rel=1e-9)
     assert apply(spark, kolmogorov_tail, [0.0, None], "double") == [1.0, None]
@@ -73,6 +76,8 @@ def test_a_time_on_a_tick_belongs_to_that_tick(spark):
     [([0.0, 0.01], 0.005), ([0.3, 0.6, 0.7, 1.0], 2 / 3), ([60.0], 10.0), ([None], None)],
 )
 def test_histogram_quantile_interpolates_inside_its_bucket(spark, latencies, median):
-    observed = literal_table(spark, zip(latencies), "s double").withColumns(LATENCY.observe(F.col("s")))
+    observed = literal_table(spark, zip(latencies), "s double").withColumns(
+        LATENCY.observe(F.col("s"))
+    )
     (found,) = observed.agg(*LATENCY.merge()).select(LATENCY.quantile(0.5)).first()
     assert found == pytest.approx(median)

@@ -7,7 +7,18 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from tests.builders import NAN, QUICK, at, clusters, deliver, live_flows, stopped_before, store_stump, table
+from tests.builders import (
+    NAN,
+    QUICK,
+    XY_FLOWS,
+    at,
+    clusters,
+    deliver,
+    live_flows,
+    stopped_before,
+    store_stump,
+    table,
+)
 from weirwatch.config import ForestParams
 from weirwatch.operators import promotion
 from weirwatch.plans import evaluate, prepare, registry, retrain, stages, train
@@ -30,7 +41,7 @@ def raw_dir(tmp_path_factory):
 @pytest.fixture
 def flows_path(spark, folder):
     rows = [(i, *vector, label) for i, label, vector in clusters({"calm": 150, "flood": 50})]
-    deliver(literal_table(spark, rows, "flow_id long, x double, y double, label string"), f"{folder}/flows")
+    deliver(literal_table(spark, rows, XY_FLOWS), f"{folder}/flows")
     return f"{folder}/flows"
 
 
@@ -57,7 +68,9 @@ def test_only_changed_or_unfinished_stages_run(spark, raw_dir, folder):
     workspace = stages.Workspace.under(folder)
 
     def actions(params=QUICK):
-        return [row.action for row in stages.rebuild(spark, raw_dir, folder, params=params).collect()]
+        return [
+            row.action for row in stages.rebuild(spark, raw_dir, folder, params=params).collect()
+        ]
 
     with stopped_before("/reports/"):
         actions()
@@ -84,7 +97,9 @@ def test_a_failed_run_is_logged_and_publishes_no_model(spark, raw_dir, folder):
     paths = [f"{folder}/{name}" for name in ("prepared", "model", "tracking")]
     prepare.prepare_captures(spark, raw_dir, paths[0], replace(QUICK.prepare, balance=False))
     with pytest.raises(Exception, match="maxDepth"):
-        train.train_and_select(spark, *paths, replace(QUICK.train, random_forest=ForestParams(max_depth=99)))
+        train.train_and_select(
+            spark, *paths, replace(QUICK.train, random_forest=ForestParams(max_depth=99))
+        )
     runs = train.run_table(spark, paths[2]).read()
     assert sorted(run.status for run in runs.collect()) == ["FAILED", "FINISHED", "FINISHED"]
     assert store.latest_version(spark, paths[1]) is None
@@ -108,7 +123,9 @@ def test_promotion_is_all_or_nothing_and_happens_once(spark, folder):
         for name, run_id in zip(accuracies, (0, 11, None, 30, 40))
     ]
     runs, versions = table(spark, "training_runs", runs), table(spark, "model_versions", versions)
-    decided = {row.experiment: row.decision for row in promotion.decisions(runs, versions).collect()}
+    decided = {
+        row.experiment: row.decision for row in promotion.decisions(runs, versions).collect()
+    }
     assert decided == {name: name for name in accuracies}
 
     deliver(runs, f"{folder}/runs")
@@ -120,7 +137,9 @@ def test_promotion_is_all_or_nothing_and_happens_once(spark, folder):
     assert sorted(registry.read_versions(spark, paths[1]).collect()) == before
     for _ in range(2):
         after = registry.promote_latest_runs(spark, *paths)
-        promoted = after.where("experiment = 'promote'").select("version_no", "run_id", "alias_name")
+        promoted = after.where("experiment = 'promote'").select(
+            "version_no", "run_id", "alias_name"
+        )
         assert sorted(promoted.collect()) == [(3, 40, None), (4, 41, "production")]
         assert after.count() == 6
 
@@ -137,11 +156,14 @@ def test_retraining_needs_a_reason_and_promotion_a_good_model(spark, folder, flo
 
     strict = replace(QUICK, promotion=replace(QUICK.promotion, accuracy_floor=1.1))
     forced = retrain.retrain_on_drift(spark, *paths, force=True, params=strict).first()
-    assert (forced.reason, forced.decision, forced.champion_accuracy) == ("forced", "below_floor", 1)
+    assert (forced.reason, forced.decision) == ("forced", "below_floor")
+    assert forced.champion_accuracy == 1
     assert registry.read_versions(spark, f"{folder}/registry").isEmpty()
 
 
-def test_the_loop_replaces_a_poor_model_once_and_serves_with_its_successor(spark, folder, flows_path):
+def test_the_loop_replaces_a_poor_model_once_and_serves_with_its_successor(
+    spark, folder, flows_path
+):
     poor = store_stump(spark, f"{folder}/poor", 99)
     floods = [vector for *_, vector in clusters({"calm": 0, "flood": 40})]
     paths = f"{folder}/live", flows_path, f"{folder}/registry", f"{folder}/out", poor
@@ -149,7 +171,8 @@ def test_the_loop_replaces_a_poor_model_once_and_serves_with_its_successor(spark
         deliver(live_flows(spark, floods[: first_id + 20]), f"{folder}/live")
         cycles = serve_and_retrain(spark, *paths, params=QUICK)
 
-    assert sorted(cycles.select("cycle_no", "version_no", "n_scored", "reason", "decision").collect()) == [
+    shown = cycles.select("cycle_no", "version_no", "n_scored", "reason", "decision")
+    assert sorted(shown.collect()) == [
         (0, None, 20, "drift detected", "promote"),
         (1, 1, 20, "drift detected", "already_registered"),
     ]

@@ -84,7 +84,9 @@ def test_nearest_matches_all_pairs_with_ties_and_large_values(offset):
 def test_small_and_large_trees_give_the_leaf_that_a_vector_reaches(seed, depth):
     random = np.random.default_rng(seed)
     trees, vectors = random_trees(random, depth, 3), random.integers(-2, 3, (9, 3)).astype(float)
-    leaves = np.array([[brute_force.worth(trees, r, v, {0, 1, 2}) for r in trees.roots] for v in vectors])
+    leaves = np.array(
+        [[brute_force.worth(trees, r, v, {0, 1, 2}) for r in trees.roots] for v in vectors]
+    )
     np.testing.assert_allclose(trees.scores(vectors), leaves[:, :2] + leaves[:, 2:])
 
 
@@ -94,7 +96,9 @@ def test_shapley_values_match_all_coalitions(seed):
     random = np.random.default_rng(seed)
     trees, vectors = random_trees(random, 4, 4), random.integers(-2, 3, (4, 5)).astype(float)
     expected = [brute_force.shapley_values(trees, 1, vector) for vector in vectors]
-    np.testing.assert_allclose(attribution.shapley_explainer(trees, 1)(vectors), expected, atol=1e-12)
+    np.testing.assert_allclose(
+        attribution.shapley_explainer(trees, 1)(vectors), expected, atol=1e-12
+    )
 
 
 @pytest.mark.parametrize("method", attribution.EXPLAINERS)
@@ -139,13 +143,13 @@ def test_histograms_sum_the_rows_of_each_deepest_node():
 
 def test_only_finite_decimals_are_numbers():
     expected = {" +1.5e2\t": 150.0, "-.5": -0.5, "7.": 7.0, "007": 7.0, "1e-999": 0.0}
-    expected |= dict.fromkeys(["", "1f", "0x10", "1e999", "NaN", "inf", "1 2", "#ERR", "٣"])
+    expected |= dict.fromkeys(["", "1f", "0x10", "1e999", "NaN", "inf", "1 2", "#ERR", "\u0663"])
     places = pa.array([[*range(len(expected)), len(expected), -1]])
     (found,) = lines.numbers_at(pa.array([",".join(expected)]), places).to_pylist()
     assert found == [*expected.values(), None, None]
 
 
 def test_twin_titles_get_distinct_names_and_keys():
-    header = lines.parse_header("x, LABEL ,x ,x.1,label")
+    header = lines.parse_header("x, LABEL\u00a0,x ,x.1,label")
     assert header["names"] == ["x", "LABEL", "x.1", "x.1", "label"]
     assert (header["label_no"], header["keys"]) == (1, ["x", "x.1", "x.1#1", "label"])

@@ -14,7 +14,9 @@ MANY_SLICES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def test_report_counts_classes_that_are_only_true_or_only_predicted(spark):
-    counts = literal_table(spark, [("m", "a", "a", 3), ("m", "a", "c", 1), ("m", "b", "a", 1)], COUNTS)
+    counts = literal_table(
+        spark, [("m", "a", "a", 3), ("m", "a", "c", 1), ("m", "b", "a", 1)], COUNTS
+    )
     report = {row.row_name: row[3:] for row in metrics.classification_report(counts).collect()}
     assert report == {
         "a": (0.75, 0.75, 0.75, 4),
@@ -54,7 +56,9 @@ def test_approximate_area_keeps_its_error(spark, data_dir):
 def hot_group():
     random = np.random.default_rng(0)
     keys = np.where(random.random(3_000) < 0.6, 5, random.integers(0, 40, 3_000))
-    return pd.DataFrame({"key": keys, "id": range(3_000), "value": random.integers(0, 500, 3_000) / 4})
+    return pd.DataFrame(
+        {"key": keys, "id": range(3_000), "value": random.integers(0, 500, 3_000) / 4}
+    )
 
 
 def test_running_totals_carry_across_slices(spark, hot_group):

@@ -85,7 +85,8 @@ def test_neighbours_match_all_pairs(spark, monkeypatch, cell_rows):
     distances, by_id = distances_by_flow(found), {row[0]: row for row in rows}
     for flow_id, expected in brute_force.neighbour_distances(rows).items():
         np.testing.assert_allclose(distances[flow_id], expected)
-    assert len({(r.flow_id, r.neighbour_id) for r in found if r.flow_id != r.neighbour_id}) == len(found)
+    pairs = {(row.flow_id, row.neighbour_id) for row in found if row.flow_id != row.neighbour_id}
+    assert len(pairs) == len(found)
     for row in found:
         own, other = by_id[row.flow_id], by_id[row.neighbour_id]
         assert row.label == other[1]

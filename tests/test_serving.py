@@ -8,7 +8,16 @@ import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.builders import NAN, at, deliver, live_flows, stopped_before, store_stump, table
+from tests.builders import (
+    NAN,
+    XY_FLOWS,
+    at,
+    deliver,
+    live_flows,
+    stopped_before,
+    store_stump,
+    table,
+)
 from weirwatch.config import ServingParams
 from weirwatch.operators import routing
 from weirwatch.plans import evaluate, registry, score
@@ -61,7 +70,8 @@ def challenger(spark, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def raw_calls(spark):
-    bodies = [("/predict", b) for b in SINGLE_CALLS] + [(calls.BATCH_ENDPOINT, b) for b in BATCH_CALLS]
+    bodies = [("/predict", body) for body in SINGLE_CALLS]
+    bodies += [(calls.BATCH_ENDPOINT, body) for body in BATCH_CALLS]
     rows = [
         {"call_id": i, "ts": at(i), "instance": "a", "endpoint": endpoint, "body": body}
         for i, (endpoint, body) in enumerate(bodies)
@@ -76,7 +86,9 @@ def test_every_call_gets_the_first_verdict_that_applies(raw_calls):
 
 def test_calls_are_answered_alike_in_a_batch_and_in_a_stream(spark, folder, raw_calls, champion):
     raw_calls.write.json(f"{folder}/json")
-    answers = sorted(score.score_calls(spark, f"{folder}/json", champion, f"{folder}/batch").collect())
+    answers = sorted(
+        score.score_calls(spark, f"{folder}/json", champion, f"{folder}/batch").collect()
+    )
     # The margin of "calm" is constant, so no feature has an impact on it.
     assert [row[1:] for row in answers[2:]] == [
         (0, "flood", 0.7311, "CRITICAL", [("x", 1.5), ("y", 0.0)]),
@@ -114,7 +126,9 @@ def test_shapley_values_of_the_deployed_model_match_all_coalitions(spark, small_
 
 
 @pytest.mark.parametrize(("share", "low", "high"), [(0, 0, 0), (0.1, 150, 250), (1, 2_000, 2_000)])
-def test_split_traffic_keeps_its_share_and_its_routes(spark, champion, challenger, share, low, high):
+def test_split_traffic_keeps_its_share_and_its_routes(
+    spark, champion, challenger, share, low, high
+):
     flows = live_flows(spark, [[1.0, 0.0]] * 2_000)
     models = load_model(spark, champion), load_model(spark, challenger)
     params = ServingParams("split", share, explain="path")
@@ -125,7 +139,9 @@ def test_split_traffic_keeps_its_share_and_its_routes(spark, champion, challenge
     assert (routed.top_features.map(lambda top: top[0]["feature"]) == "x").all()
 
 
-def test_a_missing_or_failing_challenger_leaves_the_answer_alone(spark, folder, champion, challenger):
+def test_a_missing_or_failing_challenger_leaves_the_answer_alone(
+    spark, folder, champion, challenger
+):
     flows, model = live_flows(spark, [[1.0, 0.0]]), load_model(spark, champion)
     broken = replace(model, mean=np.zeros(3))
     (answer,) = routing.route(flows, model, broken).collect()
@@ -135,7 +151,8 @@ def test_a_missing_or_failing_challenger_leaves_the_answer_alone(spark, folder,
     for location, mode, shadowed in ((f"{folder}/nothing", "solo", 0), (challenger, "shadow", 1)):
         (answer,) = score.score_flows(spark, f"{folder}/live", champion, folder, location).collect()
         assert (answer.ab_mode, answer.prediction) == (mode, "calm")
-        assert store.read_table(spark, f"{folder}/model_totals").collect() == [("a", 1, 1, shadowed)]
+        totals = store.read_table(spark, f"{folder}/model_totals")
+        assert totals.collect() == [("a", 1, 1, shadowed)]
 
 
 def test_the_local_model_stands_in_for_an_unusable_registry(spark, folder, champion):
@@ -143,7 +160,9 @@ def test_the_local_model_stands_in_for_an_unusable_registry(spark, folder, champ
         return registry.load_serving_model(spark, f"{folder}/registry", local).loaded_from
 
     assert source() == "local"
-    registry.promote_model(spark, f"{folder}/registry", store_stump(spark, f"{folder}/m", 1), run_id=1)
+    registry.promote_model(
+        spark, f"{folder}/registry", store_stump(spark, f"{folder}/m", 1), run_id=1
+    )
     assert source() == "registry"
     for part in Path(folder).glob("m/model_nodes.parquet/part-*"):
         part.write_text(json.dumps("damaged for the test"))
@@ -153,8 +172,13 @@ def test_the_local_model_stands_in_for_an_unusable_registry(spark, folder, champ
 
 
 def test_the_gate_passes_equals_and_fails_on_any_bad_input(spark, folder, champion, challenger):
-    rows = [(1, 1.0, 0.0, "calm"), (2, 9.0, 0.0, "flood "), (3, 9.0, 0.0, "new"), (4, NAN, 0.0, "calm")]
-    deliver(literal_table(spark, rows, "flow_id long, x double, y double, label string"), folder)
+    rows = [
+        (1, 1.0, 0.0, "calm"),
+        (2, 9.0, 0.0, "flood "),
+        (3, 9.0, 0.0, "new"),
+        (4, NAN, 0.0, "calm"),
+    ]
+    deliver(literal_table(spark, rows, XY_FLOWS), folder)
 
     def gate(*arguments):
         return evaluate.quality_gate(spark, *arguments).first()
@@ -166,7 +190,9 @@ def test_the_gate_passes_equals_and_fails_on_any_bad_input(spark, folder, champi
     assert not gate(champion, champion, f"{folder}/nothing").passed
 
 
-def test_a_stopped_stream_scores_each_flow_once_across_a_promotion(spark, folder, champion, challenger):
+def test_a_stopped_stream_scores_each_flow_once_across_a_promotion(
+    spark, folder, champion, challenger
+):
     def run():
         score_stream(spark, f"{folder}/live", f"{folder}/out", champion, f"{folder}/registry")
 
@@ -180,7 +206,11 @@ def test_a_stopped_stream_scores_each_flow_once_across_a_promotion(spark, folder
 
     outputs = ScoringOutputs(spark, f"{folder}/out")
     predictions = outputs.predictions.read().select("live_id", "model_name", "prediction")
-    assert sorted(predictions.collect()) == [(0, "old", "calm"), (1, "old", "calm"), (4, "new", "flood")]
+    assert sorted(predictions.collect()) == [
+        (0, "old", "calm"),
+        (1, "old", "calm"),
+        (4, "new", "flood"),
+    ]
     rejected = sorted(outputs.rejected.read().select("live_id", "reason").collect())
     assert rejected == [(2, "bad_length"), (3, "no_features"), (5, "bad_value")]
     assert sorted(outputs.counters.read().collect()) == [

@@ -1,5 +1,8 @@
 """Output folders, and the shared folder that survives an executor."""
 
+from types import SimpleNamespace
+from unittest.mock import Mock
+
 import pytest
 
 from weirwatch import session
@@ -42,14 +45,24 @@ def test_upserts_and_deletions_outlast_compaction(spark, folder, monkeypatch):
     upsert(2, [("b", 1, 7)])
     upsert(2, [("b", 1, 99)])
     upsert(3, [("c", 1, 1)])
-    assert sorted(store.read_table(spark, folder).collect()) == [("a", 2, None), ("b", 1, 7), ("c", 1, 1)]
+    assert sorted(store.read_table(spark, folder).collect()) == [
+        ("a", 2, None),
+        ("b", 1, 7),
+        ("c", 1, 1),
+    ]
     assert sorted(table.read(before=2).collect()) == [("a", 2, None), ("b", 1, 1)]
 
 
-def test_scratch_data_goes_to_the_folder_that_the_session_names(spark):
-    named = spark.conf.get(session.CHECKPOINT_SETTING)
-    assert session.scratch_folder(spark, "test").startswith(named)
-    assert named in spark.sparkContext.getCheckpointDir()
+def test_a_cluster_must_name_its_shared_folder():
+    def cluster(settings: dict) -> SimpleNamespace:
+        context = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
+        return SimpleNamespace(conf=settings, sparkContext=context)
+
+    named = cluster({session.CHECKPOINT_SETTING: "hdfs:///shared/"})
+    assert session.scratch_folder(named, "test").startswith("hdfs:///shared/test-")
+    named.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared/")
+    with pytest.raises(RuntimeError, match=session.CHECKPOINT_SETTING):
+        session.shared_folder(cluster({}))
 
 
 def test_only_a_small_side_is_broadcast(spark, capsys):

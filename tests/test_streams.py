@@ -23,7 +23,9 @@ def replay(spark, folder, data_dir):
     """Feed a job two deliveries, stop it before it stores the second, and compare it with SQL."""
 
     def check(job, sources, output, sql):
-        start = partial(job, spark, *[f"{folder}/{name}" for name in sources], out_dir=f"{folder}/out")
+        start = partial(
+            job, spark, *[f"{folder}/{name}" for name in sources], out_dir=f"{folder}/out"
+        )
         parts = {name: deliveries(data_dir, name) for name in sources}
         for name in sources:
             deliver(parts[name][0], f"{folder}/{name}")
@@ -55,8 +57,9 @@ def test_monitoring_streams(replay, job, sources, output, sql):
 
 def test_late_requests_are_counted_and_kept(spark, folder, replay):
     replay(series.track_late_requests, LOG, "windows", monitoring_sql.LATE_REQUEST_WINDOWS_STREAM)
-    counted = store.read_table(spark, f"{folder}/out/windows").groupBy().sum("late_requests").first()
-    assert counted == (store.read_table(spark, f"{folder}/out/late_requests").count(),)
+    windows = store.read_table(spark, f"{folder}/out/windows")
+    (counted,) = windows.groupBy().sum("late_requests").first()
+    assert counted == store.read_table(spark, f"{folder}/out/late_requests").count()
 
 
 def test_class_outcomes(replay, data_dir):
@@ -66,7 +69,9 @@ def test_class_outcomes(replay, data_dir):
 
 def test_buffers_evict_their_oldest_flows(replay, data_dir):
     job = partial(buffer_recent_flows, model=data_dir, params=DriftParams(buffer_rows=20))
-    replay(job, ["live_flows"], "buffers", f"{drift_sql.RECENT_FLOW_BUFFER_STREAM} AND recency <= 20")
+    replay(
+        job, ["live_flows"], "buffers", f"{drift_sql.RECENT_FLOW_BUFFER_STREAM} AND recency <= 20"
+    )
 
 
 def test_drift_windows(spark, folder, replay, data_dir):
@@ -91,5 +96,7 @@ def test_a_lateness_releases_old_windows(spark, folder):
     for request_id, seconds in enumerate([0, 3_600, 3_590, 0]):
         request = {"request_id": request_id, "ts": at(seconds), "instance": "a", "endpoint": "/"}
         deliver(table(spark, "request_log", [request]), f"{folder}/log")
-        rates = series.track_request_rates(spark, f"{folder}/log", folder, StreamParams(lateness_s=60))
+        rates = series.track_request_rates(
+            spark, f"{folder}/log", folder, StreamParams(lateness_s=60)
+        )
     assert [row.n_requests for row in sorted(rates.collect())] == [1, 1, 2, 2]

@@ -24,7 +24,9 @@ from weirwatch.streaming import alerts, ingest, scoring, series, serve, silences
 from weirwatch.streaming.drift import buffer_recent_flows, track_drift_windows
 
 
-def run_query(spark: SparkSession, name: str, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def run_query(
+    spark: SparkSession, name: str, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Run a ready-made query on a folder of the standard tables, and store it if asked to."""
     if name not in QUERIES:
         raise ValueError(f"no query {name}; choose from {', '.join(sorted(QUERIES))}")
@@ -141,7 +143,8 @@ def _add_flag(command: argparse.ArgumentParser, name: str, kind: type, default:
 
 
 def _arguments(job: Callable, options: dict) -> dict:
-    params = config.load_params(options["params_file"]) if options["params_file"] else config.Params()
+    path = options["params_file"]
+    params = config.load_params(path) if path else config.Params()
     for name, value in options.items():
         if "." in name:
             for part in reversed(name.split(".")):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -9,7 +10,9 @@ import numpy as np
 
 LEAF_ROWS = 384
 _QUERY_BLOCK = 512
-_SMALLEST_SIDE = 0.03
+_PROBES = 1_000
+# The smaller side of a cut has at least these shares of the points being cut, and of a full leaf.
+_SMALLEST_SIDE, _SMALLEST_LEAF = 0.01, 0.1
 _RELATIVE_ROUNDING = 1e-12
 
 # A point goes to ``child`` if (value, tiebreak) is below (threshold, tiebreak), else to the next
@@ -24,36 +27,47 @@ class Points(NamedTuple):
 
 
 def grow(points: Points, leaf_rows: float) -> np.ndarray:
-    """Divide the points along their most varied feature until each part fits in a leaf."""
+    """Divide the points along one feature at a time until each part fits in a leaf."""
     nodes, pending = [LEAF], [(0, np.arange(len(points.ids)))]
     while pending:
         node, members = pending.pop()
         if len(members) <= max(leaf_rows, 1):
             continue
-        values = points.values[members]
-        with np.errstate(over="ignore", invalid="ignore"):
-            feature = int(values.var(axis=0).argmax())
-        members = members[np.lexsort((points.ids[members], values[:, feature]))]
-        cut, *border = _border(points.values[members, feature], points.ids[members])
-        nodes[node] = (feature, *border, len(nodes))
-        pending += [(len(nodes), members[:cut]), (len(nodes) + 1, members[cut:])]
+        probes = members[:: math.ceil(len(members) / _PROBES)]
+        smallest = max(_SMALLEST_SIDE, _SMALLEST_LEAF * leaf_rows / len(members))
+        split = _best_cut(Points(points.ids[probes], points.values[probes]), smallest)
+        nodes[node] = (*split, len(nodes))
+        above = _is_above(points.values[members, split[0]], points.ids[members], *split[1:])
+        pending += [(len(nodes), members[~above]), (len(nodes) + 1, members[above])]
         nodes += [LEAF, LEAF]
     return np.array(nodes, dtype=NODE)
 
 
-def _border(values: np.ndarray, ids: np.ndarray) -> tuple[int, float, int]:
-    """Where to cut sorted values near their middle: the position, threshold and tiebreak.
+def _best_cut(points: Points, smallest_share: float) -> tuple[int, float, int]:
+    """The feature, threshold and tiebreak of the cut that explains the most variance.
 
-    Points on a border have to search both sides, so equal values stay together if that leaves a
-    fair share on the other side.
+    Measurements have long tails, and cuts at the median would slice their dense part into thin
+    cells that every search crosses. Equal points are halved by their ids.
     """
-    half = len(values) // 2
-    ends = [np.searchsorted(values, values[half], side) for side in ("left", "right")]
-    cut = min(ends, key=lambda end: abs(2 * end - len(values)))
-    if min(cut, len(values) - cut) < _SMALLEST_SIDE * len(values):
-        return half, values[half], ids[half]
-    lower, upper = values[cut - 1], values[cut]
-    return cut, max(lower / 2 + upper / 2, np.nextafter(lower, upper)), np.iinfo(np.int64).min
+    count = len(points.ids)
+    fewest = min(math.ceil(smallest_share * count), count // 2)
+    cuts = np.arange(fewest, count - fewest + 1)
+    ordered = np.sort(points.values.T / 2 - points.values[0, :, None] / 2, axis=1)
+    ordered /= np.abs(ordered).max() or 1
+    pull = np.cumsum(ordered - ordered.mean(axis=1, keepdims=True), axis=1)[:, cuts - 1]
+    gains = pull**2 / (cuts * (count - cuts))
+    feature, place = divmod(int(gains.argmax()), len(cuts))
+    cut = cuts[place] if gains.any() else count // 2
+
+    last, first = np.lexsort((points.ids, points.values[:, feature]))[[cut - 1, cut]]
+    lower, upper = points.values[[last, first], feature]
+    if lower == upper:
+        return feature, upper, points.ids[first]
+    return feature, max(lower / 2 + upper / 2, np.nextafter(lower, upper)), np.iinfo(np.int64).min
+
+
+def _is_above(values: np.ndarray, ids: np.ndarray, threshold, tiebreak) -> np.ndarray:
+    return (values > threshold) | ((values == threshold) & (ids >= tiebreak))
 
 
 def leaves_within(
@@ -68,9 +82,9 @@ def leaves_within(
         found_rows.append(rows[arrived])
         found_leaves.append(at[arrived])
         rows, node = rows[~arrived], nodes[at[~arrived]]
-        gap = points.values[rows, node["feature"]] - node["threshold"]
-        above = (gap > 0) | ((gap == 0) & (points.ids[rows] >= node["tiebreak"]))
-        crosses = np.abs(gap) < radius[rows]
+        values = points.values[rows, node["feature"]]
+        above = _is_above(values, points.ids[rows], node["threshold"], node["tiebreak"])
+        crosses = np.abs(values - node["threshold"]) < radius[rows]
         rows = np.concatenate([rows, rows[crosses]])
         at = np.concatenate([node["child"] + above, (node["child"] + ~above)[crosses]])
     return np.concatenate(found_rows), np.concatenate(found_leaves)

@@ -28,7 +28,9 @@ def severity() -> Column:
     return F.when(F.col("alert_name") == DOWN, "critical").otherwise("warning").alias("severity")
 
 
-def evaluate(requests: DataFrame, scrapes: DataFrame, rules: AlertRules = AlertRules()) -> DataFrame:
+def evaluate(
+    requests: DataFrame, scrapes: DataFrame, rules: AlertRules = AlertRules()
+) -> DataFrame:
     """Per instance and tick that sees anything, the list of rules that are ``breached``.
 
     Works on tables and on streams.
@@ -40,7 +42,8 @@ def evaluate(requests: DataFrame, scrapes: DataFrame, rules: AlertRules = AlertR
         "n_timed": timed,
         "n_slow": timed & (F.col("latency_s") > rules.slow_latency_s),
     }
-    distinct = series.once(requests, "instance", *[f.cast("int").alias(n) for n, f in flags.items()])
+    counted = [flag.cast("int").alias(name) for name, flag in flags.items()]
+    distinct = series.once(requests, "instance", *counted)
     # Only the newest scrape counts, so its repeats do no harm.
     gauges = scrapes.select("instance", "ts", "up", "drift_detected", F.col("ts").alias("read"))
     events = distinct.unionByName(gauges, allowMissingColumns=True)

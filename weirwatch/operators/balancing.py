@@ -56,7 +56,8 @@ def smote(
     return (
         _draws(flows.sparkSession, growing, target, k, seed)
         .join(_segments(members, growing, k), ["label", "base_no", "neighbour_rank"])
-        .select("label", "synthetic_no", "base_id", "neighbour_id", "step", between.alias("features"))
+        .withColumn("features", between)
+        .select("label", "synthetic_no", "base_id", "neighbour_id", "step", "features")
     )
 
 

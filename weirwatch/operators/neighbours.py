@@ -1,6 +1,6 @@
 """Nearest same-class neighbours, without comparing all pairs of a class.
 
-Each class is cut into cells of bounded size along its most varied features. A flow first finds
+Each class is cut into cells of bounded size along gaps in its features. A flow first finds
 neighbours in its own cell. That gives it a search radius, and it then visits only those other
 cells that reach inside the radius.
 """
@@ -40,7 +40,7 @@ class _Cells:
 
     @property
     def tasks(self) -> int:
-        """A search costs far more than its bytes suggest, so adaptive execution must not size it."""
+        """A search costs more than its bytes suggest, so adaptive execution must not size it."""
         cores = self.flows.sparkSession.sparkContext.defaultParallelism
         return max(1, min(len(self.nodes), _TASKS_PER_CORE * cores))
 

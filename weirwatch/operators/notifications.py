@@ -18,6 +18,7 @@ from weirwatch.functions import ticks
 from weirwatch.operators.alerts import ALERT, severity
 
 FLUSHES_SCHEMA = "alert_name string, flush_no bigint, due_s bigint"
+_EVENTS = ("firing", "new", "resolved")
 _FLUSH = ["alert_name", "flush_no"]
 
 
@@ -80,7 +81,8 @@ def notifications(found: DataFrame, flushes: DataFrame, policy: NotificationPoli
         found.withColumn("streak", streak)
         .groupBy(*ALERT, "streak")
         .agg(
-            F.min(F.when(~F.col("muted"), number)).alias("new"), (F.max(number) + 1).alias("resolved")
+            F.min(F.when(~F.col("muted"), number)).alias("new"),
+            (F.max(number) + 1).alias("resolved"),
         )
         .where(F.isnotnull("new"))
         .unpivot("alert_name", ["new", "resolved"], "event", "flush_no")
@@ -90,7 +92,7 @@ def notifications(found: DataFrame, flushes: DataFrame, policy: NotificationPoli
         .select(*_FLUSH, F.lit("firing").alias("event"))
         .unionByName(changes)
         .groupBy(*_FLUSH)
-        .agg(*[F.count_if(F.col("event") == e).alias(f"n_{e}") for e in ("firing", "new", "resolved")])
+        .agg(*[F.count_if(F.col("event") == event).alias(f"n_{event}") for event in _EVENTS])
         .join(flushes, _FLUSH)
     )
 

@@ -29,8 +29,9 @@ def running_totals(
     whole = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sums = {f"{name}_running": F.sum(name).over(so_far) for name in amounts}
     sums |= {f"{name}_total": F.sum(name).over(whole) for name in amounts}
-    summed = sliced.withColumns(sums)
-    if sliced.rdd.getNumPartitions() > 1:
+    n_slices = max(sliced.rdd.getNumPartitions(), 1)
+    summed = sliced.repartitionById(n_slices, "_slice").withColumns(sums)
+    if n_slices > 1:
         # Only a slice's first and last group can continue elsewhere: two rows per slice at most.
         carried = F.broadcast(_sums_in_other_slices(sliced, keys, amounts))
         summed = summed.join(carried, [*keys, "_slice"], "left").withColumns(

@@ -97,9 +97,11 @@ def register(versions: DataFrame, winners: DataFrame) -> DataFrame:
     )
     alias = F.col("alias_name")
     loses_alias = F.col("has_winner") & (alias == PRODUCTION)
+    changed = winners.select("experiment", F.lit(True).alias("has_winner"))
     return (
-        versions.join(winners.select("experiment", F.lit(True).alias("has_winner")), "experiment", "left")
-        .withColumns({"alias_name": F.when(loses_alias, None).otherwise(alias), "is_new": F.lit(False)})
+        versions.join(changed, "experiment", "left")
+        .withColumn("alias_name", F.when(loses_alias, None).otherwise(alias))
+        .withColumn("is_new", F.lit(False))
         .select(*added.columns)
         .unionByName(added)
     )

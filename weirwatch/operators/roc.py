@@ -80,12 +80,13 @@ def approximate_area(scores: DataFrame, classes: Sequence[str], error: float = 0
     """
     n_quantiles = math.ceil(2 / error)
     ranks = [(i + 0.5) / n_quantiles for i in range(n_quantiles)]
+    quantiles = F.percentile_approx("score", ranks, 4 * n_quantiles)
     positive = F.col("is_positive")
     steps = (
         one_vs_rest(scores)
         .groupBy(*_CURVE, "is_positive")
-        .agg(F.count("*").alias("n"), F.percentile_approx("score", ranks, 4 * n_quantiles).alias("q"))
-        .withColumn("score", F.explode("q"))
+        .agg(F.count("*").alias("n"), quantiles.alias("quantiles"))
+        .withColumn("score", F.explode("quantiles"))
         .groupBy(*_CURVE, "score")
         .agg(
             F.count_if(positive).alias("positives"),

@@ -84,10 +84,9 @@ def explain_briefly(
         winner, probability, _, impacts = attribute(vectors)
         impacts[np.abs(impacts) < NEGLIGIBLE_IMPACT] = 0
         top = attribution.strongest(impacts, count, NEGLIGIBLE_IMPACT)
-        entries = pa.StructArray.from_arrays(
-            [pa.array(model.features).take(top.ravel()), np.take_along_axis(impacts, top, 1).ravel()],
-            ["feature", "impact"],
-        )
+        names = pa.array(model.features).take(top.ravel())
+        sizes = np.take_along_axis(impacts, top, axis=1).ravel()
+        entries = pa.StructArray.from_arrays([names, sizes], ["feature", "impact"])
         offsets = np.arange(len(top) + 1, dtype=np.int32) * top.shape[1]
         return [winner, probability, pa.ListArray.from_arrays(offsets, entries)]
 

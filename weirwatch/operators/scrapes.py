@@ -165,7 +165,7 @@ def silences(
     inside = (ts > F.col("last_seen")) & (F.isnull("back_at") | (ts < F.col("back_at")))
     return (
         gaps.withColumn("hour", F.explode(F.sequence(hour("last_seen"), hour("until"))))
-        .join(failed.select("instance", "ts", hour("ts").alias("hour")), ["instance", "hour"], "left")
+        .join(failed.withColumn("hour", hour("ts")), ["instance", "hour"], "left")
         .groupBy("instance", "last_seen", "back_at", "silent_s")
         .agg(F.count_if(inside).alias("failed_scrapes"))
     )

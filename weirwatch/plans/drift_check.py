@@ -123,9 +123,8 @@ def check_instances(
         (F.coalesce(name, F.lit(value)) if name in found.columns else F.lit(value)).alias(name)
         for name, value in untested.items()
     ]
-    verdicts = cut_lineage(
-        live.select("instance").distinct().join(found, "instance", "left").select("instance", *columns)
-    )
+    everyone = live.select("instance").distinct().join(found, "instance", "left")
+    verdicts = cut_lineage(everyone.select("instance", *columns))
     gauges = verdicts.select(
         "instance", "drift_detected", "n_drifted_features", F.now().alias("checked_at")
     )

@@ -40,9 +40,8 @@ class PreparedSets:
             "model_features": tables.SCHEMAS["model_features"],
             "model_classes": labels.DICTIONARY_SCHEMA,
         }
-        return cls(
-            *[spark.read.schema(s).parquet(tables.table_path(folder, n)) for n, s in schemas.items()]
-        )
+        paths = {tables.table_path(folder, name): schema for name, schema in schemas.items()}
+        return cls(*[spark.read.schema(schema).parquet(path) for path, schema in paths.items()])
 
     def raw_test(self) -> DataFrame:
         """The test flows unstandardised, so that any model can apply its own scaler."""
@@ -104,7 +103,7 @@ def write_sets(
         raise ValueError("nothing to prepare: no labelled flow or no usable feature")
     split = sampling.stratified_split(flows, sizes, params.test_share, params.split_seed)
     held_out = sampling.holdout_quotas(sizes, params.test_share)
-    left = {label: size - held_out[label] for label, size in sizes.items() if size > held_out[label]}
+    left = {label: n - held_out[label] for label, n in sizes.items() if n > held_out[label]}
 
     train = _training_rows(split.where(~F.col("is_test")), left, params)
     scaler = fit_scaler(train, cleaned.features)

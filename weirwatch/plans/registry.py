@@ -77,9 +77,8 @@ def promote_model(
 ) -> DataFrame:
     """Register a stored model as the production version, unless its run is registered already."""
     if not is_registered(spark, registry_dir, experiment, run_id):
-        winner = literal_table(
-            spark, [(experiment, run_id, model)], "experiment string, run_id long, model_path string"
-        )
+        schema = "experiment string, run_id bigint, model_path string"
+        winner = literal_table(spark, [(experiment, run_id, model)], schema)
         with store.publish(spark, registry_dir) as draft:
             promotion.register(read_versions(spark, registry_dir), winner).write.parquet(draft)
     return read_versions(spark, registry_dir).where(F.col("experiment") == experiment)

@@ -70,7 +70,7 @@ def retrain_on_drift(
 
 @dataclass(frozen=True)
 class Retrainer:
-    """Retrains on the flows at ``flows_path``; stages that are complete and unchanged are reused."""
+    """Retrains on the flows at ``flows_path``; complete and unchanged stages are reused."""
 
     spark: SparkSession
     flows_path: str

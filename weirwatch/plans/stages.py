@@ -35,7 +35,9 @@ class Workspace:
         return cls(*[f"{root}/{field.name}" for field in dataclasses.fields(cls)])
 
 
-def run_stage(spark: SparkSession, folder: str, inputs: dict, write: Callable[[str], object]) -> str:
+def run_stage(
+    spark: SparkSession, folder: str, inputs: dict, write: Callable[[str], object]
+) -> str:
     """Publish what ``write`` produces, unless the same ``inputs`` already led to intact outputs.
 
     The record of the inputs is published in the same rename as the outputs, so it never describes
@@ -55,7 +57,11 @@ def run_stage(spark: SparkSession, folder: str, inputs: dict, write: Callable[[s
 
 
 def rebuild(
-    spark: SparkSession, raw_dir: str, out_dir: str, stage: str = "evaluate", params: Params = Params()
+    spark: SparkSession,
+    raw_dir: str,
+    out_dir: str,
+    stage: str = "evaluate",
+    params: Params = Params(),
 ) -> DataFrame:
     """Bring a stage and the stages before it up to date with a folder of capture files."""
     if stage not in STAGES:

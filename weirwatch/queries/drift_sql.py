@@ -22,7 +22,8 @@ steps AS (
         sum(b * x) OVER whole / n AS centre,
         (b + c) * n / (n + m) AS due_b, (b + c) * m / (n + m) AS due_c
     FROM (SELECT grp, feature_idx, x, sum(b) AS b, sum(c) AS c FROM pooled GROUP BY ALL)
-    WINDOW whole AS (PARTITION BY grp, feature_idx), up AS (PARTITION BY grp, feature_idx ORDER BY x)
+    WINDOW whole AS (PARTITION BY grp, feature_idx),
+        up AS (PARTITION BY grp, feature_idx ORDER BY x)
 ),
 statistics AS (
     SELECT grp, feature_idx, count(*)::INT AS n_distinct, max(n)::BIGINT AS n, max(m)::BIGINT AS m,
@@ -73,11 +74,13 @@ _BUFFERS = """
 
 DRIFT_CHECK = f"""
 WITH {_tests(_BUFFERS)}
-SELECT instance, coalesce(max(m), 0) AS n_current, count(*) FILTER (drifted) >= 35 AS drift_detected,
+SELECT instance, coalesce(max(m), 0) AS n_current,
+    count(*) FILTER (drifted) >= 35 AS drift_detected,
     (count(*) FILTER (drifted))::INT AS n_drifted_features, 70 AS n_features_total,
     round(n_drifted_features / 70, 4) AS share_drifted,
     if(n_current < 10, 'too_few_rows', 'ok') AS status
-FROM (SELECT DISTINCT instance FROM live_flows) LEFT JOIN tests ON grp = instance GROUP BY instance"""
+FROM (SELECT DISTINCT instance FROM live_flows) LEFT JOIN tests ON grp = instance
+GROUP BY instance"""
 
 DRIFT_FEATURE_TESTS = f"""
 WITH {_tests(_BUFFERS)}

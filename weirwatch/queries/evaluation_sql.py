@@ -52,7 +52,8 @@ FROM per_class GROUP BY model_name"""
 
 CLASS_OUTCOMES_STREAM = f"""
 WITH {_STORED_OUTCOMES}, {_PER_CLASS}
-SELECT model_name, class_name, tp AS true_positives, fp AS false_positives, fn AS false_negatives, f1
+SELECT model_name, class_name, tp AS true_positives, fp AS false_positives,
+    fn AS false_negatives, f1
 FROM per_class"""
 
 CONFUSION_MATRIX = f"""
@@ -126,7 +127,8 @@ scores AS (
     FROM chances JOIN known USING (id)
 ), {_PER_CLASS}, {_AREAS}
 SELECT class_name, coalesce(support, 0) AS support, coalesce(tp + fp, 0) AS predicted_rows,
-    coalesce("precision", 0) AS "precision", coalesce(recall, 0) AS recall, coalesce(f1, 0) AS f1, auc
+    coalesce("precision", 0) AS "precision", coalesce(recall, 0) AS recall,
+    coalesce(f1, 0) AS f1, auc
 FROM model_classes LEFT JOIN per_class USING (class_name) LEFT JOIN areas USING (class_name)"""
 
 QUALITY_GATE = f"""
@@ -149,7 +151,9 @@ SELECT session_id, count(*) OVER (PARTITION BY session_id) AS n_candidates, run_
     if(isfinite(precision_macro), precision_macro, NULL) AS precision_macro,
     if(isfinite(recall_macro), recall_macro, NULL) AS recall_macro
 FROM training_runs WHERE status = 'FINISHED' AND isfinite(f1_macro)
-QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY f1_macro DESC, start_time, run_id) = 1"""
+QUALIFY row_number() OVER (
+    PARTITION BY session_id ORDER BY f1_macro DESC, start_time, run_id
+) = 1"""
 
 _DECISIONS = """
 runs AS (

@@ -43,7 +43,8 @@ def scored(values: str, *roles: str) -> str:
     """Recursive expressions that walk the models' trees for rows of ``(id, feature_idx, x)``."""
     return f"""
 standardised AS MATERIALIZED (
-    SELECT id, feature_idx, (x - mean) / scale AS z FROM {values} JOIN model_features USING (feature_idx)
+    SELECT id, feature_idx, (x - mean) / scale AS z
+    FROM {values} JOIN model_features USING (feature_idx)
 ),
 walk AS (
     SELECT id, model_role, tree_no, node_no

@@ -26,7 +26,8 @@ def _quantile(q: float) -> str:
     rank, below = f"{q} * buckets[10]", "if(i = 1, 0, buckets[i - 1])"
     low = f"if(i = 1, 0, {_BOUNDS}[i - 1])"
     inside = f"{low} + ({_BOUNDS}[i] - {low}) * ({rank} - {below}) / (buckets[i] - {below})"
-    return f"[if(i = 10, 10, {inside}) FOR i IN range(1, 11) IF buckets[i] >= {rank} AND {rank} > 0][1]"
+    reaches = f"buckets[i] >= {rank} AND {rank} > 0"
+    return f"[if(i = 10, 10, {inside}) FOR i IN range(1, 11) IF {reaches}][1]"
 
 
 _QUANTILES = f"{_quantile(0.5)} AS p50_s, {_quantile(0.95)} AS p95_s"
@@ -49,7 +50,8 @@ ratios AS (
 
 ERROR_RATIO_WINDOWS = f"""
 WITH {_INPUTS}, {_ERROR_RATIOS}
-SELECT instance, to_timestamp(30 * t) AS tick, n_requests, n_errors, error_ratio, breach FROM ratios"""
+SELECT instance, to_timestamp(30 * t) AS tick, n_requests, n_errors, error_ratio, breach
+FROM ratios"""
 
 ERROR_RATE_EPISODES = f"""
 WITH {_INPUTS}, {_ERROR_RATIOS}
@@ -57,7 +59,8 @@ SELECT instance, to_timestamp(30 * min(t)) AS first_tick, to_timestamp(30 * max(
     max(error_ratio) AS peak_ratio,
     CASE WHEN count(*) > 4 THEN to_timestamp(30 * min(t) + 120) END AS fired_at
 FROM (
-    SELECT *, t - row_number() OVER (PARTITION BY instance ORDER BY t) AS run FROM ratios WHERE breach
+    SELECT *, t - row_number() OVER (PARTITION BY instance ORDER BY t) AS run
+    FROM ratios WHERE breach
 )
 GROUP BY instance, run"""
 
@@ -110,7 +113,8 @@ judged AS (
     FROM requests
 )
 SELECT instance, window_start, count(*) FILTER (NOT late) AS on_time_requests,
-    count(*) FILTER (NOT late AND is_error) AS on_time_errors, count(*) FILTER (late) AS late_requests
+    count(*) FILTER (NOT late AND is_error) AS on_time_errors,
+    count(*) FILTER (late) AS late_requests
 FROM judged GROUP BY ALL"""
 
 SERVICE_DASHBOARD_STREAM = f"""
@@ -126,7 +130,8 @@ gauges AS (
 )
 SELECT instance, to_timestamp(30 * t) AS tick, request_rate, prediction_rate, {_QUANTILES},
     drift_status
-FROM (SELECT *, {_buckets("latencies")} AS buckets FROM traffic) LEFT JOIN gauges USING (instance, t)"""
+FROM (SELECT *, {_buckets("latencies")} AS buckets FROM traffic)
+LEFT JOIN gauges USING (instance, t)"""
 
 SCRAPED_COUNTER_RATES = f"""
 WITH {_INPUTS},
@@ -187,7 +192,8 @@ gaps AS (
     FROM readings WHERE up = 1
 ),
 timed AS (
-    SELECT *, (epoch_us(coalesce(back_at, (SELECT max(ts) FROM scrapes))) - epoch_us(last_seen)) / 1e6
+    SELECT *,
+        (epoch_us(coalesce(back_at, (SELECT max(ts) FROM scrapes))) - epoch_us(last_seen)) / 1e6
         AS silent_s
     FROM gaps
 )

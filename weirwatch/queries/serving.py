@@ -23,7 +23,8 @@ def validate_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each call's verdict; accepted flows and rejected calls are stored apart."""
     calls = tables.load(spark, data_dir, "predict_calls", spread=True)
     checked = score.admit_calls(calls, inputs.N_FEATURES, scratch_folder(spark, "calls"))
-    return checked.select("call_id", "endpoint", "verdict", F.array_size("vectors").alias("n_flows"))
+    n_flows = F.array_size("vectors").alias("n_flows")
+    return checked.select("call_id", "endpoint", "verdict", n_flows)
 
 
 def score_flows_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +110,8 @@ def score_flow_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_calls_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The explained predictions that a stream stores for the flows of raw calls."""
-    calls_path, out_dir = tables.table_path(data_dir, "predict_calls"), scratch_folder(spark, "calls")
+    calls_path = tables.table_path(data_dir, "predict_calls")
+    out_dir = scratch_folder(spark, "calls")
     return score_call_stream(spark, calls_path, inputs.deployed(data_dir), out_dir)
 
 

@@ -71,7 +71,8 @@ DECISION_PATH_ATTRIBUTIONS = f"""
 WITH {_CHAMPION},
 nodes AS (SELECT * FROM model_nodes WHERE model_role = 'champion'),
 edges AS (
-    SELECT tree_no, class_idx, feature_idx, node_no AS parent, unnest([left_no, right_no]) AS node_no
+    SELECT tree_no, class_idx, feature_idx, node_no AS parent,
+        unnest([left_no, right_no]) AS node_no
     FROM nodes WHERE feature_idx >= 0
 ),
 below AS (
@@ -79,7 +80,9 @@ below AS (
     UNION ALL
     SELECT tree_no, parent, cover, leaf_value FROM below JOIN edges USING (tree_no, node_no)
 ),
-worth AS (SELECT tree_no, node_no, sum(cover * leaf_value) / sum(cover) AS v FROM below GROUP BY ALL),
+worth AS (
+    SELECT tree_no, node_no, sum(cover * leaf_value) / sum(cover) AS v FROM below GROUP BY ALL
+),
 credits AS (
     SELECT id, feature_idx, sum(child.v - above.v) AS credit
     FROM walk JOIN edges USING (tree_no, node_no) JOIN answers USING (id, class_idx)

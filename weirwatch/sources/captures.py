@@ -202,7 +202,8 @@ class Captures:
         padding = F.array_repeat(F.lit(""), F.col("width") - F.array_size("cells"))
         tallies = (
             self._sound_lines()
-            .select("file_name", F.posexplode(F.concat("cells", padding)).alias("column_no", "cell"))
+            .withColumn("cells", F.concat("cells", padding))
+            .select("file_name", F.posexplode("cells").alias("column_no", "cell"))
             .groupBy(*column, cell_kind(F.col("cell")).alias("kind"))
             .count()
             .groupBy(*column)

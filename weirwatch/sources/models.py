@@ -96,7 +96,8 @@ def load_model(spark: SparkSession, location: str) -> Model:
 def describe_model(spark: SparkSession, model: str) -> DataFrame:
     """Load a model, and list the features that callers must send and the classes it can answer."""
     loaded = load_model(spark, model)
-    classes = [("class", i, *pair) for i, pair in enumerate(zip(loaded.classes, loaded.threat_levels))]
+    levels = zip(loaded.classes, loaded.threat_levels)
+    classes = [("class", i, name, level) for i, (name, level) in enumerate(levels)]
     features = [("feature", i, name, None) for i, name in enumerate(loaded.features)]
     schema = "kind string, position int, name string, threat_level string"
     return literal_table(spark, classes + features, schema).withColumn("model", F.lit(loaded.name))

@@ -99,8 +99,8 @@ def send_notifications(
         recent = breaches.read().where(F.col("tick") >= F.timestamp_seconds(F.lit(since)))
         firing = alerts.inhibit(alerts.firing(recent, rules))
         firing = cut_lineage(firing.where(F.unix_seconds("tick").between(period[0], period[-1])))
-        earlier_flushes = flushes.read(before=batch_id)
-        flushes.append(notifications.schedule_flushes(firing, earlier_flushes, period, policy), batch_id)
+        planned = flushes.read(before=batch_id)
+        flushes.append(notifications.schedule_flushes(firing, planned, period, policy), batch_id)
         held = flushes.read().where(F.col("due_s") < period.stop)
         found.append(notifications.flushed_alerts(firing, held), batch_id)
         log = notifications.notifications(found.read(), held, policy)
@@ -111,7 +111,11 @@ def send_notifications(
 
 
 def _evaluations(
-    spark: SparkSession, requests_path: str, scrapes_path: str, rules: AlertRules, stream: StreamParams
+    spark: SparkSession,
+    requests_path: str,
+    scrapes_path: str,
+    rules: AlertRules,
+    stream: StreamParams,
 ) -> DataFrame:
     requests = runner.follow(spark, requests_path, "request_log", stream)
     return alerts.evaluate(requests, runner.follow(spark, scrapes_path, "scrapes", stream), rules)
@@ -124,8 +128,8 @@ def _breach_table(evaluations: DataFrame, out_dir: str) -> UpsertTable:
 
 def _mirror_breaches(breaches: UpsertTable, changed: DataFrame, batch_id: int) -> DataFrame:
     """Apply re-evaluated ticks to the table, and return the instances for which that mattered."""
-    written = breaches.upsert(alerts.breaches(changed), batch_id, changed.select("instance", "tick"))
-    return written.select("instance").distinct()
+    scope = changed.select("instance", "tick")
+    return breaches.upsert(alerts.breaches(changed), batch_id, scope).select("instance").distinct()
 
 
 def _derive_from_breaches(

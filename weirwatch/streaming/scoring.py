@@ -95,7 +95,8 @@ def answer_flows(
 ) -> DataFrame:
     """Valid flows with their answers; invalid ones with their ``features`` and a ``reason``."""
     is_valid, features = F.isnull("reason"), F.col("features")
-    checked = flows.withColumn("reason", vector_fault(features, len(champion.features))).withColumns(
+    fault = vector_fault(features, len(champion.features))
+    checked = flows.withColumn("reason", fault).withColumns(
         {"features": F.when(is_valid, features), "invalid": F.when(~is_valid, features)}
     )
     name = F.when(F.col("served_by") == routing.CHAMPION, champion.name)
@@ -118,10 +119,11 @@ class ScoringOutputs:
         self.spark, self.with_counters = spark, with_counters
         self.predictions = AppendTable(spark, f"{out_dir}/predictions", PREDICTIONS_SCHEMA)
         self.rejected = AppendTable(spark, f"{out_dir}/rejected_flows", REJECTED_SCHEMA)
-        self.counters = UpsertTable(
-            spark, f"{out_dir}/counters", ["instance", "prediction", "threat_level"], COUNTERS_SCHEMA
+        per_class = ["instance", "prediction", "threat_level"]
+        self.counters = UpsertTable(spark, f"{out_dir}/counters", per_class, COUNTERS_SCHEMA)
+        self.model_totals = UpsertTable(
+            spark, f"{out_dir}/model_totals", ["instance"], TOTALS_SCHEMA
         )
-        self.model_totals = UpsertTable(spark, f"{out_dir}/model_totals", ["instance"], TOTALS_SCHEMA)
 
     def write(self, answers: DataFrame, batch_id: int) -> DataFrame:
         """Store one batch of `answer_flows` and return its predictions."""
