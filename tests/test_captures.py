@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from tests.builders import stopped_before
+from weirwatch.plans.flows import read_vectors
 from weirwatch.session import session_settings
 from weirwatch.sources import captures, store
 from weirwatch.streaming.ingest import ingest_captures
@@ -60,7 +61,8 @@ def test_types_are_judged_on_all_lines(spark, raw_dir):
 
 
 def test_vectors_take_the_label_whatever_its_title(spark, raw_dir):
-    vectors, names = captures.read_captures(spark, raw_dir).vectors()
+    names = captures.read_captures(spark, raw_dir).column_names(with_labels=False)
+    vectors = read_vectors(spark, raw_dir, names)
     assert names == ["x", "y", "x.1", "z", "only"]
     assert {row.label: row.features for row in vectors.collect()} == {
         "DDoS": [1.0, 2.0, 3.0, None, None],
@@ -90,7 +92,7 @@ def test_unusable_folders_fail_clearly(spark, folder):
     with pytest.raises(FileNotFoundError, match=r"no \*.csv file"):
         captures.read_captures(spark, write(folder, {"C.CSV": b"x\n1\n"}))
     with pytest.raises(ValueError, match="label column"):
-        captures.read_captures(spark, write(folder, {"a.csv": b"x\n1\n"})).vectors()
+        captures.read_captures(spark, write(folder, {"a.csv": b"x\n1\n"})).vectors(["x"])
     with pytest.raises(ValueError, match="_b.csv"):
         captures.read_captures(spark, write(folder, {"_b.csv": b"x\n1\n"}))
 
@@ -108,3 +110,5 @@ def test_ingest_loads_each_file_once_across_a_stop(spark, raw_dir, folder):
     ]
     flows = store.read_table(spark, f"{out_dir}/flows")
     assert flows.where("label = 'DDoS'").first().features == {"x": 1.0, "y": 2.0, "x.1": 3.0}
+    ingested, raw = (read_vectors(spark, at, ["y", "new"]) for at in (f"{out_dir}/flows", raw_dir))
+    assert sorted(ingested.collect()) == sorted(raw.collect())

@@ -23,7 +23,7 @@ from weirwatch.operators.labels import encode
 from weirwatch.session import cut_lineage, literal_table
 
 CELL_ROWS = 20_000
-MAX_CELLS = 500_000
+MAX_CELLS = 300_000
 _MAX_FAN_OUT = 256
 _TASKS_PER_CORE = 6
 _SAMPLE_ROWS_PER_CELL = 128

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from weirwatch.config import DriftParams
 from weirwatch.operators import drift
-from weirwatch.operators.columns import as_vectors, complete_vectors, name_at
+from weirwatch.operators.columns import name_at
 from weirwatch.operators.distributions import RUNS_SCHEMA, sorted_runs
 from weirwatch.operators.sampling import uniform_sample
+from weirwatch.plans.flows import read_vectors
 from weirwatch.plans.stages import run_stage
 from weirwatch.session import cut_lineage
 from weirwatch.sources import files, store, tables
@@ -59,10 +60,9 @@ def refresh_baseline(
     """The stored baseline, computed anew only if the flows or the arguments have changed."""
 
     def write(draft: str) -> None:
-        flows = tables.read(spark, flows_path, "flows")
-        vectors = as_vectors(flows, features)
+        vectors = read_vectors(spark, flows_path, features, complete=bool(sample_rows))
         if sample_rows:
-            vectors = uniform_sample(complete_vectors(flows, features), sample_rows, seed)
+            vectors = uniform_sample(vectors, sample_rows, seed)
         writer = sorted_runs(vectors).write.options(**_SMALL_ROW_GROUPS)
         writer.parquet(tables.table_path(draft, "runs"))
         files.write_json(spark, f"{draft}/{FEATURES_FILE}", features)

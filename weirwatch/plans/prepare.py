@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from weirwatch.config import PrepareParams
 from weirwatch.operators import balancing, labels, sampling
 from weirwatch.operators.cleaning import CleanFlows, clean
-from weirwatch.operators.columns import as_vectors, labelled
+from weirwatch.operators.columns import labelled
 from weirwatch.operators.scaling import fit_scaler
+from weirwatch.plans.flows import read_vectors
 from weirwatch.session import cut_lineage, run_together
 from weirwatch.sources import files, store, tables
 from weirwatch.sources.captures import read_captures
@@ -77,13 +78,15 @@ def prepare_captures(
 
 def clean_captures(spark: SparkSession, raw_dir: str, params: PrepareParams) -> CleanFlows:
     """The capture files' flows, with the features that survive cleaning."""
-    vectors, names = read_captures(spark, raw_dir).vectors()
-    return clean(cut_lineage(vectors), names, params.null_threshold)
+    captures = read_captures(spark, raw_dir)
+    names = captures.column_names(with_labels=False)
+    return clean(cut_lineage(captures.vectors(names)), names, params.null_threshold)
 
 
-def clean_for_features(flows: DataFrame, features: list[str]) -> CleanFlows:
-    """A flow table's labelled rows with exactly the given features, gaps filled by medians."""
-    return clean(cut_lineage(labelled(as_vectors(flows, features))), features, keep_all=True)
+def clean_for_features(spark: SparkSession, flows_path: str, features: list[str]) -> CleanFlows:
+    """The labelled flows with exactly the given features, their gaps filled by medians."""
+    vectors = labelled(read_vectors(spark, flows_path, features, spread=True))
+    return clean(cut_lineage(vectors), features, keep_all=True)
 
 
 def write_sets(

@@ -5,14 +5,12 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from weirwatch.config import PromotionParams
 from weirwatch.operators import promotion
-from weirwatch.session import literal_table
+from weirwatch.session import SPARK_ERRORS, literal_table, reason_for
 from weirwatch.sources import store, tables
 from weirwatch.sources.models import Model, ModelUnavailable, load_model
 
@@ -108,8 +106,8 @@ def load_serving_model(
             if version and version.model_path:
                 return Serving(load_model(spark, version.model_path), version.version_no)
             problem = f"no production model of {experiment} in {registry_dir}"
-        except (ModelUnavailable, PySparkException, Py4JJavaError) as error:
-            problem = str(error).strip().splitlines()[0]
+        except (ModelUnavailable, *SPARK_ERRORS) as error:
+            problem = reason_for(error)
         log.warning("falling back to the local model: %s", problem)
     try:
         if not local_model:

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from weirwatch.config import Params
 from weirwatch.operators import drift, promotion
-from weirwatch.operators.columns import as_vectors
 from weirwatch.operators.distributions import sorted_runs
 from weirwatch.plans import evaluate, prepare, registry, stages, train
+from weirwatch.plans.flows import read_vectors
 from weirwatch.session import literal_table
 from weirwatch.sources import files, store, tables
 from weirwatch.sources.models import Model, load_model
@@ -63,7 +63,7 @@ def retrain_on_drift(
     features = serving.model.features
     live = store.read_table(spark, live_path, tables.SCHEMAS["live_flows"])
     current = drift.newest_flows(live, len(features), params.drift.buffer_rows)
-    baseline = sorted_runs(as_vectors(tables.read(spark, flows_path, "flows"), features))
+    baseline = sorted_runs(read_vectors(spark, flows_path, features))
     retrainer = Retrainer(spark, flows_path, registry_dir, out_dir, params)
     return retrainer.respond(baseline, current, serving.model, force).to_table(spark)
 
@@ -131,8 +131,7 @@ class Retrainer:
         }
 
         def write(draft: str) -> None:
-            flows = tables.read(self.spark, self.flows_path, "flows", spread=True)
-            cleaned = prepare.clean_for_features(flows, champion.features)
+            cleaned = prepare.clean_for_features(self.spark, self.flows_path, champion.features)
             prepare.write_sets(cleaned, draft, self.params.prepare, levels)
 
         stages.run_stage(self.spark, workspace.prepared, inputs, write)

@@ -40,4 +40,5 @@ def live_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_live_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scoring.once(live_flows(spark, data_dir))
+    """The live flows that can be scored, once each."""
+    return scoring.once(scoring.scorable(tables.load(spark, data_dir, "live_flows"), N_FEATURES))

@@ -21,7 +21,7 @@ _ANSWER = ["prediction", "confidence", "threat_level"]
 
 def validate_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each call's verdict; accepted flows and rejected calls are stored apart."""
-    calls = tables.load(spark, data_dir, "predict_calls", spread=True)
+    calls = tables.load(spark, data_dir, "predict_calls")
     checked = score.admit_calls(calls, inputs.N_FEATURES, scratch_folder(spark, "calls"))
     n_flows = F.array_size("vectors").alias("n_flows")
     return checked.select("call_id", "endpoint", "verdict", n_flows)

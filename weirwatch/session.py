@@ -9,7 +9,9 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -17,6 +19,7 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 500_000
+SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
 _DEFAULTS = {
     # The JVM only interprets methods above 8,000 bytes, which code generated for 70 columns is.
@@ -143,3 +146,12 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
+
+
+def reason_for(error: Exception) -> str:
+    """An error in one line; for one from the JVM, its root cause."""
+    if isinstance(error, Py4JJavaError):
+        error = error.java_exception
+        while cause := error.getCause():
+            error = cause
+    return str(error).strip().partition("\n")[0]

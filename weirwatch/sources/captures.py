@@ -23,6 +23,7 @@ from weirwatch.sources import files, store
 log = logging.getLogger(__name__)
 
 CSV_FILES = "*.csv"
+TYPED_FLOWS_SCHEMA = "file_name string, line_no bigint, label string, features map<string, double>"
 _LINES = "file_name string, split_start bigint, line string, position bigint, is_opening boolean"
 _HEADER = "titles array<string>, names array<string>, label_no int, keys array<string>"
 _MAX_BROADCAST_SPLITS = 50_000
@@ -61,6 +62,11 @@ def follow_captures(spark: SparkSession, folder: str, max_files: int | None = No
     return _text(spark, reader, folder)
 
 
+def flow_id() -> Column:
+    """An id for a line that does not change when other files come or go."""
+    return F.xxhash64("file_name", "line_no").alias("flow_id")
+
+
 def _text(spark: SparkSession, reader, folder: str) -> DataFrame:
     """Recursive lookup keeps subfolders from being taken for partitions; the filter skips them."""
     uri_path = F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?", "")
@@ -178,14 +184,12 @@ class Captures:
         cells = F.expr(f"CAST(array({filled}) AS array<string>)").alias("cells")
         return self._sound_lines(places=_places(names)).select("file_name", "line_no", cells)
 
-    def vectors(self) -> tuple[DataFrame, list[str]]:
-        """Rows of ``flow_id``, ``label`` and numeric ``features``, and the features' names."""
+    def vectors(self, names: Sequence[str]) -> DataFrame:
+        """Rows of ``flow_id``, ``label``, and the numbers in the named columns as ``features``."""
         if self.splits.where(F.col("label_no") >= 0).isEmpty():
             raise ValueError("no capture file has a label column")
-        names = self.column_names(with_labels=False)
         lines = self._sound_lines(places=_places(names))
-        flow_id = F.xxhash64("file_name", "line_no").alias("flow_id")
-        return lines.select(flow_id, "label", _numbers().alias("features")), names
+        return lines.select(flow_id(), "label", _numbers().alias("features"))
 
     def typed_flows(self) -> DataFrame:
         """The sound lines with a map from column name to number, which fits any future header."""

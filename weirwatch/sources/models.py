@@ -11,15 +11,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirwatch.config import MAX_CLASSES, MAX_FEATURES, MAX_NODES
 from weirwatch.kernels.arrays import to_matrix
 from weirwatch.kernels.trees import Trees
-from weirwatch.session import literal_table, run_together
+from weirwatch.session import SPARK_ERRORS, literal_table, reason_for, run_together
 from weirwatch.sources import files, store, tables
 
 MODEL_TABLES = ("model_nodes", "model_features", "model_classes")
@@ -88,8 +86,8 @@ def load_model(spark: SparkSession, location: str) -> Model:
             if not 0 < len(part) <= limit:
                 raise ValueError(f"{table} must have from 1 to {limit} rows")
         return _assemble(*parts)
-    except (PySparkException, Py4JJavaError, ValueError) as error:
-        reason = str(error).strip().splitlines()[0]
+    except (*SPARK_ERRORS, ValueError) as error:
+        reason = reason_for(error)
         raise ModelUnavailable(f"cannot load the model at {location}: {reason}") from error
 
 

@@ -31,7 +31,7 @@ def _next_number(spark: SparkSession, folder: str, kind: str) -> int:
 
 @contextmanager
 def _commit(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
-    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+    draft = f"{folder}/_drafts/{uuid.uuid4().hex}"
     yield draft
     files.rename(spark, draft, f"{folder}/{name}")
 
@@ -54,6 +54,10 @@ def resolve(spark: SparkSession, folder: str) -> str:
     return latest_version(spark, folder) or folder
 
 
+def has_batches(spark: SparkSession, folder: str) -> bool:
+    return bool(_numbers(spark, folder, "batch"))
+
+
 def replace_table(df: DataFrame, folder: str) -> DataFrame:
     """Publish ``df`` as the new contents of a table and return the stored rows."""
     with publish(df.sparkSession, folder) as draft:

@@ -57,7 +57,7 @@ def read(spark: SparkSession, path: str, name: str, spread: bool = False) -> Dat
     table = (reader.schema(SCHEMAS[name]) if name in SCHEMAS else reader).parquet(path)
     cores = spark.sparkContext.defaultParallelism
     if spread and files.size(spark, path) < cores * SMALL_TABLE_BYTES_PER_CORE:
-        return table.repartition(cores, table.columns[0])
+        return table.repartition(cores)
     return table
 
 

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from weirwatch.config import StreamParams
 from weirwatch.session import run_together
-from weirwatch.sources.captures import Captures, follow_captures
+from weirwatch.sources.captures import TYPED_FLOWS_SCHEMA, Captures, follow_captures
 from weirwatch.sources.store import AppendTable
 from weirwatch.streaming import runner
 
-FLOWS_SCHEMA = "file_name string, line_no bigint, label string, features map<string, double>"
 REJECTED_SCHEMA = "file_name string, line_no bigint, line string, reason string"
 FILES_SCHEMA = "file_name string, titles array<string>, names array<string>, label_no int"
 
@@ -23,7 +22,7 @@ def ingest_captures(
 
     Files must appear in ``raw_dir`` complete, by a rename or an upload.
     """
-    flows = AppendTable(spark, f"{out_dir}/flows", FLOWS_SCHEMA)
+    flows = AppendTable(spark, f"{out_dir}/flows", TYPED_FLOWS_SCHEMA)
     rejected = AppendTable(spark, f"{out_dir}/rejected_lines", REJECTED_SCHEMA)
     headers = AppendTable(spark, f"{out_dir}/files", FILES_SCHEMA)
 
