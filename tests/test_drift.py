@@ -5,6 +5,7 @@ import pytest
 
 from tests import brute_force
 from tests.builders import INF, NAN, XY_FLOWS, deliver, live_flows, stopped_before, store_stump
+from weirwatch.config import DriftParams
 from weirwatch.operators import distributions, drift
 from weirwatch.operators.distributions import sorted_runs
 from weirwatch.plans.drift_check import check_instances, load_baseline, store_baseline
@@ -115,7 +116,7 @@ def test_gauges_follow_only_checks_that_finish(spark, folder):
         return sorted(store.read_table(spark, f"{folder}/out/gauges").drop("checked_at").collect())
 
     assert check()[1] == ("far", 20, False, 0, 2, 0.0, "no_baseline")
-    store_baseline(spark, f"{folder}/flows", model, paths[0], sample_rows=50)
+    store_baseline(spark, f"{folder}/flows", model, paths[0], DriftParams(baseline_rows=50))
     assert load_baseline(spark, paths[0]).runs.groupBy().sum("n").first() == (100,)
     with stopped_before("feature_tests"):
         check()

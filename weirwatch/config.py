@@ -116,8 +116,13 @@ class ServingParams:
 
 @dataclass(frozen=True)
 class DriftParams:
-    """When a feature, and the traffic as a whole, counts as drifted."""
+    """What is compared, and when a feature, and the traffic as a whole, counts as drifted.
 
+    The baseline is all training flows, or a uniform sample of ``baseline_rows`` of them.
+    """
+
+    baseline_rows: int | None = None
+    baseline_seed: int = 42
     buffer_rows: int = 500
     min_rows: int = 10
     significance: float = 0.05

@@ -36,17 +36,26 @@ class Baseline:
     features: list[str]
 
 
+def baseline_runs(
+    spark: SparkSession, flows_path: str, features: list[str], params: DriftParams = DriftParams()
+) -> DataFrame:
+    """The distribution of the training flows, or of the sample that ``params`` asks for."""
+    vectors = read_vectors(spark, flows_path, features, complete=bool(params.baseline_rows))
+    if params.baseline_rows:
+        vectors = uniform_sample(vectors, params.baseline_rows, params.baseline_seed)
+    return sorted_runs(vectors)
+
+
 def store_baseline(
     spark: SparkSession,
     flows_path: str,
     model: str,
     baseline_dir: str,
-    sample_rows: int | None = None,
-    seed: int = 42,
+    params: DriftParams = DriftParams(),
 ) -> None:
-    """Publish the baseline for a model's features, from all flows or from a uniform sample."""
+    """Publish the drift baseline for a model's features, from all flows or from a sample."""
     features = tables.feature_names(spark, model_folder(spark, model))
-    refresh_baseline(spark, flows_path, features, baseline_dir, sample_rows, seed)
+    refresh_baseline(spark, flows_path, features, baseline_dir, params)
 
 
 def refresh_baseline(
@@ -54,23 +63,19 @@ def refresh_baseline(
     flows_path: str,
     features: list[str],
     baseline_dir: str,
-    sample_rows: int | None = None,
-    seed: int = 42,
+    params: DriftParams = DriftParams(),
 ) -> Baseline:
-    """The stored baseline, computed anew only if the flows or the arguments have changed."""
+    """The stored baseline, computed anew only if the flows, features or sample have changed."""
 
     def write(draft: str) -> None:
-        vectors = read_vectors(spark, flows_path, features, complete=bool(sample_rows))
-        if sample_rows:
-            vectors = uniform_sample(vectors, sample_rows, seed)
-        writer = sorted_runs(vectors).write.options(**_SMALL_ROW_GROUPS)
-        writer.parquet(tables.table_path(draft, "runs"))
+        runs = baseline_runs(spark, flows_path, features, params)
+        runs.write.options(**_SMALL_ROW_GROUPS).parquet(tables.table_path(draft, "runs"))
         files.write_json(spark, f"{draft}/{FEATURES_FILE}", features)
 
     inputs = {
         "flows": files.fingerprint(spark, flows_path),
         "features": features,
-        "sample": [sample_rows, seed],
+        "sample": [params.baseline_rows, params.baseline_seed],
     }
     run_stage(spark, baseline_dir, inputs, write)
     return load_baseline(spark, baseline_dir)

@@ -11,9 +11,7 @@ from pyspark.sql import functions as F
 
 from weirwatch.config import Params
 from weirwatch.operators import drift, promotion
-from weirwatch.operators.distributions import sorted_runs
-from weirwatch.plans import evaluate, prepare, registry, stages, train
-from weirwatch.plans.flows import read_vectors
+from weirwatch.plans import drift_check, evaluate, prepare, registry, stages, train
 from weirwatch.session import literal_table
 from weirwatch.sources import files, store, tables
 from weirwatch.sources.models import Model, load_model
@@ -63,7 +61,7 @@ def retrain_on_drift(
     features = serving.model.features
     live = store.read_table(spark, live_path, tables.SCHEMAS["live_flows"])
     current = drift.newest_flows(live, len(features), params.drift.buffer_rows)
-    baseline = sorted_runs(read_vectors(spark, flows_path, features))
+    baseline = drift_check.baseline_runs(spark, flows_path, features, params.drift)
     retrainer = Retrainer(spark, flows_path, registry_dir, out_dir, params)
     return retrainer.respond(baseline, current, serving.model, force).to_table(spark)
 

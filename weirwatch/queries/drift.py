@@ -118,5 +118,6 @@ def _named(per_feature: DataFrame, names: list[str]) -> DataFrame:
 
 def _stored_baseline(spark: SparkSession, data_dir: str, sample_rows: int | None = None) -> str:
     folder = scratch_folder(spark, "baseline")
-    store_baseline(spark, table_path(data_dir, "flows"), data_dir, folder, sample_rows)
+    params = DriftParams(baseline_rows=sample_rows)
+    store_baseline(spark, table_path(data_dir, "flows"), data_dir, folder, params)
     return folder

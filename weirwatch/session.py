@@ -24,6 +24,8 @@ SPARK_ERRORS = (PySparkException, Py4JJavaError)
 _DEFAULTS = {
     # The JVM only interprets methods above 8,000 bytes, which code generated for 70 columns is.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A compressed megabyte of flows or calls is seconds of work to parse, score and explain.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # State for duplicate detection grows with the input, so it belongs on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -48,7 +48,9 @@ def serve_and_retrain(
         answers = cut_lineage(answer_flows(flows, serving.model, params=params.serving))
         scored = outputs.write(answers, batch_id)
         refill_buffer(buffer, flows, batch_id, len(features), params.drift.buffer_rows)
-        baseline = drift_check.refresh_baseline(spark, flows_path, features, f"{out_dir}/baseline")
+        baseline = drift_check.refresh_baseline(
+            spark, flows_path, features, f"{out_dir}/baseline", params.drift
+        )
         outcome = retrainer.respond(baseline.runs, buffer.read(), serving.model, force)
         facts = {
             "cycle_no": F.lit(batch_id).cast("bigint"),
