@@ -12,6 +12,7 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.python.unix.domain.socket.enabled": "true",
         # Thousands of tiny tasks finish sooner with small pages and the quick JIT compiler alone.
         "spark.buffer.pageSize": "2m",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

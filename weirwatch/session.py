@@ -54,7 +54,6 @@ def build_session(
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "1000")
-        .config("spark.python.unix.domain.socket.enabled", "true")
         .config(map=dict(settings or {}))
     )
     return with_defaults((builder.master(master) if master else builder).getOrCreate())
