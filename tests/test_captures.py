@@ -84,7 +84,9 @@ def test_a_file_read_in_many_splits_keeps_its_line_numbers(
         "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
     }
     with session_settings(spark, small_pieces):
-        rows = captures.read_captures(spark, folder).aligned(["n"]).collect()
+        read = captures.read_captures(spark, folder)
+    # By now Spark would split the file differently, as it does after losing an executor.
+    rows = read.aligned(["n"]).collect()
     assert sorted(rows) == [("long.csv", n, [str(n)]) for n in range(701, 1_500)]
 
 

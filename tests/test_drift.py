@@ -4,12 +4,12 @@ import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.builders import INF, NAN, XY_FLOWS, deliver, live_flows, stopped_before, store_stump
+from tests.builders import INF, NAN, XY_FLOWS, at, deliver, live_flows, stopped_before, store_stump
 from weirwatch.config import DriftParams
 from weirwatch.operators import distributions, drift
 from weirwatch.operators.distributions import sorted_runs
 from weirwatch.plans.drift_check import check_instances, load_baseline, store_baseline
-from weirwatch.session import literal_table
+from weirwatch.session import literal_table, session_settings
 from weirwatch.sources import store
 
 
@@ -94,6 +94,12 @@ def test_coarse_distances_keep_their_error(baseline, current):
         assert (row.n_baseline, row.n_current) == tuple(map(len, sides))
 
 
+def test_groups_can_be_times_in_any_session_zone(spark, baseline, current):
+    with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Kolkata"}):
+        found = drift.ks_distances(sorted_runs(baseline), current.where("live_id < 2"), ["ts"])
+        assert set(found.toArrow()["ts"].to_pylist()) == {at(0), at(1)}
+
+
 def test_an_empty_side_is_no_drift(baseline, current):
     no_current = drift.ks_tests(sorted_runs(baseline), current.limit(0)).collect()
     assert {row[1:] for row in no_current} == {(2_000, 0, None, None, False)}

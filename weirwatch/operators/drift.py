@@ -11,6 +11,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from weirwatch.config import DriftParams
 from weirwatch.functions.numbers import is_complete, ratio_or_zero
@@ -170,13 +172,13 @@ def _statistics(
         .agg(F.sum("baseline").alias("n_baseline"), _distinct_if_few().alias("n_known"))
     )
     ranges = ranges.with_offsets(baseline=sides["baseline"])
+    schema = StructType.fromDDL(f"{current_runs.select(*group).schema.toDDL()}, {_COMPARED}")
+    # Times among the keys arrive in the session's zone, but must be handed back in UTC.
+    arrow_schema = to_arrow_schema(schema)
     compared = (
         _with_copies(ranges.with_offsets(keys, current=sides["current"]), keys)
         .groupBy(*RANGE, "copy")
-        .applyInArrow(
-            lambda runs: gaps.compare_groups(runs, group),
-            f"{current_runs.select(*group).schema.toDDL()}, {_COMPARED}",
-        )
+        .applyInArrow(lambda runs: gaps.compare_groups(runs, group).cast(arrow_schema), schema)
         .groupBy(*group)
         .agg(
             F.max("ks_d").alias("ks_d"),

@@ -22,7 +22,7 @@ MAX_BROADCAST_ROWS = 500_000
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
 _DEFAULTS = {
-    # The JVM only interprets methods above 8,000 bytes, which code generated for 70 columns is.
+    # The JVM never compiles a method above 8,000 bytes, and fused code for 70 columns is longer.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A compressed megabyte of flows or calls is seconds of work to parse, score and explain.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",

@@ -11,8 +11,9 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from weirwatch.config import MAX_FEATURES
 from weirwatch.functions.text import cell_kind, clean_label
@@ -67,7 +68,9 @@ def flow_id() -> Column:
     return F.xxhash64("file_name", "line_no").alias("flow_id")
 
 
-def _text(spark: SparkSession, reader, folder: str) -> DataFrame:
+def _text(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str
+) -> DataFrame:
     """Recursive lookup keeps subfolders from being taken for partitions; the filter skips them."""
     uri_path = F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?", "")
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
@@ -98,8 +101,12 @@ class Captures:
 
     @classmethod
     def from_text(cls, text: DataFrame) -> Captures:
-        """Find every file's header in one pass that keeps a single row per split."""
-        lines = text.mapInArrow(number_lines, _LINES)
+        """Number the lines and find every file's header.
+
+        Where Spark splits a file depends on the number of executors at the time, so a second
+        reading might not match the first. The numbered lines are therefore stored.
+        """
+        lines = cut_lineage(text.mapInArrow(number_lines, _LINES))
         openings = F.collect_list(F.when(F.col("is_opening"), F.struct("position", "line")))
         file = Window.partitionBy("file_name")
         lines_before = F.sum("n_lines").over(file.orderBy("split_start")) - F.col("n_lines")
