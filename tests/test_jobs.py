@@ -93,6 +93,20 @@ def test_only_changed_or_unfinished_stages_run(spark, raw_dir, folder):
     assert actions(replace(QUICK, train=smaller)) == ["skipped", "ran", "ran"]
 
 
+def test_only_capture_files_count_as_changed_data(spark, folder, monkeypatch):
+    monkeypatch.setattr(prepare, "clean_captures", lambda *_: spark.range(1))
+    monkeypatch.setattr(prepare, "write_sets", lambda rows, draft, _: rows.write.parquet(draft))
+
+    def action_after(name: str, text: str) -> str:
+        Path(folder, name).write_text(text)
+        return stages.rebuild(spark, folder, f"{folder}/out", "prepare").first().action
+
+    assert action_after("a.csv", "x,label") == "ran"
+    assert action_after("notes.txt", "unrelated") == "skipped"
+    assert action_after("a.csv", "x,label\n1,calm") == "ran"
+    assert action_after("b.csv", "x,label") == "ran"
+
+
 def test_a_failed_run_is_logged_and_publishes_no_model(spark, raw_dir, folder):
     paths = [f"{folder}/{name}" for name in ("prepared", "model", "tracking")]
     prepare.prepare_captures(spark, raw_dir, paths[0], replace(QUICK.prepare, balance=False))

@@ -104,6 +104,7 @@ def nearest(
     """
     ids = np.repeat(queries.ids[:, None], k, axis=1)
     distances = np.repeat(radius[:, None], k, axis=1)
+    residents = _without_spare_copies(residents, k + 1)
     nodes = grow(residents, LEAF_ROWS)
     members = dict(_by_leaf(np.arange(len(residents.ids)), own_leaves(nodes, 0, residents)))
 
@@ -125,6 +126,14 @@ def nearest(
     return ids, distances
 
 
+def _without_spare_copies(points: Points, needed: int) -> Points:
+    """The first ``needed`` of each set of equal points; the others are no nearer to anything."""
+    rows = np.ascontiguousarray(points.values).view(f"V{points.values[0].nbytes}").ravel()
+    order = np.argsort(rows, kind="stable")
+    spare = order[needed:][rows[order[needed:]] == rows[order[:-needed]]]
+    return Points(np.delete(points.ids, spare), np.delete(points.values, spare, axis=0))
+
+
 def _by_leaf(rows: np.ndarray, leaves: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     order = np.argsort(leaves, kind="stable")
     distinct, starts = np.unique(leaves[order], return_index=True)

@@ -67,51 +67,41 @@ def exact_quantiles(
 ) -> DataFrame:
     """Interpolated quantiles of ``value`` per group, with its size as ``n_values``.
 
-    Rows that are equal in every column count once. ``percentile`` holds a group in memory, so it
-    serves only groups counted to be small; the others are ranked with `running_totals`.
+    Rows that are equal in every column count once. Groups counted to be small are ranked inside
+    one task, the others with `running_totals`.
     """
     sizes = rows.groupBy(*keys).count()
     large = broadcast_if_small(sizes.where(F.col("count") > small_group_rows).select(*keys))
     if large.isEmpty():
-        return _small_group_quantiles(rows, keys, quantiles)
-    small = _small_group_quantiles(rows.join(large, list(keys), "left_anti"), keys, quantiles)
-    return small.unionByName(
-        _large_group_quantiles(rows.join(large, list(keys), "left_semi"), keys, quantiles)
-    )
+        return _interpolate(_rank_small_groups(rows, keys), keys, quantiles)
+    few = _rank_small_groups(rows.join(large, list(keys), "left_anti"), keys)
+    many = _rank_large_groups(rows.join(large, list(keys), "left_semi"), keys)
+    return _interpolate(few, keys, quantiles).unionByName(_interpolate(many, keys, quantiles))
 
 
-def _small_group_quantiles(
-    rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]
-) -> DataFrame:
-    found = F.percentile("value", list(quantiles.values()))
-    return (
-        rows.repartition(*keys)
-        .distinct()
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("n_values"),
-            *[found[position].alias(name) for position, name in enumerate(quantiles)],
-        )
-    )
+def _rank_small_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    rising = Window.partitionBy(*keys).orderBy("value")
+    whole = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranks = {"count_running": F.row_number().over(rising), "count_total": F.count("*").over(whole)}
+    return rows.repartition(*keys).distinct().withColumns(ranks)
 
 
-def _large_group_quantiles(
-    rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]
-) -> DataFrame:
-    counts = rows.distinct().groupBy(*keys, "value").agg(F.count("*").alias("weight"))
+def _rank_large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    counts = rows.distinct().groupBy(*keys, "value").count()
+    return running_totals(counts, keys, ["value"], ["count"])
+
 
+def _interpolate(
+    ranked: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]
+) -> DataFrame:
     def quantile(q: float) -> Column:
-        position = (F.col("weight_total") - 1) * q
-        lower = F.min(F.when(F.col("weight_running") > F.floor(position), F.col("value")))
-        upper = F.min(F.when(F.col("weight_running") > F.ceil(position), F.col("value")))
+        position = (F.col("count_total") - 1) * q
+        lower = F.min(F.when(F.col("count_running") > F.floor(position), F.col("value")))
+        upper = F.min(F.when(F.col("count_running") > F.ceil(position), F.col("value")))
         fraction = F.max(position - F.floor(position))
         return F.when(lower == upper, lower).otherwise(lower * (1 - fraction) + upper * fraction)
 
-    return (
-        running_totals(counts, keys, ["value"], ["weight"])
-        .groupBy(*keys)
-        .agg(
-            F.sum("weight").alias("n_values"),
-            *[quantile(q).alias(name) for name, q in quantiles.items()],
-        )
+    return ranked.groupBy(*keys).agg(
+        F.max("count_total").alias("n_values"),
+        *[quantile(q).alias(name) for name, q in quantiles.items()],
     )

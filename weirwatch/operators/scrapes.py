@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from itertools import pairwise
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,7 +45,7 @@ def latency_quantiles(scrapes: DataFrame) -> DataFrame:
     names = LATENCY.columns
 
     def never_falls(counts: Sequence[Column]) -> Column:
-        return F.sort_array(F.array(F.lit(0), *counts)) == F.array(F.lit(0), *counts)
+        return reduce(and_, [later >= earlier for earlier, later in pairwise([0, *counts])])
 
     def gains(previous: Column) -> dict[str, Column]:
         carried_on = never_falls([F.col(name) - previous[name] for name in names])
