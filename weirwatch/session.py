@@ -26,6 +26,8 @@ _DEFAULTS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A compressed megabyte of flows or calls is seconds of work to parse, score and explain.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Ten thousand long texts in one batch would be held several times over, in and outside the JVM.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # State for duplicate detection grows with the input, so it belongs on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
