@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from weirwatch.llm.batches import Words, offsets
+from weirwatch.llm.batches import Words, offsets, slices
 
 _IDS = pa.large_list(pa.uint32())
 _LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
@@ -63,29 +62,45 @@ class Encoder:
         return pa.array([np.array(ids, np.uint32) for ids in found], _IDS)
 
     def _encode_words(self, texts: pa.Array) -> pa.LargeListArray:
-        words = Words.of(texts)
-        stems, tails = pc.extract_regex(words.vocabulary, _STEM_AND_TAIL).flatten()
-        spelled = " ".join(pc.fill_null(stems, "").to_pylist()).translate(self._spelling)
+        """Texts are split a slice at a time, so only a code for each word is held for all."""
+        coded, counts = [], []
+        for part in slices(texts):
+            words = Words.of(texts[part])
+            coded.append(pa.DictionaryArray.from_arrays(words.codes, words.vocabulary))
+            counts.append(words.counts)
+        coded = pa.chunked_array(coded).unify_dictionaries().chunks
+        entries = self._encode_vocabulary(coded[0].dictionary)
+        return pa.concat_arrays(
+            _concatenate(entries.take(words.indices), n_words) for words, n_words in zip(coded, counts)
+        )
+
+    def _encode_vocabulary(self, vocabulary: pa.Array) -> pa.LargeListArray:
+        stems, tails = pc.extract_regex(vocabulary, _STEM_AND_TAIL).flatten()
         halves = [
-            _once_each(self._encode_stems, pa.array(spelled.split(" "))[: len(stems)]),
-            _once_each(self._encode_whole, pc.coalesce(tails, words.vocabulary)),
+            _once_each(self._encode_stems, _in_blocks(self._spell_stems, pc.fill_null(stems, ""))),
+            _once_each(self._encode_whole, pc.coalesce(tails, vocabulary)),
         ]
         in_turn = np.arange(2 * len(stems)).reshape(2, -1).T.ravel()
-        entries = _concatenate(pa.concat_arrays(halves).take(in_turn), np.full(len(stems), 2))
-        return _concatenate(entries.take(words.codes), words.counts)
+        return _concatenate(pa.concat_arrays(halves).take(in_turn), np.full(len(stems), 2))
+
+    def _spell_stems(self, stems: pa.Array) -> pa.Array:
+        return pa.array([stem.translate(self._spelling) for stem in stems.to_pylist()], pa.string())
 
     def _encode_stems(self, stems: pa.Array) -> pa.LargeListArray:
         tokenize = self._tokenizer.model.tokenize
-        parts = [
-            pa.array([[token.id for token in tokenize(stem)] for stem in some], _IDS)
-            for some in batched(stems.to_pylist(), _WORDS_AT_ONCE)
-        ]
-        return pa.chunked_array(parts, _IDS).combine_chunks()
+        return pa.array([[token.id for token in tokenize(stem)] for stem in stems.to_pylist()], _IDS)
+
+
+def _in_blocks(convert: Callable[[pa.Array], pa.Array], strings: pa.Array) -> pa.Array:
+    """Convert a few strings at a time, since they are far larger as Python objects."""
+    pa.default_memory_pool().release_unused()
+    starts = range(0, max(len(strings), 1), _WORDS_AT_ONCE)
+    return pa.concat_arrays(convert(strings.slice(start, _WORDS_AT_ONCE)) for start in starts)
 
 
 def _once_each(encode: Callable[[pa.Array], pa.Array], strings: pa.Array) -> pa.Array:
     distinct = strings.dictionary_encode()
-    return encode(distinct.dictionary).take(distinct.indices)
+    return _in_blocks(encode, distinct.dictionary).take(distinct.indices)
 
 
 def _concatenate(lists: pa.LargeListArray, counts: np.ndarray) -> pa.LargeListArray:
