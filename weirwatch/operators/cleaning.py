@@ -6,14 +6,14 @@ Null, NaN and both infinities all count as missing.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirwatch.functions.numbers import finite_or_null, sql_double, vector_of
+from weirwatch.functions.numbers import finite_or_null, is_finite, sql_double, vector_of
 from weirwatch.operators.distributions import order_statistics, sorted_runs
 from weirwatch.session import literal_table
 
@@ -63,12 +63,27 @@ def drop_decisions(profiled: DataFrame, null_threshold: float = 0.5) -> DataFram
     )
 
 
+def approximate_quantiles(
+    vectors: DataFrame, shares: Sequence[float], rank_error: float
+) -> DataFrame:
+    """``n_values`` and ``quantiles`` of every feature with values, from one mergeable sketch each."""
+    quantiles = F.percentile_approx("value", vector_of(map(sql_double, shares)), round(1 / rank_error))
+    return (
+        vectors.select(F.posexplode("features").alias("feature_idx", "value"))
+        .where(is_finite(F.col("value")))
+        .groupBy("feature_idx")
+        .agg(F.count("*").alias("n_values"), quantiles.alias("quantiles"))
+    )
+
+
 def approximate_medians(
     vectors: DataFrame, names: Sequence[str], rank_error: float = 0.001
 ) -> DataFrame:
     """Every feature's ``median_value`` to within ``rank_error`` of its rank, from one pass."""
-    found = order_statistics(sorted_runs(vectors, rank_error=rank_error), [0.5])
-    return _for_every_column(found.select("feature_idx", "n_values", _midpoint(0, 1)), names)
+    # The sketch rounds ranks to whole rows, so it gets only part of the allowance.
+    found = approximate_quantiles(vectors, [0.5], rank_error / 4)
+    median = F.col("quantiles")[0].alias("median_value")
+    return _for_every_column(found.select("feature_idx", "n_values", median), names)
 
 
 def exact_medians(vectors: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -88,14 +103,17 @@ def clean(
     dropped = {c.column_name: c.decision for c in columns if c.decision != "keep" and not keep_all}
     fills = {c.feature_idx: c.median_value or 0.0 for c in columns if c.column_name not in dropped}
     log.info("keeping %d of %d columns; dropped: %s", len(fills), len(names), dropped)
+    return CleanFlows(fill_gaps(vectors, fills), [names[i] for i in fills], dropped)
+
 
+def fill_gaps(vectors: DataFrame, fills: Mapping[int, float]) -> DataFrame:
+    """Keep the features at the positions in ``fills``, fill their gaps, and add ``n_filled``."""
     is_present = {i: f"abs(features[{i}]) < double('inf')" for i in fills}
     filled = (f"if({is_present[i]}, features[{i}], {sql_double(fills[i])})" for i in fills)
     gaps = vector_of(f"if({present}, 0D, 1D)" for present in is_present.values())
-    rows = vectors.withColumns(
+    return vectors.withColumns(
         {"features": vector_of(filled), "n_filled": F.array_size(F.array_remove(gaps, 0.0))}
     )
-    return CleanFlows(rows, [names[i] for i in fills], dropped)
 
 
 def _median_profile(vectors: DataFrame, names: Sequence[str]) -> DataFrame:
