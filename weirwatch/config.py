@@ -44,23 +44,27 @@ class PrepareParams:
 
 @dataclass(frozen=True)
 class ForestParams:
-    """Random forest; a node with fewer than ``min_split_rows`` rows stays a leaf."""
+    """Random forest; a node with fewer than ``min_split_rows`` rows stays a leaf.
+
+    A forest grows with its rows, so it learns from at most ``class_rows`` of each class, drawn at
+    random. A tree that still outgrows its share of `MAX_NODES` keeps its splits of the most rows.
+    """
 
     trees: int = 100
     max_depth: int = 20
     min_split_rows: int = 5
     max_bins: int = 32
+    class_rows: int = 100_000
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        _require(0 < self.trees <= MAX_NODES, f"trees must be from 1 to {MAX_NODES}")
+        _require(self.class_rows > 0, "class_rows must be positive")
+
 
 @dataclass(frozen=True)
 class BoostParams:
-    """Multi-class gradient boosting.
-
-    ``overlap`` is the number of rounds whose trees grow at the same time. At 1 a round takes a
-    pass over the data for each tree level and one for its leaves; above ``max_depth`` every pass
-    completes a round.
-    """
+    """Multi-class gradient boosting; every round learns from its own draw of ``row_share``."""
 
     rounds: int = 100
     max_depth: int = 6
@@ -70,12 +74,11 @@ class BoostParams:
     l2: float = 1.0
     min_child_hessian: float = 0.001
     max_bins: int = 64
-    overlap: int = 8
     seed: int = 42
 
     def __post_init__(self) -> None:
-        _require(self.rounds > 0 and self.overlap > 0, "rounds and overlap must be positive")
-        _require(1 <= self.max_depth <= 7, "max_depth must be from 1 to 7")
+        _require(self.rounds > 0, "rounds must be positive")
+        _require(1 <= self.max_depth <= 30, "max_depth must be from 1 to 30")
         _require(self.max_leaves is None or self.max_leaves > 1, "max_leaves must be above 1")
         _require(2 <= self.max_bins <= 256, "max_bins must be from 2 to 256")
         _require(0 < self.row_share <= 1, "row_share must be in (0, 1]")
@@ -131,6 +134,10 @@ class DriftParams:
     distance_threshold: float = 0.1
     smallest_deviation: float = 0.001
 
+    def __post_init__(self) -> None:
+        # Up to this rank, Spark lets every task keep just its own newest rows before the shuffle.
+        _require(1 <= self.buffer_rows <= 1_000, "buffer_rows must be from 1 to 1000")
+
 
 @dataclass(frozen=True)
 class PromotionParams:
@@ -174,7 +181,7 @@ class StreamParams:
 
     Without ``interval_s`` it processes the files that are there and stops. Without ``lateness_s``
     every row counts however late it is, and state is kept for good; with it, rows that much older
-    than the newest may be ignored, and their state is released.
+    than the newest are set aside in the tables under ``too_late``, and their state is released.
     """
 
     interval_s: int | None = None
