@@ -7,6 +7,7 @@ import math
 
 import numpy as np
 
+from weirwatch.config import BoostParams
 from weirwatch.kernels.trees import Trees
 
 
@@ -64,6 +65,34 @@ def shapley_values(trees: Trees, class_idx: int, vector: np.ndarray) -> np.ndarr
     return impacts
 
 
+def boosted_tree(
+    vectors: np.ndarray, slope: np.ndarray, thresholds: list[np.ndarray], params: BoostParams
+) -> tuple[dict[int, tuple[int, float]], np.ndarray]:
+    """Grow best first by trying every split. Returns the splits by node, and each row's value."""
+    weight = 2 * np.abs(slope) * (1 - np.abs(slope))
+
+    def merit(rows: np.ndarray) -> float:
+        return slope[rows].sum() ** 2 / (weight[rows].sum() + params.l2)
+
+    leaves, splits = {1: np.ones(len(slope), dtype=bool)}, {}
+    while len(leaves) < (params.max_leaves or math.inf):
+        options = [
+            (round(merit(rows) - merit(rows & left) - merit(rows & ~left), 9), node, feature, cut)
+            for node, rows in leaves.items()
+            for feature, cuts in enumerate(thresholds)
+            for cut, left in ((cut, vectors[:, feature] < cut) for cut in cuts)
+            if node.bit_length() <= params.max_depth
+            and min(weight[rows & left].sum(), weight[rows & ~left].sum()) >= params.min_child_hessian
+        ]
+        if not options or min(options)[0] >= -1e-6:
+            break
+        _, node, feature, cut = min(options)
+        rows, left, splits[node] = leaves.pop(node), vectors[:, feature] < cut, (feature, cut)
+        leaves |= {2 * node: rows & left, 2 * node + 1: rows & ~left}
+    steps = (rows * slope[rows].sum() / (weight[rows].sum() + params.l2) for rows in leaves.values())
+    return splits, -params.learning_rate * sum(steps)
+
+
 def macro_f1(truth: np.ndarray, predicted: np.ndarray) -> float:
     scores = [
         2 * np.sum((truth == c) & (predicted == c)) / (np.sum(truth == c) + np.sum(predicted == c))

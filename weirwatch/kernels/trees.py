@@ -93,15 +93,19 @@ class Trees:
             return self.roots, self._expected[:, class_idx]
         return self.roots[self.root_class == class_idx], self._expected[:, 0]
 
-    @cached_property
-    def _expected(self) -> np.ndarray:
-        """Each node's cover-weighted mean of the leaves below it."""
+    def split_levels(self) -> list[np.ndarray]:
+        """The splitting nodes at each depth; there are as many levels as splits on the longest path."""
         levels, nodes = [], self.roots
         while len(nodes := nodes[self.feature[nodes] >= 0]):
             levels.append(nodes)
             nodes = self.children[nodes].ravel()
+        return levels
+
+    @cached_property
+    def _expected(self) -> np.ndarray:
+        """Each node's cover-weighted mean of the leaves below it."""
         expected = self.value * self.tree_weight
-        for inner in reversed(levels):
+        for inner in reversed(self.split_levels()):
             covers = self.cover[self.children[inner]][:, :, None]
             expected[inner] = (expected[self.children[inner]] * covers).sum(1) / covers.sum(1)
         return expected
