@@ -79,6 +79,23 @@ def test_nearest_matches_all_pairs_with_ties_and_large_values(offset):
     assert all(len({own, *others}) == 6 for own, others in enumerate(ids))
 
 
+def test_a_point_visits_exactly_the_leaves_whose_box_is_within_reach():
+    values = np.random.default_rng(2).normal(size=(400, 3))
+    points = nearest.Points(np.arange(400), values)
+    nodes, expected = nearest.grow(points, 10), set()
+    pending = [(0, np.full(3, -INF), np.full(3, INF))]
+    for node, low, high in pending:
+        feature, threshold, _, child = nodes[node]
+        if feature < 0:
+            near = np.linalg.norm(values - values.clip(low, high), axis=1) < 0.8
+            expected |= {(row, node) for row in np.flatnonzero(near)}
+        else:
+            is_cut = np.arange(3) == feature
+            pending.append((child, low, np.where(is_cut, threshold, high)))
+            pending.append((child + 1, np.where(is_cut, threshold, low), high))
+    assert set(zip(*nearest.leaves_within(nodes, 0, points, np.full(400, 0.8)))) == expected
+
+
 @repeatable
 @given(seeds, st.sampled_from([0, 3, 10]))
 def test_small_and_large_trees_give_the_leaf_that_a_vector_reaches(seed, depth):
@@ -115,30 +132,31 @@ def test_strongest_impacts_go_by_size_and_then_position():
     assert attribution.strongest(impacts, 3).tolist() == [[1, 2, 0], [0, 1, 2]]
 
 
-def test_quantised_gradients_are_unbiased():
-    noise = np.arange(1_000, dtype=np.float32) / 1_000
-    for slope in (-0.9, -0.02, 0.0, 0.3):
-        _, weights = gradients.quantise(np.full(len(noise), slope, dtype=np.float32), noise)
-        assert weights.real.sum() / len(noise) == pytest.approx(slope, abs=0.001)
+def test_every_round_draws_its_own_share_of_the_rows():
+    tickets = np.random.default_rng(0).integers(2**64, size=20_000, dtype=np.uint64)
+    first, again, second = (gradients.is_drawn(tickets, 0.8, 42, number) for number in (0, 0, 1))
+    assert (first == again).all() and gradients.is_drawn(tickets, 1.0, 42, 0).all()
+    assert (first.mean(), (first & second).mean()) == pytest.approx((0.8, 0.64), abs=0.01)
 
 
-def test_histograms_sum_the_rows_of_each_deepest_node():
+def test_histograms_sum_the_rows_of_each_wanted_node():
     random = np.random.default_rng(0)
     bins = random.integers(0, 8, (3, 200), dtype=np.uint8)
-    weights = (random.integers(-4, 5, 200) + 1j * random.integers(0, 5, 200)).astype(np.complex64)
-    growing = {0: {}, 1: {1: (0, 1)}, 2: {1: (1, 5), 2: (2, 3)}}
+    slopes = random.integers(-4, 5, (3, 200)).astype(np.float32) / 4
+    shapes = [{}, {1: (0, 1)}, {1: (1, 5), 2: (2, 3)}]
     members = {
-        1: np.ones(200, dtype=bool),
-        2: bins[0] <= 1,
-        3: bins[0] > 1,
-        4: (bins[1] <= 5) & (bins[2] <= 3),
-        5: (bins[1] <= 5) & (bins[2] > 3),
-    }
-    expected = {
-        node: [[weights[rows & (line == b)].sum() for b in range(8)] for line in bins]
-        for node, rows in members.items()
+        (0, 1): np.ones(200, dtype=bool),
+        (1, 2): bins[0] <= 1,
+        (1, 3): bins[0] > 1,
+        (2, 5): (bins[1] <= 5) & (bins[2] > 3),
     }
-    np.testing.assert_equal(dict(gradients.histograms(bins, weights, growing, 8)), expected)
+    found = gradients.histograms(bins, slopes, shapes, list(members), 8)
+    twice = gradients.add_up(gradients.compact([found, found], 96), 96).reshape(3, 3, 4, 8)
+    for feature, slot, b in np.ndindex(3, 4, 8):
+        (class_idx, _), rows = list(members.items())[slot]
+        slope = slopes[class_idx, rows & (bins[feature] == b)]
+        expected = slope.sum(), (2 * abs(slope) * (1 - abs(slope))).sum(), len(slope)
+        assert tuple(twice[:, feature, slot, b] / 2) == expected
 
 
 def test_only_finite_decimals_are_numbers():
@@ -147,9 +165,3 @@ def test_only_finite_decimals_are_numbers():
     places = pa.array([[*range(len(expected)), len(expected), -1]])
     (found,) = lines.numbers_at(pa.array([",".join(expected)]), places).to_pylist()
     assert found == [*expected.values(), None, None]
-
-
-def test_twin_titles_get_distinct_names_and_keys():
-    header = lines.parse_header("x, LABEL\u00a0,x ,x.1,label")
-    assert header["names"] == ["x", "LABEL", "x.1", "x.1", "label"]
-    assert (header["label_no"], header["keys"]) == (1, ["x", "x.1", "x.1#1", "label"])

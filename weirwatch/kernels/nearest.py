@@ -73,23 +73,49 @@ def _is_above(values: np.ndarray, ids: np.ndarray, threshold, tiebreak) -> np.nd
 def leaves_within(
     nodes: np.ndarray, roots: np.ndarray | int, points: Points, radius: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of (row, leaf): each point's own leaf, and those that may reach inside its radius."""
+    """Pairs of (row, leaf): each point's own leaf, and those whose box reaches inside its radius.
+
+    Crossing a split moves the box away along one feature only, so its squared distance is kept up
+    to date from that feature alone (Arya & Mount, 1993). It is held in units of the radius.
+    """
+    low, high = _sides_of_boxes(nodes) if radius.any() else np.zeros((2, len(nodes)))
     rows = np.arange(len(points.ids))
-    at = np.broadcast_to(roots, rows.shape)
+    at, away = np.broadcast_to(roots, rows.shape), np.zeros(len(rows))
     found_rows, found_leaves = [], []
     while len(rows):
         arrived = nodes["feature"][at] < 0
         found_rows.append(rows[arrived])
         found_leaves.append(at[arrived])
-        rows, node = rows[~arrived], nodes[at[~arrived]]
+        rows, at, away = rows[~arrived], at[~arrived], away[~arrived]
+        node = nodes[at]
         values = points.values[rows, node["feature"]]
         above = _is_above(values, points.ids[rows], node["threshold"], node["tiebreak"])
-        crosses = np.abs(values - node["threshold"]) < radius[rows]
-        rows = np.concatenate([rows, rows[crosses]])
+        with np.errstate(all="ignore"):
+            before = (values - values.clip(low[at], high[at])) / radius[rows]
+            across = away + ((values - node["threshold"]) / radius[rows]) ** 2 - before**2
+        crosses = across < 1
+        rows, away = np.concatenate([rows, rows[crosses]]), np.concatenate([away, across[crosses]])
         at = np.concatenate([node["child"] + above, (node["child"] + ~above)[crosses]])
     return np.concatenate(found_rows), np.concatenate(found_leaves)
 
 
+def _sides_of_boxes(nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the splits above each node confine the feature that it splits itself."""
+    feature, threshold = nodes["feature"], nodes["threshold"]
+    low, high = np.full(len(nodes), -np.inf), np.full(len(nodes), np.inf)
+    parent = np.full(len(nodes), -1)
+    own = below = np.flatnonzero(feature >= 0)
+    parent[nodes["child"][own]] = parent[nodes["child"][own] + 1] = own
+    while len(own := own[(has_parent := parent[below] >= 0)]):
+        below, upper = below[has_parent], parent[below[has_parent]]
+        bound = np.where(feature[upper] == feature[own], threshold[upper], np.nan)
+        is_left = nodes["child"][upper] == below
+        low[own] = np.fmax(low[own], np.where(is_left, np.nan, bound))
+        high[own] = np.fmin(high[own], np.where(is_left, bound, np.nan))
+        below = upper
+    return low, high
+
+
 def own_leaves(nodes: np.ndarray, roots: np.ndarray | int, points: Points) -> np.ndarray:
     rows, leaves = leaves_within(nodes, roots, points, np.zeros(len(points.ids)))
     return leaves[np.argsort(rows)].astype(np.int32)
