@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import logging
+import pickle
 from collections.abc import Callable
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from weirwatch.functions.histograms import CONFIDENCE
 from weirwatch.functions.numbers import is_complete
 from weirwatch.kernels import attribution
 from weirwatch.kernels.arrays import scatter, to_lists, to_matrix
@@ -22,6 +26,7 @@ PLACES = 4
 NEGLIGIBLE_IMPACT = 1e-9
 TOP_FEATURES = "top_features array<struct<feature: string, impact: double>>"
 _VERDICT = "class_idx int, probability double"
+_BROADCASTS: WeakKeyDictionary[Model, dict[str, Broadcast]] = WeakKeyDictionary()
 
 
 def scorable(flows: DataFrame, width: int) -> DataFrame:
@@ -46,12 +51,12 @@ def classify(
     ``vector`` holds raw, complete values; where it is null, so is the result.
     """
 
-    def compute(vectors: np.ndarray) -> list:
+    def compute(model: Model, vectors: np.ndarray) -> list:
         winner, shares = _predict(model, model.standardise(vectors))
         return [winner, shares.max(axis=1), *([to_lists(shares)] if probabilities else [])]
 
     fields = _VERDICT + (", probabilities array<double>" if probabilities else "")
-    return _per_vector(compute, fields, failure_is_null)(vector)
+    return _per_vector(model, compute, fields, failure_is_null)(vector)
 
 
 def explain(
@@ -62,13 +67,14 @@ def explain(
     ``method`` is ``shapley`` or the cheaper ``path``. Base value and impacts add up to the margin
     of a boosted model, and to the probability of a forest, until they are rounded to ``places``.
     """
-    attribute = _attributor(model, method, places)
+    attribute = _attributor(method, places)
 
-    def compute(vectors: np.ndarray) -> list:
-        winner, probability, base, impacts = attribute(vectors)
+    def compute(model: Model, vectors: np.ndarray) -> list:
+        winner, probability, base, impacts = attribute(model, vectors)
         return [winner, probability, base, to_lists(impacts)]
 
-    return _per_vector(compute, f"{_VERDICT}, base_value double, impacts array<double>")(vector)
+    fields = f"{_VERDICT}, base_value double, impacts array<double>"
+    return _per_vector(model, compute, fields)(vector)
 
 
 def explain_briefly(
@@ -78,10 +84,10 @@ def explain_briefly(
 
     Impacts are rounded to ``places`` before they are ranked.
     """
-    attribute = _attributor(model, method, places)
+    attribute = _attributor(method, places)
 
-    def compute(vectors: np.ndarray) -> list:
-        winner, probability, _, impacts = attribute(vectors)
+    def compute(model: Model, vectors: np.ndarray) -> list:
+        winner, probability, _, impacts = attribute(model, vectors)
         impacts[np.abs(impacts) < NEGLIGIBLE_IMPACT] = 0
         top = attribution.strongest(impacts, count, NEGLIGIBLE_IMPACT)
         names = pa.array(model.features).take(top.ravel())
@@ -90,7 +96,16 @@ def explain_briefly(
         offsets = np.arange(len(top) + 1, dtype=np.int32) * top.shape[1]
         return [winner, probability, pa.ListArray.from_arrays(offsets, entries)]
 
-    return _per_vector(compute, f"{_VERDICT}, {TOP_FEATURES}")(vector)
+    return _per_vector(model, compute, f"{_VERDICT}, {TOP_FEATURES}")(vector)
+
+
+def top_features(model: Model, impacts: Column, count: int = 3) -> Column:
+    """The ``count`` impacts largest in size with their names; a tie goes to the earlier feature."""
+    ranked = F.transform(impacts, lambda impact, i: F.struct(-F.abs(impact), i.alias("position")))
+    return F.transform(
+        F.slice(F.sort_array(ranked), 1, count)["position"],
+        lambda i: F.struct(name_at(model.features, i).alias("feature"), impacts[i].alias("impact")),
+    )
 
 
 def answer(model: Model, verdict: Column) -> dict[str, Column]:
@@ -116,6 +131,16 @@ def class_summary(flows: DataFrame, model: Model) -> DataFrame:
     )
 
 
+def class_counters(answers: DataFrame) -> DataFrame:
+    """Per instance and class: the answers given, and the sum and histogram of their confidence."""
+    buckets = CONFIDENCE.observe(F.col("confidence")).values()
+    return answers.groupBy("instance", "prediction", "threat_level").agg(
+        F.count("*").alias("n_flows"),
+        F.sum("confidence").alias("confidence_sum"),
+        F.array(*map(F.sum, buckets)).alias("confidence_buckets"),
+    )
+
+
 def impact_summary(flows: DataFrame, model: Model) -> DataFrame:
     """Mean absolute Shapley value of every feature over the flows predicted as each class."""
     return (
@@ -155,13 +180,11 @@ def _predict(model: Model, standardised: np.ndarray) -> tuple[np.ndarray, np.nda
     return scores.argmax(axis=1).astype(np.int32), model.trees.probabilities(scores)
 
 
-def _attributor(
-    model: Model, method: str, places: int | None
-) -> Callable[[np.ndarray], tuple[np.ndarray, ...]]:
+def _attributor(method: str, places: int | None) -> Callable[[Model, np.ndarray], tuple]:
     """Predict and explain a batch; a task builds each class's explainer when it first needs it."""
     build, explainers = attribution.EXPLAINERS[method], {}
 
-    def attribute(vectors: np.ndarray) -> tuple[np.ndarray, ...]:
+    def attribute(model: Model, vectors: np.ndarray) -> tuple[np.ndarray, ...]:
         standardised = model.standardise(vectors)
         winner, shares = _predict(model, standardised)
         base, impacts = np.empty(len(vectors)), np.empty(vectors.shape)
@@ -179,20 +202,41 @@ def _attributor(
     return attribute
 
 
+class _WithCode:
+    """Unpickles as the value it wraps, even where that value's classes cannot be imported."""
+
+    def __init__(self, value: object) -> None:
+        self.value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def broadcast_model(model: Model) -> Broadcast:
+    """The model's one broadcast, shared by all its uses. Loading has checked its size."""
+    context, known = SparkSession.active().sparkContext, _BROADCASTS.setdefault(model, {})
+    if context.applicationId not in known:
+        known[context.applicationId] = context.broadcast(_WithCode(model))
+    return known[context.applicationId]
+
+
 def _per_vector(
-    compute: Callable[[np.ndarray], list], fields: str, failure_is_null: bool = False
+    model: Model,
+    compute: Callable[[Model, np.ndarray], list],
+    fields: str,
+    failure_is_null: bool = False,
 ) -> Callable[[Column], Column]:
     """Wrap a function from a matrix to one array per field as a null-preserving Arrow UDF."""
     struct = StructType.fromDDL(fields)
-    arrow_type = to_arrow_type(struct)
+    arrow_type, shipped = to_arrow_type(struct), broadcast_model(model)
 
     @F.arrow_udf(struct)
     def verdict(vectors: pa.Array) -> pa.Array:
         if vectors.null_count == len(vectors):
             return pa.nulls(len(vectors), arrow_type)
         try:
-            columns = compute(to_matrix(vectors.drop_null()))
-        except (ArithmeticError, LookupError, ValueError):
+            columns = compute(shipped.value, to_matrix(vectors.drop_null()))
+        except Exception:
             if not failure_is_null:
                 raise
             logging.getLogger("weirwatch").exception("a model failed on a batch of flows")

@@ -2,7 +2,8 @@
 
 ``model_nodes`` has one row per tree node, ``model_features`` the ordered feature list with the
 scaler, and ``model_classes`` the label dictionary. A folder may hold several models that share
-the last two; ``folder#name`` then picks one by its ``model_role``.
+the last two; ``folder#name`` then picks one by its ``model_role``, and ``folder#stored/name`` one
+from the further table ``stored_nodes`` by its ``location``.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from weirwatch.session import SPARK_ERRORS, literal_table, reason_for, run_toget
 from weirwatch.sources import files, store, tables
 
 MODEL_TABLES = ("model_nodes", "model_features", "model_classes")
+STORED = "stored/"
 
 
 class ModelUnavailable(RuntimeError):
@@ -65,11 +67,17 @@ def model_folder(spark: SparkSession, location: str) -> str:
 def model_tables(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The nodes, features and classes of the model at ``folder`` or ``folder#name``."""
     folder, name = model_folder(spark, location), location.partition("#")[2]
-    for table in MODEL_TABLES:
+    is_stored = name.startswith(STORED)
+    names = ("stored_nodes", *MODEL_TABLES[1:]) if is_stored else MODEL_TABLES
+    for table in names:
         if not files.exists(spark, tables.table_path(folder, table)):
             raise ModelUnavailable(f"no {table} table in {folder}")
-    nodes, features, classes = (tables.load(spark, folder, table) for table in MODEL_TABLES)
-    return nodes.where(F.col("model_role") == name) if name else nodes, features, classes
+    nodes, features, classes = (tables.load(spark, folder, table) for table in names)
+    if is_stored:
+        nodes = nodes.withColumnRenamed("location", "model_role")
+    if name:
+        nodes = nodes.where(F.col("model_role") == name.removeprefix(STORED))
+    return nodes, features, classes
 
 
 def copy_model(spark: SparkSession, location: str, folder: str, name: str) -> None:
@@ -132,6 +140,9 @@ def _link(nodes: pa.Table, n_classes: int) -> Trees:
     if not np.isin(wanted, keys).all():
         raise ValueError("a node's child is missing")
     roots = np.flatnonzero(column("node_no") == 0)
+    entrances = np.concatenate([keys[roots], *(side[~is_leaf] for side in wanted)])
+    if not len(roots) or len(np.unique(entrances)) < len(entrances):
+        raise ValueError("its nodes do not form trees: one is reached twice, or none is a root")
     is_forest = nodes["class_shares"].null_count == 0
     value = to_matrix(nodes["class_shares"]) if is_forest else nodes["leaf_value"].to_numpy()
     return Trees(

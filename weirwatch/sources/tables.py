@@ -13,6 +13,8 @@ from weirwatch.sources import files
 
 SMALL_TABLE_BYTES_PER_CORE = 16 * 2**20
 
+_NODE_COLUMNS = """tree_no int, class_idx int, node_no int, feature_idx int, threshold double,
+    left_no int, right_no int, cover bigint, leaf_value double, class_shares array<double>"""
 # The labelled ``flows`` table is absent: its numeric columns are whatever was captured.
 SCHEMAS = {
     "live_flows": "live_id bigint, ts timestamp, instance string, features array<double>",
@@ -36,10 +38,9 @@ SCHEMAS = {
         model_path string""",
     "model_features": "feature_idx int, feature string, mean double, scale double",
     "model_classes": "class_idx int, class_name string, threat_level string",
-    "model_nodes": """
-        model_role string, tree_no int, class_idx int, node_no int, feature_idx int,
-        threshold double, left_no int, right_no int, cover bigint, leaf_value double,
-        class_shares array<double>""",
+    "model_nodes": f"model_role string, {_NODE_COLUMNS}",
+    "stored_nodes": f"location string, {_NODE_COLUMNS}",
+    "run_models": "run_id bigint, location string",
 }
 
 
