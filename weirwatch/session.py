@@ -11,7 +11,7 @@ from contextlib import contextmanager
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -121,6 +121,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def pin_partitions(df: DataFrame) -> DataFrame:
+    """``df`` with its file splits fixed now, so that every later read sees the same ones.
+
+    Nothing is stored. Spark would otherwise split the files anew for each action, by the number of
+    executors at that time.
+    """
+    rows, spark = df._jdf.rdd(), df.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(rows, df._jdf.schema()), spark)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """A join side that is broadcast if it has at most ``max_rows`` rows, and shuffled if not."""
     side = cut_lineage(df)
@@ -151,6 +161,12 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
         return [future.result() for future in running]
 
 
+def is_unreadable_input(error: Exception) -> bool:
+    """Whether Spark failed over a missing path, a missing column or a damaged file."""
+    is_bad_file = "FAILED_READ_FILE" in str(error) and "OutOfMemoryError" not in str(error)
+    return isinstance(error, AnalysisException) or is_bad_file
+
+
 def reason_for(error: Exception) -> str:
     """An error in one line; for one from the JVM, its root cause."""
     if isinstance(error, Py4JJavaError):
