@@ -6,10 +6,11 @@ import pytest
 from tests import brute_force
 from tests.builders import INF, NAN, XY_FLOWS, at, deliver, live_flows, stopped_before, store_stump
 from weirwatch.config import DriftParams
-from weirwatch.operators import distributions, drift
+from weirwatch.operators import baseline_index, distributions, drift, drift_grid
+from weirwatch.operators.baseline_index import BaselineIndex, index_runs
 from weirwatch.operators.distributions import sorted_runs
 from weirwatch.plans.drift_check import check_instances, load_baseline, store_baseline
-from weirwatch.session import literal_table, session_settings
+from weirwatch.session import cut_lineage, literal_table, session_settings
 from weirwatch.sources import store
 
 
@@ -55,8 +56,11 @@ def test_ranges_stay_near_their_capacity(baseline, monkeypatch):
 
 
 @pytest.mark.usefixtures("any_range_size")
-def test_group_statistics_match_brute_force(baseline, current):
-    tests = drift.feature_tests(sorted_runs(baseline), current, ["instance"]).collect()
+@pytest.mark.parametrize("indexed", [False, True])
+def test_group_statistics_match_brute_force(baseline, current, indexed):
+    runs = sorted_runs(baseline)
+    known = BaselineIndex(cut_lineage(index_runs(runs, 4))) if indexed else runs
+    tests = drift.feature_tests(known, current, ["instance"]).collect()
     assert len(tests) == 12
     for row in tests:
         a, b = BASELINE[:, row.feature_idx], CURRENT[row.instance][:, row.feature_idx]
@@ -68,6 +72,27 @@ def test_group_statistics_match_brute_force(baseline, current):
         assert row.drifted == (row.instance == "shifted" and row.feature_idx in (0, 2))
 
 
+def test_a_check_neither_stores_nor_shuffles_an_indexed_baseline(
+    spark, folder, baseline, current, monkeypatch
+):
+    index_runs(sorted_runs(baseline), 4).write.parquet(f"{folder}/index")
+    index = BaselineIndex(spark.read.parquet(f"{folder}/index"))
+    tests = drift.feature_tests(index, current, ["instance"])
+    expected = sorted(tests.collect())
+    plan = tests._jdf.queryExecution().executedPlan().toString()
+    between = plan[plan.index("MapInArrow compare") : plan.index("FileScan parquet")]
+    assert "BroadcastHashJoin" in between and "Exchange" not in between
+
+    monkeypatch.setattr(baseline_index, "MAX_BROADCAST_ENTRIES", 10)
+    assert sorted(drift.feature_tests(index, current, ["instance"]).collect()) == expected
+
+
+def test_an_empty_index_is_no_drift(baseline, current):
+    index = BaselineIndex(cut_lineage(index_runs(sorted_runs(baseline.limit(0)), 4)))
+    found = drift.feature_tests(index, current).select("n_baseline", "n_current", "ks_d", "drifted")
+    assert found.collect() == [(0, 1_204, None, False)] * 4
+
+
 def test_a_value_that_every_group_has_is_shared_out(spark, monkeypatch):
     monkeypatch.setattr(distributions, "RANGE_ENTRIES", 20)
     known = literal_table(spark, [([0.0],), ([0.0],), ([0.0],), ([1.0],)], "features array<double>")
@@ -86,11 +111,13 @@ def test_distances_match_brute_force(baseline, current):
     assert (found[3].distance, found[3].drifted) == (0, False)
 
 
-def test_coarse_distances_keep_their_error(baseline, current):
-    coarse = sorted_runs(baseline.coalesce(1), rank_error=0.01)
-    for row in drift.ks_distances(coarse, current, ["instance"], rank_error=0.01).collect():
+def test_coarse_distances_keep_their_error(baseline, current, monkeypatch):
+    monkeypatch.setattr(drift_grid, "PART_ROWS", 700)
+    found = drift_grid.grid_distances(baseline, current.union(current), 4).collect()
+    assert len(found) == 12
+    for row in found:
         sides = BASELINE[:, row.feature_idx], CURRENT[row.instance][:, row.feature_idx]
-        assert row.ks_d == pytest.approx(brute_force.distribution_gaps(*sides)[1].max(), abs=0.02)
+        assert row.ks_d == pytest.approx(brute_force.distribution_gaps(*sides)[1].max(), abs=0.015)
         assert (row.n_baseline, row.n_current) == tuple(map(len, sides))
 
 
@@ -123,7 +150,7 @@ def test_gauges_follow_only_checks_that_finish(spark, folder):
 
     assert check()[1] == ("far", 20, False, 0, 2, 0.0, "no_baseline")
     store_baseline(spark, f"{folder}/flows", model, paths[0], DriftParams(baseline_rows=50))
-    assert load_baseline(spark, paths[0]).runs.groupBy().sum("n").first() == (100,)
+    assert load_baseline(spark, paths[0]).index.rows.groupBy().sum("n").first() == (100,)
     with stopped_before("feature_tests"):
         check()
     assert gauges() == [("broken", False, 0), ("far", False, 0)]

@@ -15,6 +15,8 @@ import pyarrow.compute as pc
 
 from weirwatch.kernels.runs import entries, merge
 
+Side = tuple[np.ndarray, np.ndarray, float]
+
 
 def chi_square_term(baseline, current, n_baseline, n_current):
     """What one value's two cells add to Pearson's statistic; for arrays and Spark columns."""
@@ -22,14 +24,18 @@ def chi_square_term(baseline, current, n_baseline, n_current):
     return (current * n_baseline - baseline * n_current) ** 2 / spread
 
 
-def compare_groups(runs: pa.Table, keys: Sequence[str]) -> pa.Table:
+def compare_range(runs: pa.Table, keys: Sequence[str]) -> pa.Table:
+    """`compare_groups` for a range that holds the runs of both sides."""
+    return compare_groups(_side(runs, "baseline"), runs.filter(pc.invert(runs["is_baseline"])), keys)
+
+
+def compare_groups(baseline: Side, current: pa.Table, keys: Sequence[str]) -> pa.Table:
     """Per group of current runs: the widest gap to the baseline, and its chi-square terms.
 
     Both follow from the baseline's ranks at the group's own values, so a small group costs
     little however large the baseline is.
     """
-    known, reached, n_baseline = _side(runs, "baseline")
-    current = runs.filter(pc.invert(runs["is_baseline"]))
+    known, reached, n_baseline = baseline
     group_of_run = current.select(keys).to_pandas().groupby(list(keys)).ngroup().to_numpy()
     groups = current.drop_columns(["values", "counts"]).take(
         np.unique(group_of_run, return_index=True)[1]
@@ -85,8 +91,11 @@ def measure_distances(runs: pa.Table) -> pa.Table:
     return pa.table({"feature_idx": runs["feature_idx"][:1]} | {k: [v] for k, v in found.items()})
 
 
-def _side(runs: pa.Table, name: str) -> tuple[np.ndarray, np.ndarray, float]:
-    """`merge` for one side, and that side's size over all ranges, or 1 if it is empty."""
-    own = runs.filter(pc.equal(runs["is_baseline"], name == "baseline"))
-    known, reached = merge(own, runs[f"{name}_below"][0].as_py())
-    return known, reached, float(max(reached[-1] + runs[f"{name}_above"][0].as_py(), 1))
+def side(own: pa.Table, offsets: pa.Table, name: str) -> Side:
+    """`merge` for one side's runs, and that side's size over all ranges, or 1 if it is empty."""
+    known, reached = merge(own, offsets[f"{name}_below"][0].as_py())
+    return known, reached, float(max(reached[-1] + offsets[f"{name}_above"][0].as_py(), 1))
+
+
+def _side(runs: pa.Table, name: str) -> Side:
+    return side(runs.filter(pc.equal(runs["is_baseline"], name == "baseline")), runs, name)

@@ -1,4 +1,4 @@
-"""The distribution of every feature at once, for medians, bin edges and drift tests.
+"""The distribution of every feature at once, for exact medians and drift tests.
 
 A row per flow and feature would make a table seventy times as long. Instead each task sorts the
 features of a batch of flows into one run apiece, in which a value that most flows share is a
@@ -59,6 +59,17 @@ def sorted_runs(
     return vectors.select(*keys, "features").mapInArrow(sort, StructType(fields).toNullable())
 
 
+def cut_runs(runs: DataFrame, edges: dict[int, np.ndarray]) -> DataFrame:
+    """The pieces of the runs between each feature's ``edges``, with their ``range_no``."""
+    whole = runs.withColumn("range_no", F.lit(0))
+    names = whole.columns
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (kernel.cut(batch, edges).select(names) for batch in batches)
+
+    return runs.mapInArrow(cut, whole.schema.toNullable()) if edges else whole
+
+
 @dataclass(frozen=True)
 class Ranges:
     """Stored runs with a ``range_no``. A range has about ``capacity`` entries, plus ties."""
@@ -74,17 +85,9 @@ class Ranges:
         sizes = runs.groupBy("feature_idx").agg(F.sum(F.array_size("values"))).collect()
         largest = max((size for _, size in sizes), default=0)
         capacity = max(RANGE_ENTRIES, math.ceil(largest / MAX_RANGES))
-        whole = runs.withColumn("range_no", F.lit(0))
         if largest <= capacity:
-            return cls(whole, capacity, False)
-
-        edges = _edges(runs, capacity)
-        schema = whole.schema.toNullable()
-        names = schema.names
-        pieces = runs.mapInArrow(
-            lambda batches: (kernel.cut(batch, edges).select(names) for batch in batches), schema
-        )
-        return cls(cut_lineage(pieces), capacity, True)
+            return cls(cut_runs(runs, {}), capacity, False)
+        return cls(cut_lineage(cut_runs(runs, _edges(runs, capacity))), capacity, True)
 
     def with_offsets(self, keys: Sequence[str] = (), **amounts: Column) -> Ranges:
         """Add ``<amount>_below`` and ``<amount>_above``: its sums over a group's other ranges."""

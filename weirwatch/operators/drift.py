@@ -1,7 +1,7 @@
 """Two-sample drift tests between baseline flows and current traffic, feature by feature.
 
 Both sides are raw, unstandardised values. ``baseline`` comes as the runs of
-`weirwatch.operators.distributions.sorted_runs`, so that it can be stored and used again;
+`weirwatch.operators.distributions.sorted_runs`, or as a stored index where it is used many times;
 ``current`` is distinct live flows with complete vectors.
 """
 
@@ -18,6 +18,7 @@ from weirwatch.config import DriftParams
 from weirwatch.functions.numbers import is_complete, ratio_or_zero
 from weirwatch.functions.p_values import chi_square_tail, kolmogorov_tail
 from weirwatch.kernels import gaps
+from weirwatch.operators.baseline_index import BaselineIndex
 from weirwatch.operators.distributions import RANGE, Ranges, sorted_runs
 from weirwatch.session import broadcast_if_small
 
@@ -54,14 +55,9 @@ def ks_tests(
     )
 
 
-def ks_distances(
-    baseline: DataFrame, current: DataFrame, keys: Sequence[str] = (), rank_error: float = 0.0
-) -> DataFrame:
-    """Each group's Kolmogorov-Smirnov distance ``ks_d`` on every feature.
-
-    It is off by at most ``rank_error`` plus the rank error of the baseline's runs.
-    """
-    found = _statistics(baseline, _grouped_runs(current, keys, rank_error), keys, few_values=0)
+def ks_distances(baseline: DataFrame, current: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Each group's exact Kolmogorov-Smirnov distance ``ks_d`` on every feature."""
+    found = _statistics(baseline, _grouped_runs(current, keys), keys, few_values=0)
     return found.select(*keys, "feature_idx", "n_baseline", "n_current", "ks_d")
 
 
@@ -117,7 +113,7 @@ def distances(
 
 
 def feature_tests(
-    baseline: DataFrame,
+    baseline: DataFrame | BaselineIndex,
     current: DataFrame,
     keys: Sequence[str] = (),
     params: DriftParams = DriftParams(),
@@ -161,29 +157,27 @@ def verdicts(
 
 
 def _statistics(
-    baseline: DataFrame, current_runs: DataFrame, keys: Sequence[str], few_values: int
+    baseline: DataFrame | BaselineIndex,
+    current_runs: DataFrame,
+    keys: Sequence[str],
+    few_values: int,
 ) -> DataFrame:
     """Per group and feature: both sizes, ``ks_d``, ``chi_square`` and, if few, ``n_distinct``."""
-    sides, group = _by_side("n"), [*keys, "feature_idx"]
-    ranges = Ranges.of(_both_sides(baseline, current_runs))
-    per_feature = (
-        _few_value_counts(ranges.runs.where("is_baseline"), few_values)
-        .groupBy("feature_idx")
-        .agg(F.sum("baseline").alias("n_baseline"), _distinct_if_few().alias("n_known"))
-    )
-    ranges = ranges.with_offsets(baseline=sides["baseline"])
+    group = [*keys, "feature_idx"]
     schema = StructType.fromDDL(f"{current_runs.select(*group).schema.toDDL()}, {_COMPARED}")
-    # Times among the keys arrive in the session's zone, but must be handed back in UTC.
-    arrow_schema = to_arrow_schema(schema)
-    compared = (
-        _with_copies(ranges.with_offsets(keys, current=sides["current"]), keys)
-        .groupBy(*RANGE, "copy")
-        .applyInArrow(lambda runs: gaps.compare_groups(runs, group).cast(arrow_schema), schema)
-        .groupBy(*group)
-        .agg(
-            F.max("ks_d").alias("ks_d"),
-            *[F.sum(c).alias(c) for c in ("n_current", "n_matched", "n_unseen", "chi_square")],
+    if isinstance(baseline, BaselineIndex):
+        by_range, per_feature = baseline.compare(current_runs, keys, schema), baseline.sizes
+    else:
+        ranges = Ranges.of(_both_sides(baseline, current_runs))
+        by_range = _compare_ranges(ranges, keys, schema)
+        per_feature = (
+            _few_value_counts(ranges.runs.where("is_baseline"), few_values)
+            .groupBy("feature_idx")
+            .agg(F.sum("baseline").alias("n_baseline"), _distinct_if_few().alias("n_known"))
         )
+    compared = by_range.groupBy(*group).agg(
+        F.max("ks_d").alias("ks_d"),
+        *[F.sum(c).alias(c) for c in ("n_current", "n_matched", "n_unseen", "chi_square")],
     )
     if keys:
         joined = compared.join(F.broadcast(per_feature), "feature_idx", "left")
@@ -201,11 +195,23 @@ def _statistics(
     )
 
 
-def _grouped_runs(current: DataFrame, keys: Sequence[str], rank_error: float = 0.0) -> DataFrame:
+def _compare_ranges(ranges: Ranges, keys: Sequence[str], schema: StructType) -> DataFrame:
+    sides, group = _by_side("n"), [*keys, "feature_idx"]
+    placed = ranges.with_offsets(baseline=sides["baseline"])
+    # Times among the keys arrive in the session's zone, but must be handed back in UTC.
+    arrow_schema = to_arrow_schema(schema)
+    return (
+        _with_copies(placed.with_offsets(keys, current=sides["current"]), keys)
+        .groupBy(*RANGE, "copy")
+        .applyInArrow(lambda runs: gaps.compare_range(runs, group).cast(arrow_schema), schema)
+    )
+
+
+def _grouped_runs(current: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Range partitioning keeps a small group in one run and spreads a large one over tasks."""
     if keys:
         current = current.repartitionByRange(*keys, "live_id").sortWithinPartitions(*keys)
-    return sorted_runs(current, keys, rank_error)
+    return sorted_runs(current, keys)
 
 
 def _with_copies(ranges: Ranges, keys: Sequence[str]) -> DataFrame:

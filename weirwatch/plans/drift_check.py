@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from weirwatch.config import DriftParams
 from weirwatch.operators import drift
+from weirwatch.operators.baseline_index import INDEX_SCHEMA, BaselineIndex, index_runs
 from weirwatch.operators.columns import name_at
-from weirwatch.operators.distributions import RUNS_SCHEMA, sorted_runs
+from weirwatch.operators.distributions import sorted_runs
 from weirwatch.operators.sampling import uniform_sample
 from weirwatch.plans.flows import read_vectors
 from weirwatch.plans.stages import run_stage
@@ -32,7 +33,7 @@ _SMALL_ROW_GROUPS = {
 class Baseline:
     """How often each raw value of each feature occurs among the training flows."""
 
-    runs: DataFrame
+    index: BaselineIndex
     features: list[str]
 
 
@@ -68,8 +69,8 @@ def refresh_baseline(
     """The stored baseline, computed anew only if the flows, features or sample have changed."""
 
     def write(draft: str) -> None:
-        runs = baseline_runs(spark, flows_path, features, params)
-        runs.write.options(**_SMALL_ROW_GROUPS).parquet(tables.table_path(draft, "runs"))
+        index = index_runs(baseline_runs(spark, flows_path, features, params), len(features))
+        index.write.options(**_SMALL_ROW_GROUPS).parquet(tables.table_path(draft, "index"))
         files.write_json(spark, f"{draft}/{FEATURES_FILE}", features)
 
     inputs = {
@@ -85,8 +86,8 @@ def load_baseline(spark: SparkSession, baseline_dir: str) -> Baseline | None:
     folder = store.latest_version(spark, baseline_dir)
     if folder is None:
         return None
-    runs = spark.read.schema(RUNS_SCHEMA).parquet(tables.table_path(folder, "runs"))
-    return Baseline(runs, files.read_json(spark, f"{folder}/{FEATURES_FILE}"))
+    index = spark.read.schema(INDEX_SCHEMA).parquet(tables.table_path(folder, "index"))
+    return Baseline(BaselineIndex(index), files.read_json(spark, f"{folder}/{FEATURES_FILE}"))
 
 
 def check_instances(
@@ -111,7 +112,7 @@ def check_instances(
     elif baseline.features != features:
         raise ValueError(f"the baseline in {baseline_dir} is for other features than the model")
     else:
-        tests = drift.feature_tests(baseline.runs, current, ["instance"], params)
+        tests = drift.feature_tests(baseline.index, current, ["instance"], params)
         named = tests.withColumn("feature", name_at(features, F.col("feature_idx")))
         stored = store.replace_table(named, f"{out_dir}/feature_tests")
         found = drift.verdicts(stored, ["instance"], len(features), params)

@@ -9,7 +9,9 @@ from weirwatch.config import DriftParams
 from weirwatch.operators import drift
 from weirwatch.operators.columns import as_vectors, name_at
 from weirwatch.operators.distributions import sorted_runs
+from weirwatch.operators.drift_grid import grid_distances
 from weirwatch.operators.sampling import uniform_sample
+from weirwatch.operators.scoring import scorable
 from weirwatch.plans.drift_check import check_instances, store_baseline
 from weirwatch.queries import inputs
 from weirwatch.session import literal_table, scratch_folder
@@ -18,7 +20,6 @@ from weirwatch.sources.tables import table_path
 from weirwatch.streaming.drift import buffer_recent_flows, track_drift_windows
 
 BASELINE_SAMPLE_ROWS = 1_000
-SIDE_RANK_ERROR = 0.01
 
 
 def drift_baseline_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +56,10 @@ def drift_ks_per_feature(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_ks_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instance's Kolmogorov-Smirnov distance on every feature, to within 0.02."""
-    baseline, current, names = _sides(spark, data_dir, SIDE_RANK_ERROR)
-    return _named(drift.ks_distances(baseline, current, ["instance"], SIDE_RANK_ERROR), names)
+    names = tables.feature_names(spark, data_dir)
+    training = as_vectors(tables.load(spark, data_dir, "flows"), names)
+    live = scorable(tables.load(spark, data_dir, "live_flows"), len(names))
+    return _named(grid_distances(training, live, len(names)), names)
 
 
 def drift_chi_square_per_feature(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,13 +105,10 @@ def drift_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _sides(
-    spark: SparkSession, data_dir: str, rank_error: float = 0.0
-) -> tuple[DataFrame, DataFrame, list[str]]:
+def _sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, list[str]]:
     names = tables.feature_names(spark, data_dir)
     training = as_vectors(tables.load(spark, data_dir, "flows"), names)
-    baseline = sorted_runs(training, rank_error=rank_error)
-    return baseline, inputs.distinct_live_flows(spark, data_dir), names
+    return sorted_runs(training), inputs.distinct_live_flows(spark, data_dir), names
 
 
 def _named(per_feature: DataFrame, names: list[str]) -> DataFrame:
