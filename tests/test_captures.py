@@ -1,12 +1,14 @@
 """Folders of capture files. Their lines, the damaged ones too, are made up for the test."""
 
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
 
-from tests.builders import stopped_before
+from tests.builders import stopped_before, store_stump
 from weirwatch.plans.flows import read_vectors
-from weirwatch.session import session_settings
+from weirwatch.plans.score import score_captures
+from weirwatch.session import literal_table, session_settings
 from weirwatch.sources import captures, store
 from weirwatch.streaming.ingest import ingest_captures
 
@@ -95,8 +97,48 @@ def test_unusable_folders_fail_clearly(spark, folder):
         captures.read_captures(spark, write(folder, {"C.CSV": b"x\n1\n"}))
     with pytest.raises(ValueError, match="label column"):
         captures.read_captures(spark, write(folder, {"a.csv": b"x\n1\n"})).vectors(["x"])
-    with pytest.raises(ValueError, match="_b.csv"):
-        captures.read_captures(spark, write(folder, {"_b.csv": b"x\n1\n"}))
+
+
+def test_twin_titles_get_distinct_names_and_keys(spark):
+    line = literal_table(spark, [("x, LABEL\u00a0,x ,x.1,label",)], "header_line string")
+    header = captures.with_header(line).first()
+    assert header["names"] == ["x", "LABEL", "x.1", "x.1", "label"]
+    assert (header["label_no"], header["keys"]) == (1, ["x", "x.1", "x.1#1", "label"])
+
+
+def test_names_that_spark_hides_are_read_like_any_other(spark, folder):
+    raw_dir, prints = f"{folder}/raw [1]", []
+    for count, name in enumerate(["_a +%.csv", "b.csv", ".c.csv"], start=1):
+        write(raw_dir, {name: b"x,label\n1,calm\n", "_d.csv/e.csv": b"x\n1\n"})
+        assert captures.read_captures(spark, raw_dir).aligned(["x"]).count() == count
+        loaded = ingest_captures(spark, raw_dir, f"{folder}/out").collect()
+        assert len(loaded) == count and (name, 1, 0, 1, 1) in loaded
+        assert captures.fingerprint(spark, raw_dir) not in prints
+        prints.append(captures.fingerprint(spark, raw_dir))
+
+
+def test_no_data_line_is_stored_along_the_way(spark, folder):
+    marker = b"31415926535897932384"
+    raw_dir = write(f"{folder}/raw", {"a.csv": b"x,label\n" + (marker + b",calm\n") * 50})
+    assert captures.read_captures(spark, raw_dir).columns().count() == 2
+    assert ingest_captures(spark, raw_dir, f"{folder}/out").first().loaded_rows == 50
+    stored = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    for part in stored.glob("rdd-*/part-*"):
+        with suppress(FileNotFoundError):
+            assert marker not in part.read_bytes()
+
+
+def test_captures_are_scored_by_title_with_gaps_filled(spark, folder):
+    model = store_stump(spark, f"{folder}/model", 5)
+    contents = {"a.csv": b" X ,x,other\n2,99,0\n9,0,0\n\n#ERR,0,0\n1,2,3,4\n", "b.csv": b"z\n1\n"}
+    found = score_captures(spark, write(f"{folder}/raw", contents), model, folder)
+    assert [row[:4] for row in sorted(found.collect())] == [
+        ("a.csv", 1, 1, "calm"),
+        ("a.csv", 2, 1, "flood"),
+        ("a.csv", 4, 2, "flood"),
+        ("b.csv", 1, 2, "flood"),
+    ]
+    assert store.read_table(spark, f"{folder}/rejected_lines").first().line_no == 5
 
 
 def test_ingest_loads_each_file_once_across_a_stop(spark, raw_dir, folder):

@@ -27,6 +27,22 @@ def clean_label(label: Column) -> Column:
     return F.nullif(trim_white_space(label), F.lit(""))
 
 
+def number_twins(names: Column, mark: str) -> Column:
+    """Tell equal names apart: the second and later ones get ``mark`` and 1, 2 and so on."""
+
+    def numbered(name: Column, position: Column) -> Column:
+        earlier = position - F.array_size(F.array_remove(F.slice(names, 1, position), name))
+        return F.concat_ws(mark, name, F.nullifzero(earlier).cast("string"))
+
+    return F.transform(names, numbered)
+
+
+def feature_name(title: Column) -> Column:
+    """The name that models use for a capture file's column: ``Bytes/s`` is ``bytes_per_s``."""
+    plain = F.replace(F.lower(trim_white_space(title)), F.lit(" "), F.lit("_"))
+    return F.replace(plain, F.lit("/s"), F.lit("_per_s"))
+
+
 def cell_kind(cell: Column) -> Column:
     """``integer`` (64 bits), ``number``, ``missing`` or ``text``."""
     return (

@@ -1,50 +1,12 @@
-"""Unquoted CSV lines: their positions, the names in a header, and the numbers in the others."""
+"""The numbers in unquoted CSV lines."""
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from weirwatch.functions.text import DECIMAL_CELL, WHITE_SPACE
-
-SPLIT = ["file_name", "split_start"]
-
-
-def number_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add each line's ``position`` in its split, and mark the split's first non-empty line.
-
-    A task reads a split whole and in order, so a retry or another packing gives the same numbers.
-    """
-    lines_seen, filled_seen = Counter(), Counter()
-    for batch in batches:
-        changes = pc.or_(*[pc.not_equal(batch[name][1:], batch[name][:-1]) for name in SPLIT])
-        for start, end in pairwise([0, *np.flatnonzero(changes) + 1, len(batch)]):
-            piece = batch[start:end]
-            split = tuple(piece[name][0].as_py() for name in SPLIT)
-            is_filled = np.asarray(pc.not_equal(piece["line"], ""))
-            position = pa.array(lines_seen[split] + np.arange(len(piece)))
-            is_opening = pa.array(is_filled & (filled_seen[split] + is_filled.cumsum() == 1))
-            yield piece.append_column("position", position).append_column("is_opening", is_opening)
-            lines_seen[split] += len(piece)
-            filled_seen[split] += is_filled.sum()
-
-
-def parse_header(line: str) -> dict:
-    """A header's raw ``titles``, its column ``names``, and ``label_no``, -1 without a label.
-
-    ``keys`` are the names of the other columns, told apart once more in case a title ``x.1``
-    stands beside two titles ``x``.
-    """
-    titles = line.split(",")
-    names = _number_twins((title.strip(WHITE_SPACE) for title in titles), ".")
-    label_no = next((i for i, name in enumerate(names) if name.lower() == "label"), -1)
-    keys = _number_twins((name for i, name in enumerate(names) if i != label_no), "#")
-    return {"titles": titles, "names": names, "label_no": label_no, "keys": keys}
+from weirwatch.functions.text import DECIMAL_CELL
 
 
 def numbers_at(lines: pa.Array, places: pa.Array) -> pa.Array:
@@ -63,11 +25,3 @@ def numbers_at(lines: pa.Array, places: pa.Array) -> pa.Array:
     numbers = pc.ascii_trim_whitespace(decimals).cast(pa.float64())
     offsets = np.append(0, widths.cumsum()).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, pc.if_else(pc.is_finite(numbers), numbers, None))
-
-
-def _number_twins(names: Iterable[str], mark: str) -> list[str]:
-    earlier, numbered = Counter(), []
-    for name in names:
-        numbered.append(f"{name}{mark}{earlier[name]}" if earlier[name] else name)
-        earlier[name] += 1
-    return numbered

@@ -2,46 +2,67 @@
 
 Spark's CSV reader binds all files to one header by position, and one reader per file does not
 scale to many files. So the folder is read as splittable text, and every line is joined to what
-its own file's header says.
+its own file's header says. The text is never stored: one pass reduces each split to its line count
+and first line, and whatever needs the other lines parses them straight from the files.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from weirwatch.config import MAX_FEATURES
-from weirwatch.functions.text import cell_kind, clean_label
-from weirwatch.kernels.lines import SPLIT, number_lines, numbers_at, parse_header
-from weirwatch.session import collect_bounded, cut_lineage, with_defaults
+from weirwatch.functions.text import (
+    cell_kind,
+    clean_label,
+    feature_name,
+    number_twins,
+    trim_white_space,
+)
+from weirwatch.kernels.lines import numbers_at
+from weirwatch.session import collect_bounded, cut_lineage, pin_partitions, with_defaults
 from weirwatch.sources import files, store
 
 log = logging.getLogger(__name__)
 
 CSV_FILES = "*.csv"
+# Spark's own listings leave these out.
+HIDDEN_FILES = f"[_.]{CSV_FILES}"
 TYPED_FLOWS_SCHEMA = "file_name string, line_no bigint, label string, features map<string, double>"
-_LINES = "file_name string, split_start bigint, line string, position bigint, is_opening boolean"
-_HEADER = "titles array<string>, names array<string>, label_no int, keys array<string>"
+_SPLIT = ["file_name", "split_start"]
+# Recursive lookup keeps subfolders from being taken for partitions; a filter then skips them.
+_LOOKUP = {"pathGlobFilter": CSV_FILES, "recursiveFileLookup": True}
 _MAX_BROADCAST_SPLITS = 50_000
 
 
 def require_captures(spark: SparkSession, folder: str) -> None:
-    """Fail if the folder has no capture file, or one that would be skipped in silence."""
-    if hidden := files.names(spark, folder, f"[_.]{CSV_FILES}"):
-        raise ValueError(f"Spark skips names that start with _ or a dot; rename {hidden}")
     if not files.any_match(spark, folder, CSV_FILES):
         raise FileNotFoundError(f"no {CSV_FILES} file in {folder}")
 
 
-def read_captures(spark: SparkSession, folder: str) -> Captures:
-    """Read the files directly in ``folder`` whose names end in lower-case ``.csv``."""
+def read_captures(spark: SparkSession, folder: str, names: Sequence[str] | None = None) -> Captures:
+    """Read the files directly in ``folder`` that end in lower-case ``.csv``, or the named ones."""
+    if names is None:
+        require_captures(spark, folder)
+        paths, hidden = [folder], list(files.listing(spark, folder, HIDDEN_FILES))
+    else:
+        paths = [f"{folder}/{name}" for name in names]
+        hidden = [name for name in names if name.startswith(("_", "."))]
+    listed = with_defaults(spark).read.options(**_LOOKUP).text(list(map(files.escape_glob, paths)))
+    text = _lines(listed.where(_is_directly_in(spark, folder)), _file_name())
+    return Captures.from_text(text.union(_hidden_lines(spark, folder, hidden)) if hidden else text)
+
+
+def fingerprint(spark: SparkSession, folder: str) -> list:
+    """A value that changes whenever one of the folder's capture files does."""
     require_captures(spark, folder)
-    return Captures.from_text(_text(spark, with_defaults(spark).read, folder))
+    listed = files.fingerprint(spark, f"{files.escape_glob(folder)}/{CSV_FILES}")
+    return [listed, files.listing(spark, folder, HIDDEN_FILES)]
 
 
 def scan_captures(spark: SparkSession, raw_dir: str, report_dir: str) -> DataFrame:
@@ -57,10 +78,12 @@ def scan_captures(spark: SparkSession, raw_dir: str, report_dir: str) -> DataFra
     return captures.aligned(names).select("file_name", "line_no", cells)
 
 
-def follow_captures(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """A stream of the lines of new capture files; give each batch to `Captures.from_text`."""
-    reader = spark.readStream.options(**({"maxFilesPerTrigger": max_files} if max_files else {}))
-    return _text(spark, reader, folder)
+def follow_names(spark: SparkSession, folder: str, max_files: int) -> DataFrame:
+    """A stream of the ``file_name`` of each new capture file that is not among `HIDDEN_FILES`."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = spark.readStream.options(maxFilesPerTrigger=max_files, **_LOOKUP)
+    arriving = reader.load(files.escape_glob(folder), "binaryFile", schema)
+    return arriving.where(_is_directly_in(spark, folder)).select(_file_name().alias("file_name"))
 
 
 def flow_id() -> Column:
@@ -68,21 +91,48 @@ def flow_id() -> Column:
     return F.xxhash64("file_name", "line_no").alias("flow_id")
 
 
-def _text(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str
-) -> DataFrame:
-    """Recursive lookup keeps subfolders from being taken for partitions; the filter skips them."""
+def _is_directly_in(spark: SparkSession, folder: str) -> Column:
     uri_path = F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?", "")
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return F.regexp_count(uri_path, F.lit("/")) == files.depth(spark, folder) + 1
+
+
+def _file_name() -> Column:
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+
+
+def _lines(text: DataFrame, file_name: Column) -> DataFrame:
+    return text.select(
+        file_name.alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.make_valid_utf8("value").alias("line"),
+    )
+
+
+def _hidden_lines(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+    """Read files in place, through a Hadoop mount table that shows each under its name in hex."""
+    table, aliases = uuid.uuid4().hex, {name.encode().hex(): name for name in names}
+    links = {
+        f"fs.viewfs.mounttable.{table}.link./{alias}": files.uri(spark, f"{folder}/{name}")
+        for alias, name in aliases.items()
+    }
+    text = spark.read.options(**links).text([f"viewfs://{table}/{alias}" for alias in aliases])
+    return _lines(text, F.unhex("_metadata.file_name").cast("string"))
+
+
+def with_header(rows: DataFrame) -> DataFrame:
+    """Add what a ``header_line`` says: raw ``titles``, ``names``, ``label_no`` and ``keys``.
+
+    ``label_no`` is -1 without a label. ``keys`` are the names of the other columns, told apart once
+    more in case a title ``x.1`` stands beside two titles ``x``.
+    """
+    lowered = F.transform("names", lambda name: F.lower(name))
     return (
-        reader.options(pathGlobFilter=CSV_FILES, recursiveFileLookup=True)
-        .text(files.escape_glob(folder))
-        .where(F.regexp_count(uri_path, F.lit("/")) == files.depth(spark, folder) + 1)
-        .select(
-            name.alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.make_valid_utf8("value").alias("line"),
-        )
+        rows.withColumn("titles", F.split("header_line", ","))
+        .withColumn("names", F.transform("titles", trim_white_space))
+        .withColumn("names", number_twins(F.col("names"), "."))
+        .withColumn("label_no", F.array_position(lowered, "label").cast("int") - 1)
+        .withColumn("keys", F.filter("names", lambda _, position: position != F.col("label_no")))
+        .withColumn("keys", number_twins(F.col("keys"), "#"))
     )
 
 
@@ -103,25 +153,29 @@ class Captures:
     def from_text(cls, text: DataFrame) -> Captures:
         """Number the lines and find every file's header.
 
-        Where Spark splits a file depends on the number of executors at the time, so a second
-        reading might not match the first. The numbered lines are therefore stored.
+        A task reads a split whole and in order, so with the splits fixed, every reading gives a
+        line the same ``row_no``. Less its split's ``origin``, that is its number in the file.
         """
-        lines = cut_lineage(text.mapInArrow(number_lines, _LINES))
-        openings = F.collect_list(F.when(F.col("is_opening"), F.struct("position", "line")))
+        lines = pin_partitions(text).withColumn("row_no", F.monotonically_increasing_id())
+        filled_no = F.when(F.col("line") != "", F.col("row_no"))
         file = Window.partitionBy("file_name")
         lines_before = F.sum("n_lines").over(file.orderBy("split_start")) - F.col("n_lines")
-        opening_no = F.col("lines_before") + F.col("opening.position")
-        header = F.udf(parse_header, _HEADER, useArrow=False)("header_line").alias("header")
-        splits = cut_lineage(
-            lines.groupBy(*SPLIT)
-            .agg(F.count("*").alias("n_lines"), F.get(openings, 0).alias("opening"))
-            .withColumn("lines_before", lines_before)
+        opening_no = F.col("opening_row") - F.col("origin")
+        outlines = (
+            lines.groupBy(*_SPLIT)
+            .agg(
+                F.count("*").alias("n_lines"),
+                F.min("row_no").alias("first_row"),
+                F.min(filled_no).alias("opening_row"),
+                F.min_by("line", filled_no).alias("opening"),
+            )
+            .withColumn("origin", F.col("first_row") - lines_before)
             .withColumn("header_no", F.min(opening_no).over(file))
-            .withColumn("header_line", F.min_by("opening.line", opening_no).over(file))
+            .withColumn("header_line", F.min_by("opening", opening_no).over(file))
             .where(F.isnotnull("header_no"))
-            .select(*SPLIT, "lines_before", "header_no", header)
-            .select(*SPLIT, "lines_before", "header_no", "header.*")
+            .select(*_SPLIT, "origin", "header_no", "header_line")
         )
+        splits = cut_lineage(with_header(outlines).drop("header_line"))
         return cls(lines, splits, splits.count())
 
     def headers(self) -> DataFrame:
@@ -152,8 +206,8 @@ class Captures:
         worked out from the `headers` once per split and not once per line.
         """
         layout = self.splits.select(
-            *SPLIT,
-            "lines_before",
+            *_SPLIT,
+            "origin",
             "header_no",
             "label_no",
             F.array_size("titles").alias("width"),
@@ -163,8 +217,8 @@ class Captures:
             layout = F.broadcast(layout)
         commas = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(",")))
         return (
-            self.lines.join(layout, SPLIT)
-            .withColumn("line_no", F.col("lines_before") + F.col("position"))
+            self.lines.join(layout, _SPLIT)
+            .withColumn("line_no", F.col("row_no") - F.col("origin"))
             .where((F.col("line_no") > F.col("header_no")) & (F.col("line") != ""))
             .withColumn("cells", F.split("line", ","))
             .select(
@@ -198,6 +252,13 @@ class Captures:
         lines = self._sound_lines(places=_places(names))
         return lines.select(flow_id(), "label", _numbers().alias("features"))
 
+    def model_vectors(self, features: Sequence[str]) -> DataFrame:
+        """The sound lines' numbers for a model's ``features``, which are found by their titles."""
+        named = self.splits.withColumn("names", F.transform("titles", feature_name))
+        renamed = replace(self, splits=named.withColumn("names", number_twins(F.col("names"), "_")))
+        lines = renamed._sound_lines(places=_places(features))
+        return lines.select("file_name", "line_no", _numbers().alias("features"))
+
     def typed_flows(self) -> DataFrame:
         """The sound lines with a map from column name to number, which fits any future header."""
         positions = F.sequence(F.lit(0), F.array_size("names") - 1)

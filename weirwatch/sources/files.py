@@ -54,6 +54,20 @@ def names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in _matches(spark, folder, pattern)]
 
 
+def listing(spark: SparkSession, folder: str, pattern: str) -> dict[str, list[int]]:
+    """The size and change time of each file in ``folder`` that matches a glob pattern."""
+    return {
+        status.getPath().getName(): [status.getLen(), status.getModificationTime()]
+        for status in _matches(spark, folder, pattern)
+        if status.isFile()
+    }
+
+
+def uri(spark: SparkSession, path: str) -> str:
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toString()
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move ``source`` to a name that must still be free."""
     system, origin = _locate(spark, source)
@@ -75,15 +89,24 @@ def write_json(spark: SparkSession, path: str, value: object) -> None:
         stream.close()
 
 
-def read_json(spark: SparkSession, path: str):
+def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
 
 
+def read_json(spark: SparkSession, path: str):
+    return json.loads(read_text(spark, path))
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
 def fingerprint(spark: SparkSession, pattern: str) -> str:
     """A digest of the names, sizes and change times of the files at or below a path or glob."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(pattern)

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirwatch.config import StreamParams
 from weirwatch.session import run_together
-from weirwatch.sources.captures import TYPED_FLOWS_SCHEMA, Captures, follow_captures
+from weirwatch.sources import files
+from weirwatch.sources.captures import HIDDEN_FILES, TYPED_FLOWS_SCHEMA, follow_names, read_captures
 from weirwatch.sources.store import AppendTable
 from weirwatch.streaming import runner
 
 REJECTED_SCHEMA = "file_name string, line_no bigint, line string, reason string"
 FILES_SCHEMA = "file_name string, titles array<string>, names array<string>, label_no int"
+FILES_PER_BATCH = 10_000
 
 
 def ingest_captures(
@@ -26,8 +32,8 @@ def ingest_captures(
     rejected = AppendTable(spark, f"{out_dir}/rejected_lines", REJECTED_SCHEMA)
     headers = AppendTable(spark, f"{out_dir}/files", FILES_SCHEMA)
 
-    def load(lines: DataFrame, batch_id: int) -> None:
-        captures = Captures.from_text(lines)
+    def load(arrived: DataFrame, batch_id: int) -> None:
+        captures = read_captures(spark, raw_dir, [row.file_name for row in arrived.collect()])
         run_together(
             spark,
             lambda: flows.append(captures.typed_flows(), batch_id),
@@ -35,10 +41,26 @@ def ingest_captures(
         )
         headers.append(captures.headers(), batch_id)
 
-    runner.run(follow_captures(spark, raw_dir, stream.max_files), out_dir, stream, load)
+    notes_dir, max_files = f"{out_dir}/hidden_files", stream.max_files or FILES_PER_BATCH
+    note_hidden = partial(_note_hidden_files, spark, raw_dir, notes_dir)
+    note_hidden()
+    noted = spark.readStream.option("maxFilesPerTrigger", max_files).json(notes_dir, "file_name string")
+    arriving = follow_names(spark, raw_dir, max_files).union(noted)
+    runner.Job(spark, out_dir, stream).run(arriving, load, note_hidden)
     return _account(headers.read(), flows.read(), rejected.read())
 
 
+def _note_hidden_files(spark: SparkSession, raw_dir: str, notes_dir: str) -> None:
+    """Leave a note that a stream can see for each capture file that it cannot."""
+    files.make_folder(spark, notes_dir)
+    for name in files.listing(spark, raw_dir, HIDDEN_FILES):
+        note = f"{notes_dir}/{hashlib.sha256(name.encode()).hexdigest()}.json"
+        if not files.exists(spark, note):
+            draft = f"{notes_dir}/_{uuid.uuid4().hex}"
+            files.write_json(spark, draft, {"file_name": name})
+            files.rename(spark, draft, note)
+
+
 def _account(headers: DataFrame, flows: DataFrame, rejected: DataFrame) -> DataFrame:
     loaded = flows.groupBy("file_name").agg(
         F.count("*").alias("loaded_rows"),
