@@ -1,15 +1,17 @@
 """Output folders, and the shared folder that survives an executor."""
 
+from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
 
 import pytest
 
+from tests.builders import at
 from weirwatch import session
 from weirwatch.session import broadcast_if_small, literal_table, session_settings, with_defaults
 from weirwatch.sources import store
 
-SCHEMA = "owner string, item int, amount int"
+SCHEMA = "owner string, ended timestamp, amount int"
 
 
 def test_a_stopped_or_overtaken_write_is_never_read(spark, folder):
@@ -32,25 +34,26 @@ def test_a_repeated_batch_is_appended_once(spark, folder):
     assert (store.read_table(spark, folder).count(), table.read(before=1).count()) == (3, 1)
 
 
-def test_upserts_and_deletions_outlast_compaction(spark, folder, monkeypatch):
-    monkeypatch.setattr(store, "COMPACT_AFTER_BATCHES", 2)
-    table = store.UpsertTable(spark, folder, ["owner", "item"], SCHEMA)
-
-    def upsert(batch_id, rows, owner=None):
-        scope = literal_table(spark, [(owner,)], "owner string") if owner else None
-        table.upsert(literal_table(spark, rows, SCHEMA), batch_id, scope)
-
-    upsert(0, [("a", 1, 1), ("a", 2, 1), ("b", 1, 1)])
-    upsert(1, [("a", 2, None)], owner="a")
-    upsert(2, [("b", 1, 7)])
-    upsert(2, [("b", 1, 99)])
-    upsert(3, [("c", 1, 1)])
-    assert sorted(store.read_table(spark, folder).collect()) == [
-        ("a", 2, None),
-        ("b", 1, 7),
-        ("c", 1, 1),
-    ]
-    assert sorted(table.read(before=2).collect()) == [("a", 2, None), ("b", 1, 1)]
+def test_a_batch_rewrites_only_the_hours_it_touches(spark, folder):
+    table = store.UpsertTable(spark, folder, ["owner"], SCHEMA, "ended")
+
+    def rows(*content):
+        timed = [(owner, None if s is None else at(s), amount) for owner, s, amount in content]
+        return literal_table(spark, timed, SCHEMA)
+
+    def amounts(stored):
+        return dict(stored.select("owner", "amount").collect())
+
+    table.upsert(rows(("a", 0, 1), ("b", 3_600, 1), ("c", 3_700, 1), ("d", None, 1)), 0)
+    table.upsert(rows(("b", 3_600, None)), 1)
+    table.upsert(rows(("b", 3_600, 99)), 1)
+    since = int(at(3_650).timestamp()) * 10**6
+    table.replace(rows(("too early", 10, 5), ("e", 9_000, 5)), 3, since)
+    assert len(list(Path(folder).glob("batch=1/hour=*"))) == 1
+    assert amounts(store.read_table(spark, folder)) == {"a": 1, "b": None, "e": 5}
+    assert amounts(table.read(before=3, since=since)) == {"c": 1, "d": 1}
+    table.replace(rows(), 4)
+    assert amounts(store.read_table(spark, folder)) == {}
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -1,8 +1,10 @@
 """Streams end with the same tables however their rows are ordered, repeated and interrupted."""
 
+from collections import defaultdict
 from functools import partial
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import at, deliver, deliveries, stopped_before, table
@@ -10,6 +12,7 @@ from tests.comparison import assert_same_rows, run_sql
 from weirwatch.config import DriftParams, StreamParams
 from weirwatch.plans.drift_check import store_baseline
 from weirwatch.queries import drift_sql, evaluation_sql, monitoring, monitoring_sql
+from weirwatch.session import run_together
 from weirwatch.sources import store, tables
 from weirwatch.streaming import alerts, series
 from weirwatch.streaming.drift import buffer_recent_flows, track_drift_windows
@@ -19,10 +22,10 @@ LOG, BOTH = ["request_log"], ["request_log", "scrapes"]
 
 
 @pytest.fixture
-def replay(spark, folder, data_dir):
-    """Feed a job two deliveries, stop it before it stores the second, and compare it with SQL."""
+def restart(spark, folder, data_dir):
+    """Feed a job two deliveries, stop it before it stores the second, and let it finish."""
 
-    def check(job, sources, output, sql):
+    def run(job, sources, output):
         start = partial(
             job, spark, *[f"{folder}/{name}" for name in sources], out_dir=f"{folder}/out"
         )
@@ -34,8 +37,18 @@ def replay(spark, folder, data_dir):
             deliver(parts[name][1], f"{folder}/{name}")
         with stopped_before(f"/{output}/batch=1"):
             start()
-        expected = run_sql(sql, data_dir)
-        assert_same_rows(start().select(*expected.column_names).toArrow(), expected)
+        return start()
+
+    return run
+
+
+@pytest.fixture
+def replay(restart, data_dir):
+    """Compare what a job ends with after a restart with SQL."""
+
+    def check(job, sources, output, sql):
+        found, expected = restart(job, sources, output), run_sql(sql, data_dir)
+        assert_same_rows(found.select(*expected.column_names).toArrow(), expected)
 
     return check
 
@@ -62,6 +75,18 @@ def test_late_requests_are_counted_and_kept(spark, folder, replay):
     assert counted == store.read_table(spark, f"{folder}/out/late_requests").count()
 
 
+@pytest.mark.parametrize(
+    ("job", "output", "sql"),
+    [
+        (series.track_prediction_totals, "prediction_totals", monitoring_sql.PREDICTION_COUNTERS_STREAM),
+        (series.track_prediction_rates, "prediction_rates", monitoring_sql.PREDICTION_CLASS_RATE_STREAM),
+    ],
+    ids=["totals", "rates"],
+)
+def test_prediction_series(replay, data_dir, job, output, sql):
+    replay(partial(job, model=data_dir), LOG, output, sql)
+
+
 def test_class_outcomes(replay, data_dir):
     job = partial(series.track_class_outcomes, model=data_dir)
     replay(job, ["holdout_scores"], "class_outcomes", evaluation_sql.CLASS_OUTCOMES_STREAM)
@@ -80,12 +105,13 @@ def test_drift_windows(spark, folder, replay, data_dir):
     replay(job, ["live_flows"], "drift_history", drift_sql.DRIFT_WINDOWS_STREAM)
 
 
-def test_hourly_latency_keeps_its_rank_error(spark, data_dir):
+def test_hourly_latency_keeps_its_rank_error(spark, data_dir, restart):
     sql = """SELECT endpoint, date_trunc('hour', ts) AS hour_start, list(latency_s) AS latencies
         FROM (SELECT DISTINCT * FROM request_log) WHERE isfinite(latency_s) AND latency_s >= 0
         GROUP BY ALL ORDER BY ALL"""
     found = sorted(monitoring.latency_quantiles_approx_stream(spark, data_dir).collect())
-    for row, latencies in zip(found, run_sql(sql, data_dir)["latencies"].to_numpy(), strict=True):
+    found += sorted(restart(series.track_hourly_latency, LOG, "hourly_latency").collect())
+    for row, latencies in zip(found, [*run_sql(sql, data_dir)["latencies"].to_numpy()] * 2, strict=True):
         assert row.n_requests == len(latencies)
         for q, value in ((0.5, row.p50_s), (0.95, row.p95_s)):
             assert np.mean(latencies <= value) >= q - 0.005
@@ -100,3 +126,52 @@ def test_a_lateness_releases_old_windows(spark, folder):
             spark, f"{folder}/log", folder, StreamParams(lateness_s=60)
         )
     assert [row.n_requests for row in sorted(rates.collect())] == [1, 1, 2, 2]
+    set_aside = store.read_table(spark, f"{folder}/too_late/request_log")
+    assert set_aside.select("request_id", "instance", "endpoint").collect() == [(3, "a", "/")]
+
+
+def test_a_lateness_keeps_the_late_rows_of_both_sources(spark, folder):
+    for request_id, seconds in enumerate([3_600, 0]):
+        row = {"request_id": request_id, "ts": at(seconds), "instance": "a", "up": 0}
+        for name in BOTH:
+            deliver(table(spark, name, [row]), f"{folder}/{name}")
+        paths = [f"{folder}/{name}" for name in BOTH]
+        found = alerts.track_alerts(spark, *paths, folder, stream=StreamParams(lateness_s=60))
+    assert found.toArrow()["fired_at"].to_pylist() == [at(3_660)]
+    assert [store.read_table(spark, f"{folder}/too_late/{name}").count() for name in BOTH] == [1, 1]
+
+
+@pytest.mark.slow
+def test_forty_batches_read_no_more_at_the_end_than_at_the_start(spark, folder, monkeypatch):
+    """Every half hour, ``a`` is down for five minutes. ``b`` goes down once and for all."""
+    session, n_batches = spark.newSession(), 40
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    for batch in range(n_batches):
+        readings = [
+            {"instance": name, "ts": at(s), "up": int(is_up)}
+            for s in range(1_800 * batch, 1_800 * (batch + 1), 30)
+            for name, is_up in (("a", (s + 150) % 1_800 >= 300), ("b", s < 600))
+        ]
+        deliver(table(session, "scrapes", readings), f"{folder}/scrapes.parquet")
+    deliver(table(session, "request_log", []), f"{folder}/request_log.parquet")
+
+    scan, rows_read = store.UpsertTable._scan, defaultdict(list)
+
+    def counting_scan(self, hours, wanted):
+        rows = scan(self, hours, wanted)
+        parts = [pq.read_metadata(name.removeprefix("file://")) for name in rows.inputFiles()]
+        rows_read[self.folder].append(sum(part.num_rows for part in parts))
+        return rows
+
+    monkeypatch.setattr(store.UpsertTable, "_scan", counting_scan)
+    paths, one_by_one = [tables.table_path(folder, name) for name in BOTH], StreamParams(max_files=1)
+    fired, silent = run_together(
+        session,
+        lambda: alerts.track_alerts(session, *paths, f"{folder}/alerts", stream=one_by_one),
+        lambda: track_silences(session, paths[1], f"{folder}/silences", stream=one_by_one),
+    )
+    assert_same_rows(silent.toArrow(), run_sql(monitoring_sql.INSTANCE_SILENCE_STREAM, folder))
+    assert_same_rows(fired.toArrow(), run_sql(monitoring_sql.ALERT_RULES_STREAM, folder))
+    for *during_batches, _final_read in rows_read.values():
+        assert len(during_batches) >= n_batches
+        assert max(during_batches) == max(during_batches[: len(during_batches) // 5])

@@ -22,6 +22,8 @@ ERROR_RATE = "APIHighErrorRate"
 SLOW = "HighPredictionLatency"
 MUTED_WHILE_DOWN = (ERROR_RATE, SLOW)
 ALERT = ["instance", "alert_name"]
+# For each alert, the column of `evaluate` with the newest row of the source that its rule watches.
+WATCHED = {DOWN: "read", DRIFT: "read", ERROR_RATE: "requested", SLOW: "requested"}
 
 
 def severity() -> Column:
@@ -43,13 +45,13 @@ def evaluate(
         "n_slow": timed & (F.col("latency_s") > rules.slow_latency_s),
     }
     counted = [flag.cast("int").alias(name) for name, flag in flags.items()]
-    distinct = series.once(requests, "instance", *counted)
+    distinct = series.once(requests, "instance", *counted, _copy_of_time().alias("requested"))
     # Only the newest scrape counts, so its repeats do no harm.
-    gauges = scrapes.select("instance", "ts", "up", "drift_detected", F.col("ts").alias("read"))
+    gauges = scrapes.select("instance", "ts", "up", "drift_detected", _copy_of_time().alias("read"))
     events = distinct.unionByName(gauges, allowMissingColumns=True)
     merges = [
         *series.sums(*flags),
-        F.max("read").alias("read"),
+        *[F.max(time).alias(time) for time in ("read", "requested")],
         *[F.max_by(gauge, "read").alias(gauge) for gauge in ("up", "drift_detected")],
     ]
     breached = _names_where(
@@ -61,7 +63,7 @@ def evaluate(
         }
     )
     seen = series.trailing(events, ["instance"], merges, ticks.LOOKBACK_S)
-    return seen.select("instance", "tick", breached)
+    return seen.select("instance", "tick", breached, "read", "requested")
 
 
 def evaluate_latency(requests: DataFrame, rules: AlertRules = AlertRules()) -> DataFrame:
@@ -82,15 +84,20 @@ def evaluate_latency(requests: DataFrame, rules: AlertRules = AlertRules()) -> D
 
 def breaches(evaluations: DataFrame) -> DataFrame:
     """One row per instance, tick and breached rule."""
-    return evaluations.withColumn("alert_name", F.explode("breached")).drop("breached")
+    exploded = evaluations.withColumn("alert_name", F.explode("breached"))
+    return exploded.drop("breached", *WATCHED.values())
 
 
 def with_active_since(breaching: DataFrame, keys: list[str]) -> DataFrame:
-    """Add the first tick of the unbroken run of ticks to which each row belongs."""
+    """Add the first tick of the unbroken run of ticks to which each row belongs.
+
+    If a run began before these rows, its first row here may say when in ``active_since``.
+    """
+    start = F.coalesce(*{"active_since"}.intersection(breaching.columns), "tick")
     in_order = Window.partitionBy(*keys).orderBy("tick")
     expected = ticks.plus_seconds(F.lag("tick").over(in_order), ticks.TICK_S)
     return breaching.withColumn(
-        "active_since", F.when(~expected.eqNullSafe(F.col("tick")), F.col("tick"))
+        "active_since", F.when(~expected.eqNullSafe(F.col("tick")), start)
     ).withColumn("active_since", F.max("active_since").over(in_order))
 
 
@@ -153,6 +160,11 @@ def error_episodes(requests: DataFrame, rules: AlertRules = AlertRules()) -> Dat
     )
 
 
+def _copy_of_time() -> Column:
+    """``ts`` without the watermark, which only one column of a stream may carry."""
+    return F.timestamp_micros(F.unix_micros("ts"))
+
+
 def _is_timed_prediction(rules: AlertRules) -> Column:
     return (F.col("endpoint") == rules.slow_endpoint) & series.has_latency()
 

@@ -133,7 +133,10 @@ def signs_of_life(scrapes: DataFrame, silence_s: int = SILENCE_S) -> DataFrame:
 
 
 def merge_spans(spans: DataFrame, silence_s: int = SILENCE_S) -> DataFrame:
-    """Join up each instance's spans of life that overlap or lie at most ``silence_s`` apart."""
+    """Join up each instance's spans of life that overlap or lie at most ``silence_s`` apart.
+
+    ``back_at`` is where the instance's next span begins, and null after its last.
+    """
     in_order = Window.partitionBy("instance").orderBy("first_seen", "last_seen")
     reached = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
@@ -141,34 +144,35 @@ def merge_spans(spans: DataFrame, silence_s: int = SILENCE_S) -> DataFrame:
         .withColumn("span_no", F.count_if("is_return").over(in_order))
         .groupBy("instance", "span_no")
         .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+        .withColumn("back_at", F.lead("first_seen").over(in_order))
         .drop("span_no")
     )
 
 
-def silences(
-    merged_spans: DataFrame, failed: DataFrame, now: Column, silence_s: int = SILENCE_S
-) -> DataFrame:
-    """The gaps between spans of life, and from the last one until ``now``, with failed scrapes.
+def with_failures(spans: DataFrame, failed: DataFrame, since: int, now: int) -> DataFrame:
+    """Add ``n_failed``: the ``failed`` scrapes in the gap after each merged span.
 
-    A gap is joined to the distinct ``failed`` scrapes hour by hour, so that no scrape is compared
-    with all the gaps of its instance.
+    They must be distinct and lie between ``since`` and ``now``, in epoch microseconds. A gap is
+    joined to them hour by hour, so that no scrape is compared with all the gaps of its instance.
     """
-    back_at = F.lead("first_seen").over(Window.partitionBy("instance").orderBy("first_seen"))
-    gaps = (
-        merged_spans.select("instance", "last_seen", back_at.alias("back_at"))
-        .withColumn("until", F.coalesce("back_at", now))
-        .withColumn("silent_s", ticks.seconds_between(F.col("last_seen"), F.col("until")))
-        .where(F.col("silent_s") > silence_s)
-    )
 
-    def hour(time: str) -> Column:
-        return F.floor(F.unix_seconds(time) / 3600)
+    def hour(micros: Column) -> Column:
+        return F.floor(micros / (3_600 * ticks.MICROS))
 
     ts = F.col("ts")
+    first = hour(F.greatest(F.unix_micros("last_seen"), F.lit(since)))
+    last = hour(F.coalesce(F.unix_micros("back_at"), F.lit(now)))
     inside = (ts > F.col("last_seen")) & (F.isnull("back_at") | (ts < F.col("back_at")))
     return (
-        gaps.withColumn("hour", F.explode(F.sequence(hour("last_seen"), hour("until"))))
-        .join(failed.withColumn("hour", hour("ts")), ["instance", "hour"], "left")
-        .groupBy("instance", "last_seen", "back_at", "silent_s")
-        .agg(F.count_if(inside).alias("failed_scrapes"))
+        spans.withColumn("hour", F.explode(F.sequence(first, last)))
+        .join(failed.withColumn("hour", hour(F.unix_micros(ts))), ["instance", "hour"], "left")
+        .groupBy(*spans.columns)
+        .agg(F.count_if(inside).alias("n_failed"))
     )
+
+
+def silences(spans: DataFrame, now: int, silence_s: int = SILENCE_S) -> DataFrame:
+    """The merged spans that a long gap follows, with its ``silent_s``; an open one ends ``now``."""
+    until = F.coalesce("back_at", F.timestamp_micros(F.lit(now)))
+    measured = spans.withColumn("silent_s", ticks.seconds_between(F.col("last_seen"), until))
+    return measured.where(F.col("silent_s") > silence_s)

@@ -26,7 +26,7 @@ def read_vectors(
     """
     if files.any_match(spark, path, captures.CSV_FILES):
         vectors = captures.read_captures(spark, path).vectors(features)
-    elif store.has_batches(spark, path):
+    elif store.last_batch(spark, path) is not None:
         by_name = F.transform(F.lit(list(features)), lambda name: F.col("features")[name])
         ingested = store.read_table(spark, path, captures.TYPED_FLOWS_SCHEMA)
         vectors = ingested.select(captures.flow_id(), "label", by_name.alias("features"))

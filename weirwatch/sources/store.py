@@ -1,7 +1,7 @@
 """Output folders that change all at once, so that a stopped job leaves nothing half written.
 
 Every write goes to a hidden folder and is then renamed to ``version=N`` (a whole result) or
-``batch=N`` (the rows one batch added or changed). Like Spark's streaming checkpoints, this needs
+``batch=N`` (what one batch added or rewrote). Like Spark's streaming checkpoints, this needs
 atomic renames. Nothing is deleted; superseded folders are left to the operator's retention rules.
 """
 
@@ -18,7 +18,9 @@ from pyspark.sql.types import StructType
 from weirwatch.session import literal_table
 from weirwatch.sources import files
 
-COMPACT_AFTER_BATCHES = 16
+_HOUR_MICROS = 3_600_000_000
+# The hour of rows without a time, later than any other.
+_OPEN = 2**40
 
 
 def _numbers(spark: SparkSession, folder: str, kind: str) -> list[int]:
@@ -54,8 +56,12 @@ def resolve(spark: SparkSession, folder: str) -> str:
     return latest_version(spark, folder) or folder
 
 
-def has_batches(spark: SparkSession, folder: str) -> bool:
-    return bool(_numbers(spark, folder, "batch"))
+def last_batch(spark: SparkSession, folder: str, before: int | None = None) -> int | None:
+    """The highest batch number, below ``before`` if given; the usual case needs no listing."""
+    if before is not None and files.exists(spark, f"{folder}/batch={before - 1}"):
+        return before - 1
+    stored = _numbers(spark, folder, "batch")
+    return max((n for n in stored if before is None or n < before), default=None)
 
 
 def replace_table(df: DataFrame, folder: str) -> DataFrame:
@@ -69,12 +75,12 @@ def read_table(
     spark: SparkSession, folder: str, schema: str | StructType | None = None
 ) -> DataFrame:
     """The current rows of any table this package writes, or of a plain Parquet folder."""
-    batches = _numbers(spark, folder, "batch")
-    if not batches:
+    if (batch_id := last_batch(spark, folder)) is None:
         return _reader(spark, schema).parquet(resolve(spark, folder))
-    key_file = f"{folder}/batch={batches[-1]}/{UpsertTable.KEY_FILE}"
-    if files.exists(spark, key_file):
-        return UpsertTable(spark, folder, files.read_json(spark, key_file), schema).read()
+    manifest = f"{folder}/batch={batch_id}/{UpsertTable.MANIFEST}"
+    if files.exists(spark, manifest):
+        schema = schema or StructType.fromJson(files.read_json(spark, manifest)["schema"])
+        return UpsertTable(spark, folder, [], schema).read()
     return AppendTable(spark, folder, schema).read()
 
 
@@ -99,9 +105,13 @@ class AppendTable:
                 rows.write.parquet(draft)
         return _reader(self.spark, self.schema or rows.schema).parquet(f"{self.folder}/{name}")
 
-    def read(self, before: float = float("inf")) -> DataFrame:
-        """The rows of all batches, or of those numbered below ``before``."""
-        batches = [n for n in _numbers(self.spark, self.folder, "batch") if n < before]
+    def read(self, before: int | None = None, first: int | None = None) -> DataFrame:
+        """The rows of all batches or of those below ``before``, with no gap from ``first`` on."""
+        if first is None:
+            stored = _numbers(self.spark, self.folder, "batch")
+            batches = [n for n in stored if before is None or n < before]
+        else:
+            batches = range(first, before)
         if not batches:
             return literal_table(self.spark, [], self.schema)
         paths = [f"{self.folder}/batch={number}" for number in batches]
@@ -109,76 +119,76 @@ class AppendTable:
 
 
 class UpsertTable:
-    """A keyed table to which each batch writes only its changes; the newest row of a key wins.
+    """A keyed table, partitioned by the hour of its ``time`` column if it has one.
 
-    Every few batches the merged rows are stored as a version, which bounds what a reader merges.
+    A batch rewrites just the hours that it touches, and notes which batch holds each of the others.
+    A null time stands for something that has not ended yet. Writing a number again changes nothing.
     """
 
-    KEY_FILE = "_key.json"
+    MANIFEST = "_hours.json"
 
     def __init__(
-        self, spark: SparkSession, folder: str, key: Sequence[str], schema: str | StructType | None
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: Sequence[str],
+        schema: str | StructType,
+        time: str | None = None,
     ):
-        self.spark, self.folder, self.key = spark, folder, list(key)
+        self.spark, self.folder, self.key, self.time = spark, folder, list(key), time
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._micros = F.unix_micros(time) if time else F.lit(None).cast("bigint")
+        whole = self._micros - F.pmod(self._micros, F.lit(_HOUR_MICROS))
+        self._hour = F.coalesce(F.round(whole / _HOUR_MICROS).cast("bigint"), F.lit(_OPEN))
 
-    def read(self, before: float = float("inf")) -> DataFrame:
-        """The current rows, or the rows as they were before batch ``before``."""
-        paths = self._paths(before)
-        if not paths:
-            return literal_table(self.spark, [], self.schema)
-        return self._merged(paths).drop("_batch", "_deleted")
-
-    def upsert(
-        self, rows: DataFrame, batch_id: int | None = None, scope: DataFrame | None = None
-    ) -> DataFrame:
-        """Insert or update ``rows``, once per batch number, and return the keys written.
+    def read(self, before: int | None = None, since: int | None = None) -> DataFrame:
+        """The rows now or before batch ``before``, from ``since`` in epoch microseconds on."""
+        hours = self._hours(before)
+        return self._since(self._scan(hours, self._hours_since(hours, since)), since)
 
-        Stored rows that match ``scope`` on its columns but are not among ``rows`` are deleted.
-        """
+    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Insert or update ``rows``. A key's time must not change."""
         if batch_id is None:
             batch_id = _next_number(self.spark, self.folder, "batch")
-        name = f"batch={batch_id}"
-        if not files.exists(self.spark, f"{self.folder}/{name}"):
-            changes = self._changes(rows, scope if self._paths(batch_id) else None)
-            with _commit(self.spark, self.folder, name) as draft:
-                changes.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.parquet(draft)
-                files.write_json(self.spark, f"{draft}/{self.KEY_FILE}", self.key)
-        paths = self._paths(batch_id + 1)
-        if len(paths) > COMPACT_AFTER_BATCHES:
-            with _commit(self.spark, self.folder, f"version={batch_id}") as draft:
-                self._merged(paths).write.parquet(draft)
-        return self._scan([f"{self.folder}/{name}"]).select(*self.key)
-
-    def _changes(self, rows: DataFrame, scope: DataFrame | None) -> DataFrame:
-        if scope is None:
-            return rows.withColumn("_deleted", F.lit(False))
-        stored = self.read().join(scope, scope.columns, "left_semi")
-        old = stored.select(*self.key, F.struct(*rows.columns).alias("old"))
-        new = rows.select(*self.key, F.struct(*rows.columns).alias("new"))
-        return (
-            old.join(new, self.key, "full")
-            .where(~F.col("old").eqNullSafe(F.col("new")))
-            .select(F.coalesce("new", "old").alias("row"), F.isnull("new").alias("_deleted"))
-            .select("row.*", "_deleted")
-        )
-
-    def _paths(self, before: float) -> list[str]:
-        versions = [n for n in _numbers(self.spark, self.folder, "version") if n < before][-1:]
-        since = max(versions, default=-1)
-        batches = [n for n in _numbers(self.spark, self.folder, "batch") if since < n < before]
-        names = [f"version={n}" for n in versions] + [f"batch={n}" for n in batches]
-        return [f"{self.folder}/{name}" for name in names]
-
-    def _scan(self, paths: list[str]) -> DataFrame:
-        marks = StructType().add("_deleted", "boolean").add("_batch", "long")
-        schema = self.schema and StructType(self.schema.fields + marks.fields)
-        return _reader(self.spark, schema).parquet(*paths)
-
-    def _merged(self, paths: list[str]) -> DataFrame:
-        rows = self._scan(paths)
-        if len(paths) > 1:
-            values = F.struct(*[name for name in rows.columns if name not in self.key])
-            newest = rows.groupBy(*self.key).agg(F.max_by(values, "_batch").alias("newest"))
-            rows = newest.select(*self.key, "newest.*").select(*rows.columns)
-        return rows.where(~F.col("_deleted"))
+        touched = {_OPEN}
+        if self.time:
+            touched = {hour for (hour,) in rows.select(self._hour).distinct().collect()}
+        kept = self._scan(self._hours(batch_id), touched).join(rows, self.key, "left_anti")
+        self._write(kept.unionByName(rows), batch_id, touched)
+
+    def replace(self, rows: DataFrame, batch_id: int, since: int | None = None) -> None:
+        """Let ``rows`` stand for the whole table, or for all of it from ``since`` on."""
+        hours = self._hours(batch_id)
+        touched, fresh = self._hours_since(hours, since), self._since(rows, since)
+        kept = self._scan(hours, touched).where(self._micros < F.lit(since))
+        self._write(kept.unionByName(fresh.select(*self.schema.names)), batch_id, touched)
+
+    def _hours(self, before: int | None) -> dict[int, int]:
+        """The batch that holds each hour."""
+        if (batch_id := last_batch(self.spark, self.folder, before)) is None:
+            return {}
+        manifest = files.read_json(self.spark, f"{self.folder}/batch={batch_id}/{self.MANIFEST}")
+        return dict(manifest["hours"])
+
+    def _hours_since(self, hours: dict[int, int], since: int | None) -> set[int]:
+        return {hour for hour in hours if since is None or hour >= since // _HOUR_MICROS}
+
+    def _since(self, rows: DataFrame, since: int | None) -> DataFrame:
+        return rows if since is None else rows.where(F.coalesce(self._micros >= since, F.lit(True)))
+
+    def _scan(self, hours: dict[int, int], wanted: set[int]) -> DataFrame:
+        paths = [f"{self.folder}/batch={n}/hour={h}" for h, n in hours.items() if h in wanted]
+        if not paths:
+            return literal_table(self.spark, [], self.schema)
+        return _reader(self.spark, self.schema).parquet(*paths)
+
+    def _write(self, rows: DataFrame, batch_id: int, touched: set[int]) -> None:
+        if files.exists(self.spark, f"{self.folder}/batch={batch_id}"):
+            return
+        hours = {hour: n for hour, n in self._hours(batch_id).items() if hour not in touched}
+        placed = rows.withColumn("hour", self._hour)
+        with _commit(self.spark, self.folder, f"batch={batch_id}") as draft:
+            placed.hint("rebalance", "hour").write.partitionBy("hour").parquet(draft)
+            hours |= dict.fromkeys(_numbers(self.spark, draft, "hour"), batch_id)
+            manifest = {"schema": self.schema.jsonValue(), "hours": sorted(hours.items())}
+            files.write_json(self.spark, f"{draft}/{self.MANIFEST}", manifest)

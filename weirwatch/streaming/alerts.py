@@ -1,8 +1,9 @@
 """Alerts over arriving requests and scrapes.
 
 The stream keeps the sums behind every tick. The ticks that breach a rule, a small share of all,
-are mirrored in a table, and alerts are derived anew for just the instances whose breaches changed.
-So a late row can extend, split, join or withdraw an alert, and a restart loses none.
+are mirrored in a table with the start of their run, and alerts are derived anew from a batch's
+oldest tick on. So a late row can extend, split, join or withdraw an alert, a restart loses none, and
+a batch costs no more for the history behind it.
 
 A row is seen by the ticks of the next five minutes, so an alert's end is always known in advance:
 it resolves at ``resolved_at`` unless later rows move that, also if its instance falls silent.
@@ -15,17 +16,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirwatch.config import AlertRules, NotificationPolicy, StreamParams
+from weirwatch.config import AlertRules, StreamParams
 from weirwatch.functions import ticks
-from weirwatch.operators import alerts, notifications
-from weirwatch.session import cut_lineage
-from weirwatch.sources.store import AppendTable, UpsertTable
+from weirwatch.operators import alerts
+from weirwatch.sources.store import UpsertTable
 from weirwatch.streaming import runner
 
-NOTIFICATIONS_SCHEMA = """alert_name string, severity string, sent_at timestamp, reason string,
-    n_firing bigint, n_new bigint, n_resolved bigint, flush_no bigint"""
-FLUSHED_SCHEMA = "alert_name string, flush_no bigint, instance string, muted boolean"
-
 
 def track_alerts(
     spark: SparkSession,
@@ -36,13 +32,13 @@ def track_alerts(
     stream: StreamParams = StreamParams(),
 ) -> DataFrame:
     """Keep a table of when each alert fired and resolved on each instance."""
+    job = runner.Job(spark, out_dir, stream)
     return _derive_from_breaches(
-        _evaluations(spark, requests_path, scrapes_path, rules, stream),
+        job,
+        follow_evaluations(job, requests_path, scrapes_path, rules),
         lambda breaches: alerts.history(alerts.firing(breaches, rules)),
-        [*alerts.ALERT, "fired_at"],
-        f"{out_dir}/alerts",
-        out_dir,
-        stream,
+        "alerts",
+        [*alerts.ALERT, "resolved_at"],
     )
 
 
@@ -54,98 +50,65 @@ def track_latency_states(
     stream: StreamParams = StreamParams(),
 ) -> DataFrame:
     """Keep the slow-prediction alert's state, pending or firing, for every tick that breaches."""
-    requests = runner.follow(spark, requests_path, "request_log", stream)
+    job = runner.Job(spark, out_dir, stream)
     return _derive_from_breaches(
-        alerts.evaluate_latency(requests, rules),
+        job,
+        alerts.evaluate_latency(job.follow(requests_path, "request_log"), rules),
         lambda breaches: alerts.states(breaches, rules).drop("alert_name", "fired_at"),
+        "states",
         ["instance", "tick"],
-        f"{out_dir}/states",
-        out_dir,
-        stream,
     )
 
 
-def send_notifications(
-    spark: SparkSession,
-    requests_path: str,
-    scrapes_path: str,
-    out_dir: str,
-    delay_s: int = 0,
-    rules: AlertRules = AlertRules(),
-    policy: NotificationPolicy = NotificationPolicy(),
-    stream: StreamParams = StreamParams(),
+def follow_evaluations(
+    job: runner.Job, requests_path: str, scrapes_path: str, rules: AlertRules
 ) -> DataFrame:
-    """Append grouped notifications to a log as the data's own time passes.
-
-    What was sent is never revised: a flush records what it found, and rows that arrive afterwards
-    affect only later flushes. Flushes stay ``delay_s`` behind the newest row to wait for
-    stragglers. ``flushed_alerts`` lists the instances behind each notification's ``flush_no``.
-    """
-    evaluations = _evaluations(spark, requests_path, scrapes_path, rules, stream)
-    breaches = _breach_table(evaluations, out_dir)
-    clock = runner.Clock(spark, f"{out_dir}/clock")
-    flushes = AppendTable(spark, f"{out_dir}/flushes", notifications.FLUSHES_SCHEMA)
-    found = AppendTable(spark, f"{out_dir}/flushed_alerts", FLUSHED_SCHEMA)
-    sent = AppendTable(spark, f"{out_dir}/notifications", NOTIFICATIONS_SCHEMA)
-
-    def notify(changed: DataFrame, batch_id: int) -> None:
-        _mirror_breaches(breaches, changed, batch_id)
-        passed = ticks.plus_seconds(F.col("tick"), -ticks.LOOKBACK_S - delay_s)
-        earlier, now = clock.advance(changed, passed, batch_id)
-        period = range(earlier // ticks.MICROS + 1, now // ticks.MICROS + 1)
-        if not period:
-            return
-        since = period.start - max(alerts.hold_times(rules).values())
-        recent = breaches.read().where(F.col("tick") >= F.timestamp_seconds(F.lit(since)))
-        firing = alerts.inhibit(alerts.firing(recent, rules))
-        firing = cut_lineage(firing.where(F.unix_seconds("tick").between(period[0], period[-1])))
-        planned = flushes.read(before=batch_id)
-        flushes.append(notifications.schedule_flushes(firing, planned, period, policy), batch_id)
-        held = flushes.read().where(F.col("due_s") < period.stop)
-        found.append(notifications.flushed_alerts(firing, held), batch_id)
-        log = notifications.notifications(found.read(), held, policy)
-        sent.append(log.where(F.unix_seconds("sent_at") >= period.start), batch_id)
-
-    runner.run(evaluations, out_dir, stream, notify)
-    return sent.read()
-
-
-def _evaluations(
-    spark: SparkSession,
-    requests_path: str,
-    scrapes_path: str,
-    rules: AlertRules,
-    stream: StreamParams,
-) -> DataFrame:
-    requests = runner.follow(spark, requests_path, "request_log", stream)
-    return alerts.evaluate(requests, runner.follow(spark, scrapes_path, "scrapes", stream), rules)
+    sources = job.follow(requests_path, "request_log"), job.follow(scrapes_path, "scrapes")
+    return alerts.evaluate(*sources, rules)
+
 
+class BreachRuns:
+    """The stored ticks that breach a rule, each with the start of its unbroken run."""
 
-def _breach_table(evaluations: DataFrame, out_dir: str) -> UpsertTable:
-    key, schema = [*alerts.ALERT, "tick"], alerts.breaches(evaluations).schema
-    return UpsertTable(evaluations.sparkSession, f"{out_dir}/breaches", key, schema)
+    def __init__(self, evaluations: DataFrame, out_dir: str):
+        schema = alerts.breaches(evaluations).withColumn("active_since", F.col("tick")).schema
+        folder, key = f"{out_dir}/breaches", [*alerts.ALERT, "tick"]
+        self.table = UpsertTable(evaluations.sparkSession, folder, key, schema, "tick")
 
+    def revise(self, changed: DataFrame, batch_id: int, since: int) -> tuple[DataFrame, DataFrame]:
+        """Apply ticks that were evaluated again, none before ``since`` in epoch microseconds.
 
-def _mirror_breaches(breaches: UpsertTable, changed: DataFrame, batch_id: int) -> DataFrame:
-    """Apply re-evaluated ticks to the table, and return the instances for which that mattered."""
-    scope = changed.select("instance", "tick")
-    return breaches.upsert(alerts.breaches(changed), batch_id, scope).select("instance").distinct()
+        Returns the breaches before and after, from the last unchanged tick on. That tick's rows
+        carry all that matters of the earlier ones.
+        """
+        start = since - ticks.TICK_S * ticks.MICROS
+        before = self.table.read(batch_id, start)
+        carried = F.when(F.unix_micros("tick") < since, F.col("active_since"))
+        merged = (
+            before.join(changed, ["instance", "tick"], "left_anti")
+            .withColumn("active_since", carried)
+            .unionByName(alerts.breaches(changed), allowMissingColumns=True)
+        )
+        self.table.replace(alerts.with_active_since(merged, alerts.ALERT), batch_id, start)
+        return before, self.table.read(batch_id + 1, start)
 
 
 def _derive_from_breaches(
+    job: runner.Job,
     evaluations: DataFrame,
     derive: Callable[[DataFrame], DataFrame],
+    table: str,
     key: Sequence[str],
-    table_folder: str,
-    out_dir: str,
-    stream: StreamParams,
 ) -> DataFrame:
-    breaches = _breach_table(evaluations, out_dir)
-    derived = UpsertTable(breaches.spark, table_folder, key, derive(breaches.read()).schema)
+    """Keep ``table``, the last column of whose ``key`` is the time up to which a row can change."""
+    runs = BreachRuns(evaluations, job.out_dir)
+    schema = derive(runs.table.read(before=0)).schema
+    derived = UpsertTable(job.spark, f"{job.out_dir}/{table}", key, schema, key[-1])
 
     def update(changed: DataFrame, batch_id: int) -> None:
-        affected = _mirror_breaches(breaches, changed, batch_id)
-        derived.upsert(derive(breaches.read().join(affected, "instance")), batch_id, affected)
+        if (since := runner.earliest(changed, "tick")) is not None:
+            _, breaches = runs.revise(changed, batch_id, since)
+            derived.replace(derive(breaches), batch_id, since)
 
-    runner.run(evaluations, out_dir, stream, update)
+    job.run(evaluations, update)
     return derived.read()

@@ -23,6 +23,7 @@ WINDOW_S = 600
 BUFFER_SCHEMA = tables.SCHEMAS["live_flows"] + ", recency int"
 HISTORY_SCHEMA = """window_start timestamp, n_current bigint, drift_detected boolean,
     n_drifted_features int, n_features_total int, share_drifted double, status string"""
+_OPENED_SCHEMA = "window_start timestamp, first_batch bigint"
 
 
 def buffer_recent_flows(
@@ -43,7 +44,8 @@ def buffer_recent_flows(
     def refill(batch: DataFrame, batch_id: int) -> None:
         refill_buffer(buffers, batch, batch_id, width, params.buffer_rows, ["instance"])
 
-    runner.run(runner.follow(spark, live_path, "live_flows", stream), out_dir, stream, refill)
+    job = runner.Job(spark, out_dir, stream)
+    job.run(job.follow(live_path, "live_flows", keeps_state=False), refill)
     return buffers.read()
 
 
@@ -79,25 +81,28 @@ def track_drift_windows(
     if baseline is None:
         raise FileNotFoundError(f"no drift baseline in {baseline_dir}")
     width, key = len(baseline.features), ["window_start"]
+    job = runner.Job(spark, out_dir, stream)
     arriving = (
-        distinct_flows(spark, live_path, stream)
+        distinct_flows(job, live_path)
         .where(is_complete(F.col("features"), width))
         .withColumn("window_start", ticks.floor_time(F.col("ts"), WINDOW_S))
         .select("window_start", "live_id", "features")
     )
     seen = AppendTable(spark, f"{out_dir}/window_flows", arriving.schema)
-    history = UpsertTable(spark, f"{out_dir}/drift_history", key, HISTORY_SCHEMA)
+    opened = UpsertTable(spark, f"{out_dir}/windows", key, _OPENED_SCHEMA, "window_start")
+    history = UpsertTable(spark, f"{out_dir}/drift_history", key, HISTORY_SCHEMA, "window_start")
 
     def retest(batch: DataFrame, batch_id: int) -> None:
         touched = broadcast_if_small(seen.append(batch, batch_id).select(*key).distinct())
-        (oldest,) = touched.agg(F.min(F.unix_micros("window_start"))).first()
-        if oldest is None:
+        if (oldest := runner.earliest(touched, "window_start")) is None:
             return
-        # The bound reaches the scan, which then skips the files of older windows.
-        recent = seen.read().where(F.col("window_start") >= F.timestamp_micros(F.lit(oldest)))
-        current = recent.join(touched, key, "left_semi")
-        tests = drift.feature_tests(baseline.runs, current, key, params)
+        arrivals = touched.withColumn("first_batch", F.lit(batch_id).cast("bigint"))
+        runner.accumulate(opened, arrivals, batch_id, [F.min("first_batch").alias("first_batch")])
+        begun = opened.read(batch_id + 1, oldest).join(touched, key, "left_semi")
+        (first_batch,) = begun.agg(F.min("first_batch")).first()
+        current = seen.read(batch_id + 1, first_batch).join(touched, key, "left_semi")
+        tests = drift.feature_tests(baseline.index, current, key, params)
         history.upsert(drift.verdicts(tests, key, width, params), batch_id)
 
-    runner.run(arriving, out_dir, stream, retest)
+    job.run(arriving, retest)
     return history.read()

@@ -2,89 +2,113 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirwatch.config import StreamParams
 from weirwatch.session import cut_lineage, session_settings, with_defaults
-from weirwatch.sources import tables
-from weirwatch.sources.store import UpsertTable
-
-
-def follow(spark: SparkSession, path: str, table: str, params: StreamParams) -> DataFrame:
-    """A standard table as a stream, with a watermark if a lateness is set."""
-    stream = tables.read_stream(spark, path, table, params.max_files)
-    if params.lateness_s is None or "ts" not in stream.columns:
-        return stream
-    return stream.withWatermark("ts", f"{params.lateness_s} seconds")
-
-
-def run(
-    stream: DataFrame,
-    out_dir: str,
-    params: StreamParams,
-    handle: Callable[[DataFrame, int], object],
-) -> None:
-    """Give each batch's new or changed rows to ``handle`` until the stream ends.
-
-    After a stop, the last batch may be handed over again under the same number; the tables of
-    `weirwatch.sources.store` ignore the repeat. Each batch is evaluated exactly once, whether
-    ``handle`` then reads it twice or not at all.
-    """
-    with_defaults(stream.sparkSession)
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = cut_lineage(batch)
-        with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            handle(rows, batch_id)
-
-    writer = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{out_dir}/checkpoint")
-        .foreachBatch(on_batch)
-    )
-    if params.interval_s is None:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=f"{params.interval_s} seconds")
-    query = writer.start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
-def keep_current(
-    aggregate: DataFrame, key: Sequence[str], out_dir: str, table: str, params: StreamParams
-) -> DataFrame:
-    """Upsert a streaming aggregate into ``out_dir/table`` and return that table."""
-    target = UpsertTable(aggregate.sparkSession, f"{out_dir}/{table}", key, aggregate.schema)
-    run(aggregate, out_dir, params, target.upsert)
-    return target.read()
+from weirwatch.sources import files, tables
+from weirwatch.sources.store import AppendTable, UpsertTable
+
+
+class Job:
+    """One streaming query, with its checkpoint and its tables under ``out_dir``."""
+
+    def __init__(self, spark: SparkSession, out_dir: str, params: StreamParams):
+        self.spark, self.out_dir, self.params = with_defaults(spark), out_dir, params
+        self._watermarked: dict[str, DataFrame] = {}
+
+    def follow(self, path: str, table: str, keeps_state: bool = True) -> DataFrame:
+        """A standard table as a stream.
+
+        If Spark ``keeps_state`` for its rows and a lateness is set, it gets a watermark. The rows
+        that arrive behind the watermark are then kept whole in ``too_late/<table>``.
+        """
+        stream = tables.read_stream(self.spark, path, table, self.params.max_files)
+        if self.params.lateness_s is None or not keeps_state or "ts" not in stream.columns:
+            return stream
+        self._watermarked[table] = stream
+        return stream.withWatermark("ts", f"{self.params.lateness_s} seconds")
+
+    def run(
+        self,
+        stream: DataFrame,
+        handle: Callable[[DataFrame, int], object],
+        between_triggers: Callable[[], object] = lambda: None,
+    ) -> None:
+        """Give each batch's new or changed rows to ``handle`` until the stream ends.
+
+        After a stop, the last batch may be handed over again under the same number; the tables of
+        `weirwatch.sources.store` ignore the repeat. Each batch is evaluated exactly once, whether
+        ``handle`` then reads it twice or not at all.
+        """
+
+        def on_batch(batch: DataFrame, batch_id: int) -> None:
+            rows = self._set_late_rows_aside(batch, batch_id) if self._watermarked else cut_lineage(batch)
+            with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+                handle(rows, batch_id)
+
+        if self._watermarked:
+            stream = _side_by_side({"result": stream, **self._watermarked})
+        writer = (
+            stream.writeStream.outputMode("update")
+            .option("checkpointLocation", f"{self.out_dir}/checkpoint")
+            .foreachBatch(on_batch)
+        )
+        if self.params.interval_s is None:
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=f"{self.params.interval_s} seconds")
+        query = writer.start()
+        try:
+            while not query.awaitTermination(self.params.interval_s or 60):
+                between_triggers()
+        finally:
+            query.stop()
+
+    def keep_current(
+        self, aggregate: DataFrame, key: Sequence[str], table: str, time: str | None = None
+    ) -> DataFrame:
+        """Upsert a streaming aggregate into ``out_dir/table`` and return that table."""
+        target = UpsertTable(self.spark, f"{self.out_dir}/{table}", key, aggregate.schema, time)
+        self.run(aggregate, target.upsert)
+        return target.read()
+
+    def _set_late_rows_aside(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Spark judges a batch's rows by the watermark that it logged with the batch before."""
+        watermark_ms = 0
+        if batch_id:
+            logged = files.read_text(self.spark, f"{self.out_dir}/checkpoint/offsets/{batch_id - 1}")
+            watermark_ms = json.loads(logged.splitlines()[1])["batchWatermarkMs"]
+        watermark, is_result = F.timestamp_millis(F.lit(watermark_ms)), F.isnotnull("result")
+        is_late = {table: F.col(table)["ts"] <= watermark for table in self._watermarked}
+        stored = cut_lineage(batch.where(reduce(or_, is_late.values(), is_result)))
+        for table, condition in is_late.items():
+            late = stored.where(condition).select(f"{table}.*")
+            AppendTable(self.spark, f"{self.out_dir}/too_late/{table}").append(late, batch_id)
+        return stored.where(is_result).select("result.*")
 
 
 def accumulate(
     table: UpsertTable, increments: DataFrame, batch_id: int, merges: Sequence[Column]
 ) -> None:
     """Add one batch's ``increments`` to the totals that the earlier batches left."""
-    earlier = table.read(before=batch_id).join(increments, table.key, "left_semi")
+    since = earliest(increments, table.time) if table.time else None
+    earlier = table.read(batch_id, since).join(increments, table.key, "left_semi")
     table.upsert(earlier.unionByName(increments).groupBy(*table.key).agg(*merges), batch_id)
 
 
-class Clock:
-    """The latest time that a stream has seen, kept in a table so that it survives a restart."""
-
-    DAWN = -(2**55)
+def earliest(rows: DataFrame, time: str) -> int | None:
+    """The first time among some rows in epoch microseconds, or None if there are none."""
+    return rows.agg(F.min(F.unix_micros(time))).first()[0]
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.table = UpsertTable(spark, folder, ["clock"], "clock int, micros bigint")
 
-    def advance(self, batch: DataFrame, time: Column, batch_id: int) -> tuple[int, int]:
-        """Take in a batch; return the time before and after it in epoch microseconds."""
-        stored = self.table.read(before=batch_id).first()
-        earlier = stored.micros if stored else self.DAWN
-        latest = F.greatest(F.max(F.unix_micros(time)), F.lit(earlier)).alias("micros")
-        self.table.upsert(batch.agg(F.lit(0).alias("clock"), latest), batch_id)
-        return earlier, self.table.read().first().micros
+def _side_by_side(streams: dict[str, DataFrame]) -> DataFrame:
+    """One stream whose rows each fill one of the named struct columns."""
+    boxed = (stream.select(F.struct("*").alias(name)) for name, stream in streams.items())
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), boxed)

@@ -13,7 +13,6 @@ from weirwatch.sources import tables
 from weirwatch.sources.models import model_folder
 from weirwatch.sources.store import AppendTable, UpsertTable
 from weirwatch.streaming import runner
-from weirwatch.streaming.runner import follow, keep_current
 
 
 def track_dashboard(
@@ -24,19 +23,20 @@ def track_dashboard(
     stream: StreamParams = StreamParams(),
 ) -> DataFrame:
     """Keep each instance's request rate, prediction rate, latency and drift status current."""
+    job = runner.Job(spark, out_dir, stream)
     series = requests.dashboard(
-        follow(spark, requests_path, "request_log", stream),
-        follow(spark, scrapes_path, "scrapes", stream),
+        job.follow(requests_path, "request_log"), job.follow(scrapes_path, "scrapes")
     )
-    return keep_current(series, ["instance", "tick"], out_dir, "dashboard", stream)
+    return job.keep_current(series, ["instance", "tick"], "dashboard", time="tick")
 
 
 def track_request_rates(
     spark: SparkSession, requests_path: str, out_dir: str, stream: StreamParams = StreamParams()
 ) -> DataFrame:
     """Keep requests per second current for each instance and endpoint."""
-    series = requests.request_rates(follow(spark, requests_path, "request_log", stream))
-    return keep_current(series, ["instance", "endpoint", "tick"], out_dir, "request_rates", stream)
+    job = runner.Job(spark, out_dir, stream)
+    series = requests.request_rates(job.follow(requests_path, "request_log"))
+    return job.keep_current(series, ["instance", "endpoint", "tick"], "request_rates", time="tick")
 
 
 def track_prediction_totals(
@@ -47,9 +47,10 @@ def track_prediction_totals(
     stream: StreamParams = StreamParams(),
 ) -> DataFrame:
     """Keep running totals of served predictions by instance, class and threat level."""
-    log = follow(spark, requests_path, "request_log", stream)
+    job = runner.Job(spark, out_dir, stream)
+    log = job.follow(requests_path, "request_log")
     totals = requests.prediction_totals(log, _threat_levels(spark, model))
-    return keep_current(totals, ["instance", "prediction"], out_dir, "prediction_totals", stream)
+    return job.keep_current(totals, ["instance", "prediction"], "prediction_totals")
 
 
 def track_prediction_rates(
@@ -60,17 +61,19 @@ def track_prediction_rates(
     stream: StreamParams = StreamParams(),
 ) -> DataFrame:
     """Keep the fleet's predictions per second current for each class."""
-    log = follow(spark, requests_path, "request_log", stream)
+    job = runner.Job(spark, out_dir, stream)
+    log = job.follow(requests_path, "request_log")
     series = requests.prediction_rates(log, _threat_levels(spark, model))
-    return keep_current(series, ["tick", "prediction"], out_dir, "prediction_rates", stream)
+    return job.keep_current(series, ["tick", "prediction"], "prediction_rates", time="tick")
 
 
 def track_hourly_latency(
     spark: SparkSession, requests_path: str, out_dir: str, stream: StreamParams = StreamParams()
 ) -> DataFrame:
     """Keep the fleet's latency quantiles current for each endpoint and hour."""
-    series = requests.hourly_latency(follow(spark, requests_path, "request_log", stream))
-    return keep_current(series, ["endpoint", "hour_start"], out_dir, "hourly_latency", stream)
+    job = runner.Job(spark, out_dir, stream)
+    series = requests.hourly_latency(job.follow(requests_path, "request_log"))
+    return job.keep_current(series, ["endpoint", "hour_start"], "hourly_latency", time="hour_start")
 
 
 def track_late_requests(
@@ -84,11 +87,12 @@ def track_late_requests(
 
     Lateness is judged by ``logged_at`` and not by a watermark, so a replay gives the same answer.
     """
-    log = follow(spark, requests_path, "request_log", stream)
+    job = runner.Job(spark, out_dir, stream)
+    log = job.follow(requests_path, "request_log")
     distinct = requests.once(log, "logged_at", "instance", "endpoint", "status", "latency_s")
     late = AppendTable(spark, f"{out_dir}/late_requests", distinct.schema)
     key, schema = ["instance", "window_start"], requests.punctuality(distinct).schema
-    windows = UpsertTable(spark, f"{out_dir}/windows", key, schema)
+    windows = UpsertTable(spark, f"{out_dir}/windows", key, schema, "window_start")
     merges = requests.sums(*schema.names[len(key) :])
 
     def count(batch: DataFrame, batch_id: int) -> None:
@@ -99,7 +103,7 @@ def track_late_requests(
             lambda: runner.accumulate(windows, increments, batch_id, merges),
         )
 
-    runner.run(distinct, out_dir, stream, count)
+    job.run(distinct, count)
     return windows.read()
 
 
@@ -111,10 +115,11 @@ def track_class_outcomes(
     stream: StreamParams = StreamParams(),
 ) -> DataFrame:
     """Keep every model's hits, false alarms and misses current as labelled predictions arrive."""
-    scores = follow(spark, scores_path, "holdout_scores", stream)
+    job = runner.Job(spark, out_dir, stream)
+    scores = job.follow(scores_path, "holdout_scores")
     named = metrics.named_outcomes(scores, list(_threat_levels(spark, model)))
     outcomes = metrics.class_outcomes(named.withColumn("n_rows", F.lit(1)))
-    return keep_current(outcomes, ["model_name", "class_name"], out_dir, "class_outcomes", stream)
+    return job.keep_current(outcomes, ["model_name", "class_name"], "class_outcomes")
 
 
 def _threat_levels(spark: SparkSession, model: str | None) -> dict[str, str]:

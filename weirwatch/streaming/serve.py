@@ -51,7 +51,7 @@ def serve_and_retrain(
         baseline = drift_check.refresh_baseline(
             spark, flows_path, features, f"{out_dir}/baseline", params.drift
         )
-        outcome = retrainer.respond(baseline.runs, buffer.read(), serving.model, force)
+        outcome = retrainer.respond(baseline.index, buffer.read(), serving.model, force)
         facts = {
             "cycle_no": F.lit(batch_id).cast("bigint"),
             "model_name": F.lit(serving.model.name),
@@ -60,5 +60,6 @@ def serve_and_retrain(
         }
         cycles.append(outcome.to_table(spark).withColumns(facts), batch_id)
 
-    runner.run(distinct_flows(spark, live_path, params.stream), out_dir, params.stream, cycle)
+    job = runner.Job(spark, out_dir, params.stream)
+    job.run(distinct_flows(job, live_path), cycle)
     return cycles.read()

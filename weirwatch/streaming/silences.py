@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from weirwatch.config import StreamParams
 from weirwatch.operators import scrapes
-from weirwatch.session import run_together
 from weirwatch.sources.store import UpsertTable
 from weirwatch.streaming import runner
 
-SPANS_SCHEMA = "instance string, first_seen timestamp, last_seen timestamp"
+SPANS_SCHEMA = """instance string, first_seen timestamp, last_seen timestamp, back_at timestamp,
+    failed_scrapes bigint"""
 FAILED_SCHEMA = "instance string, ts timestamp"
 SILENCES_SCHEMA = """instance string, last_seen timestamp, back_at timestamp, silent_s double,
     failed_scrapes bigint"""
+_GAP = ["instance", "last_seen"]
 
 
 def track_silences(
@@ -28,28 +29,38 @@ def track_silences(
 
     Time is told by the whole fleet's newest scrape, so a silence shows without any further row of
     its own instance. Answered scrapes are remembered only as merged spans, which a repeat doesn't
-    change and a late row can join up; the state grows with the outages and not with the scrapes.
+    change and a late row can join up. A batch reads each instance's last span, and whatever else
+    ends after the batch's oldest scrape.
     """
-    spans = UpsertTable(spark, f"{out_dir}/spans", ["instance", "first_seen"], SPANS_SCHEMA)
-    failed = UpsertTable(spark, f"{out_dir}/failed_scrapes", ["instance", "ts"], FAILED_SCHEMA)
-    silences = UpsertTable(spark, f"{out_dir}/silences", ["instance", "last_seen"], SILENCES_SCHEMA)
-    clock = runner.Clock(spark, f"{out_dir}/clock")
+    spans = UpsertTable(spark, f"{out_dir}/spans", _GAP, SPANS_SCHEMA, "back_at")
+    failed = UpsertTable(spark, f"{out_dir}/failed_scrapes", ["instance", "ts"], FAILED_SCHEMA, "ts")
+    silences = UpsertTable(spark, f"{out_dir}/silences", _GAP, SILENCES_SCHEMA, "back_at")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        known = spans.read(before=batch_id)
-        instances = known.select("instance").distinct()
-        alive = known.unionByName(scrapes.signs_of_life(batch, silence_s))
-        (_, now), *_ = run_together(
-            spark,
-            lambda: clock.advance(batch, F.col("ts"), batch_id),
-            lambda: spans.upsert(scrapes.merge_spans(alive, silence_s), batch_id, instances),
-            lambda: failed.upsert(batch.where("up != 1").drop("up").distinct(), batch_id),
+        if (since := runner.earliest(batch, "ts")) is None:
+            return
+        known, known_failed = spans.read(batch_id, since), failed.read(batch_id, since)
+        times = batch.select("ts").union(known.select("last_seen")).union(known_failed.select("ts"))
+        (now,) = times.agg(F.max(F.unix_micros("ts"))).first()
+        all_failed = known_failed.unionByName(batch.where("up != 1").drop("up")).distinct()
+        failed.replace(all_failed, batch_id, since)
+
+        # Failures before ``since`` are not read again; their count stays with the gap they lie in.
+        settled = scrapes.with_failures(known, known_failed, since, now).select(
+            *_GAP, (F.col("failed_scrapes") - F.col("n_failed")).alias("n_settled")
         )
-        found = scrapes.silences(
-            spans.read(), failed.read(), F.timestamp_micros(F.lit(now)), silence_s
+        lives = scrapes.signs_of_life(batch, silence_s)
+        merged = scrapes.merge_spans(known.select(*lives.columns).union(lives), silence_s)
+        counted = (
+            scrapes.with_failures(merged, failed.read(batch_id + 1, since), since, now)
+            .join(settled, _GAP, "left")
+            .withColumn("failed_scrapes", F.col("n_failed") + F.zeroifnull("n_settled"))
         )
-        silences.upsert(found, batch_id, instances)
+        spans.replace(counted, batch_id, since)
+        found = scrapes.silences(spans.read(batch_id + 1, since), now, silence_s)
+        silences.replace(found, batch_id, since)
 
-    readings = runner.follow(spark, scrapes_path, "scrapes", stream).select("instance", "ts", "up")
-    runner.run(readings, out_dir, stream, update)
+    job = runner.Job(spark, out_dir, stream)
+    readings = job.follow(scrapes_path, "scrapes", keeps_state=False)
+    job.run(readings.select("instance", "ts", "up"), update)
     return silences.read()
