@@ -2,10 +2,12 @@
 
 import pytest
 
-from tests.builders import NAN, at, deliver, table
+from tests.builders import NAN, at, deliver, stopped_before, table
+from tests.comparison import run_sql
 from weirwatch.config import NotificationPolicy
 from weirwatch.operators import alerts, scrapes
-from weirwatch.streaming.alerts import send_notifications
+from weirwatch.queries import monitoring, monitoring_sql
+from weirwatch.streaming.notifications import send_notifications
 
 
 def readings(instance: str, down: range, until: int = 1_800) -> list[dict]:
@@ -82,3 +84,43 @@ def test_notifications_wait_group_mute_repeat_and_resolve(spark, folder, cuts):
         (at(1_050), alerts.DOWN, "repeat", 2, 0, 0),
         (at(1_650), alerts.DOWN, "resolved", 0, 0, 2),
     ]
+
+
+def notify(spark, folder, requests=(), scraped=(), **options) -> list[tuple]:
+    for name, rows in (("request_log", requests), ("scrapes", scraped)):
+        deliver(table(spark, name, rows), f"{folder}/{name}")
+    sent = send_notifications(spark, f"{folder}/request_log", f"{folder}/scrapes", folder, **options)
+    return rows_of(sent.select("sent_at", "alert_name", "reason", "n_new", "n_resolved"))
+
+
+def test_a_row_from_the_future_or_a_lagging_source_loses_no_alert(spark, folder):
+    assert notify(spark, folder, scraped=[{"instance": "a", "ts": at(7_200), "up": 1}]) == []
+    outage = [(at(150), alerts.DOWN, "firing", 1, 0), (at(1_650), alerts.DOWN, "resolved", 0, 1)]
+    assert notify(spark, folder, scraped=readings("a", range(60, 1_500))) == outage
+    lagging = calls("b", range(1, 60), status=500) + calls("b", range(900, 901), status=200)
+    errors = [(at(180), alerts.ERROR_RATE, "firing", 1, 0), (at(480), alerts.ERROR_RATE, "resolved", 0, 1)]
+    assert notify(spark, folder, lagging) == sorted(outage + errors)
+
+
+def test_brief_alerts_are_reported_and_the_end_of_the_input_resolves_all(spark, folder):
+    scraped = readings("a", range(60, 600), until=600) + readings("b", range(200, 320), until=600)
+    with stopped_before("/queue/batch=1"):
+        notify(spark, folder, scraped=scraped, final=True)
+    assert notify(spark, folder, final=True) == [
+        (at(150), alerts.DOWN, "firing", 1, 0),
+        (at(450), alerts.DOWN, "update", 1, 1),
+        (at(1_050), alerts.DOWN, "resolved", 0, 1),
+    ]
+
+
+def test_every_unmuted_alert_of_the_standard_tables_is_announced_and_resolved(spark, data_dir):
+    audible = f"""SELECT alert_name, count(*) AS n, count(*) AS m
+        FROM ({monitoring_sql.ALERT_RULES_STREAM}) AS episode
+        WHERE epoch(resolved_at - fired_at) / 30 > (
+            SELECT count(*) FROM ({monitoring_sql.ALERT_INHIBITION}) AS seen
+            WHERE muted AND seen.instance = episode.instance AND seen.alert_name = episode.alert_name
+                AND tick >= fired_at AND tick < resolved_at)
+        GROUP BY ALL ORDER BY ALL"""
+    sent = monitoring.alert_notifications_stream(spark, data_dir)
+    expected = [tuple(row.values()) for row in run_sql(audible, data_dir).to_pylist()]
+    assert rows_of(sent.groupBy("alert_name").sum("n_new", "n_resolved")) == expected

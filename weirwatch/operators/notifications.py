@@ -1,122 +1,156 @@
 """Grouped notifications: one message per alert name, not one per instance and tick.
 
-A group is first flushed a short wait after one of its alerts fires, and then at every update
-interval until a flush finds nothing firing. A flush sends a notification if an unmuted alert is
-new, if an announced one has resolved, or as a reminder when nothing changed for a long time.
+Alerts wait in a queue until they have been announced and then reported as resolved. A group is first
+flushed a short wait after one of its alerts fires, and then at every update interval while any is
+firing. A flush reports all that fired or resolved since the last one, however briefly or however
+late it became known, or sends a reminder when nothing changed for a long time.
 """
 
 from __future__ import annotations
 
-import bisect
+import math
+from collections import Counter
+from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from weirwatch.config import NotificationPolicy
 from weirwatch.functions import ticks
-from weirwatch.operators.alerts import ALERT, severity
+from weirwatch.operators.alerts import ALERT, inhibit, severity
 
-FLUSHES_SCHEMA = "alert_name string, flush_no bigint, due_s bigint"
-_EVENTS = ("firing", "new", "resolved")
-_FLUSH = ["alert_name", "flush_no"]
+EPISODE = [*ALERT, "fired_at"]
+# Times are in epoch seconds. ``start_s`` turns null once the alert has been announced.
+QUEUE_SCHEMA = "instance string, alert_name string, fired_at timestamp, start_s bigint, end_s bigint"
+# A group's last flush, and when it last sent anything.
+GROUPS_SCHEMA = "alert_name string, flush_no bigint, due_s bigint, sent_s bigint"
+_FLUSHES = f"""{GROUPS_SCHEMA}, reason string, n_firing bigint, n_new bigint, n_resolved bigint,
+    covered array<bigint>"""
 
 
-def schedule_flushes(
-    firing_ticks: DataFrame, flushes: DataFrame, period: range, policy: NotificationPolicy
+def episodes(firing_ticks: DataFrame) -> DataFrame:
+    """Each alert's first unmuted tick, null if it has none, and the tick at which it resolves."""
+    tick_s = F.unix_seconds("tick")
+    return (
+        inhibit(firing_ticks)
+        .groupBy(*EPISODE)
+        .agg(
+            F.min(F.when(~F.col("muted"), tick_s)).alias("start_s"),
+            (F.max(tick_s) + ticks.TICK_S).alias("end_s"),
+        )
+    )
+
+
+def revise_queue(queue: DataFrame, before: DataFrame, after: DataFrame, groups: DataFrame) -> DataFrame:
+    """The queue once the `episodes` of some ticks have changed from ``before`` to ``after``.
+
+    A withdrawn alert leaves quietly if nobody has heard of it, and else resolves at once. One that
+    turns out to go on beyond its resolved notice is announced again.
+    """
+    queued, old, new = (F.col(name) for name in ("queued", "old", "new"))
+    boxed = [
+        rows.select(*EPISODE, F.struct("start_s", "end_s").alias(name))
+        for name, rows in (("queued", queue), ("old", before), ("new", after))
+    ]
+    is_announced = queued.isNotNull() & queued["start_s"].isNull()
+    is_news = old["start_s"].isNull() | (new["end_s"] > F.greatest(old["end_s"], "due_s"))
+    start = F.when(~is_announced, F.least(queued["start_s"], new["start_s"]))
+    withdrawn_at = F.when(old.isNotNull(), F.unix_seconds("fired_at"))
+    end = F.coalesce(new["end_s"], withdrawn_at, queued["end_s"])
+    return (
+        boxed[0]
+        .join(boxed[1], EPISODE, "full")
+        .join(boxed[2], EPISODE, "full")
+        .join(F.broadcast(groups), "alert_name", "left")
+        .where(is_announced | ((queued.isNotNull() | is_news) & (start < end)))
+        .select(*EPISODE, start.alias("start_s"), end.alias("end_s"))
+    )
+
+
+def hold_flushes(
+    queue: DataFrame, groups: DataFrame, now_s: Mapping[str, float], policy: NotificationPolicy
 ) -> DataFrame:
-    """The flushes that the alerts firing in ``period``, in epoch seconds, add to ``flushes``.
+    """The flushes that fall due before each group's ``now_s``, with the event times they cover.
 
-    Each flush's time depends on the one before, so a group is walked in order. It has one row per
-    tick of the period here, whatever the number of instances.
+    Each flush's time depends on the one before, so a group is walked in order. It has at most two
+    rows per tick here, whatever the number of instances.
     """
-    first_wait, interval = (ticks.whole_ticks(s) for s in (policy.first_wait_s, policy.update_s))
+    schema = to_arrow_schema(StructType.fromDDL(_FLUSHES))
 
     def walk(group: pa.Table) -> pa.Table:
-        busy = sorted(group["tick_s"].drop_null().to_pylist())
-        number = max(group["flush_no"].drop_null().to_pylist(), default=0)
-        due = max(group["due_s"].drop_null().to_pylist(), default=period.start - 1)
-        added, is_open, idle_since = [], due >= period.start, period.start - 1
-        while not (is_open and due >= period.stop):
-            position = bisect.bisect_right(busy, due if is_open else idle_since)
-            if is_open and position and busy[position - 1] == due:
-                due += interval
-            elif position < len(busy):
-                due, is_open = busy[position] + first_wait, True
-            else:
-                break
-            added.append(due)
-        return pa.table(
-            {
-                "alert_name": pa.repeat(group["alert_name"][0], len(added)),
-                "flush_no": pa.array(range(number + 1, number + 1 + len(added)), pa.int64()),
-                "due_s": pa.array(added, pa.int64()),
-            }
+        rows = group.to_pylist()
+        starts, ends = (
+            Counter({row["time_s"]: row["count"] for row in rows if row["event"] == event})
+            for event in ("new", "resolved")
         )
+        until = now_s.get(rows[0]["alert_name"], -math.inf)
+        return pa.Table.from_pylist(list(_flushes(rows[0], starts, ends, until, policy)), schema)
 
-    latest = flushes.groupBy("alert_name").agg(*[F.max(c).alias(c) for c in ("flush_no", "due_s")])
-    return (
-        firing_ticks.select("alert_name", F.unix_seconds("tick").alias("tick_s"))
-        .distinct()
-        .unionByName(latest, allowMissingColumns=True)
-        .groupBy("alert_name")
-        .applyInArrow(walk, FLUSHES_SCHEMA)
+    tallies = _events(queue).groupBy("alert_name", "event", "time_s").count()
+    with_state = tallies.join(F.broadcast(groups), "alert_name", "left")
+    return with_state.groupBy("alert_name").applyInArrow(walk, _FLUSHES)
+
+
+def messages(flushes: DataFrame) -> DataFrame:
+    """What was sent: ``firing``, ``update``, ``repeat`` or, once nothing is left, ``resolved``."""
+    sent_at = F.timestamp_seconds("due_s").alias("sent_at")
+    return flushes.where(F.isnotnull("reason")).select(
+        "alert_name", severity(), sent_at, "reason", "n_firing", "n_new", "n_resolved", "flush_no"
     )
 
 
-def flushed_alerts(firing_ticks: DataFrame, flushes: DataFrame) -> DataFrame:
-    """Which instances each flush found firing, and whether they were muted."""
-    timed = firing_ticks.withColumn("due_s", F.unix_seconds("tick"))
-    return timed.join(flushes, ["alert_name", "due_s"]).select(*_FLUSH, "instance", "muted")
+def flushed_alerts(queue: DataFrame, flushes: DataFrame) -> DataFrame:
+    """The alerts that each flush reported, with ``event`` new or resolved."""
+    covered = flushes.select("alert_name", "flush_no", F.explode("covered").alias("time_s"))
+    return _events(queue).join(covered, ["alert_name", "time_s"]).drop("time_s")
 
 
-def notifications(found: DataFrame, flushes: DataFrame, policy: NotificationPolicy) -> DataFrame:
-    """What the ``flushes`` held so far sent, given the `flushed_alerts` they ``found``.
+def after_flushes(queue: DataFrame, groups: DataFrame, flushes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The queue and the groups' state that the flushes leave."""
 
-    ``reason`` is ``firing``, ``update``, ``repeat`` or, once nothing is left, ``resolved``.
-    """
-    number = F.col("flush_no")
-    streak = number - F.row_number().over(Window.partitionBy(*ALERT).orderBy("flush_no"))
-    changes = (
-        found.withColumn("streak", streak)
-        .groupBy(*ALERT, "streak")
-        .agg(
-            F.min(F.when(~F.col("muted"), number)).alias("new"),
-            (F.max(number) + 1).alias("resolved"),
-        )
-        .where(F.isnotnull("new"))
-        .unpivot("alert_name", ["new", "resolved"], "event", "flush_no")
-    )
-    tallies = (
-        found.where(~F.col("muted"))
-        .select(*_FLUSH, F.lit("firing").alias("event"))
-        .unionByName(changes)
-        .groupBy(*_FLUSH)
-        .agg(*[F.count_if(F.col("event") == event).alias(f"n_{event}") for event in _EVENTS])
-        .join(flushes, _FLUSH)
-    )
+    def latest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("alert_name").agg(*[F.max(c).alias(c) for c in groups.columns[1:]])
 
-    in_order = Window.partitionBy("alert_name").orderBy("flush_no")
-    n_firing, n_new, n_resolved = F.col("n_firing"), F.col("n_new"), F.col("n_resolved")
-    changed = n_new + n_resolved > 0
-    quiet_s = F.col("due_s") - F.max(F.when(changed, F.col("due_s"))).over(in_order)
-    reason = (
-        F.when(n_firing == 0, "resolved")
-        .when((n_new == n_firing) & (n_resolved == 0), "firing")
-        .when(changed, "update")
-        .when(F.col("reminders") > F.lag("reminders").over(in_order), "repeat")
-    )
-    return (
-        tallies.withColumn("reminders", F.floor(quiet_s / policy.repeat_s))
-        .select(
-            "alert_name",
-            severity(),
-            F.timestamp_seconds("due_s").alias("sent_at"),
-            reason.alias("reason"),
-            n_firing,
-            n_new,
-            n_resolved,
-            "flush_no",
-        )
-        .where(F.isnotnull("reason"))
+    start, reached = F.col("start_s"), F.coalesce("due_s", F.lit(-(2**62)))
+    waiting = (
+        queue.join(F.broadcast(latest(flushes)), "alert_name", "left")
+        .where(F.col("end_s") > reached)
+        .select(*EPISODE, F.when(start > reached, start).alias("start_s"), "end_s")
     )
+    return waiting, latest(groups.unionByName(flushes.select(*groups.columns)))
+
+
+def _events(queue: DataFrame) -> DataFrame:
+    named = queue.withColumnsRenamed({"start_s": "new", "end_s": "resolved"})
+    return named.unpivot(EPISODE, ["new", "resolved"], "event", "time_s")
+
+
+def _flushes(
+    last: dict, starts: Counter, ends: Counter, now_s: float, policy: NotificationPolicy
+) -> Iterator[dict]:
+    first_wait, interval = (ticks.whole_ticks(s) for s in (policy.first_wait_s, policy.update_s))
+    number, due, sent = last["flush_no"] or 0, last["due_s"] or -math.inf, last["sent_s"]
+    n_firing = starts.pop(None, 0)
+    pending = sorted({*starts, *ends}, reverse=True)
+    while pending:
+        due = due + interval if n_firing else max(pending[-1] + first_wait, due + ticks.TICK_S)
+        if due >= now_s:
+            return
+        covered = []
+        while pending and pending[-1] <= due:
+            covered.append(pending.pop())
+        n_new, n_resolved = (sum(events[time] for time in covered) for events in (starts, ends))
+        was_firing, n_firing = n_firing > 0, n_firing + n_new - n_resolved
+        if not n_firing:
+            reason = "resolved"
+        elif covered:
+            reason = "update" if was_firing else "firing"
+        else:
+            reason = "repeat" if due - sent >= policy.repeat_s else None
+        number, sent = number + 1, due if reason else sent
+        counts = {"n_firing": n_firing, "n_new": n_new, "n_resolved": n_resolved}
+        flush = {"flush_no": number, "due_s": due, "sent_s": sent, "reason": reason}
+        yield {"alert_name": last["alert_name"], **flush, **counts, "covered": covered}

@@ -15,7 +15,8 @@ from weirwatch.operators import alerts, requests, scrapes
 from weirwatch.session import scratch_folder
 from weirwatch.sources import tables
 from weirwatch.streaming import series
-from weirwatch.streaming.alerts import send_notifications, track_alerts, track_latency_states
+from weirwatch.streaming.alerts import track_alerts, track_latency_states
+from weirwatch.streaming.notifications import send_notifications
 from weirwatch.streaming.silences import track_silences
 
 
@@ -117,8 +118,8 @@ def alert_rules_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_notifications_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The grouped notifications that those alerts led to, up to the end of the data."""
-    return _replay(send_notifications, spark, data_dir, "request_log", "scrapes")
+    """The grouped notifications that those alerts led to, until the last has resolved."""
+    return _replay(send_notifications, spark, data_dir, "request_log", "scrapes", final=True)
 
 
 def _firing(spark: SparkSession, data_dir: str) -> DataFrame:
