@@ -119,6 +119,18 @@ def test_a_failed_run_is_logged_and_publishes_no_model(spark, raw_dir, folder):
     assert store.latest_version(spark, paths[1]) is None
 
 
+def test_tuning_logs_every_depth_and_keeps_the_shallowest_of_equals(spark, folder, flows_path):
+    paths = [f"{folder}/{name}" for name in ("prepared", "model", "tracking")]
+    cleaned = prepare.clean_for_features(spark, flows_path, ["x", "y"])
+    prepare.write_sets(cleaned, paths[0], replace(QUICK.prepare, balance=False))
+    runs = train.tune_depth(spark, *paths, depths=[10, 2], params=QUICK.train)
+    shown = runs.select("max_depth", "train_rows", "test_rows", "f1_macro", "is_best")
+    assert sorted(shown.collect()) == [(2, 160, 40, 1, True), (10, 160, 40, 1, False)]
+    assert runs.where("deepest_path BETWEEN 1 AND max_depth").count() == 2
+    assert train.run_table(spark, paths[2]).read().count() == 2
+    assert load_model(spark, paths[1]).name == "boosted_depth_02"
+
+
 def test_promotion_is_all_or_nothing_and_happens_once(spark, folder):
     accuracies = {
         "below_floor": (0.9, NAN),

@@ -2,10 +2,12 @@
 
 import json
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.builders import (
@@ -18,13 +20,14 @@ from tests.builders import (
     store_stump,
     table,
 )
+from tests.comparison import run_sql
 from weirwatch.config import ServingParams
-from weirwatch.operators import routing
+from weirwatch.operators import routing, scoring
 from weirwatch.plans import evaluate, registry, score
 from weirwatch.queries import inputs, serving
-from weirwatch.session import literal_table
-from weirwatch.sources import calls, store
-from weirwatch.sources.models import ModelUnavailable, load_model
+from weirwatch.session import SPARK_ERRORS, literal_table
+from weirwatch.sources import calls, store, tables
+from weirwatch.sources.models import ModelUnavailable, load_model, model_tables, save_model
 from weirwatch.streaming.scoring import ScoringOutputs, score_call_stream, score_stream
 
 # Request bodies, most of them deliberately broken, made up for the test.
@@ -90,7 +93,7 @@ def test_calls_are_answered_alike_in_a_batch_and_in_a_stream(spark, folder, raw_
         score.score_calls(spark, f"{folder}/json", champion, f"{folder}/batch").collect()
     )
     # The margin of "calm" is constant, so no feature has an impact on it.
-    assert [row[1:] for row in answers[2:]] == [
+    assert [row[1:6] for row in answers[2:]] == [
         (0, "flood", 0.7311, "CRITICAL", [("x", 1.5), ("y", 0.0)]),
         (1, "calm", 0.7311, "LOW", [("x", 0.0), ("y", 0.0)]),
     ]
@@ -155,6 +158,94 @@ def test_a_missing_or_failing_challenger_leaves_the_answer_alone(
         assert totals.collect() == [("a", 1, 1, shadowed)]
 
 
+def test_a_challenger_whose_root_points_to_itself_does_no_harm(spark, folder, champion, challenger):
+    nodes, *dictionaries = model_tables(spark, challenger)
+    looping = nodes.withColumn("left_no", F.least("left_no", F.lit(0)))
+    save_model(folder, "damaged", looping, *dictionaries)
+    with pytest.raises(ModelUnavailable, match="do not form trees"):
+        load_model(spark, folder)
+
+    model = load_model(spark, champion)
+    endless = replace(model, trees=replace(model.trees, children=np.ones_like(model.trees.children)))
+    (answer,) = routing.route(live_flows(spark, [[1.0, 0.0]]), model, endless).collect()
+    assert (answer.prediction, answer.shadow_prediction) == ("calm", None)
+
+
+def test_a_model_is_broadcast_once(spark, champion):
+    model = load_model(spark, champion)
+    assert scoring.broadcast_model(model) is scoring.broadcast_model(model)
+
+
+def ab_calls(spark, ids: range):
+    """Even ids go to the A/B endpoint."""
+    shared = {"ts": at(0), "instance": "a", "body": '{"features": [1, 0]}'}
+    endpoints = [calls.AB_ENDPOINT, "/predict"]
+    return table(spark, "predict_calls", [{"call_id": i, "endpoint": endpoints[i % 2], **shared} for i in ids])
+
+
+def test_a_promotion_reaches_raw_calls_and_counters_agree_across_a_stop(
+    spark, folder, champion, challenger
+):
+    paths = f"{folder}/calls", champion, folder, f"{folder}/registry"
+    deliver(ab_calls(spark, range(2)), paths[0])
+    with stopped_before("/counters/"):
+        score_call_stream(spark, *paths, challenger=challenger)
+    registry.promote_model(spark, paths[-1], challenger, run_id=1)
+    deliver(ab_calls(spark, range(4)), paths[0])
+    found = score_call_stream(spark, *paths, challenger=f"{folder}/nothing")
+    shown = found.select("call_id", "ab_mode", "version_no", "prediction", "shadow_prediction")
+    assert sorted(shown.collect()) == [
+        (0, "shadow", None, "calm", "flood"),
+        (1, None, None, "calm", None),
+        (2, "solo", 1, "flood", None),
+        (3, None, 1, "flood", None),
+    ]
+    counted = store.read_table(spark, f"{folder}/counters").select("prediction", "n_flows")
+    assert sorted(counted.collect()) == [("calm", 2), ("flood", 2)]
+    assert store.read_table(spark, f"{folder}/model_totals").collect() == [("a", 2, 2, 1)]
+
+
+def test_only_ab_calls_are_split(spark, folder, champion, challenger):
+    ab_calls(spark, range(2_000)).write.json(f"{folder}/json")
+    options = {"challenger": challenger, "params": ServingParams("split")}
+    found = score.score_calls(spark, f"{folder}/json", champion, folder, **options).toPandas()
+    diverted = found[found.served_by == "challenger"]
+    assert 70 <= len(diverted) <= 130 and set(diverted.endpoint) == {calls.AB_ENDPOINT}
+    assert (found.prediction == "flood").sum() == len(diverted)
+    totals = store.read_table(spark, f"{folder}/model_totals").collect()
+    assert totals == [("a", 1_000, 1_000 - len(diverted), len(diverted))]
+
+
+def test_the_standard_calls_are_served_by_the_stored_production_model(spark, data_dir):
+    sql = """SELECT version_no, location FROM model_versions JOIN run_models USING (run_id)
+        WHERE alias_name = 'production' AND experiment = (SELECT min(experiment) FROM model_versions)
+        ORDER BY version_no DESC"""
+    production = run_sql(sql, data_dir).to_pylist()[0]
+    served = {
+        ("champion", production["version_no"]): f"{data_dir}#stored/{production['location']}",
+        ("challenger", None): inputs.deployed(data_dir, "challenger"),
+    }
+    models = {server: load_model(spark, location) for server, location in served.items()}
+    checked = calls.check_calls(tables.load(spark, data_dir, "predict_calls"), inputs.N_FEATURES)
+    flows = calls.accepted_flows(checked).select("call_id", "flow_no", "features")
+    for row in flows.join(serving.route_calls_stream(spark, data_dir), ["call_id", "flow_no"], "full").collect():
+        model = models[row.served_by, row.version_no]
+        margins = model.trees.scores(model.standardise(np.array([row.features])))
+        assert row.prediction == model.classes[margins.argmax()]
+
+
+def test_a_restart_reroutes_no_flow(spark, folder, champion, challenger):
+    flows, split = live_flows(spark, [[1.0, 0.0]] * 300), ServingParams("split")
+    start = partial(score_stream, spark, f"{folder}/live", folder, champion, challenger=challenger, params=split)
+    deliver(flows.where("live_id >= 100"), f"{folder}/live")
+    with stopped_before("/predictions/"):
+        start()
+    deliver(flows, f"{folder}/live")
+    expected = routing.route(flows, load_model(spark, champion), load_model(spark, challenger), split)
+    routes = [sorted(rows.select("live_id", "served_by").collect()) for rows in (start(), expected)]
+    assert routes[0] == routes[1]
+
+
 def test_the_local_model_stands_in_for_an_unusable_registry(spark, folder, champion):
     def source(local=champion):
         return registry.load_serving_model(spark, f"{folder}/registry", local).loaded_from
@@ -188,6 +279,16 @@ def test_the_gate_passes_equals_and_fails_on_any_bad_input(spark, folder, champi
     assert gate(challenger, champion, folder, 0.5).passed
     assert not gate(f"{folder}/nothing", champion, folder).passed
     assert not gate(champion, champion, f"{folder}/nothing").passed
+    Path(folder, "more.parquet").write_text("damaged for the test")
+    assert not gate(champion, champion, folder).passed
+
+
+def test_a_failure_while_scoring_is_no_verdict_of_the_gate(spark, folder, champion, monkeypatch):
+    failing = spark.range(1).selectExpr("raise_error('out of luck')")
+    monkeypatch.setattr(evaluate, "load_test_flows", lambda *_: None)
+    monkeypatch.setattr(evaluate, "compare_on", lambda *_: failing)
+    with pytest.raises(SPARK_ERRORS, match="out of luck"):
+        evaluate.quality_gate(spark, champion, champion, folder)
 
 
 def test_a_stopped_stream_scores_each_flow_once_across_a_promotion(

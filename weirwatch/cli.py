@@ -20,7 +20,7 @@ from weirwatch.plans import drift_check, evaluate, prepare, registry, retrain, s
 from weirwatch.queries.catalogue import QUERIES
 from weirwatch.session import build_session
 from weirwatch.sources import captures, models, store
-from weirwatch.streaming import alerts, ingest, scoring, series, serve, silences
+from weirwatch.streaming import alerts, ingest, notifications, scoring, series, serve, silences
 from weirwatch.streaming.drift import buffer_recent_flows, track_drift_windows
 
 
@@ -43,6 +43,7 @@ COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
     "scan": captures.scan_captures,
     "prepare": prepare.prepare_captures,
     "train": train.train_and_select,
+    "tune-depth": train.tune_depth,
     "evaluate": evaluate.evaluate_model,
     "rebuild": stages.rebuild,
     "best-runs": train.publish_best_runs,
@@ -52,6 +53,8 @@ COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
     "promote": registry.promote_latest_runs,
     "describe": models.describe_model,
     "score-calls": score.score_calls,
+    "explain-calls": score.explain_calls,
+    "score-captures": score.score_captures,
     "score-flows": score.score_flows,
     "baseline": drift_check.store_baseline,
     "drift": drift_check.check_instances,
@@ -71,7 +74,7 @@ COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
     "stream-silences": silences.track_silences,
     "stream-alerts": alerts.track_alerts,
     "stream-latency-states": alerts.track_latency_states,
-    "stream-notifications": alerts.send_notifications,
+    "stream-notifications": notifications.send_notifications,
     "serve": serve.serve_and_retrain,
     "query": run_query,
     "show": show_table,
@@ -129,8 +132,9 @@ def _add_section(command: argparse.ArgumentParser, defaults: object, path: list[
 
 
 def _add_flag(command: argparse.ArgumentParser, name: str, kind: type, default: object) -> None:
+    count = "+" if typing.get_origin(kind) is Sequence else None
     kind, *_ = typing.get_args(kind) or [kind]
-    reading = {"type": kind, "metavar": kind.__name__.upper()}
+    reading = {"type": kind, "metavar": kind.__name__.upper(), "nargs": count}
     required = default is inspect.Parameter.empty
     command.add_argument(
         "--" + name.replace("_", "-"),

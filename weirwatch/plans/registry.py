@@ -12,7 +12,7 @@ from weirwatch.config import PromotionParams
 from weirwatch.operators import promotion
 from weirwatch.session import SPARK_ERRORS, literal_table, reason_for
 from weirwatch.sources import store, tables
-from weirwatch.sources.models import Model, ModelUnavailable, load_model
+from weirwatch.sources.models import STORED, Model, ModelUnavailable, load_model
 
 log = logging.getLogger(__name__)
 
@@ -39,10 +39,19 @@ def read_versions(spark: SparkSession, registry_dir: str) -> DataFrame:
     return store.read_table(spark, latest, VERSIONS_SCHEMA)
 
 
-def import_versions(spark: SparkSession, versions_path: str, registry_dir: str) -> DataFrame:
-    """Start a registry from an existing table of versions; a registry in use is left as it is."""
+def import_versions(
+    spark: SparkSession, versions_path: str, registry_dir: str, model_store: str | None = None
+) -> DataFrame:
+    """Start a registry from an existing table of versions; a registry in use is left as it is.
+
+    ``model_store`` is a folder whose ``run_models`` says which of its stored models each run made.
+    """
     if store.latest_version(spark, registry_dir) is None:
         versions = tables.read(spark, versions_path, "model_versions")
+        if model_store:
+            path = F.coalesce("model_path", F.concat(F.lit(f"{model_store}#{STORED}"), "location"))
+            located = versions.join(tables.load(spark, model_store, "run_models"), "run_id", "left")
+            versions = located.withColumn("model_path", path).select(*versions.columns)
         store.replace_table(versions.withColumn("is_new", F.lit(False)), registry_dir)
     return read_versions(spark, registry_dir)
 

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from weirwatch.config import Params
 from weirwatch.plans import evaluate, prepare, train
 from weirwatch.session import literal_table
-from weirwatch.sources import files, store
-from weirwatch.sources.captures import CSV_FILES, require_captures
+from weirwatch.sources import captures, files, store
 from weirwatch.sources.models import load_model
 
 log = logging.getLogger(__name__)
@@ -78,9 +77,8 @@ def rebuild(
 
 
 def prepare_stage(spark: SparkSession, raw_dir: str, workspace: Workspace, params: Params) -> str:
-    require_captures(spark, raw_dir)
     inputs = {
-        "captures": files.fingerprint(spark, f"{files.escape_glob(raw_dir)}/{CSV_FILES}"),
+        "captures": captures.fingerprint(spark, raw_dir),
         "params": dataclasses.asdict(params.prepare),
     }
 
@@ -100,7 +98,8 @@ def train_stage(spark: SparkSession, workspace: Workspace, params: Params) -> st
     }
 
     def write(draft: str) -> None:
-        train.write_session(spark, prepared, draft, workspace.tracking, params.train, experiment)
+        candidates = params.train.by_model()
+        train.write_session(spark, prepared, draft, workspace.tracking, candidates, experiment)
 
     return run_stage(spark, workspace.model, inputs, write)
 

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from weirwatch.config import PromotionParams
 from weirwatch.operators import columns, scoring
+from weirwatch.plans import registry
 from weirwatch.sources import tables
 
 N_FEATURES = 70
@@ -15,6 +18,14 @@ def deployed(data_dir: str, role: str = "champion") -> str:
     return f"{data_dir}#{role}"
 
 
+def first_experiment(spark: SparkSession, data_dir: str, registry_dir: str) -> str:
+    """Start a registry from the folder's versions and stored models; name its first experiment."""
+    versions_path = tables.table_path(data_dir, "model_versions")
+    versions = registry.import_versions(spark, versions_path, registry_dir, data_dir)
+    (name,) = versions.agg(F.min("experiment")).first()
+    return PromotionParams.experiment if name is None else name
+
+
 def flow_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Id and trimmed label of the labelled flows."""
     flows = tables.load(spark, data_dir, "flows")

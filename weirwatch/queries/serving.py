@@ -17,6 +17,7 @@ from weirwatch.sources.models import load_model
 from weirwatch.streaming.scoring import ScoringOutputs, score_call_stream, score_stream
 
 _ANSWER = ["prediction", "confidence", "threat_level"]
+EXPLAINED_CALL = ["call_id", "flow_no", *_ANSWER, "top_features"]
 
 
 def validate_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +113,26 @@ def score_calls_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The explained predictions that a stream stores for the flows of raw calls."""
     calls_path = tables.table_path(data_dir, "predict_calls")
     out_dir = scratch_folder(spark, "calls")
-    return score_call_stream(spark, calls_path, inputs.deployed(data_dir), out_dir)
+    answers = score_call_stream(spark, calls_path, inputs.deployed(data_dir), out_dir)
+    return answers.select(*EXPLAINED_CALL)
+
+
+def route_calls_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw calls as the production model answers them, with a tenth of the A/B calls rerouted."""
+    folder = scratch_folder(spark, "routing")
+    answers = score_call_stream(
+        spark,
+        tables.table_path(data_dir, "predict_calls"),
+        inputs.deployed(data_dir),
+        folder,
+        f"{folder}/registry",
+        inputs.first_experiment(spark, data_dir, f"{folder}/registry"),
+        inputs.deployed(data_dir, routing.CHALLENGER),
+        ServingParams(mode="split", share=0.1),
+    )
+    return answers.select(
+        "call_id", "flow_no", "instance", "endpoint", "served_by", "version_no", *_ANSWER
+    )
 
 
 def score_and_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:

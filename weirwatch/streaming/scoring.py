@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,12 +10,12 @@ from weirwatch.functions.histograms import CONFIDENCE
 from weirwatch.functions.numbers import vector_fault
 from weirwatch.operators import routing
 from weirwatch.operators.requests import sums
-from weirwatch.operators.scoring import TOP_FEATURES
+from weirwatch.operators.scoring import TOP_FEATURES, class_counters
 from weirwatch.plans.registry import load_serving_model
 from weirwatch.plans.score import CALL_ANSWERS_SCHEMA, answer_calls, load_challenger
 from weirwatch.session import run_together
 from weirwatch.sources import calls, tables
-from weirwatch.sources.models import Model, load_model
+from weirwatch.sources.models import Model
 from weirwatch.sources.store import AppendTable, UpsertTable
 from weirwatch.streaming import runner
 
@@ -50,9 +48,8 @@ def score_stream(
     """
     champion = load_serving_model(spark, registry_dir, model, experiment).model
     rival = load_challenger(spark, challenger, champion)
-    answers = answer_flows(distinct_flows(spark, live_path, stream), champion, rival, params)
-    outputs = ScoringOutputs(spark, out_dir, counters)
-    runner.run(answers, out_dir, stream, outputs.write)
+    job, outputs = runner.Job(spark, out_dir, stream), ScoringOutputs(spark, out_dir, counters)
+    job.run(answer_flows(distinct_flows(job, live_path), champion, rival, params), outputs.write)
     return outputs.predictions.read()
 
 
@@ -61,30 +58,41 @@ def score_call_stream(
     calls_path: str,
     model: str,
     out_dir: str,
-    method: str = "shapley",
+    registry_dir: str | None = None,
+    experiment: str = PromotionParams.experiment,
+    challenger: str | None = None,
+    params: ServingParams = ServingParams(),
     stream: StreamParams = StreamParams(),
 ) -> DataFrame:
-    """Check raw calls as they arrive and append an explained prediction for each of their flows."""
-    loaded = load_model(spark, model)
+    """Check raw calls as they arrive and append an explained prediction for each of their flows.
+
+    Each start loads the registry's production model, or ``model`` without one. A ``challenger``
+    takes part in the calls to the A/B endpoint. Counters by class and by model follow the answers.
+    """
+    serving = load_serving_model(spark, registry_dir, model, experiment)
+    rival = load_challenger(spark, challenger, serving.model)
     predictions = AppendTable(spark, f"{out_dir}/predictions", CALL_ANSWERS_SCHEMA)
-    outputs = {
-        predictions: lambda checked: answer_calls(checked, loaded, method),
-        AppendTable(spark, f"{out_dir}/accepted_flows"): calls.accepted_flows,
-        AppendTable(spark, f"{out_dir}/rejected_calls"): calls.rejected_calls,
-    }
+    accepted = AppendTable(spark, f"{out_dir}/accepted_flows")
+    rejected = AppendTable(spark, f"{out_dir}/rejected_calls")
+    counters = Counters(spark, out_dir)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        checked = calls.check_calls(batch, len(loaded.features))
-        writes = [partial(table.append, rows(checked), batch_id) for table, rows in outputs.items()]
-        run_together(spark, *writes)
+        checked = calls.check_calls(batch, len(serving.model.features))
+        answers = answer_calls(checked, serving, rival, params)
+        run_together(
+            spark,
+            lambda: counters.count(predictions.append(answers, batch_id), batch_id),
+            lambda: accepted.append(calls.accepted_flows(checked), batch_id),
+            lambda: rejected.append(calls.rejected_calls(checked), batch_id),
+        )
 
-    arriving = runner.follow(spark, calls_path, "predict_calls", stream)
-    runner.run(arriving.dropDuplicates(["call_id", "ts"]), out_dir, stream, answer)
+    job = runner.Job(spark, out_dir, stream)
+    job.run(job.follow(calls_path, "predict_calls").dropDuplicates(["call_id", "ts"]), answer)
     return predictions.read()
 
 
-def distinct_flows(spark: SparkSession, live_path: str, stream: StreamParams) -> DataFrame:
-    return runner.follow(spark, live_path, "live_flows", stream).dropDuplicates(["live_id", "ts"])
+def distinct_flows(job: runner.Job, live_path: str) -> DataFrame:
+    return job.follow(live_path, "live_flows").dropDuplicates(["live_id", "ts"])
 
 
 def answer_flows(
@@ -108,23 +116,40 @@ def answer_flows(
     )
 
 
-class ScoringOutputs:
-    """The tables of a scoring stream.
+class Counters:
+    """Each instance's running totals: ``counters`` by class, and ``model_totals`` by model.
 
-    Counters are computed from the stored predictions, so the two agree even if a stopped batch is
+    They are computed from the stored predictions, so the two agree even if a stopped batch is
     repeated with another model.
     """
 
-    def __init__(self, spark: SparkSession, out_dir: str, with_counters: bool = True):
-        self.spark, self.with_counters = spark, with_counters
-        self.predictions = AppendTable(spark, f"{out_dir}/predictions", PREDICTIONS_SCHEMA)
-        self.rejected = AppendTable(spark, f"{out_dir}/rejected_flows", REJECTED_SCHEMA)
-        per_class = ["instance", "prediction", "threat_level"]
+    def __init__(self, spark: SparkSession, out_dir: str):
+        self.spark, per_class = spark, ["instance", "prediction", "threat_level"]
         self.counters = UpsertTable(spark, f"{out_dir}/counters", per_class, COUNTERS_SCHEMA)
         self.model_totals = UpsertTable(
             spark, f"{out_dir}/model_totals", ["instance"], TOTALS_SCHEMA
         )
 
+    def count(self, predictions: DataFrame, batch_id: int) -> None:
+        added = [F.sum(F.col("confidence_buckets")[i]) for i in range(len(CONFIDENCE.columns))]
+        merges = [*sums("n_flows", "confidence_sum"), F.array(*added).alias("confidence_buckets")]
+        totals = routing.model_totals(predictions)
+        run_together(
+            self.spark,
+            lambda: runner.accumulate(self.counters, class_counters(predictions), batch_id, merges),
+            lambda: runner.accumulate(self.model_totals, totals, batch_id, sums(*totals.columns[1:])),
+        )
+
+
+class ScoringOutputs(Counters):
+    """The tables of a stream that scores flows."""
+
+    def __init__(self, spark: SparkSession, out_dir: str, with_counters: bool = True):
+        super().__init__(spark, out_dir)
+        self.with_counters = with_counters
+        self.predictions = AppendTable(spark, f"{out_dir}/predictions", PREDICTIONS_SCHEMA)
+        self.rejected = AppendTable(spark, f"{out_dir}/rejected_flows", REJECTED_SCHEMA)
+
     def write(self, answers: DataFrame, batch_id: int) -> DataFrame:
         """Store one batch of `answer_flows` and return its predictions."""
         valid = answers.where(F.isnull("reason")).drop("features", "reason")
@@ -137,24 +162,5 @@ class ScoringOutputs:
             lambda: self.rejected.append(invalid, batch_id),
         )
         if self.with_counters:
-            run_together(
-                self.spark,
-                lambda: self._count_classes(stored, batch_id),
-                lambda: self._count_models(stored, batch_id),
-            )
+            self.count(stored, batch_id)
         return stored
-
-    def _count_classes(self, predictions: DataFrame, batch_id: int) -> None:
-        buckets = CONFIDENCE.observe(F.col("confidence")).values()
-        increments = predictions.groupBy(*self.counters.key).agg(
-            F.count("*").alias("n_flows"),
-            F.sum("confidence").alias("confidence_sum"),
-            F.array(*map(F.sum, buckets)).alias("confidence_buckets"),
-        )
-        added = [F.sum(F.col("confidence_buckets")[i]) for i in range(len(buckets))]
-        merges = [*sums("n_flows", "confidence_sum"), F.array(*added).alias("confidence_buckets")]
-        runner.accumulate(self.counters, increments, batch_id, merges)
-
-    def _count_models(self, predictions: DataFrame, batch_id: int) -> None:
-        increments = routing.model_totals(predictions)
-        runner.accumulate(self.model_totals, increments, batch_id, sums(*increments.columns[1:]))
