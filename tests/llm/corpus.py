@@ -1,4 +1,4 @@
-"""Small corpora for the tests. All of their text, the deliberately spoiled kinds too, is made up."""
+"""Small corpora for the tests. All their text, the deliberately spoiled too, is made up."""
 
 from __future__ import annotations
 

@@ -36,7 +36,9 @@ def test_repeats_and_first_places_match_a_plain_grouping(skewed):
 def test_neighbours_form_one_ring_across_all_ranges(spark, n_rows):
     keys = sorted(random.Random(0).sample(range(-(2**61), 2**61), n_rows))
     rows = literal_table(spark, zip(keys), "key long").repartition(3)
-    found = groups.with_neighbours(rows, "key", ["key"]).select("key", "previous.key", "following.key")
+    found = groups.with_neighbours(rows, "key", ["key"]).select(
+        "key", "previous.key", "following.key"
+    )
     expected = [(key, keys[i - 1], keys[(i + 1) % n_rows]) for i, key in enumerate(keys)]
     assert sorted(found.collect()) == expected
 
@@ -46,5 +48,9 @@ def test_long_chains_and_hubs_find_their_smallest_node(spark):
     hub = [(1_500, leaf) for leaf in range(1_000, 2_000)]
     links = [*zip(chain, chain[1:]), *hub, (5, 5), (7, -7), (-7, 7)]
     found = connected_components(literal_table(spark, links, "node long, other long"))
-    expected = [(7, -7), *((n, 100) for n in range(101, 160)), *((n, 1_000) for n in range(1_001, 2_000))]
+    expected = [
+        (7, -7),
+        *((n, 100) for n in range(101, 160)),
+        *((n, 1_000) for n in range(1_001, 2_000)),
+    ]
     assert sorted(found.collect()) == expected

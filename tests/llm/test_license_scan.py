@@ -32,7 +32,9 @@ def test_every_wording_is_found_at_every_alignment_and_under_its_own_name_only(s
         for wording in wordings
         for shift in range(6)
     ]
-    texts = [f"{'pad ' * shift}{text.upper()} {prose(shift, shift % 2)}" for _, shift, text in cases]
+    texts = [
+        f"{'pad ' * shift}{text.upper()} {prose(shift, shift % 2)}" for _, shift, text in cases
+    ]
     for row, (name, shift, wording) in zip(scan(spark, texts), cases, strict=True):
         assert row.licenses == [name]
         assert (shift, shift + len(tokens(wording)) - 1, name, 1.0) in row.matches
@@ -46,7 +48,9 @@ def test_edited_notices_match_exactly_when_enough_shingles_remain(spark):
             edited[place] = "edited"
         texts.append(f"{prose(seed)} {' '.join(edited)} {prose(-seed)}")
     shares = [containment(MIT, text) for text in texts]
-    found = [[match.containment for match in row.matches] for row in scan(spark, texts, {"MIT": [MIT]})]
+    found = [
+        [match.containment for match in row.matches] for row in scan(spark, texts, {"MIT": [MIT]})
+    ]
     assert found == [[share] if share >= 0.8 else [] for share in shares]
     assert 50 < sum(map(len, found)) < 150
 
@@ -67,8 +71,11 @@ def test_the_bands_bound_the_miss_probability(spark, matching):
         hit = matching.least_similarity(n_shingles) ** matching.rows_per_band
         assert (1 - hit) ** matching.bands_for(n_shingles) <= matching.max_miss
     shortest = {f"L{i}": [f"a{i} b{i} c{i}"] for i in range(500)}
-    texts = [f"{prose(i, 1, 8 + i % 4)} {w} {prose(-i, 1)}" for i, (w,) in enumerate(shortest.values())]
-    assert sum(row.licenses == [f"L{row.doc_id}"] for row in scan(spark, texts, shortest, matching)) >= 498
+    texts = [
+        f"{prose(i, 1, 8 + i % 4)} {w} {prose(-i, 1)}" for i, (w,) in enumerate(shortest.values())
+    ]
+    found = scan(spark, texts, shortest, matching)
+    assert sum(row.licenses == [f"L{row.doc_id}"] for row in found) >= 498
 
 
 def test_odd_rows_are_scanned_natively_in_one_loop(spark):
@@ -79,6 +86,8 @@ def test_odd_rows_are_scanned_natively_in_one_loop(spark):
     expected = {i: [] for i, _ in ODD_ROWS} | {None: ["LicenseRef-All-Rights-Reserved"], 9: ["MIT"]}
     assert {row.doc_id: row.licenses for row in scanned.collect()} == expected
     assert is_native(plan)
-    loops = re.findall(r"(\S+) (?:Generate explode.*\[doc_id|BroadcastHashJoin \[(?:band|templ))", plan)
+    loops = re.findall(
+        r"(\S+) (?:Generate explode.*\[doc_id|BroadcastHashJoin \[(?:band|templ))", plan
+    )
     assert len(loops) == 4 and len(set(loops)) == 1 and loops[0].startswith("*")
     assert scan_licenses(docs.limit(0)).collect() == []

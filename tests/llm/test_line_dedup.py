@@ -53,7 +53,8 @@ def test_removal_matches_a_sequential_pass(spark, monkeypatch, all_hashes_collid
 
 def test_a_single_shared_line_stays(spark):
     rows = [(i, f"Same heading\n{prose(i)}\nSame ending") for i in range(30)]
-    assert sorted(remove_repeated_chunks(documents(spark, rows)).drop("removed_chunks").collect()) == rows
+    found = remove_repeated_chunks(documents(spark, rows))
+    assert sorted(found.drop("removed_chunks").collect()) == rows
 
 
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])

@@ -16,7 +16,9 @@ from weirwatch.llm.tokenizing import tokenizer_file
 
 repeatable = settings(deadline=None, derandomize=True, database=None)
 PARTS = ["the", "ing", " ", "   ", "\n", "é", "🪤", "-" * 70, "an" * 30, "7"]
-batches = st.lists(st.lists(st.sampled_from(PARTS) | st.text(max_size=4), max_size=8).map("".join), max_size=4)
+batches = st.lists(
+    st.lists(st.sampled_from(PARTS) | st.text(max_size=4), max_size=8).map("".join), max_size=4
+)
 
 
 @pytest.fixture(scope="module")
@@ -64,7 +66,9 @@ def test_dropout_follows_the_plain_agenda_and_loses_nothing(model, processor, te
     texts = [text.replace("▁", "") for text in texts]
     keys = [key + i for i in range(len(texts))]
     found = model.encode(texts, np.array(keys, np.uint64), dropout)
-    assert found.to_pylist() == [plain_encoding(processor, *pair, dropout) for pair in zip(texts, keys)]
+    assert found.to_pylist() == [
+        plain_encoding(processor, *pair, dropout) for pair in zip(texts, keys)
+    ]
     assert model.decode(found) == [processor.decode(ids) for ids in found.to_pylist()] == texts
 
 
@@ -77,7 +81,9 @@ def test_segmentations_vary_by_seed_and_id_but_not_by_layout(spark, model):
     docs = documents(spark, [(i, prose(0)) for i in range(20)])
 
     def encodings(rows, seed):
-        return [tuple(row.ids) for row in sorted(encode_documents(rows, model, seed=seed).collect())]
+        return [
+            tuple(row.ids) for row in sorted(encode_documents(rows, model, seed=seed).collect())
+        ]
 
     first = encodings(docs.coalesce(1), 1)
     assert first == encodings(docs.repartition(3), 1)

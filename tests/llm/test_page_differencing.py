@@ -28,10 +28,16 @@ def texts_of(spark, rows) -> list[str]:
     ("html", "expected"),
     [
         ("<title>t</title><script>a='</p>x'</script><style>p{}</style><!-- c -->seen", ["seen"]),
-        ("<p>a &amp; b&#33; &lt;i&gt;\n\t c&nbsp;d<p><b>un</b>closed<br>next", ["a & b! <i> c d", "unclosed", "next"]),
+        (
+            "<p>a &amp; b&#33; &lt;i&gt;\n\t c&nbsp;d<p><b>un</b>closed<br>next",
+            ["a & b! <i> c d", "unclosed", "next"],
+        ),
         ("<header>h</header><nav>n</nav>body<aside>s</aside><form>f</form><footer>f", ["body"]),
         ("<div class='cookieNotice'>c</div><div class='has-sidebar shadow'>x</div>", ["x"]),
-        ("<article><header><h1>T</h1></header><p>x<div id='comments'><p>c</div></article>y", ["T", "x"]),
+        (
+            "<article><header><h1>T</h1></header><p>x<div id='comments'><p>c</div></article>y",
+            ["T", "x"],
+        ),
         ("<main><p>x</main><aside><article><p>teaser</article></aside>", ["x"]),
         ("<form><nav>n</nav><article><p>x</p><div class='ad'>buy</div></article></form>", ["x"]),
         ("<ul><li><a href='/'>Home</a><li>Read <a href='/x'>it</a> here</ul>", ["Read it here"]),

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpus import ODD_ROWS, bag, cluttered, documents, prose, spoiled
+from tests.llm.corpus import ODD_ROWS, bag, cluttered, documents, prose, spoiled, words
 from weirwatch.llm import queries
 from weirwatch.session import literal_table
 from weirwatch.sources import tables
@@ -46,7 +46,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, corpus_dir, folder, mo
     def ids(rows):
         return bag(row[:1] for row in rows)
 
-    assert ids(ruled) - ids(JUNK) == ids(classified) == ids(CLEAN + PLANTED + ODD_ROWS[5:])
+    odd_prose = [row for row in ODD_ROWS if len(words(row[1])) >= 20]
+    assert ids(ruled) - ids(JUNK) == ids(classified) == ids(CLEAN + PLANTED + odd_prose)
     texts = {row.doc_id: row.text for row in shortened}
     assert ids(shortened) == ids(classified)
     assert texts.items() >= {*CLEAN, *PLANTED[:4], (7, "")}

@@ -59,7 +59,9 @@ def test_the_gradient_is_that_of_the_loss():
     point, direction = random.normal(0, 0.3, (2, 4 + lines.shapes.shape[1] + 16))
 
     def at(weights):
-        return quality_classifier._loss_and_gradient(LineModel.from_vector(weights, 16), lines, labels)
+        return quality_classifier._loss_and_gradient(
+            LineModel.from_vector(weights, 16), lines, labels
+        )
 
     slope = (at(point + 1e-6 * direction)[0] - at(point - 1e-6 * direction)[0]) / 2e-6
     assert at(point)[1] @ direction == pytest.approx(slope, rel=1e-5)

@@ -33,7 +33,9 @@ def plain_counts(text: str | None, window: int = 8) -> list[int]:
 def test_counts_match_brute_force(texts, window):
     texts = [text * 2 for text in texts]
     found = quality_rules._measure(np.zeros(4), window, pa.array(texts, pa.string())).to_pylist()
-    assert [[row[name] for name in COUNTS] for row in found] == [plain_counts(t, window) for t in texts]
+    assert [[row[name] for name in COUNTS] for row in found] == [
+        plain_counts(t, window) for t in texts
+    ]
 
 
 def test_the_score_is_the_mean_log_ratio_of_two_multinomials(spark):
@@ -41,9 +43,13 @@ def test_the_score_is_the_mean_log_ratio_of_two_multinomials(spark):
     corpus = documents(spark, enumerate(texts))
     ratios = quality_rules.fit_log_ratios(corpus.where("doc_id < 2"), corpus, 64, prior_count=1)
     buckets = [Words.of(pa.array([text])).ngram_buckets(64).ravel() for text in texts]
-    trusted, raw = (np.bincount(np.concatenate(part), minlength=64) for part in (buckets[:2], buckets))
+    trusted, raw = (
+        np.bincount(np.concatenate(part), minlength=64) for part in (buckets[:2], buckets)
+    )
     trusted, raw = trusted + 1, raw + raw.sum() / trusted.sum()
-    np.testing.assert_allclose(ratios, np.log(trusted / trusted.sum() / (raw / raw.sum())), atol=1e-12)
+    np.testing.assert_allclose(
+        ratios, np.log(trusted / trusted.sum() / (raw / raw.sum())), atol=1e-12
+    )
     found = sorted(quality_rules.apply_rules(corpus, ratios).collect())
     assert [row.log_ratio for row in found] == pytest.approx([ratios[b].mean() for b in buckets])
 

@@ -58,12 +58,19 @@ def test_versions_are_kept_and_never_overwritten(spark, records, folder):
         sharding.save_map(spark, folder, slot_map)
     with pytest.raises(FileExistsError):
         sharding.save_map(spark, folder, second)
-    assert (sharding.load_map(spark, folder, 1), sharding.load_map(spark, folder)) == (first, second)
+    assert (
+        sharding.load_map(spark, folder, 1),
+        sharding.load_map(spark, folder),
+    ) == (first, second)
 
 
 def test_positions_are_gapless_and_native(records):
-    numbered = sharding.with_positions(sharding.assign_shards(records, sharding.plan_shards(records, 7)))
-    counts = numbered.groupBy("shard").agg(F.count("*"), F.count_distinct("position"), F.max("position") + 1)
+    numbered = sharding.with_positions(
+        sharding.assign_shards(records, sharding.plan_shards(records, 7))
+    )
+    counts = numbered.groupBy("shard").agg(
+        F.count("*"), F.count_distinct("position"), F.max("position") + 1
+    )
     assert is_native(final_plan(counts))
     assert all(len(set(row[1:])) == 1 for row in counts.collect())
 
@@ -71,7 +78,9 @@ def test_positions_are_gapless_and_native(records):
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_odd_rows_are_all_written(spark, folder, rows):
     records = sharding.as_records(cluttered(documents(spark, rows)))
-    numbered = sharding.with_positions(sharding.assign_shards(records, sharding.plan_shards(records, 3)))
+    numbered = sharding.with_positions(
+        sharding.assign_shards(records, sharding.plan_shards(records, 3))
+    )
     sharding.write_shards(numbered, f"{folder}/shards")
     stored = spark.read.schema(numbered.schema).parquet(f"{folder}/shards")
     expected = [(i, text, len((text or "").encode()) + 16, "mine") for i, text in rows]

@@ -30,7 +30,9 @@ def components(nodes, links) -> dict:
 
 
 def close_pairs(values):
-    return [(a, b) for a, b in itertools.combinations(values, 2) if ((a ^ b) % 2**64).bit_count() <= 3]
+    return [
+        (a, b) for a, b in itertools.combinations(values, 2) if ((a ^ b) % 2**64).bit_count() <= 3
+    ]
 
 
 @pytest.mark.parametrize("radius", [0, 1, 2, 3])
@@ -47,7 +49,9 @@ def test_every_difference_within_the_radius_misses_a_mask(radius, agreed):
 @pytest.mark.parametrize("max_bucket", [40, 1024])
 def test_a_dense_cloud_is_linked_like_all_pairs_whatever_the_bucket_size(spark, max_bucket):
     draw = random.Random(0)
-    flips = [sum(1 << bit for bit in draw.sample(range(63), draw.randrange(3, 7))) for _ in range(900)]
+    flips = [
+        sum(1 << bit for bit in draw.sample(range(63), draw.randrange(3, 7))) for _ in range(900)
+    ]
     values = {-12345 ^ flip for flip in flips} | {draw.getrandbits(63) for _ in range(100)}
     table = literal_table(spark, zip([*values, *values]), "fingerprint long")
     links = simhash.link_fingerprints(table, simhash.Similarity(max_bucket=max_bucket)).collect()

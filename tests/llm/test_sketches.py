@@ -3,7 +3,16 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import ODD_ROWS, bag, cluttered, documents, final_plan, is_native, prose, words
+from tests.llm.corpus import (
+    ODD_ROWS,
+    bag,
+    cluttered,
+    documents,
+    final_plan,
+    is_native,
+    prose,
+    words,
+)
 from weirwatch.llm import sketches
 from weirwatch.session import literal_table
 

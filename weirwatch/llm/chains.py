@@ -20,7 +20,9 @@ class Posterior(NamedTuple):
     log_partition: float
 
 
-def forward_backward(log_odds: np.ndarray, transitions: np.ndarray, is_first: np.ndarray) -> Posterior:
+def forward_backward(
+    log_odds: np.ndarray, transitions: np.ndarray, is_first: np.ndarray
+) -> Posterior:
     """Exact inference for chains that begin wherever ``is_first`` is set.
 
     A labelling scores ``log_odds[i]`` for every item ``i`` labelled 1, and ``transitions[s, t]``

@@ -64,7 +64,9 @@ def with_neighbours(rows: DataFrame, key: str, shown: Sequence[str]) -> DataFram
     ranges, so the result does not depend on where the ranges were cut.
     """
     ranged = _with_ranges(rows, key)
-    ends = cut_lineage(ranged.groupBy("range").agg(F.min(key).alias("low"), F.max(key).alias("high")))
+    ends = cut_lineage(
+        ranged.groupBy("range").agg(F.min(key).alias("low"), F.max(key).alias("high"))
+    )
     n_ranges = max(ends.count(), 1)
 
     def seat(step: int) -> Column:

@@ -113,7 +113,9 @@ class _Block(NamedTuple):
 
     def unwrapped(self) -> _Block:
         context = self.context
-        return self._replace(context=context._replace(furniture=context.furniture - context.wrappers))
+        return self._replace(
+            context=context._replace(furniture=context.furniture - context.wrappers)
+        )
 
     def role(self, innermost_content: int) -> int:
         if self.context.furniture or self.context.content < innermost_content:

@@ -1,7 +1,7 @@
 """Find license notices anywhere in a text, with built-in functions only.
 
-MinHash bands of overlapping windows retrieve templates from a small broadcast index. The exact share
-of a retrieved template's shingles that the text has around the window then decides.
+MinHash bands of overlapping windows retrieve templates from a small broadcast index. The exact
+share of a retrieved template's shingles that the text has around the window then decides.
 """
 
 from __future__ import annotations
@@ -173,7 +173,8 @@ def _resolve_rivals(verified: DataFrame) -> DataFrame:
         first = F.greatest(rival["first_word"], place["first_word"])
         last = F.least(rival["last_word"], place["last_word"])
         covers = 2 * (last - first) > place["last_word"] - place["first_word"]
-        return covers & (rival["license"] != place["license"]) & (rival["support"] > place["support"])
+        is_other = rival["license"] != place["license"]
+        return covers & is_other & (rival["support"] > place["support"])
 
     standing = F.filter("places", lambda p: ~F.exists("places", lambda rival: displaces(rival, p)))
     matches = F.sort_array(F.transform(standing, lambda p: p.dropFields("n_missing", "support")))

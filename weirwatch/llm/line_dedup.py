@@ -119,7 +119,9 @@ def _hashed_chunks(text: Column, chunking: Chunking) -> Column:
     """Rows of (chunk, value): the removable chunks of a text, each with its hash."""
 
     def hashed(lines: Column) -> Column:
-        long_enough = F.filter(chunks(lines, chunking), lambda c: c["n_lines"] >= chunking.min_lines)
+        long_enough = F.filter(
+            chunks(lines, chunking), lambda c: c["n_lines"] >= chunking.min_lines
+        )
         quotes = F.transform(long_enough, lambda chunk: _quote(lines, chunk))
         return F.transform(
             F.filter(quotes, lambda quote: F.btrim(quote["value"], F.lit(" \t\n\v\f\r")) != ""),

@@ -1,7 +1,7 @@
 """Pack tokenized documents into training sequences by best-fit decreasing (Ding et al., 2024).
 
-Only a document longer than a sequence is cut, into full windows and one rest. Documents are dealt by
-hash into pools of bounded size, and each pool is packed on its own.
+Only a document longer than a sequence is cut, into full windows and one rest. Documents are dealt
+by hash into pools of bounded size, and each pool is packed on its own.
 """
 
 from __future__ import annotations
@@ -118,7 +118,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = Pack
     return dealt.groupBy("pool").applyInArrow(pack, _PIECES)
 
 
-def assemble_sequences(pieces: DataFrame, packing: Packing = Packing(), pad_id: int = 0) -> DataFrame:
+def assemble_sequences(
+    pieces: DataFrame, packing: Packing = Packing(), pad_id: int = 0
+) -> DataFrame:
     """One row for each sequence: its padded ids, and its pieces' doc_ids and lengths in order."""
     listed = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     ids = F.aggregate("pieces", F.lit(b""), lambda so_far, piece: F.concat(so_far, piece["ids"]))

@@ -21,7 +21,7 @@ class PieceModel:
     """Pieces with their scores. Two adjacent symbols can merge if together they spell a piece.
 
     ``scored`` gives the text and score of each ordinary piece by id, and ``byte_ids`` the pieces
-    that stand for the 256 bytes. The id ``none``, one beyond the last, means that there is no piece.
+    that stand for the 256 bytes. The id ``none``, one beyond the last, stands for no piece.
     """
 
     def __init__(self, n_pieces: int, scored: dict[int, tuple[str, float]], byte_ids: list[int]):
@@ -108,7 +108,12 @@ class _Agenda:
     """
 
     def __init__(
-        self, model: PieceModel, chars: np.ndarray, bounds: np.ndarray, keys: np.ndarray, dropout: float
+        self,
+        model: PieceModel,
+        chars: np.ndarray,
+        bounds: np.ndarray,
+        keys: np.ndarray,
+        dropout: float,
     ) -> None:
         self.model, self.dropout, sentinel = model, dropout, len(chars)
         self.symbols = np.append(chars.astype(np.int64), model.none)
@@ -158,7 +163,7 @@ class _Agenda:
         self.priorities[right] = self.nothing
 
     def _process_alone(self, start: int, stop: int) -> None:
-        """Work off one long run with a heap, where searching it at every step would be quadratic."""
+        """Work off one long run with a heap; searching it at every step would be quadratic."""
         model, heap = self.model, sorted(self.priorities[start:stop].tolist())
         while heap and (priority := heapq.heappop(heap)) < self.nothing:
             left = priority & _POSITION_BITS

@@ -61,7 +61,9 @@ class LineModel:
         return pa.StructArray.from_arrays([by_line, score], ["line_scores", "score"])
 
 
-def fit_line_model(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> LineModel:
+def fit_line_model(
+    docs: DataFrame, labels: DataFrame, training: Training = Training()
+) -> LineModel:
     """Fit the field by maximum likelihood to ``labels`` of (doc_id, quality), 1 good and 0 bad.
 
     Lines take their document's label. A few documents are joined into each training chain, so that

@@ -100,7 +100,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dropout_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's piece ids with a tenth of all merges dropped, and whether they decode back."""
+    """Each document's piece ids with a tenth of the merges dropped, and if they decode back."""
     model = merge_dropout.load_piece_model(tokenizer_file(PIECE_MODEL))
     lossless = merge_dropout.decode(F.col("ids"), model).eqNullSafe(F.col("text"))
     encoded = merge_dropout.encode_documents(_documents(spark, data_dir), model)
@@ -108,7 +108,7 @@ def dropout_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place among 40 shards of nearly equal bytes; ``slot`` counts within a shard."""
+    """Each document's place among 40 shards of nearly equal bytes; ``slot`` counts in a shard."""
     sized = sharding.as_records(_documents(spark, data_dir, spread=False))
     records = cut_lineage(sized.withColumn("text_crc32", F.crc32(or_empty("text"))).drop("text"))
     folder = scratch_folder(spark, "slot-maps")

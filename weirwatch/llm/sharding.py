@@ -1,8 +1,8 @@
 """Deal documents into shards of nearly equal bytes through fixed virtual slots.
 
 A hash puts every document into one of a few thousand slots, and a small versioned map gives each
-slot to a shard. Rebalancing edits that map, so only the documents of reassigned slots move. All work
-on rows uses built-in functions; only one total for each slot leaves Spark.
+slot to a shard. Rebalancing edits that map, so only the documents of reassigned slots move. All
+work on rows uses built-in functions; only one total for each slot leaves Spark.
 """
 
 from __future__ import annotations

@@ -43,7 +43,9 @@ class Similarity:
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 <= self.max_distance <= MAX_DISTANCE:
-            raise ValueError(f"need shingles of a word or more, and a distance of 0 to {MAX_DISTANCE}")
+            raise ValueError(
+                f"need shingles of a word or more, and a distance of 0 to {MAX_DISTANCE}"
+            )
         if self.max_bucket < 2**self.max_distance:
             raise ValueError("max_bucket must be at least 2 ** max_distance")
 
@@ -168,7 +170,7 @@ def _link_buckets(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 
 def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Every element's smallest fellow, after joining the sets of ``left`` and ``right`` in pairs."""
+    """Every element's smallest fellow, once the sets of ``left`` and ``right`` are joined."""
     while (apart := roots[left] != roots[right]).any():
         left, right = roots[left[apart]], roots[right[apart]]
         np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))

@@ -1,8 +1,8 @@
 """Document fingerprints as threshold-scaled sketches (FracMinHash), with built-in functions only.
 
-A sketch keeps every shingle hash in the lowest ``1 / scale`` of the hash range. Whether a shingle is
-kept does not depend on its document, so sketches grow with their texts, merge by union, and estimate
-how much of a short text lies in a long one.
+A sketch keeps every shingle hash in the lowest ``1 / scale`` of the hash range. Whether a shingle
+is kept does not depend on its document, so sketches grow with their texts, merge by union, and
+estimate how much of a short text lies in a long one.
 """
 
 from __future__ import annotations

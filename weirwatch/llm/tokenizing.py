@@ -1,4 +1,4 @@
-"""Token ids for a batch of texts from a ``tokenizers`` definition, each distinct word encoded once."""
+"""Token ids of many texts by a ``tokenizers`` definition, with each distinct word encoded once."""
 
 from __future__ import annotations
 
@@ -71,7 +71,9 @@ class Encoder:
         coded = pa.chunked_array(coded).unify_dictionaries().chunks
         entries = self._encode_vocabulary(coded[0].dictionary)
         return pa.concat_arrays(
-            _concatenate(entries.take(words.indices), n_words) for words, n_words in zip(coded, counts)
+            _concatenate(
+                entries.take(words.indices), n_words
+            ) for words, n_words in zip(coded, counts)
         )
 
     def _encode_vocabulary(self, vocabulary: pa.Array) -> pa.LargeListArray:
@@ -88,7 +90,9 @@ class Encoder:
 
     def _encode_stems(self, stems: pa.Array) -> pa.LargeListArray:
         tokenize = self._tokenizer.model.tokenize
-        return pa.array([[token.id for token in tokenize(stem)] for stem in stems.to_pylist()], _IDS)
+        return pa.array(
+            [[token.id for token in tokenize(stem)] for stem in stems.to_pylist()], _IDS
+        )
 
 
 def _in_blocks(convert: Callable[[pa.Array], pa.Array], strings: pa.Array) -> pa.Array:
