@@ -82,14 +82,16 @@ def boosted_tree(
             for feature, cuts in enumerate(thresholds)
             for cut, left in ((cut, vectors[:, feature] < cut) for cut in cuts)
             if node.bit_length() <= params.max_depth
-            and min(weight[rows & left].sum(), weight[rows & ~left].sum()) >= params.min_child_hessian
+            and all(weight[rows & side].sum() >= params.min_child_hessian for side in (left, ~left))
         ]
         if not options or min(options)[0] >= -1e-6:
             break
         _, node, feature, cut = min(options)
         rows, left, splits[node] = leaves.pop(node), vectors[:, feature] < cut, (feature, cut)
         leaves |= {2 * node: rows & left, 2 * node + 1: rows & ~left}
-    steps = (rows * slope[rows].sum() / (weight[rows].sum() + params.l2) for rows in leaves.values())
+    steps = (
+        rows * slope[rows].sum() / (weight[rows].sum() + params.l2) for rows in leaves.values()
+    )
     return splits, -params.learning_rate * sum(steps)
 
 

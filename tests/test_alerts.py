@@ -89,7 +89,9 @@ def test_notifications_wait_group_mute_repeat_and_resolve(spark, folder, cuts):
 def notify(spark, folder, requests=(), scraped=(), **options) -> list[tuple]:
     for name, rows in (("request_log", requests), ("scrapes", scraped)):
         deliver(table(spark, name, rows), f"{folder}/{name}")
-    sent = send_notifications(spark, f"{folder}/request_log", f"{folder}/scrapes", folder, **options)
+    sent = send_notifications(
+        spark, f"{folder}/request_log", f"{folder}/scrapes", folder, **options
+    )
     return rows_of(sent.select("sent_at", "alert_name", "reason", "n_new", "n_resolved"))
 
 
@@ -98,7 +100,10 @@ def test_a_row_from_the_future_or_a_lagging_source_loses_no_alert(spark, folder)
     outage = [(at(150), alerts.DOWN, "firing", 1, 0), (at(1_650), alerts.DOWN, "resolved", 0, 1)]
     assert notify(spark, folder, scraped=readings("a", range(60, 1_500))) == outage
     lagging = calls("b", range(1, 60), status=500) + calls("b", range(900, 901), status=200)
-    errors = [(at(180), alerts.ERROR_RATE, "firing", 1, 0), (at(480), alerts.ERROR_RATE, "resolved", 0, 1)]
+    errors = [
+        (at(180), alerts.ERROR_RATE, "firing", 1, 0),
+        (at(480), alerts.ERROR_RATE, "resolved", 0, 1),
+    ]
     assert notify(spark, folder, lagging) == sorted(outage + errors)
 
 
@@ -118,7 +123,8 @@ def test_every_unmuted_alert_of_the_standard_tables_is_announced_and_resolved(sp
         FROM ({monitoring_sql.ALERT_RULES_STREAM}) AS episode
         WHERE epoch(resolved_at - fired_at) / 30 > (
             SELECT count(*) FROM ({monitoring_sql.ALERT_INHIBITION}) AS seen
-            WHERE muted AND seen.instance = episode.instance AND seen.alert_name = episode.alert_name
+            WHERE muted AND seen.instance = episode.instance
+                AND seen.alert_name = episode.alert_name
                 AND tick >= fired_at AND tick < resolved_at)
         GROUP BY ALL ORDER BY ALL"""
     sent = monitoring.alert_notifications_stream(spark, data_dir)

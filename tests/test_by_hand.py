@@ -19,7 +19,9 @@ from weirwatch.session import literal_table
 
 
 def rows_of(df, *columns) -> list[tuple]:
-    return [tuple(row.values()) for row in df.select(*columns).orderBy(*columns).toArrow().to_pylist()]
+    return [
+        tuple(row.values()) for row in df.select(*columns).orderBy(*columns).toArrow().to_pylist()
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -57,7 +59,9 @@ def test_a_request_is_late_only_after_the_grace(log):
 
 
 def test_dashboard(spark, log):
-    gauges = [{"instance": "a", "ts": at(s), "drift_detected": flag} for s, flag in ((5, 0), (70, 1))]
+    gauges = [
+        {"instance": "a", "ts": at(s), "drift_detected": flag} for s, flag in ((5, 0), (70, 1))
+    ]
     found = requests.dashboard(log, table(spark, "scrapes", gauges)).orderBy("tick").collect()
     assert len(found) == 10
     assert found[0][2:] == pytest.approx((3 / 60, 4 / 300, 0.1, 0.235, "OK"))
@@ -90,7 +94,9 @@ def test_scraped_latency_allows_for_a_restart(spark):
 
 def test_a_silence_lasts_more_than_a_minute(spark):
     answers = {0: 1, 60: 1, 90: 0, 121: 1, 150: 0, 200: 0}
-    readings = table(spark, "scrapes", [{"instance": "a", "ts": at(s), "up": up} for s, up in answers.items()])
+    readings = table(
+        spark, "scrapes", [{"instance": "a", "ts": at(s), "up": up} for s, up in answers.items()]
+    )
     start, now = (int(at(s).timestamp()) * 10**6 for s in (0, 200))
     spans = scrapes.merge_spans(scrapes.signs_of_life(readings))
     failed = readings.where("up = 0").select("instance", "ts")
@@ -102,8 +108,14 @@ def test_a_silence_lasts_more_than_a_minute(spark):
 
 
 def test_alert_groups(spark):
-    firing = [(alerts.DOWN, at(90), at(60)), (alerts.DOWN, at(90), at(90)), (alerts.SLOW, at(90), at(30))]
-    found = alerts.groups(literal_table(spark, firing, "alert_name string, tick timestamp, fired_at timestamp"))
+    firing = [
+        (alerts.DOWN, at(90), at(60)),
+        (alerts.DOWN, at(90), at(90)),
+        (alerts.SLOW, at(90), at(30)),
+    ]
+    found = alerts.groups(
+        literal_table(spark, firing, "alert_name string, tick timestamp, fired_at timestamp")
+    )
     assert rows_of(found, "severity", "n_instances", "oldest_fired_at") == [
         ("critical", 2, at(60)),
         ("warning", 1, at(30)),
@@ -112,15 +124,22 @@ def test_alert_groups(spark):
 
 def test_agreement_leaves_out_failed_answers(spark):
     pairs = [("x", "x")] * 3 + [("x", "y"), ("x", None), (None, "y")]
-    found = routing.agreement_matrix(literal_table(spark, pairs, "champion_label string, challenger_label string"))
+    found = routing.agreement_matrix(
+        literal_table(spark, pairs, "champion_label string, challenger_label string")
+    )
     assert sorted(found.collect()) == [("x", "x", 3, 0.75, True), ("x", "y", 1, 0.25, False)]
 
 
 def test_models_are_compared_on_shared_samples(spark):
     answers = [("m", 1, "x"), ("m", 2, "x"), ("m", 3, "y"), ("n", 1, "x"), ("n", 2, "y")]
-    outcomes = literal_table(spark, answers, "model_name string, sample_id long, predicted_class string")
+    outcomes = literal_table(
+        spark, answers, "model_name string, sample_id long, predicted_class string"
+    )
     found = metrics.pairwise_comparison(outcomes.withColumn("true_class", F.lit("x")))
-    assert sorted(found.collect()) == [("m", "n", 2, 1, 0.5, 1, True), ("n", "m", 2, 0.5, 1, 1, False)]
+    assert sorted(found.collect()) == [
+        ("m", "n", 2, 1, 0.5, 1, True),
+        ("n", "m", 2, 0.5, 1, 1, False),
+    ]
 
 
 def test_the_best_run_is_finished_and_the_earliest_of_equals(spark):
@@ -135,7 +154,9 @@ def test_the_best_run_is_finished_and_the_earliest_of_equals(spark):
 
 def test_codes_are_decoded_or_flagged(spark):
     given = [(1, [0.12346, 0.87654]), (None, None), (2, [0.5, 0.5]), (0, [NAN, 0.5])]
-    rows = [{"sample_id": i, "pred_idx": code, "probabilities": p} for i, (code, p) in enumerate(given)]
+    rows = [
+        {"sample_id": i, "pred_idx": code, "probabilities": p} for i, (code, p) in enumerate(given)
+    ]
     found = scoring.decode(table(spark, "holdout_scores", rows), {"calm": "LOW", "flood": "HIGH"})
     assert rows_of(found, "sample_id", "status", "prediction", "threat_level", "confidence") == [
         (0, "ok", "flood", "HIGH", 0.8765),
@@ -146,7 +167,12 @@ def test_codes_are_decoded_or_flagged(spark):
 
 
 def test_profile_and_catalogue(spark):
-    rows = [(1, "p", 1.0, "DDoS "), (2, "p", INF, "DDoS"), (3, "q", None, " "), (4, "q", 2.0, "novel")]
+    rows = [
+        (1, "p", 1.0, "DDoS "),
+        (2, "p", INF, "DDoS"),
+        (3, "q", None, " "),
+        (4, "q", 2.0, "novel"),
+    ]
     flows = literal_table(spark, rows, "flow_id bigint, capture string, x double, label string")
     assert sorted(profiling.capture_profile(flows).collect()) == [
         (False, "p", 2, 2, 1, 1, 1),
@@ -154,4 +180,8 @@ def test_profile_and_catalogue(spark):
         (True, "", 4, 3, 2, 2, 1),
     ]
     catalogue = labels.dictionary(spark, {"BENIGN": 5, "Heartbleed": 2, "novel": 1})
-    assert rows_of(catalogue, "class_idx", "threat_level") == [(0, "LOW"), (1, "CRITICAL"), (2, "HIGH")]
+    assert rows_of(catalogue, "class_idx", "threat_level") == [
+        (0, "LOW"),
+        (1, "CRITICAL"),
+        (2, "HIGH"),
+    ]

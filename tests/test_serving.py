@@ -166,7 +166,9 @@ def test_a_challenger_whose_root_points_to_itself_does_no_harm(spark, folder, ch
         load_model(spark, folder)
 
     model = load_model(spark, champion)
-    endless = replace(model, trees=replace(model.trees, children=np.ones_like(model.trees.children)))
+    endless = replace(
+        model, trees=replace(model.trees, children=np.ones_like(model.trees.children))
+    )
     (answer,) = routing.route(live_flows(spark, [[1.0, 0.0]]), model, endless).collect()
     assert (answer.prediction, answer.shadow_prediction) == ("calm", None)
 
@@ -180,7 +182,11 @@ def ab_calls(spark, ids: range):
     """Even ids go to the A/B endpoint."""
     shared = {"ts": at(0), "instance": "a", "body": '{"features": [1, 0]}'}
     endpoints = [calls.AB_ENDPOINT, "/predict"]
-    return table(spark, "predict_calls", [{"call_id": i, "endpoint": endpoints[i % 2], **shared} for i in ids])
+    return table(
+        spark,
+        "predict_calls",
+        [{"call_id": i, "endpoint": endpoints[i % 2], **shared} for i in ids],
+    )
 
 
 def test_a_promotion_reaches_raw_calls_and_counters_agree_across_a_stop(
@@ -218,7 +224,8 @@ def test_only_ab_calls_are_split(spark, folder, champion, challenger):
 
 def test_the_standard_calls_are_served_by_the_stored_production_model(spark, data_dir):
     sql = """SELECT version_no, location FROM model_versions JOIN run_models USING (run_id)
-        WHERE alias_name = 'production' AND experiment = (SELECT min(experiment) FROM model_versions)
+        WHERE alias_name = 'production'
+            AND experiment = (SELECT min(experiment) FROM model_versions)
         ORDER BY version_no DESC"""
     production = run_sql(sql, data_dir).to_pylist()[0]
     served = {
@@ -228,7 +235,8 @@ def test_the_standard_calls_are_served_by_the_stored_production_model(spark, dat
     models = {server: load_model(spark, location) for server, location in served.items()}
     checked = calls.check_calls(tables.load(spark, data_dir, "predict_calls"), inputs.N_FEATURES)
     flows = calls.accepted_flows(checked).select("call_id", "flow_no", "features")
-    for row in flows.join(serving.route_calls_stream(spark, data_dir), ["call_id", "flow_no"], "full").collect():
+    answers = serving.route_calls_stream(spark, data_dir)
+    for row in flows.join(answers, ["call_id", "flow_no"], "full").collect():
         model = models[row.served_by, row.version_no]
         margins = model.trees.scores(model.standardise(np.array([row.features])))
         assert row.prediction == model.classes[margins.argmax()]
@@ -236,12 +244,16 @@ def test_the_standard_calls_are_served_by_the_stored_production_model(spark, dat
 
 def test_a_restart_reroutes_no_flow(spark, folder, champion, challenger):
     flows, split = live_flows(spark, [[1.0, 0.0]] * 300), ServingParams("split")
-    start = partial(score_stream, spark, f"{folder}/live", folder, champion, challenger=challenger, params=split)
+    start = partial(
+        score_stream, spark, f"{folder}/live", folder, champion, challenger=challenger, params=split
+    )
     deliver(flows.where("live_id >= 100"), f"{folder}/live")
     with stopped_before("/predictions/"):
         start()
     deliver(flows, f"{folder}/live")
-    expected = routing.route(flows, load_model(spark, champion), load_model(spark, challenger), split)
+    expected = routing.route(
+        flows, load_model(spark, champion), load_model(spark, challenger), split
+    )
     routes = [sorted(rows.select("live_id", "served_by").collect()) for rows in (start(), expected)]
     assert routes[0] == routes[1]
 

@@ -78,8 +78,16 @@ def test_late_requests_are_counted_and_kept(spark, folder, replay):
 @pytest.mark.parametrize(
     ("job", "output", "sql"),
     [
-        (series.track_prediction_totals, "prediction_totals", monitoring_sql.PREDICTION_COUNTERS_STREAM),
-        (series.track_prediction_rates, "prediction_rates", monitoring_sql.PREDICTION_CLASS_RATE_STREAM),
+        (
+            series.track_prediction_totals,
+            "prediction_totals",
+            monitoring_sql.PREDICTION_COUNTERS_STREAM,
+        ),
+        (
+            series.track_prediction_rates,
+            "prediction_rates",
+            monitoring_sql.PREDICTION_CLASS_RATE_STREAM,
+        ),
     ],
     ids=["totals", "rates"],
 )
@@ -111,7 +119,8 @@ def test_hourly_latency_keeps_its_rank_error(spark, data_dir, restart):
         GROUP BY ALL ORDER BY ALL"""
     found = sorted(monitoring.latency_quantiles_approx_stream(spark, data_dir).collect())
     found += sorted(restart(series.track_hourly_latency, LOG, "hourly_latency").collect())
-    for row, latencies in zip(found, [*run_sql(sql, data_dir)["latencies"].to_numpy()] * 2, strict=True):
+    expected = list(run_sql(sql, data_dir)["latencies"].to_numpy())
+    for row, latencies in zip(found, expected * 2, strict=True):
         assert row.n_requests == len(latencies)
         for q, value in ((0.5, row.p50_s), (0.95, row.p95_s)):
             assert np.mean(latencies <= value) >= q - 0.005
@@ -164,7 +173,8 @@ def test_forty_batches_read_no_more_at_the_end_than_at_the_start(spark, folder,
         return rows
 
     monkeypatch.setattr(store.UpsertTable, "_scan", counting_scan)
-    paths, one_by_one = [tables.table_path(folder, name) for name in BOTH], StreamParams(max_files=1)
+    paths = [tables.table_path(folder, name) for name in BOTH]
+    one_by_one = StreamParams(max_files=1)
     fired, silent = run_together(
         session,
         lambda: alerts.track_alerts(session, *paths, f"{folder}/alerts", stream=one_by_one),

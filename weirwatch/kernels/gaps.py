@@ -26,7 +26,8 @@ def chi_square_term(baseline, current, n_baseline, n_current):
 
 def compare_range(runs: pa.Table, keys: Sequence[str]) -> pa.Table:
     """`compare_groups` for a range that holds the runs of both sides."""
-    return compare_groups(_side(runs, "baseline"), runs.filter(pc.invert(runs["is_baseline"])), keys)
+    current = runs.filter(pc.invert(runs["is_baseline"]))
+    return compare_groups(_side(runs, "baseline"), current, keys)
 
 
 def compare_groups(baseline: Side, current: pa.Table, keys: Sequence[str]) -> pa.Table:

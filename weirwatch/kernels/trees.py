@@ -94,7 +94,7 @@ class Trees:
         return self.roots[self.root_class == class_idx], self._expected[:, 0]
 
     def split_levels(self) -> list[np.ndarray]:
-        """The splitting nodes at each depth; there are as many levels as splits on the longest path."""
+        """The splitting nodes at each depth, down to the last split of the longest path."""
         levels, nodes = [], self.roots
         while len(nodes := nodes[self.feature[nodes] >= 0]):
             levels.append(nodes)

@@ -34,7 +34,9 @@ def index_runs(runs: DataFrame, width: int) -> DataFrame:
     """Rows of `INDEX_SCHEMA` for the sorted runs of ``width`` features, at least one for each."""
     ranges, schema = Ranges.of(runs), to_arrow_schema(StructType.fromDDL(INDEX_SCHEMA))
     blanks = [(feature, 0, [], [], 0) for feature in range(width)]
-    filled = ranges.runs.union(literal_table(runs.sparkSession, blanks, f"{RUNS_SCHEMA}, range_no int"))
+    filled = ranges.runs.union(
+        literal_table(runs.sparkSession, blanks, f"{RUNS_SCHEMA}, range_no int")
+    )
 
     def merge(group: pa.Table) -> pa.Table:
         values, reached = kernel.merge(group)
@@ -70,7 +72,9 @@ class BaselineIndex:
                 highest[ranges.range_no] = ranges.highest
                 self._edges[feature] = np.maximum.accumulate(highest[:-1])
 
-    def compare(self, current_runs: DataFrame, keys: Sequence[str], schema: StructType) -> DataFrame:
+    def compare(
+        self, current_runs: DataFrame, keys: Sequence[str], schema: StructType
+    ) -> DataFrame:
         """`weirwatch.kernels.gaps.compare_groups` for every range that has current values."""
         # Times among the keys arrive in the session's zone, but must be handed back in UTC.
         group, arrow_schema = [*keys, "feature_idx"], to_arrow_schema(schema)
@@ -90,7 +94,9 @@ class BaselineIndex:
         load = F.sum(F.array_size("values") + _ENTRIES_PER_RUN)
         loads = pieces.groupBy(*RANGE).agg(load).collect()
         shares = [(*place, math.ceil(entries / capacity)) for *place, entries in loads]
-        copies = literal_table(runs.sparkSession, shares, "feature_idx int, range_no int, copies int")
+        copies = literal_table(
+            runs.sparkSession, shares, "feature_idx int, range_no int, copies int"
+        )
         placed = Ranges(pieces, capacity, bool(edges)).with_offsets(keys, current=F.col("n")).runs
         bundles = (
             placed.join(F.broadcast(copies), RANGE)

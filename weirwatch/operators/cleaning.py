@@ -66,8 +66,10 @@ def drop_decisions(profiled: DataFrame, null_threshold: float = 0.5) -> DataFram
 def approximate_quantiles(
     vectors: DataFrame, shares: Sequence[float], rank_error: float
 ) -> DataFrame:
-    """``n_values`` and ``quantiles`` of every feature with values, from one mergeable sketch each."""
-    quantiles = F.percentile_approx("value", vector_of(map(sql_double, shares)), round(1 / rank_error))
+    """``n_values`` and ``quantiles`` of every feature with values, from mergeable sketches."""
+    quantiles = F.percentile_approx(
+        "value", vector_of(map(sql_double, shares)), round(1 / rank_error)
+    )
     return (
         vectors.select(F.posexplode("features").alias("feature_idx", "value"))
         .where(is_finite(F.col("value")))

@@ -43,7 +43,9 @@ def grid_distances(baseline: DataFrame, live: DataFrame, width: int) -> DataFram
         """A part's flows up to each cell, less the baseline's share of them. Parts add up."""
         _, distinct = np.unique(part["live_id"].to_numpy(), return_index=True)
         cells = np.frombuffer(b"".join(part["cells"].take(distinct).to_pylist()), np.uint8)
-        counts = np.stack([np.bincount(line, minlength=_CELLS) for line in cells.reshape(-1, width).T])
+        counts = np.stack(
+            [np.bincount(line, minlength=_CELLS) for line in cells.reshape(-1, width).T]
+        )
         surplus = counts.cumsum(axis=1) - len(distinct) * shares
         if not part["parts"][0].is_valid:
             surplus = np.abs(surplus).max(axis=1, keepdims=True)

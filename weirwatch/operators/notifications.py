@@ -1,9 +1,9 @@
 """Grouped notifications: one message per alert name, not one per instance and tick.
 
-Alerts wait in a queue until they have been announced and then reported as resolved. A group is first
-flushed a short wait after one of its alerts fires, and then at every update interval while any is
-firing. A flush reports all that fired or resolved since the last one, however briefly or however
-late it became known, or sends a reminder when nothing changed for a long time.
+Alerts wait in a queue until they have been announced and then reported as resolved. A group is
+first flushed a short wait after one of its alerts fires, and then at every update interval while
+any is firing. A flush reports all that fired or resolved since the last one, however briefly or
+however late it became known, or sends a reminder when nothing changed for a long time.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ from weirwatch.operators.alerts import ALERT, inhibit, severity
 
 EPISODE = [*ALERT, "fired_at"]
 # Times are in epoch seconds. ``start_s`` turns null once the alert has been announced.
-QUEUE_SCHEMA = "instance string, alert_name string, fired_at timestamp, start_s bigint, end_s bigint"
+QUEUE_SCHEMA = """instance string, alert_name string, fired_at timestamp, start_s bigint,
+    end_s bigint"""
 # A group's last flush, and when it last sent anything.
 GROUPS_SCHEMA = "alert_name string, flush_no bigint, due_s bigint, sent_s bigint"
 _FLUSHES = f"""{GROUPS_SCHEMA}, reason string, n_firing bigint, n_new bigint, n_resolved bigint,
@@ -44,7 +45,9 @@ def episodes(firing_ticks: DataFrame) -> DataFrame:
     )
 
 
-def revise_queue(queue: DataFrame, before: DataFrame, after: DataFrame, groups: DataFrame) -> DataFrame:
+def revise_queue(
+    queue: DataFrame, before: DataFrame, after: DataFrame, groups: DataFrame
+) -> DataFrame:
     """The queue once the `episodes` of some ticks have changed from ``before`` to ``after``.
 
     A withdrawn alert leaves quietly if nobody has heard of it, and else resolves at once. One that
@@ -108,7 +111,9 @@ def flushed_alerts(queue: DataFrame, flushes: DataFrame) -> DataFrame:
     return _events(queue).join(covered, ["alert_name", "time_s"]).drop("time_s")
 
 
-def after_flushes(queue: DataFrame, groups: DataFrame, flushes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def after_flushes(queue: DataFrame, groups: DataFrame, flushes: DataFrame) -> tuple[
+    DataFrame, DataFrame
+]:
     """The queue and the groups' state that the flushes leave."""
 
     def latest(rows: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 The stream keeps the sums behind every tick. The ticks that breach a rule, a small share of all,
 are mirrored in a table with the start of their run, and alerts are derived anew from a batch's
-oldest tick on. So a late row can extend, split, join or withdraw an alert, a restart loses none, and
-a batch costs no more for the history behind it.
+oldest tick on. So a late row can extend, split, join or withdraw an alert, a restart loses none,
+and a batch costs no more for the history behind it.
 
 A row is seen by the ticks of the next five minutes, so an alert's end is always known in advance:
 it resolves at ``resolved_at`` unless later rows move that, also if its instance falls silent.

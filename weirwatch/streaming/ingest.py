@@ -44,7 +44,9 @@ def ingest_captures(
     notes_dir, max_files = f"{out_dir}/hidden_files", stream.max_files or FILES_PER_BATCH
     note_hidden = partial(_note_hidden_files, spark, raw_dir, notes_dir)
     note_hidden()
-    noted = spark.readStream.option("maxFilesPerTrigger", max_files).json(notes_dir, "file_name string")
+    noted = spark.readStream.option("maxFilesPerTrigger", max_files).json(
+        notes_dir, "file_name string"
+    )
     arriving = follow_names(spark, raw_dir, max_files).union(noted)
     runner.Job(spark, out_dir, stream).run(arriving, load, note_hidden)
     return _account(headers.read(), flows.read(), rejected.read())

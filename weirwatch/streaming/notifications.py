@@ -18,7 +18,8 @@ from weirwatch.streaming.alerts import BreachRuns, follow_evaluations
 
 NOTIFICATIONS_SCHEMA = """alert_name string, severity string, sent_at timestamp, reason string,
     n_firing bigint, n_new bigint, n_resolved bigint, flush_no bigint"""
-FLUSHED_SCHEMA = "alert_name string, flush_no bigint, instance string, fired_at timestamp, event string"
+FLUSHED_SCHEMA = """alert_name string, flush_no bigint, instance string, fired_at timestamp,
+    event string"""
 
 
 def send_notifications(
@@ -77,7 +78,7 @@ class _Log:
         return store.last_batch(self.spark, self.sent.folder) or 0
 
     def step(self, number: int, now_s: Mapping[str, float], *revision: DataFrame) -> None:
-        """Take in the episodes before and after a ``revision``, if any, and hold the due flushes."""
+        """Take in the episodes before and after a ``revision``, if any, and flush what is due."""
         queue, groups = self.queue.read(number), self.groups.read(number)
         if revision:
             queue = cut_lineage(notifications.revise_queue(queue, *revision, groups))
@@ -93,7 +94,7 @@ class _Log:
 
 
 def _times(changed: DataFrame, delay_s: int) -> dict[str, int]:
-    """For each alert, how far a batch takes its source: the median of the instances' newest rows."""
+    """How far a batch takes each alert's source: the median of the instances' newest rows."""
     sources = set(alerts.WATCHED.values())
     newest = changed.groupBy("instance").agg(*[F.max(F.unix_seconds(s)).alias(s) for s in sources])
     median = newest.agg(*[F.percentile_approx(s, 0.5).alias(s) for s in sources]).first()

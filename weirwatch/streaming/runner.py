@@ -49,7 +49,10 @@ class Job:
         """
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
-            rows = self._set_late_rows_aside(batch, batch_id) if self._watermarked else cut_lineage(batch)
+            if self._watermarked:
+                rows = self._set_late_rows_aside(batch, batch_id)
+            else:
+                rows = cut_lineage(batch)
             with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
                 handle(rows, batch_id)
 
@@ -83,7 +86,9 @@ class Job:
         """Spark judges a batch's rows by the watermark that it logged with the batch before."""
         watermark_ms = 0
         if batch_id:
-            logged = files.read_text(self.spark, f"{self.out_dir}/checkpoint/offsets/{batch_id - 1}")
+            logged = files.read_text(
+                self.spark, f"{self.out_dir}/checkpoint/offsets/{batch_id - 1}"
+            )
             watermark_ms = json.loads(logged.splitlines()[1])["batchWatermarkMs"]
         watermark, is_result = F.timestamp_millis(F.lit(watermark_ms)), F.isnotnull("result")
         is_late = {table: F.col(table)["ts"] <= watermark for table in self._watermarked}

@@ -137,7 +137,9 @@ class Counters:
         run_together(
             self.spark,
             lambda: runner.accumulate(self.counters, class_counters(predictions), batch_id, merges),
-            lambda: runner.accumulate(self.model_totals, totals, batch_id, sums(*totals.columns[1:])),
+            lambda: runner.accumulate(
+                self.model_totals, totals, batch_id, sums(*totals.columns[1:])
+            ),
         )
 
 

@@ -33,7 +33,9 @@ def track_silences(
     ends after the batch's oldest scrape.
     """
     spans = UpsertTable(spark, f"{out_dir}/spans", _GAP, SPANS_SCHEMA, "back_at")
-    failed = UpsertTable(spark, f"{out_dir}/failed_scrapes", ["instance", "ts"], FAILED_SCHEMA, "ts")
+    failed = UpsertTable(
+        spark, f"{out_dir}/failed_scrapes", ["instance", "ts"], FAILED_SCHEMA, "ts"
+    )
     silences = UpsertTable(spark, f"{out_dir}/silences", _GAP, SILENCES_SCHEMA, "back_at")
 
     def update(batch: DataFrame, batch_id: int) -> None:
