@@ -29,7 +29,7 @@ def plain_counts(text: str | None, window: int = 8) -> list[int]:
 
 
 @settings(deadline=None, derandomize=True, database=None)
-@given(st.lists(st.text("aé# \n\r ", max_size=60), max_size=5), st.sampled_from([1, 3, 8]))
+@given(st.lists(st.text("aé# \n\r\u00a0", max_size=60), max_size=5), st.sampled_from([1, 3, 8]))
 def test_counts_match_brute_force(texts, window):
     texts = [text * 2 for text in texts]
     found = quality_rules._measure(np.zeros(4), window, pa.array(texts, pa.string())).to_pylist()
@@ -64,6 +64,15 @@ def test_unseen_prose_stays_and_junk_goes_in_any_layout(spark):
     assert (judged.kept == (judged.doc_id < 900)).all()
 
 
+def test_good_text_stays_however_often_it_is_copied(spark):
+    near = [" ".join([*words(prose(-2, 9)), *words(prose(i, 1, 9))]) for i in range(2_000, 2_600)]
+    texts = [*map(prose, range(900)), *map(spoiled, range(300)), *[prose(5_000)] * 600, *near]
+    corpus = documents(spark, enumerate(texts))
+    ratios = quality_rules.fit_log_ratios(corpus.where("doc_id BETWEEN 10 AND 500"), corpus)
+    judged = quality_rules.apply_rules(corpus, ratios).toPandas()
+    assert (judged.kept != judged.doc_id.between(900, 1_199)).all()
+
+
 def test_the_basic_rules_hold_at_their_limits(spark):
     distinct, run = [f"w{i}" for i in range(42)], list("abcdefghi")
     texts = [distinct[:19], distinct[:20], run + distinct + run, run + distinct[:41] + run]

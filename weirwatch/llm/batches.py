@@ -78,16 +78,27 @@ class Words:
         return self.owners << 32 | self.codes
 
     def ngram_buckets(self, n_buckets: int) -> np.ndarray:
-        """Row ``k`` has the hash bucket of the ``k + 1`` words that end with each word.
-
-        An n-gram that would begin before its text has a start mark in place of those words.
-        """
+        """Row ``k`` has the hash bucket of the ``k + 1`` words that end with each word."""
+        hashes = np.stack(self._ngram_hashes(NGRAM_ORDERS))
+        return ((hashes >> 32) * n_buckets >> 32).astype(np.int32)
+
+    def min_hashes(self, shingle_words: int, count: int) -> np.ndarray:
+        """``count`` rows with a MinHash value for each text; zero for a text without words."""
+        shingles, worded = self._ngram_hashes(shingle_words)[-1], self.counts > 0
+        found = np.zeros((count, len(self.counts)), np.uint64)
+        for seed, row in enumerate(found):
+            row[worded] = np.minimum.reduceat(scramble(shingles + seed), self._first_words())
+        return found
+
+    def _first_words(self) -> np.ndarray:
+        return offsets(self.counts)[:-1][self.counts > 0]
+
+    def _ngram_hashes(self, orders: int) -> list[np.ndarray]:
+        """An n-gram that would begin before its text has a start mark in place of those words."""
         entries = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, entries), np.uint64)[self.codes]
-        first_words = offsets(self.counts)[:-1][self.counts > 0]
-        grams = [hashes]
-        while len(grams) < NGRAM_ORDERS:
+        grams = [np.fromiter(map(xxhash.xxh64_intdigest, entries), np.uint64)[self.codes]]
+        while len(grams) < orders:
             earlier = np.roll(grams[-1], 1)
-            earlier[first_words] = 0
-            grams.append(scramble(earlier * 3 + hashes))
-        return ((np.stack(grams) >> 32) * n_buckets >> 32).astype(np.int32)
+            earlier[self._first_words()] = 0
+            grams.append(scramble(earlier * 3 + grams[0]))
+        return grams

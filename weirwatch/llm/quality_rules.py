@@ -2,11 +2,14 @@
 
 Two multinomials over hashed words and word pairs describe the trusted texts and the whole corpus
 (Xie et al., 2023). A document's score is the mean log-likelihood ratio of its n-grams.
+
+A much-copied text would make its own n-grams typical of the raw corpus and so be rejected, however
+good it is. Documents are therefore weighted so that copies and near copies together count as few.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,11 +20,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirwatch.llm.batches import NGRAM_ORDERS, Words, by_slice, slices
+from weirwatch.llm.batches import NGRAM_ORDERS, Words, by_slice, scramble, slices
 from weirwatch.llm.columns import or_empty, with_fields
 from weirwatch.session import run_together
 
 _SYMBOLS = b"#*$%&|<>"
+_SHINGLE_WORDS, _MIN_HASHES, _CELLS = 5, 3, 2**16
+# Weights are whole multiples of one part in this many, so their sums do not depend on the order.
+_FULL_WEIGHT = 2**16
 _MEASURES = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
     log_ratio double"""
 
@@ -50,34 +56,20 @@ def fit_log_ratios(
     n-grams a bucket, so a rarely seen bucket says little. If either table has no words, all ratios
     are zero.
     """
-    target, raw = run_together(
-        corpus.sparkSession, *(partial(count_ngrams, docs, n_buckets) for docs in (trusted, corpus))
-    )
+    weights = _cell_weights(corpus)
+
+    def count_ngrams(words: Words) -> np.ndarray:
+        per_word = weights[_cells(words)].min(axis=0)[words.owners]
+        return sum(np.bincount(row, per_word, n_buckets) for row in words.ngram_buckets(n_buckets))
+
+    counts = (partial(_tally, docs, count_ngrams, n_buckets) for docs in (trusted, corpus))
+    target, raw = np.divide(run_together(corpus.sparkSession, *counts), _FULL_WEIGHT)
     if not target.any() or not raw.any():
         return np.zeros(n_buckets)
     expected = raw * (target.sum() / raw.sum())
     return np.log((target + prior_count) / (expected + prior_count))
 
 
-def count_ngrams(docs: DataFrame, n_buckets: int) -> np.ndarray:
-    """The n-grams in each hash bucket. A task sends on one row a bucket, however much it reads."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(n_buckets, np.int64)
-        for batch in batches:
-            for part in slices(batch["text"]):
-                buckets = Words.of(batch["text"][part]).ngram_buckets(n_buckets)
-                counts += np.bincount(buckets.ravel(), minlength=n_buckets)
-        seen = np.flatnonzero(counts)
-        yield pa.record_batch({"bucket": seen, "n": counts[seen]})
-
-    by_task = docs.select(or_empty("text").alias("text")).mapInArrow(count, "bucket long, n long")
-    found = by_task.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    totals = np.zeros(n_buckets, np.int64)
-    totals[found["bucket"].to_numpy()] = found["n"].to_numpy()
-    return totals
-
-
 def apply_rules(docs: DataFrame, log_ratios: np.ndarray, rules: Rules = Rules()) -> DataFrame:
     """Add every document's measures and verdict, without a shuffle.
 
@@ -104,6 +96,38 @@ def apply_rules(docs: DataFrame, log_ratios: np.ndarray, rules: Rules = Rules())
     )
 
 
+def _tally(docs: DataFrame, count: Callable[[Words], np.ndarray], size: int) -> np.ndarray:
+    """Add up ``size`` whole numbers over all texts. A task sends each once, whatever it reads."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(size, np.int64)
+        for batch in batches:
+            for part in slices(batch["text"]):
+                counts += count(Words.of(batch["text"][part])).astype(np.int64)
+        seen = np.flatnonzero(counts)
+        yield pa.record_batch({"bucket": seen, "n": counts[seen]})
+
+    by_task = docs.select(or_empty("text").alias("text")).mapInArrow(add_up, "bucket long, n long")
+    found = by_task.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    totals = np.zeros(size, np.int64)
+    totals[found["bucket"].to_numpy()] = found["n"].to_numpy()
+    return totals
+
+
+def _cells(words: Words) -> np.ndarray:
+    """Each text's cell in a few tables. Copies share all of them, and near copies most."""
+    cells = scramble(words.min_hashes(_SHINGLE_WORDS, _MIN_HASHES)) % _CELLS
+    return cells.astype(np.int64) + _CELLS * np.arange(_MIN_HASHES)[:, None]
+
+
+def _cell_weights(corpus: DataFrame) -> np.ndarray:
+    """Full weight in an ordinary cell; the documents of a crowded one share such a cell's worth."""
+    size = _MIN_HASHES * _CELLS
+    loads = _tally(corpus, lambda words: np.bincount(_cells(words).ravel(), minlength=size), size)
+    ordinary = 1 + 4 * loads.mean()
+    return np.ceil(_FULL_WEIGHT * (ordinary / np.maximum(loads, ordinary)))
+
+
 def _measure(log_ratios: np.ndarray, repeat_window: int, texts: pa.Array) -> pa.StructArray:
     words = Words.of(texts)
     encoded = texts.cast(pa.large_binary()).to_pylist()
