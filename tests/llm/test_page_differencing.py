@@ -39,6 +39,7 @@ def texts_of(spark, rows) -> list[str]:
             ["T", "x"],
         ),
         ("<main><p>x</main><aside><article><p>teaser</article></aside>", ["x"]),
+        ("<div class='post-header'>T</div>long story<article>ad", ["T", "long story", "ad"]),
         ("<form><nav>n</nav><article><p>x</p><div class='ad'>buy</div></article></form>", ["x"]),
         ("<ul><li><a href='/'>Home</a><li>Read <a href='/x'>it</a> here</ul>", ["Read it here"]),
         ("<p>a <span class='ad'>buy</span> b<span hidden>no</span></p></div></b>", ["a b"]),

@@ -41,8 +41,10 @@ _FURNITURE_WORDS = _names(
     newsletter notice pager pagination popup promo related replies share sharing sidebar social
     sponsor sponsored subscribe toolbar topbar widget"""
 )
-# A class such as "has-sidebar" describes the layout or topic, not the element itself.
-_DESCRIPTIVE_CLASS = re.compile(r"\S*\b(?:category|has|no|tag|with|without)[-_]\S*")
+# A class such as "has-sidebar" describes the layout or topic, and "post-header" part of an article.
+_DESCRIPTIVE_CLASS = re.compile(
+    r"\b(?:category|has|no|tag|with|without)[-_]\S*|\b(?:article|entry|post|story)[-_]+header"
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _MENU_LINK_SHARE = 0.75
@@ -52,16 +54,22 @@ def text_lines(html: str) -> tuple[list[str], list[int]]:
     """A page's non-empty blocks in order, with white space collapsed, and the role of each.
 
     Furniture is what elements, roles and class names call so, and blocks of mostly links. If the
-    page declares an article or main part that has text, all else is furniture too.
+    page declares an article or main part, and that holds a top heading or the longest block, all
+    else is furniture too.
     """
     parser = _BlockParser()
-    parser.feed(html.removeprefix("﻿"))
+    parser.feed(html.removeprefix("\ufeff"))
     parser.close()
     blocks = parser.blocks
     if all(block.context.furniture for block in blocks):
         # Some sites wrap the whole page in a form, or in an element with a misleading name.
         blocks = [block.unwrapped() for block in blocks]
-    innermost = max((b.context.content for b in blocks if not b.context.furniture), default=0)
+    candidates = [block for block in blocks if not block.context.furniture]
+    longest = max((len(block.text) for block in candidates), default=0)
+    central = (
+        block for block in candidates if block.context.headline or len(block.text) == longest
+    )
+    innermost = max((block.context.content for block in central), default=0)
     return [block.text for block in blocks], [block.role(innermost) for block in blocks]
 
 
@@ -76,6 +84,7 @@ class _Context(NamedTuple):
     unseen: bool = False
     linked: bool = False
     prose: bool = False
+    headline: bool = False
     content: int = 0
     furniture: int = 0
     wrappers: int = 0
@@ -89,6 +98,7 @@ class _Context(NamedTuple):
             self.unseen or tag in _UNSEEN or bool(hidden),
             self.linked or tag == "a" and "href" in attributes,
             self.prose or tag in _PROSE,
+            self.headline or tag == "h1",
             max(self.content, content),
             self.furniture + self._marks_furniture(tag, attributes),
             self.furniture if content and not self.content else self.wrappers,
