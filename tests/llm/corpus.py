@@ -42,7 +42,7 @@ ODD_ROWS = [
     (2, ""),
     (3, " \t\n\r\n"),
     (4, "one"),
-    (5, "Straße İSTANBUL é 日本語 🙂 ▁ \x00 a\vb\fc"),
+    (5, "Straße İSTANBUL e\u0301 日本語 🙂\u00a0▁ \x00 a\vb\fc"),
     (6, prose(6)),
     (6, prose(6)),
     (7, prose(6)),

@@ -98,4 +98,4 @@ def test_odd_rows_come_back_unchanged(spark, model, rows):
 
 def test_control_pieces_spell_nothing_and_a_stray_byte_is_replaced(model, processor):
     ids = [processor.bos_id(), *processor.encode("a"), processor.piece_to_id("<0xC3>")]
-    assert model.decode(pa.array([ids, None])) == ["a�", None]
+    assert model.decode(pa.array([ids, None])) == ["a\ufffd", None]

@@ -16,7 +16,22 @@ from weirwatch.llm.packing import Packing, assemble_sequences, best_fit_decreasi
 from weirwatch.llm.tokenizing import Encoder, tokenizer_file
 
 repeatable = settings(deadline=None, derandomize=True, database=None, max_examples=300)
-TRICKY = ["'s", "'", "It", "É", "ß", "İ", "Σ", "́", " ", " ", "\n", ".", "1", "<|endoftext|>"]
+TRICKY = [
+    "'s",
+    "'",
+    "It",
+    "É",
+    "ß",
+    "İ",
+    "Σ",
+    "\u0301",
+    " ",
+    "\u00a0",
+    "\n",
+    ".",
+    "1",
+    "<|endoftext|>",
+]
 
 
 @pytest.fixture(scope="module")

@@ -16,7 +16,7 @@ _IDS = pa.large_list(pa.uint32())
 _LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
 # Latin letters up to a word's end or its first ASCII sign or digit, and then all the rest.
 _STEM_AND_TAIL = rf"(?s)^(?P<stem>[{_LETTERS}]*)(?P<tail>(?:[!-@\[-`{{-~].*)?)$"
-_PROBE = f" {_LETTERS}\tIt's  Ünïcode,\r\n\n(x2) été...  naïve-ish_3.14$$$ 日本\vend\f"
+_PROBE = f" {_LETTERS}\tIt's  Ünïcode,\r\n\n(x2) e\u0301te\u0301...  naïve-ish_3.14$$$ 日本\vend\f"
 _WORDS_AT_ONCE = 2**14
 
 
