@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weirwatch.llm.batches import offsets
 from weirwatch.llm.columns import or_empty
 from weirwatch.llm.groups import with_neighbours
 from weirwatch.llm.html_lines import FURNITURE, PROSE, text_lines
@@ -95,13 +96,16 @@ def _common_prefix(own: np.ndarray, theirs: np.ndarray) -> int:
 
 
 def _subsequence_lengths(own: np.ndarray, theirs: np.ndarray) -> np.ndarray:
-    """The length of the longest common subsequence of ``own`` and every prefix of ``theirs``."""
-    lengths = np.zeros(len(theirs) + 1, np.int32)
+    """The length of the longest common subsequence of ``own`` and every prefix of ``theirs``.
+
+    One long integer marks the prefixes at which that length stays flat (Crochemore et al., 2001).
+    """
+    flat = every = (1 << len(theirs)) - 1
     for line in own:
-        lengths[1:] = np.maximum.accumulate(
-            np.maximum(lengths[1:], lengths[:-1] + (theirs == line))
-        )
-    return lengths
+        matched = flat & int.from_bytes(np.packbits(theirs == line, bitorder="little"), "little")
+        flat = (flat + matched | flat - matched) & every
+    rises = np.frombuffer((flat ^ every).to_bytes(len(theirs) // 8 + 1, "little"), np.uint8)
+    return offsets(np.unpackbits(rises, count=len(theirs), bitorder="little"))
 
 
 def _address(page: dict) -> list[str]:
