@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tests.llm.corpus import ODD_ROWS, bag, cluttered, documents, prose
+from weirwatch.llm import piece_model
 from weirwatch.llm.merge_dropout import decode, encode_documents, load_piece_model
 from weirwatch.llm.piece_model import is_dropped
 from weirwatch.llm.queries import PIECE_MODEL
@@ -72,6 +73,15 @@ def test_dropout_follows_the_plain_agenda_and_loses_nothing(model, processor, te
     assert model.decode(found) == [processor.decode(ids) for ids in found.to_pylist()] == texts
 
 
+@pytest.mark.parametrize("window", [1, 7, 300])
+def test_ids_do_not_depend_on_how_much_text_is_worked_on_at_once(model, monkeypatch, window):
+    texts = [prose(1), "", "=" * 500, "a", f"🪤 {prose(2)}"]
+    keys = np.arange(5, dtype=np.uint64) - 2
+    expected = model.encode(texts, keys, 0.2)
+    monkeypatch.setattr(piece_model, "WINDOW_CHARS", window)
+    assert model.encode(texts, keys, 0.2).equals(expected)
+
+
 def test_merges_are_dropped_at_the_given_rate():
     positions = np.arange(100_000, dtype=np.uint64)
     assert is_dropped(5, positions, 300, 0.1).mean() == pytest.approx(0.1, abs=0.005)

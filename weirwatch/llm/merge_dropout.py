@@ -8,16 +8,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from weirwatch.llm.batches import slices
 from weirwatch.llm.piece_model import PieceModel
 
-# The agenda's arrays for this much text fit into a core's cache.
-_SLICE_BYTES = 2**17
 _PROBE = "  Unbelievably   ﬁne\ttokenization,\n１２ Ünïcödé 🙂🪤 "
 
 
@@ -54,11 +50,7 @@ def encode_documents(
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array, keys: pa.Array) -> pa.Array:
-        filled, unsigned = pc.fill_null(texts, ""), keys.to_numpy().view(np.uint64)
-        ids = pa.concat_arrays(
-            model.encode(filled[part].to_pylist(), unsigned[part], dropout)
-            for part in slices(texts, _SLICE_BYTES)
-        )
+        ids = model.encode(texts.to_pylist(), keys.to_numpy().view(np.uint64), dropout)
         return pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts.is_null())
 
     key = F.xxhash64(F.lit(seed).cast("long"), F.col("doc_id").cast("long"))

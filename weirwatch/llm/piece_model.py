@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -15,6 +16,8 @@ from weirwatch.llm.batches import offsets, scramble
 SPACE_MARK = "▁"
 _POSITION_BITS = 2**32 - 1
 _LONG_RUN = 96
+# The agenda's arrays for this many characters fit into a core's cache.
+WINDOW_CHARS = 2**17
 
 
 class PieceModel:
@@ -64,24 +67,22 @@ class PieceModel:
         """Whether two characters stand side by side in any piece."""
         return self._inner_pairs.get_indexer(self.pair(left, right)) >= 0
 
-    def encode(self, texts: list[str], keys: np.ndarray, dropout: float) -> pa.ListArray:
+    def encode(self, texts: list[str | None], keys: np.ndarray, dropout: float) -> pa.ListArray:
         """Each text's piece ids, with the merges that its unsigned 64-bit key drops left out."""
         spaced = [f" {text}" if text else "" for text in texts]
         points = np.frombuffer("".join(spaced).encode("utf-32-le"), "<u4")
         bounds = offsets(np.fromiter(map(len, spaced), np.int64))
-        agenda = _Agenda(self, self.by_code_point[points], bounds, keys, dropout)
-        agenda.process()
-
-        places = np.flatnonzero(agenda.symbols[:-1] >= 0)
-        ids, ends = agenda.symbols[places].astype(np.int32), np.searchsorted(places, bounds)
-        if (unknown := ids == self.none).any():
-            strange = points[places[unknown]]
-            widths = np.ones(len(ids), np.int64)
-            widths[unknown] += np.digitize(strange, [0x80, 0x800, 0x10000])
-            utf8 = np.frombuffer(strange.tobytes().decode("utf-32-le").encode(), np.uint8)
-            ids, ends = np.repeat(ids, widths), offsets(widths)[ends]
-            ids[ids == self.none] = self.byte_ids[utf8]
-        return pa.ListArray.from_arrays(ends, ids)
+        # Positions count from a window's start, so each key makes up for where its text starts.
+        keys = keys - (bounds[:-1].astype(np.uint64) << 32)
+        found, ends = [np.empty(0, np.int32)], np.zeros(len(bounds), np.int64)
+        for start, chars, joined in self._windows(points, bounds):
+            inside = (bounds - start).clip(0, len(chars))
+            char_keys = np.repeat(keys + (start << 32), np.diff(inside))
+            symbols = _Agenda(self, chars, joined, char_keys, dropout).process()
+            ids, widths = self._with_bytes(symbols, points[start : start + len(chars)])
+            found.append(ids)
+            ends += offsets(widths)[inside]
+        return pa.ListArray.from_arrays(ends, np.concatenate(found))
 
     def decode(self, ids: pa.ListArray) -> list[str | None]:
         """Each list's text. Control pieces spell nothing, and broken UTF-8 becomes U+FFFD."""
@@ -93,6 +94,29 @@ class PieceModel:
             for text in joined.to_pylist()
         ]
 
+    def _windows(self, points: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
+        """Stretches that no piece can cross: start, pieces, and which of them may join the next."""
+        start, size = 0, WINDOW_CHARS
+        while start < len(points):
+            chars = self.by_code_point[points[start : start + size + 1]].astype(np.int64)
+            joined = np.append(self.may_join(chars[:-1], chars[1:]), True)
+            joined[bounds[(bounds > start) & (bounds <= start + len(chars))] - start - 1] = False
+            if joined.all():
+                size *= 2
+                continue
+            length = len(joined) - int(joined[::-1].argmin())
+            yield start, chars[:length], joined[:length]
+            start, size = start + length, WINDOW_CHARS
+
+    def _with_bytes(self, symbols: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids with unknown characters spelled in bytes, and how many ids each character starts."""
+        unknown, widths = np.flatnonzero(symbols == self.none), (symbols >= 0).astype(np.int64)
+        widths[unknown] += np.digitize(points[unknown], [0x80, 0x800, 0x10000])
+        utf8 = np.frombuffer(points[unknown].tobytes().decode("utf-32-le").encode(), np.uint8)
+        ids = np.repeat(symbols.astype(np.int32), widths)
+        ids[ids == self.none] = self.byte_ids[utf8]
+        return ids, widths
+
 
 def is_dropped(key, position, piece, dropout: float):
     """Whether the text with ``key`` skips the merge that would put ``piece`` at a code point."""
@@ -111,17 +135,12 @@ class _Agenda:
         self,
         model: PieceModel,
         chars: np.ndarray,
-        bounds: np.ndarray,
+        joined: np.ndarray,
         keys: np.ndarray,
         dropout: float,
     ) -> None:
-        self.model, self.dropout, sentinel = model, dropout, len(chars)
-        self.symbols = np.append(chars.astype(np.int64), model.none)
-        # Positions count through the whole batch; these keys take each text's start off again.
-        self.keys = np.repeat(keys - (bounds[:-1].astype(np.uint64) << 32), np.diff(bounds))
-
-        joined = np.append(model.may_join(self.symbols[:-1], self.symbols[1:]), False)
-        joined[bounds - 1] = False
+        self.model, self.keys, self.dropout, sentinel = model, keys, dropout, len(chars)
+        self.symbols = np.append(chars, model.none)
         self.runs = np.flatnonzero(np.diff(joined, prepend=False)).reshape(-1, 2)
         lefts = np.flatnonzero(joined)
         self.next, self.previous = np.full((2, sentinel + 1), sentinel)
@@ -132,8 +151,8 @@ class _Agenda:
         self.priorities = np.full(sentinel + 1, self.nothing)
         self._offer(lefts)
 
-    def process(self) -> None:
-        """Merge until no candidate is left; symbols that were swallowed become -1."""
+    def process(self) -> np.ndarray:
+        """Merge until no candidate is left. Returns the symbols, with -1 for swallowed ones."""
         is_long = self.runs[:, 1] - self.runs[:, 0] > _LONG_RUN
         for start, stop in self.runs[is_long].tolist():
             self._process_alone(start, stop)
@@ -149,6 +168,7 @@ class _Agenda:
             self._merge(lefts)
             earlier = self.previous[lefts]
             self._offer(np.concatenate([lefts, earlier[earlier < lefts]]))
+        return self.symbols[:-1]
 
     def _offer(self, lefts: np.ndarray) -> None:
         pieces = self.model.merged(self.symbols[lefts], self.symbols[self.next[lefts]])
