@@ -52,7 +52,8 @@ def both(request):
 def test_the_encoder_gives_the_tokenizers_ids(both, texts):
     encoder, tokenizer = both
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-    assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == expected
+    found = encoder.encode(pa.array(some, pa.string()) for some in (texts[:1], texts[1:]))
+    assert pa.concat_arrays(found).to_pylist() == expected
 
 
 @repeatable

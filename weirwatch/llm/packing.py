@@ -8,21 +8,24 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirwatch.llm.batches import offsets
+from weirwatch.llm.batches import offsets, slices
 from weirwatch.llm.columns import or_empty
 from weirwatch.llm.tokenizing import Encoder
 
 ID_TYPE = np.dtype("<u4")
 _BYTES_PER_ROW = 64
 _MAX_TASKS = 2**17
+_KEY = ["doc_id", "digest"]
 _PIECES = """doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long,
     ids binary"""
 
@@ -100,20 +103,28 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = Pack
     sequence_id (unique, not dense), offset (gapless from 0) and ids (little-endian 32-bit).
 
     Every id of every row lies in exactly one piece, also for repeated rows and null ids. A null or
-    empty text is just the end id. Equal lengths are placed in the order of doc_id and text, so the
-    result does not depend on the table's layout. Texts are shuffled once and tokenized once.
+    empty text is just the end id. Equal lengths are placed in the order of doc_id and text hash,
+    so the result does not depend on the table's layout. Texts are shuffled and tokenized once.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
     (n_bytes,) = texts.agg(F.sum(F.octet_length("text").cast("long") + _BYTES_PER_ROW)).first()
     n_pools = math.ceil((n_bytes or 1) / packing.pool_bytes)
 
-    def pack(pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        encoded = Encoder(definition.value).encode(pool["text"].combine_chunks())
-        return _pack_pool(pool["pool"][0].as_py(), pool["doc_id"], encoded, packing)
+    def pack(pool: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys = []
 
-    pooled = texts.withColumn("pool", F.pmod(F.hash("doc_id", "text"), F.lit(n_pools)))
+        def contents() -> Iterator[pa.Array]:
+            for batch in batches:
+                # A copy, since a batch's columns share one buffer with its texts.
+                keys.append(batch.select(_KEY).take(np.arange(len(batch))))
+                yield from (batch["text"][part] for part in slices(batch["text"]))
+
+        encoded = list(Encoder(definition.value).encode(contents()))
+        return _pack_pool(pool[0].as_py(), pa.concat_batches(keys), encoded, packing)
+
+    digested = texts.withColumn("digest", F.xxhash64("text"))
+    pooled = digested.withColumn("pool", F.pmod(F.hash(*_KEY), F.lit(n_pools)))
     dealt = pooled.repartitionById(min(n_pools, _MAX_TASKS), "pool")
     return dealt.groupBy("pool").applyInArrow(pack, _PIECES)
 
@@ -138,28 +149,36 @@ def assemble_sequences(
 
 
 def _pack_pool(
-    pool: int, doc_ids: pa.ChunkedArray, encoded: pa.LargeListArray, packing: Packing
-) -> pa.Table:
-    capacity, text_tokens = packing.capacity, encoded.value_lengths().to_numpy()
-    ids = np.insert(encoded.flatten().to_numpy(), np.cumsum(text_tokens), packing.end_id)
-    doc_tokens = text_tokens + 1
-    n_pieces = -(-doc_tokens // capacity)
-    owners = np.repeat(np.arange(len(n_pieces)), n_pieces)
-    starts = (np.arange(len(owners)) - offsets(n_pieces)[owners]) * capacity
+    pool: int, keys: pa.RecordBatch, encoded: list[pa.LargeListArray], packing: Packing
+) -> Iterator[pa.RecordBatch]:
+    capacity, text_tokens = packing.capacity, [part.value_lengths().to_numpy() for part in encoded]
+    doc_tokens = np.concatenate(text_tokens) + 1
+    first_piece = offsets(-(-doc_tokens // capacity))
+    owners = np.repeat(np.arange(len(keys)), np.diff(first_piece))
+    starts = (np.arange(len(owners)) - first_piece[owners]) * capacity
     lengths = np.minimum(doc_tokens[owners] - starts, capacity)
-    windows, places = best_fit_decreasing(lengths, capacity)
 
-    # The pieces tile the pool's ids in order, so their column can share that buffer.
-    ends = pa.array(offsets(lengths) * ID_TYPE.itemsize, pa.int32())
-    buffers = [None, ends.buffers()[1], pa.py_buffer(ids.astype(ID_TYPE, copy=False))]
-    return pa.table(
+    order = pc.sort_indices(keys.take(owners), [(name, "ascending") for name in _KEY]).to_numpy()
+    windows, places = np.empty((2, len(order)), np.int64)
+    windows[order], places[order] = best_fit_decreasing(lengths[order], capacity)
+    pieces = pa.record_batch(
         {
-            "doc_id": doc_ids.take(owners),
+            "doc_id": keys["doc_id"].take(owners),
             "start": starts,
             "length": lengths,
             "doc_tokens": doc_tokens[owners],
             "sequence_id": pool << 32 | windows,
             "offset": places,
-            "ids": pa.Array.from_buffers(pa.binary(), len(lengths), buffers),
         }
     )
+    bounds = first_piece[offsets(list(map(len, encoded)))]
+    for part, n_tokens, first, end in zip(encoded, text_tokens, bounds, bounds[1:]):
+        ids = np.insert(part.flatten().to_numpy(), np.cumsum(n_tokens), packing.end_id)
+        yield pieces[first:end].append_column("ids", _as_binary(ids, lengths[first:end]))
+
+
+def _as_binary(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Consecutive runs of ids as binary values that share one buffer."""
+    ends = pa.array(offsets(lengths) * ID_TYPE.itemsize, pa.int32())
+    buffers = [None, ends.buffers()[1], pa.py_buffer(ids.astype(ID_TYPE, copy=False))]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)

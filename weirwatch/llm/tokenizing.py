@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from weirwatch.llm.batches import Words, offsets, slices
+from weirwatch.llm.batches import Words, offsets
 
 _IDS = pa.large_list(pa.uint32())
 _LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
@@ -42,10 +42,11 @@ class Encoder:
         self._tokenizer.no_padding()
         self._spelling = {ord(letter): self._spell(letter) for letter in _LETTERS}
         probe = pa.array([_PROBE])
-        self.by_word = self._encode_words(probe).equals(self._encode_whole(probe))
+        self.by_word = next(self._encode_words([probe])).equals(self._encode_whole(probe))
 
-    def encode(self, texts: pa.Array) -> pa.LargeListArray:
-        return self._encode_words(texts) if self.by_word else self._encode_whole(texts)
+    def encode(self, batches: Iterable[pa.Array]) -> Iterator[pa.LargeListArray]:
+        """The ids of each batch of texts; a word is encoded once for all batches together."""
+        return self._encode_words(batches) if self.by_word else map(self._encode_whole, batches)
 
     def _spell(self, letter: str) -> str:
         """A letter as the tokenizer's model gets to see it."""
@@ -61,20 +62,21 @@ class Encoder:
         found = (encode(text.as_py(), add_special_tokens=False).ids for text in texts)
         return pa.array([np.array(ids, np.uint32) for ids in found], _IDS)
 
-    def _encode_words(self, texts: pa.Array) -> pa.LargeListArray:
-        """Texts are split a slice at a time, so only a code for each word is held for all."""
-        coded, counts = [], []
-        for part in slices(texts):
-            words = Words.of(texts[part])
-            coded.append(pa.DictionaryArray.from_arrays(words.codes, words.vocabulary))
-            counts.append(words.counts)
-        coded = pa.chunked_array(coded).unify_dictionaries().chunks
-        entries = self._encode_vocabulary(coded[0].dictionary)
-        return pa.concat_arrays(
-            _concatenate(
-                entries.take(words.indices), n_words
-            ) for words, n_words in zip(coded, counts)
-        )
+    def _encode_words(self, batches: Iterable[pa.Array]) -> Iterator[pa.LargeListArray]:
+        """Only the vocabulary and a code for each word are held for all batches."""
+        vocabulary, coded = pa.array([], pa.string()), []
+        for words in map(Words.of, batches):
+            known = len(vocabulary)
+            merged = pa.concat_arrays([vocabulary, words.vocabulary.cast(pa.string())])
+            merged = merged.dictionary_encode()
+            vocabulary = merged.dictionary
+            coded.append((merged.indices[known:].take(words.codes), words.counts))
+            pa.default_memory_pool().release_unused()
+        entries = self._encode_vocabulary(vocabulary)
+        while coded:
+            codes, n_words = coded.pop(0)
+            pa.default_memory_pool().release_unused()
+            yield _concatenate(entries.take(codes), n_words)
 
     def _encode_vocabulary(self, vocabulary: pa.Array) -> pa.LargeListArray:
         stems, tails = pc.extract_regex(vocabulary, _STEM_AND_TAIL).flatten()
