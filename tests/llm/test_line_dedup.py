@@ -13,22 +13,25 @@ from weirwatch.session import session_settings
 PASSAGE = prose(0, n_lines=60, n_words=5)
 
 
-def chunked(docs, chunking=Chunking()) -> list[list[str]]:
+def chunked(docs, chunking=Chunking()) -> list[dict[range, str]]:
+    """Each document's chunks by the lines they cover."""
     found = docs.withColumn("chunks", line_dedup.chunks(F.split("text", "\n"), chunking)).collect()
     return [
-        ["\n".join(row.text.split("\n")[first : first + n]) for first, n in row.chunks]
+        {range(i, i + n): "\n".join(row.text.split("\n")[i : i + n]) for i, n in row.chunks}
         for row in sorted(found)
     ]
 
 
-@pytest.mark.parametrize("chunking", [Chunking(), Chunking(window_lines=3, min_lines=4)])
-def test_chunks_tile_a_text_and_survive_a_shift(spark, chunking):
+@pytest.mark.parametrize("chunking", [Chunking(), Chunking(window_lines=3, divisor=3, min_lines=4)])
+def test_chunks_cover_a_text_and_survive_a_shift(spark, chunking):
     texts = [PASSAGE, *(f"{prose(n, n)}\n{PASSAGE}\n{prose(-n, n)}" for n in range(1, 6))]
     original, *shifted = found = chunked(documents(spark, enumerate(texts)), chunking)
-    assert ["\n".join(chunks) for chunks in found] == texts
-    assert min(chunk.count("\n") + 1 for chunks in found for chunk in chunks) >= chunking.min_lines
-    assert len(original) > 5
-    assert all(set(original[2:-2]) <= set(chunks) for chunks in shifted)
+    for text, chunks in zip(texts, found):
+        assert set().union(*chunks) == set(range(text.count("\n") + 1))
+        assert min(map(len, chunks)) >= chunking.min_lines
+    inner = {chunk for lines, chunk in original.items() if lines.start > 1 and lines.stop < 60}
+    assert len(inner) > 5
+    assert all(inner <= set(chunks.values()) for chunks in shifted)
 
 
 @pytest.mark.parametrize("all_hashes_collide", [False, True])
@@ -39,18 +42,30 @@ def test_removal_matches_a_sequential_pass(spark, monkeypatch, all_hashes_collid
     texts = ["\n".join(draw.choices(["a", "A", "a ", "b", ""], k=i % 14)) for i in range(200)]
     docs = documents(spark, enumerate([*texts, *[PASSAGE] * 100]))
     seen, expected = set(), []
-    for chunks in chunked(docs):
-        kept = []
-        for chunk in chunks:
-            if chunk not in seen or "\n" not in chunk or not chunk.strip():
-                kept.append(chunk)
+    for chunks, row in zip(chunked(docs), sorted(docs.collect())):
+        gone = []
+        for lines, chunk in chunks.items():
+            if chunk in seen and len(lines) > 1 and chunk.strip():
+                gone.append(lines)
             seen.add(chunk)
-        expected.append(("\n".join(kept), len(chunks) - len(kept)))
+        kept = (line for i, line in enumerate(row.text.split("\n")) if i not in set().union(*gone))
+        expected.append(("\n".join(kept), len(gone)))
     found = sorted(remove_repeated_chunks(docs.repartition(5)).collect())
     assert [(row.text, len(row.removed_chunks)) for row in found] == expected
     assert [row.text for row in found[200:]] == [PASSAGE, *[""] * 99]
 
 
+def test_most_of_a_short_passage_goes_and_its_surroundings_stay(spark):
+    texts = [[prose(i, 1 + i % 3), prose(1_000 + i // 2, 10), prose(2_000 + i)] for i in range(200)]
+    docs = documents(spark, enumerate(map("\n".join, texts)))
+    found, n_removed = sorted(remove_repeated_chunks(docs).collect()), []
+    for row, (before, passage, after) in zip(found, texts):
+        assert row.text.startswith(before) and row.text.endswith(after)
+        n_removed.append(sum(line not in row.text for line in passage.split("\n")))
+    assert not any(n_removed[::2])
+    assert sum(map(bool, n_removed)) >= 90 and sum(n_removed) > 500
+
+
 def test_a_single_shared_line_stays(spark):
     rows = [(i, f"Same heading\n{prose(i)}\nSame ending") for i in range(30)]
     found = remove_repeated_chunks(documents(spark, rows))

@@ -1,15 +1,14 @@
 """Remove chunks of lines that the corpus already has, with built-in functions only.
 
-Chunks begin where a rolling hash of line hashes has a local minimum. A boundary depends on nearby
-lines alone, so a shared passage is cut the same way wherever it stands, but for its first and last
-few lines.
+A boundary lies wherever a rolling hash of line hashes is a multiple of a divisor. It depends on the
+lines beside it alone, so a shared passage has the same boundaries wherever it stands, and a later
+copy loses everything between the first and the last of them.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,18 +19,23 @@ from weirwatch.llm.groups import find_repeats
 
 @dataclass(frozen=True)
 class Chunking:
-    """The rolling hash spans ``window_lines``. Chunks average ``2 * min_lines - 1`` lines."""
+    """The rolling hash spans ``window_lines``, and marks a boundary at one line in ``divisor``."""
 
     window_lines: int = 2
+    divisor: int = 2
     min_lines: int = 2
 
     def __post_init__(self) -> None:
-        if not 1 <= self.window_lines <= 64 or self.min_lines < 2:
-            raise ValueError("window_lines must lie between 1 and 64, and min_lines be at least 2")
+        if not 1 <= self.window_lines <= 64 or self.divisor < 1 or self.min_lines < 2:
+            raise ValueError("need a window of 1 to 64 lines, a divisor > 0 and min_lines > 1")
 
 
 def chunks(lines: Column, chunking: Chunking = Chunking()) -> Column:
-    """The (first_line, n_lines) of the chunks that make up a non-empty array of lines."""
+    """The (first_line, n_lines) of the chunks that cover a non-empty array of lines.
+
+    A chunk runs from a boundary to the first one at least ``min_lines`` on. A boundary that it
+    passes over starts a chunk too; dropping it would make later chunks depend on earlier lines.
+    """
 
     def roll(hashes: Column) -> Column:
         def ending_at(_: Column, line: Column) -> Column:
@@ -42,23 +46,23 @@ def chunks(lines: Column, chunking: Chunking = Chunking()) -> Column:
         return F.transform(hashes, ending_at)
 
     def boundaries(rolling: Column) -> Column:
-        n_lines, margin = F.size(rolling), chunking.min_lines
+        n_lines = F.size(rolling)
 
         def is_boundary(line: Column) -> Column:
-            nearby = (line + step for step in range(1 - margin, margin) if step)
-            is_minimum = reduce(and_, (F.get(rolling, line) < F.get(rolling, i) for i in nearby))
-            is_inner = line.between(margin, n_lines - margin)
-            return (line == 0) | (line == n_lines) | (is_inner & is_minimum)
+            is_marked = F.get(rolling, line) % chunking.divisor == 0
+            leaves_room = line + chunking.min_lines <= n_lines
+            return (line == 0) | (line == n_lines) | (is_marked & leaves_room)
 
         return F.filter(F.sequence(F.lit(0), n_lines), is_boundary)
 
     def spans(cuts: Column) -> Column:
-        return F.transform(
-            F.sequence(F.lit(1), F.size(cuts) - 1),
-            lambda i: F.struct(
-                cuts[i - 1].alias("first_line"), (cuts[i] - cuts[i - 1]).alias("n_lines")
-            ),
-        )
+        def starting_at(i: Column) -> Column:
+            lengths = (F.get(cuts, i + 1 + ahead) - cuts[i] for ahead in range(chunking.min_lines))
+            enough = (F.when(length >= chunking.min_lines, length) for length in lengths)
+            n_lines = F.coalesce(*enough, F.element_at(cuts, -1))
+            return F.struct(cuts[i].alias("first_line"), n_lines.alias("n_lines"))
+
+        return F.transform(F.sequence(F.lit(0), F.size(cuts) - 2), starting_at)
 
     hashes = F.transform(lines, lambda line: F.xxhash64(line))
     return let(let(let(hashes, roll), boundaries), spans)
@@ -68,7 +72,8 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     """Rewrite ``text`` without the chunks that stand earlier in the corpus, byte for byte.
 
     Earlier means in a document with a smaller id, null ids last, or higher up in the same text.
-    ``removed_chunks`` lists what went, as (first_line, n_lines) of the original text.
+    ``removed_chunks`` lists what went, as (first_line, n_lines) of the original text. The first
+    appearance of any line in the corpus always stays.
 
     Every row is returned; one that loses all its lines has an empty text. Null texts, texts of
     fewer than ``min_lines`` lines and blank chunks stay as they are. Rows with the same id and text
