@@ -117,6 +117,11 @@ def test_names_that_spark_hides_are_read_like_any_other(spark, folder):
         prints.append(captures.fingerprint(spark, raw_dir))
 
 
+def test_a_batch_of_only_nested_files_loads_nothing(spark, folder):
+    raw_dir = write(f"{folder}/raw", {"old/a.csv": b"x\n1\n"})
+    assert ingest_captures(spark, raw_dir, f"{folder}/out").isEmpty()
+
+
 def test_no_data_line_is_stored_along_the_way(spark, folder):
     marker = b"31415926535897932384"
     raw_dir = write(f"{folder}/raw", {"a.csv": b"x,label\n" + (marker + b",calm\n") * 50})
