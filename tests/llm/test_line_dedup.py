@@ -22,7 +22,9 @@ def chunked(docs, chunking=Chunking()) -> list[dict[range, str]]:
     ]
 
 
-@pytest.mark.parametrize("chunking", [Chunking(), Chunking(window_lines=3, divisor=3, min_lines=4)])
+@pytest.mark.parametrize(
+    "chunking", [Chunking(), Chunking(window_lines=3, spacing_bytes=96, min_lines=4)]
+)
 def test_chunks_cover_a_text_and_survive_a_shift(spark, chunking):
     texts = [PASSAGE, *(f"{prose(n, n)}\n{PASSAGE}\n{prose(-n, n)}" for n in range(1, 6))]
     original, *shifted = found = chunked(documents(spark, enumerate(texts)), chunking)
@@ -34,15 +36,23 @@ def test_chunks_cover_a_text_and_survive_a_shift(spark, chunking):
     assert all(inner <= set(chunks.values()) for chunks in shifted)
 
 
+def test_boundaries_are_spaced_by_bytes_whatever_the_length_of_the_lines(spark):
+    texts = [prose(n_words, 12_000 // n_words, n_words) for n_words in (3, 8, 20)]
+    found = chunked(documents(spark, enumerate(texts)), Chunking(spacing_bytes=256))
+    spacings = [len(text.encode()) / len(chunks) for text, chunks in zip(texts, found)]
+    assert spacings == pytest.approx([256] * 3, rel=0.2)
+
+
+@pytest.mark.parametrize("chunking", [Chunking(), Chunking(spacing_bytes=4)])
 @pytest.mark.parametrize("all_hashes_collide", [False, True])
-def test_removal_matches_a_sequential_pass(spark, monkeypatch, all_hashes_collide):
+def test_removal_matches_a_sequential_pass(spark, monkeypatch, all_hashes_collide, chunking):
     if all_hashes_collide:
         monkeypatch.setattr(line_dedup, "_chunk_hash", lambda _: F.lit(0))
     draw = random.Random(0)
     texts = ["\n".join(draw.choices(["a", "A", "a ", "b", ""], k=i % 14)) for i in range(200)]
     docs = documents(spark, enumerate([*texts, *[PASSAGE] * 100]))
     seen, expected = set(), []
-    for chunks, row in zip(chunked(docs), sorted(docs.collect())):
+    for chunks, row in zip(chunked(docs, chunking), sorted(docs.collect())):
         gone = []
         for lines, chunk in chunks.items():
             if chunk in seen and len(lines) > 1 and chunk.strip():
@@ -50,7 +60,7 @@ def test_removal_matches_a_sequential_pass(spark, monkeypatch, all_hashes_collid
             seen.add(chunk)
         kept = (line for i, line in enumerate(row.text.split("\n")) if i not in set().union(*gone))
         expected.append(("\n".join(kept), len(gone)))
-    found = sorted(remove_repeated_chunks(docs.repartition(5)).collect())
+    found = sorted(remove_repeated_chunks(docs.repartition(5), chunking).collect())
     assert [(row.text, len(row.removed_chunks)) for row in found] == expected
     assert [row.text for row in found[200:]] == [PASSAGE, *[""] * 99]
 
@@ -66,6 +76,21 @@ def test_most_of_a_short_passage_goes_and_its_surroundings_stay(spark):
     assert sum(map(bool, n_removed)) >= 90 and sum(n_removed) > 500
 
 
+@pytest.mark.parametrize(("n_lines", "n_words"), [(1, 51), (2, 30), (3, 30), (4, 60)])
+def test_a_passage_of_a_few_long_lines_goes_whole(spark, n_lines, n_words):
+    passages = [prose(1_000 + i, n_lines, n_words) for i in range(40)]
+    texts = [[prose(i, 2, 3), passages[i % 40], prose(2_000 + i, 2, 9)] for i in range(120)]
+    found = remove_repeated_chunks(documents(spark, enumerate(map("\n".join, texts))))
+    expected = [*texts[:40], *([before, after] for before, _, after in texts[40:])]
+    assert [row.text for row in sorted(found.collect())] == list(map("\n".join, expected))
+
+
+def test_a_shared_line_of_just_fifty_words_stays(spark):
+    rows = [(i, f"{prose(i)}\n  {prose(-99, 1, 50)} \t\n{prose(100 + i)}") for i in range(5)]
+    found = remove_repeated_chunks(documents(spark, rows))
+    assert sorted(found.drop("removed_chunks").collect()) == rows
+
+
 def test_a_single_shared_line_stays(spark):
     rows = [(i, f"Same heading\n{prose(i)}\nSame ending") for i in range(30)]
     found = remove_repeated_chunks(documents(spark, rows))

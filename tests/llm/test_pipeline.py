@@ -50,7 +50,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, corpus_dir, folder, mo
     assert ids(ruled) - ids(JUNK) == ids(classified) == ids(CLEAN + PLANTED + odd_prose)
     texts = {row.doc_id: row.text for row in shortened}
     assert ids(shortened) == ids(classified)
-    assert texts.items() >= {*CLEAN, *PLANTED[:4], (7, "")}
+    assert texts.items() >= (dict(CLEAN + PLANTED[:4]) | {7: "", 501: ""}).items()
     assert texts[504].startswith(prose(4)) and texts[504].count("\n") < 10
     assert all(row.n_chars == len(row.text) and row.kept == row.row == "mine" for row in shortened)
     assert ids(shortened) - ids(distinct) == bag([(501,), (502,), (6,)])

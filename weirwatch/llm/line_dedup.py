@@ -1,8 +1,9 @@
 """Remove chunks of lines that the corpus already has, with built-in functions only.
 
-A boundary lies wherever a rolling hash of line hashes is a multiple of a divisor. It depends on the
-lines beside it alone, so a shared passage has the same boundaries wherever it stands, and a later
-copy loses everything between the first and the last of them.
+A rolling hash of line hashes decides where the boundaries lie, with a chance that grows with the
+length of the lines it spans. Chunks of short lines therefore have many, and chunks of paragraphs
+few. A boundary depends on the lines beside it alone, so a shared passage has the same ones wherever
+it stands, and a later copy loses everything between the first and the last of them.
 """
 
 from __future__ import annotations
@@ -19,15 +20,22 @@ from weirwatch.llm.groups import find_repeats
 
 @dataclass(frozen=True)
 class Chunking:
-    """The rolling hash spans ``window_lines``, and marks a boundary at one line in ``divisor``."""
+    """The rolling hash spans ``window_lines``, and marks a boundary about every ``spacing_bytes``.
+
+    A chunk has at least ``min_lines`` lines. A line of more than ``passage_words`` words is a whole
+    unwrapped paragraph, and so also counts as a chunk by itself.
+    """
 
     window_lines: int = 2
-    divisor: int = 2
+    spacing_bytes: int = 64
     min_lines: int = 2
+    passage_words: int = 50
 
     def __post_init__(self) -> None:
-        if not 1 <= self.window_lines <= 64 or self.divisor < 1 or self.min_lines < 2:
-            raise ValueError("need a window of 1 to 64 lines, a divisor > 0 and min_lines > 1")
+        if not 1 <= self.window_lines <= 64 or self.min_lines < 2:
+            raise ValueError("need a window of 1 to 64 lines, and min_lines of 2 or more")
+        if self.spacing_bytes < 1 or self.passage_words < 1:
+            raise ValueError("spacing_bytes and passage_words must be positive")
 
 
 def chunks(lines: Column, chunking: Chunking = Chunking()) -> Column:
@@ -37,21 +45,17 @@ def chunks(lines: Column, chunking: Chunking = Chunking()) -> Column:
     passes over starts a chunk too; dropping it would make later chunks depend on earlier lines.
     """
 
-    def roll(hashes: Column) -> Column:
-        def ending_at(_: Column, line: Column) -> Column:
-            ages = range(chunking.window_lines)
-            turned = (_rotate(F.coalesce(F.get(hashes, line - age), F.lit(0)), age) for age in ages)
-            return reduce(lambda a, b: a.bitwiseXOR(b), turned)
-
-        return F.transform(hashes, ending_at)
+    def digest(line: Column) -> Column:
+        return F.struct(F.xxhash64(line).alias("hash"), (F.octet_length(line) + 1).alias("bytes"))
 
-    def boundaries(rolling: Column) -> Column:
-        n_lines = F.size(rolling)
+    def boundaries(digests: Column) -> Column:
+        n_lines = F.size(digests)
 
         def is_boundary(line: Column) -> Column:
-            is_marked = F.get(rolling, line) % chunking.divisor == 0
+            window = [F.get(digests, line - age) for age in range(chunking.window_lines)]
             leaves_room = line + chunking.min_lines <= n_lines
-            return (line == 0) | (line == n_lines) | (is_marked & leaves_room)
+            is_inner = leaves_room & _is_marked(window, chunking.spacing_bytes)
+            return (line == 0) | (line == n_lines) | is_inner
 
         return F.filter(F.sequence(F.lit(0), n_lines), is_boundary)
 
@@ -64,8 +68,7 @@ def chunks(lines: Column, chunking: Chunking = Chunking()) -> Column:
 
         return F.transform(F.sequence(F.lit(0), F.size(cuts) - 2), starting_at)
 
-    hashes = F.transform(lines, lambda line: F.xxhash64(line))
-    return let(let(let(hashes, roll), boundaries), spans)
+    return let(let(F.transform(lines, digest), boundaries), spans)
 
 
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
@@ -75,9 +78,9 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     ``removed_chunks`` lists what went, as (first_line, n_lines) of the original text. The first
     appearance of any line in the corpus always stays.
 
-    Every row is returned; one that loses all its lines has an empty text. Null texts, texts of
-    fewer than ``min_lines`` lines and blank chunks stay as they are. Rows with the same id and text
-    are one document and get the same result; different texts with one id are ordered by their hash.
+    Every row is returned; one that loses all its lines has an empty text. Null texts, texts too
+    short for a chunk and blank chunks stay as they are. Rows with the same id and text are one
+    document and get the same result; different texts with one id are ordered by their hash.
     Work is linear in a text's length.
 
     Hashes find the suspects, and only suspects are compared. Whole documents are shuffled once.
@@ -100,6 +103,14 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     return keyed.join(copies, "key", "left").select(unpacked(row, docs.columns, results))
 
 
+def _is_marked(window: list[Column], spacing_bytes: int) -> Column:
+    """Whether the rolling hash of some lines' digests, newest first, falls within their bytes."""
+    turned = (_rotate(F.coalesce(line["hash"], F.lit(0)), age) for age, line in enumerate(window))
+    rolling = reduce(lambda a, b: a.bitwiseXOR(b), turned)
+    n_bytes = sum(F.coalesce(line["bytes"], F.lit(0)) for line in window)
+    return F.pmod(rolling, F.lit(spacing_bytes * len(window))) < n_bytes
+
+
 def _rotate(bits: Column, by: int) -> Column:
     return F.shiftleft(bits, by).bitwiseOR(F.shiftrightunsigned(bits, 64 - by)) if by else bits
 
@@ -120,14 +131,29 @@ def _chunk_hash(content: Column) -> Column:
     return F.xxhash64(content)
 
 
+def _removable_chunks(lines: Column, chunking: Chunking) -> Column:
+    """The lines that are paragraphs, and the chunks of enough lines that hold anything else."""
+
+    def alone(is_paragraph: Column, line: Column) -> Column:
+        return F.when(is_paragraph, F.struct(line.alias("first_line"), F.lit(1).alias("n_lines")))
+
+    def listed(are_paragraphs: Column) -> Column:
+        def is_needed(chunk: Column) -> Column:
+            own = F.slice(are_paragraphs, chunk["first_line"] + 1, chunk["n_lines"])
+            return (chunk["n_lines"] >= chunking.min_lines) & F.array_contains(own, False)
+
+        paragraphs = F.array_compact(F.transform(are_paragraphs, alone))
+        return F.concat(paragraphs, F.filter(chunks(lines, chunking), is_needed))
+
+    enough_words = rf"^\s*+(?:\S++\s++){{{chunking.passage_words}}}+\S"
+    return let(F.transform(lines, lambda line: line.rlike(enough_words)), listed)
+
+
 def _hashed_chunks(text: Column, chunking: Chunking) -> Column:
     """Rows of (chunk, value): the removable chunks of a text, each with its hash."""
 
     def hashed(lines: Column) -> Column:
-        long_enough = F.filter(
-            chunks(lines, chunking), lambda c: c["n_lines"] >= chunking.min_lines
-        )
-        quotes = F.transform(long_enough, lambda chunk: _quote(lines, chunk))
+        quotes = F.transform(_removable_chunks(lines, chunking), lambda chunk: _quote(lines, chunk))
         return F.transform(
             F.filter(quotes, lambda quote: F.btrim(quote["value"], F.lit(" \t\n\v\f\r")) != ""),
             lambda quote: quote.withField("value", _chunk_hash(quote["value"])),
