@@ -57,6 +57,26 @@ def test_merged_parts_give_the_sketch_of_the_whole(spark):
     assert sorted(row.hash for row in merged.collect()) == whole
 
 
+def test_short_texts_get_distinct_sketches_that_still_merge_exactly(spark):
+    docs = documents(spark, [(i, f"note number {i}") for i in range(200)])
+    every = [row.sketch[0] for row in sorted(sketches.with_sketches(docs, scale=1).collect())]
+    sketched = sketches.with_sketches(docs)
+    assert [row.sketch for row in sorted(sketched.collect())] == [[value] for value in every]
+
+    pairs = [sorted(every[i::100]) for i in range(100)]
+    expected = [[value for value in pair if value < 2**60] or pair[:1] for pair in pairs]
+    group = F.col("doc_id") % 100
+    merged = sketched.groupBy(group).agg(sketches.merge(F.min("sketch"), F.max("sketch")))
+    assert sorted(merged.collect()) == list(enumerate(expected))
+    by_group = sorted(sketches.merge_by(sketched, group).collect())
+    assert by_group == [(i, value) for i, values in enumerate(expected) for value in values]
+
+
+def test_short_texts_are_alike_only_if_they_share_a_shingle(spark):
+    assert compare(spark, "good morning", "see you soon", 2**20) == (0, 0, 0)
+    assert compare(spark, "good morning", "Good  morning", 2**20) == (1, 1, 1)
+
+
 def test_empty_sketches_are_like_each_other_only(spark):
     assert compare(spark, None, " ", 1) == (1, 1, 1)
     assert compare(spark, "", "some words", 1) == (0, 0, 0)

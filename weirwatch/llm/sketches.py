@@ -3,6 +3,9 @@
 A sketch keeps every shingle hash in the lowest ``1 / scale`` of the hash range. Whether a shingle
 is kept does not depend on its document, so sketches grow with their texts, merge by union, and
 estimate how much of a short text lies in a long one.
+
+A very short text may have no hash that low. It keeps its smallest one instead, so that unrelated
+short texts do not all share the empty fingerprint.
 """
 
 from __future__ import annotations
@@ -19,14 +22,14 @@ SCALE = 8
 def sketch(text: Column, shingle_words: int = SHINGLE_WORDS, scale: int = SCALE) -> Column:
     """The sorted, distinct 63-bit hashes that are kept of a text's lower-cased word shingles.
 
-    Words are split at ASCII white space, and a text shorter than a shingle is its only one. A null
-    or wordless text has an empty sketch, and so may one with few more shingles than ``scale``.
+    Words are split at ASCII white space, and a text shorter than a shingle is its only one. Only a
+    null or wordless text has an empty sketch.
     """
     if shingle_words < 1 or scale < 1:
         raise ValueError("shingle_words and scale must be at least 1")
     words = F.array_remove(F.split(F.lower(or_empty(text)), r"\s+"), "")
     hashes = F.transform(shingle_hashes(words, shingle_words), lambda h: F.shiftrightunsigned(h, 1))
-    return F.sort_array(F.array_distinct(F.filter(hashes, lambda h: h <= (2**63 - 1) // scale)))
+    return _retained(hashes, scale)
 
 
 def with_sketches(
@@ -36,14 +39,16 @@ def with_sketches(
     return docs.withColumn("sketch", sketch(F.col("text"), shingle_words, scale))
 
 
-def merge(first: Column, second: Column) -> Column:
-    """The sketch of the shingles of both texts."""
-    return F.sort_array(F.array_union(first, second))
+def merge(first: Column, second: Column, scale: int = SCALE) -> Column:
+    """The sketch of the shingles of both texts, from sketches of this ``scale`` or a finer one."""
+    return _retained(F.concat(first, second), scale)
 
 
-def merge_by(sketched: DataFrame, group: Column) -> DataFrame:
+def merge_by(sketched: DataFrame, group: Column, scale: int = SCALE) -> DataFrame:
     """Each group's merged ``sketch`` as rows of (group, hash), since it grows with the group."""
-    return sketched.select(group.alias("group"), F.explode("sketch").alias("hash")).distinct()
+    hashes = sketched.select(group.alias("group"), F.explode("sketch").alias("hash"))
+    smallest = hashes.groupBy("group").agg(F.min("hash").alias("hash"))
+    return hashes.where(_is_low(F.col("hash"), scale)).union(smallest).distinct()
 
 
 def containment(part: Column, whole: Column) -> Column:
@@ -66,3 +71,17 @@ def resemblance(first: Column, second: Column) -> Column:
 def as_hex(hashes: Column) -> Column:
     """A sketch as text: 16 lower-case hex digits for each hash."""
     return F.lower(F.concat_ws("", F.transform(hashes, lambda h: F.lpad(F.hex(h), 16, "0"))))
+
+
+def _is_low(value: Column, scale: int) -> Column:
+    return value <= (2**63 - 1) // scale
+
+
+def _retained(hashes: Column, scale: int) -> Column:
+    """The hashes below the threshold and the smallest, which is one of them if there are any."""
+
+    def with_smallest(hashes: Column) -> Column:
+        smallest = F.array_compact(F.array(F.array_min(hashes)))
+        return F.array_union(F.filter(hashes, lambda value: _is_low(value, scale)), smallest)
+
+    return F.sort_array(let(hashes, with_smallest))
