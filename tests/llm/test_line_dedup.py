@@ -113,4 +113,4 @@ def test_documents_are_shuffled_once_and_without_python(spark, folder):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = final_plan(remove_repeated_chunks(spark.read.parquet(f"{folder}/docs")))
     assert is_native(plan)
-    assert (plan.count("FileScan"), plan.count("ReusedExchange")) == (2, 1)
+    assert (plan.count("FileScan"), plan.count("ReusedExchange")) == (2, 2)

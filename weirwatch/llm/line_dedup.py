@@ -83,7 +83,8 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     document and get the same result; different texts with one id are ordered by their hash.
     Work is linear in a text's length.
 
-    Hashes find the suspects, and only suspects are compared. Whole documents are shuffled once.
+    Hashes find the suspects, and only suspects are compared. A task sends each suspect's bytes
+    once, however many copies it reads. Whole documents are shuffled once.
     """
     # Columns cannot be pruned out of this array, so both joins below read the same shuffle.
     keyed = docs.select(document_key().alias("key"), F.array(F.struct("*")).alias("packed"))
@@ -93,14 +94,16 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     hashed = texts.select("key", _hashed_chunks(F.col("text"), chunking))
     suspects = _by_document(find_repeats(_occurrences(hashed)).where("is_repeated"))
     quoted = keyed.join(suspects, "key").select("key", _quoted_chunks(row["text"], F.col("chunks")))
-    copies = _by_document(find_repeats(_occurrences(quoted)).where("not is_first"))
+    earliest = _occurrences(quoted).groupBy("value").agg(F.min("place").alias("place"))
+    originals = _by_document(earliest).withColumnRenamed("chunks", "originals")
+    judged = keyed.join(suspects, "key", "left").join(originals, "key", "left")
 
-    removed = F.col("chunks")
+    removed = F.array_except("chunks", F.coalesce("originals", F.array()))
     results = {
         "text": F.when(removed.isNull(), row["text"]).otherwise(_without(row["text"], removed)),
         "removed_chunks": F.coalesce(removed, F.array()),
     }
-    return keyed.join(copies, "key", "left").select(unpacked(row, docs.columns, results))
+    return judged.select(unpacked(row, docs.columns, results))
 
 
 def _is_marked(window: list[Column], spacing_bytes: int) -> Column:
@@ -155,7 +158,7 @@ def _hashed_chunks(text: Column, chunking: Chunking) -> Column:
     def hashed(lines: Column) -> Column:
         quotes = F.transform(_removable_chunks(lines, chunking), lambda chunk: _quote(lines, chunk))
         return F.transform(
-            F.filter(quotes, lambda quote: F.btrim(quote["value"], F.lit(" \t\n\v\f\r")) != ""),
+            F.filter(quotes, lambda quote: F.ltrim(quote["value"], F.lit(" \t\n\v\f\r")) != ""),
             lambda quote: quote.withField("value", _chunk_hash(quote["value"])),
         )
 
