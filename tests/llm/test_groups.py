@@ -24,12 +24,11 @@ def test_a_hot_group_gets_its_minimum_in_many_tasks(skewed):
     assert parts.agg(F.max("count")).first()[0] < 200
 
 
-def test_repeats_and_first_places_match_a_plain_grouping(skewed):
-    found = groups.find_repeats(skewed).join(skewed, "place").toPandas()
-    by_value = found.groupby("value").place
-    assert len(found) == 2_000
-    assert (found.is_first == (found.place == by_value.transform("min"))).all()
-    assert (found.is_repeated == (by_value.transform("count") > 1)).all()
+def test_repeated_places_match_a_plain_grouping(skewed):
+    rows = skewed.toPandas()
+    expected = rows.place[rows.duplicated("value", keep=False)]
+    assert 1_000 < len(expected) < 2_000
+    assert sorted(groups.repeated_places(skewed).toPandas().place) == sorted(expected)
 
 
 @pytest.mark.parametrize("n_rows", [0, 1, 2, 700])

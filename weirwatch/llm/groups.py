@@ -33,8 +33,8 @@ def with_group_minimum(rows: DataFrame, group: str, value: str, name: str) -> Da
     return salted.join(minima, [group, "salt"]).drop("salt")
 
 
-def find_repeats(occurrences: DataFrame) -> DataFrame:
-    """For rows of (value, place): place, is_repeated and is_first (no earlier place has the value).
+def repeated_places(occurrences: DataFrame) -> DataFrame:
+    """For rows of (value, place): every ``place`` whose value occurs more than once.
 
     Each salted part of a value settles all its places but the earliest. Only those earliest places
     meet in one task; the others travel on without their value, spread by place.
@@ -51,9 +51,8 @@ def find_repeats(occurrences: DataFrame) -> DataFrame:
     final = final.orderBy("place")
     is_first = F.col("leads") & (F.dense_rank().over(final) == 1)
     followed = F.col("followed") | F.lead("place").over(final).isNotNull()
-    return heats.select(
-        "place", (~is_first | followed).alias("is_repeated"), is_first.alias("is_first")
-    )
+    judged = heats.withColumn("is_repeated", ~is_first | followed)
+    return judged.where("is_repeated").select("place")
 
 
 def with_neighbours(rows: DataFrame, key: str, shown: Sequence[str]) -> DataFrame:

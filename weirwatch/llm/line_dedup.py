@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirwatch.llm.columns import document_key, let, unpacked
-from weirwatch.llm.groups import find_repeats
+from weirwatch.llm.groups import repeated_places
 
 
 @dataclass(frozen=True)
@@ -86,13 +86,13 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     Hashes find the suspects, and only suspects are compared. A task sends each suspect's bytes
     once, however many copies it reads. Whole documents are shuffled once.
     """
-    # Columns cannot be pruned out of this array, so both joins below read the same shuffle.
+    # Columns cannot be pruned out of this array, so all joins below read the same shuffle.
     keyed = docs.select(document_key().alias("key"), F.array(F.struct("*")).alias("packed"))
     row = F.element_at("packed", 1)
 
     texts = docs.select(document_key().alias("key"), "text")
     hashed = texts.select("key", _hashed_chunks(F.col("text"), chunking))
-    suspects = _by_document(find_repeats(_occurrences(hashed)).where("is_repeated"))
+    suspects = _by_document(repeated_places(_occurrences(hashed)))
     quoted = keyed.join(suspects, "key").select("key", _quoted_chunks(row["text"], F.col("chunks")))
     earliest = _occurrences(quoted).groupBy("value").agg(F.min("place").alias("place"))
     originals = _by_document(earliest).withColumnRenamed("chunks", "originals")
