@@ -5,7 +5,7 @@ and ``labels``, from which the two filters learn what good text is. All stages b
 the columns they were given, so extra columns pass through whatever their names, and an empty table
 stays empty.
 
-    python corpus_pipeline.py TABLES_FOLDER OUTPUT_FOLDER
+    python corpus_pipeline.py TABLES_FOLDER OUTPUT_FOLDER [--work-folder FOLDER]
 """
 
 from __future__ import annotations
@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from weirwatch.llm import line_dedup, packing, queries, simhash
 from weirwatch.llm.tokenizing import tokenizer_file
+from weirwatch.plans.stages import run_stage
 from weirwatch.session import build_session, scratch_folder
-from weirwatch.sources import tables
+from weirwatch.sources import files, store, tables
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,13 +65,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, storing each one's result in the shared folder."""
-    folder = scratch_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, work_folder: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, storing each one's result in the shared folder.
+
+    With a ``work_folder`` the results go there, and a run that was stopped carries on after its
+    last finished stage. Changed tables start it from the beginning.
+    """
+    folder = work_folder or scratch_folder(spark, "corpus")
     docs = tables.load(spark, sf_dir, "documents", spread=True)
+    inputs = {
+        table: files.fingerprint(spark, tables.table_path(sf_dir, table))
+        for table in ("documents", "labels")
+    }
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        output = f"{folder}/{name}"
+        run_stage(spark, output, inputs, lambda to: stage(spark, docs, sf_dir).write.parquet(to))
+        docs = store.read_table(spark, output)
+        inputs[name] = files.fingerprint(spark, store.resolve(spark, output))
     return docs
 
 
@@ -83,6 +94,7 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Write packed training sequences as Parquet.")
     parser.add_argument("tables_folder")
     parser.add_argument("output_folder")
+    parser.add_argument("--work-folder", help="keeps the stages' results, to resume a stopped run")
     arguments = parser.parse_args()
-    sequences = packing.assemble_sequences(run(build_session(), arguments.tables_folder))
-    sequences.write.parquet(arguments.output_folder)
+    packed = run(build_session(), arguments.tables_folder, arguments.work_folder)
+    packing.assemble_sequences(packed).write.parquet(arguments.output_folder)
