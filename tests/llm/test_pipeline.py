@@ -1,14 +1,17 @@
 """The stages in turn on planted and odd rows, and the queries on the standard tables."""
 
+from pathlib import Path
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tests.builders import deliver, stopped_before
 from tests.llm.corpus import ODD_ROWS, bag, cluttered, documents, prose, spoiled, words
 from weirwatch.llm import queries
 from weirwatch.session import literal_table
-from weirwatch.sources import tables
+from weirwatch.sources import store, tables
 
 CLEAN = [(i, prose(i)) for i in range(100, 400)]
 JUNK = [(i, spoiled(i)) for i in range(400, 490)]
@@ -36,10 +39,9 @@ def corpus_dir(spark, tmp_path_factory):
     return str(folder)
 
 
-def test_each_stage_acts_on_what_the_last_one_kept(spark, corpus_dir, folder, monkeypatch):
-    monkeypatch.setattr(corpus_pipeline, "scratch_folder", lambda *_: folder)
-    pieces = corpus_pipeline.run(spark, corpus_dir)
-    stored = [spark.read.parquet(f"{folder}/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
+def test_each_stage_acts_on_what_the_last_one_kept(spark, corpus_dir, folder):
+    pieces = corpus_pipeline.run(spark, corpus_dir, folder)
+    *stored, _ = (store.read_table(spark, f"{folder}/{name}") for name, _ in corpus_pipeline.STAGES)
     assert all(docs.dtypes == tables.load(spark, corpus_dir, "documents").dtypes for docs in stored)
     ruled, classified, shortened, distinct = (docs.collect() for docs in stored)
 
@@ -57,6 +59,27 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, corpus_dir, folder, mo
     assert ids(pieces.where("start = 0").collect()) == ids(distinct)
 
 
+def test_a_stopped_run_carries_on_and_changed_tables_start_it_again(spark, folder, monkeypatch):
+    stages = [
+        ("upper", lambda _, docs, __: docs.withColumn("text", F.upper("text"))),
+        ("reversed", lambda _, docs, __: docs.withColumn("text", F.reverse("text"))),
+    ]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    deliver(documents(spark, [(1, "ab")]), tables.table_path(folder, "documents"))
+    labels = literal_table(spark, [(1, 1)], "doc_id long, quality int")
+    deliver(labels, tables.table_path(folder, "labels"))
+
+    def rows_and_runs():
+        rows = sorted(corpus_pipeline.run(spark, folder, f"{folder}/work").collect())
+        return rows, [len([*Path(folder, "work", name).glob("version=*")]) for name, _ in stages]
+
+    with stopped_before("reversed"):
+        rows_and_runs()
+    assert rows_and_runs() == rows_and_runs() == ([(1, "BA")], [1, 1])
+    deliver(documents(spark, [(2, "cd")]), tables.table_path(folder, "documents"))
+    assert rows_and_runs() == ([(1, "BA"), (2, "DC")], [2, 2])
+
+
 def test_every_stage_takes_an_empty_table(spark, corpus_dir):
     empty = tables.load(spark, corpus_dir, "documents").limit(0)
     assert not any(stage(spark, empty, corpus_dir).collect() for _, stage in corpus_pipeline.STAGES)
