@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weirwatch import config
 from weirwatch.plans import drift_check, evaluate, prepare, registry, retrain, score, stages, train
+from weirwatch.plans.backtest import backtest, metrics_by_label_day
 from weirwatch.queries.catalogue import QUERIES
 from weirwatch.session import build_session
 from weirwatch.sources import captures, models, store
@@ -47,6 +48,8 @@ COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
     "evaluate": evaluate.evaluate_model,
     "rebuild": stages.rebuild,
     "best-runs": train.publish_best_runs,
+    "backtest": backtest,
+    "daily-metrics": metrics_by_label_day,
     "gate": evaluate.quality_gate,
     "register": registry.promote_model,
     "import-registry": registry.import_versions,

@@ -1,6 +1,7 @@
 """Classification metrics over rows of ``model_name``, ``true_class`` and ``predicted_class``.
 
-One aggregation reduces the rows to confusion counts; everything after that is class-sized.
+One aggregation reduces the rows to confusion counts; everything after that is class-sized. Where a
+function takes ``by``, that column tells the test sets apart in place of ``model_name``.
 """
 
 from __future__ import annotations
@@ -34,8 +35,8 @@ def named_outcomes(scores: DataFrame, classes: Sequence[str]) -> DataFrame:
     )
 
 
-def confusion_counts(outcomes: DataFrame) -> DataFrame:
-    pairs = outcomes.groupBy("model_name", "true_class", "predicted_class")
+def confusion_counts(outcomes: DataFrame, by: str = "model_name") -> DataFrame:
+    pairs = outcomes.groupBy(by, "true_class", "predicted_class")
     return pairs.agg(F.count("*").alias("n_rows"))
 
 
@@ -56,7 +57,7 @@ def confusion_matrix(counts: DataFrame, classes: Sequence[str]) -> DataFrame:
     )
 
 
-def class_outcomes(counts: DataFrame) -> DataFrame:
+def class_outcomes(counts: DataFrame, by: str = "model_name") -> DataFrame:
     """Hits, false alarms, misses and their ratios, for each class that is true or predicted."""
     sides = F.inline(
         F.array(
@@ -72,7 +73,7 @@ def class_outcomes(counts: DataFrame) -> DataFrame:
     tp, fp, fn = F.col("true_positives"), F.col("false_positives"), F.col("false_negatives")
     return (
         counts.select("*", sides)
-        .groupBy("model_name", "class_name")
+        .groupBy(by, "class_name")
         .agg(
             rows_where(hit & is_truth).alias("true_positives"),
             rows_where(~hit & ~is_truth).alias("false_positives"),
@@ -98,11 +99,11 @@ def _accuracy() -> Column:
     return F.try_divide(F.sum("true_positives"), F.sum("support"))
 
 
-def headline_metrics(counts: DataFrame) -> DataFrame:
+def headline_metrics(counts: DataFrame, by: str = "model_name") -> DataFrame:
     """``n_rows`` and the `HEADLINE_METRICS` of each model."""
     return (
-        class_outcomes(counts)
-        .groupBy("model_name")
+        class_outcomes(counts, by)
+        .groupBy(by)
         .agg(
             F.sum("support").alias("n_rows"),
             _accuracy().alias("accuracy"),

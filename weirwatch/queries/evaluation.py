@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weirwatch.operators import metrics, promotion, roc
 from weirwatch.operators.routing import CHALLENGER
-from weirwatch.plans import evaluate, registry, train
+from weirwatch.plans import backtest, evaluate, registry, train
 from weirwatch.queries import inputs
 from weirwatch.session import scratch_folder
 from weirwatch.sources import tables
@@ -68,6 +68,13 @@ def evaluate_deployed_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate.evaluate_model(spark, inputs.deployed(data_dir), flows_path, report_dir)
 
 
+def metrics_by_label_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The champion's headline metrics on the flows labelled on each day, to show it decaying."""
+    paths = (table_path(data_dir, name) for name in ("flows", "label_times"))
+    out_dir = scratch_folder(spark, "daily-metrics")
+    return backtest.metrics_by_label_day(spark, inputs.deployed(data_dir), *paths, out_dir)
+
+
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the deployed challenger is at least as accurate as the champion."""
     candidate, champion = inputs.deployed(data_dir, CHALLENGER), inputs.deployed(data_dir)

@@ -131,6 +131,18 @@ SELECT class_name, coalesce(support, 0) AS support, coalesce(tp + fp, 0) AS pred
     coalesce(f1, 0) AS f1, auc
 FROM model_classes LEFT JOIN per_class USING (class_name) LEFT JOIN areas USING (class_name)"""
 
+METRICS_BY_LABEL_DAY = f"""
+WITH RECURSIVE {COMPLETE_FLOWS}, {LABELLED}, {scored("flow_values", "champion")},
+outcomes AS (
+    SELECT date_trunc('day', labelled_at) AS model_name, label AS truth, prediction AS guess
+    FROM answers JOIN labelled ON id = flow_id JOIN label_times USING (flow_id)
+    WHERE labelled_at IS NOT NULL
+), {_PER_CLASS}
+SELECT model_name AS day_start, sum(support)::BIGINT AS n_rows, sum(tp) / n_rows AS accuracy,
+    avg(f1) AS f1_macro, sum(f1 * support) / n_rows AS f1_weighted,
+    avg("precision") AS precision_macro, avg(recall) AS recall_macro
+FROM per_class GROUP BY model_name"""
+
 QUALITY_GATE = f"""
 WITH RECURSIVE {COMPLETE_FLOWS}, {LABELLED}, {scored("flow_values", "champion", "challenger")},
 outcomes AS (

@@ -17,6 +17,7 @@ _NODE_COLUMNS = """tree_no int, class_idx int, node_no int, feature_idx int, thr
     left_no int, right_no int, cover bigint, leaf_value double, class_shares array<double>"""
 # The labelled ``flows`` table is absent: its numeric columns are whatever was captured.
 SCHEMAS = {
+    "label_times": "flow_id bigint, labelled_at timestamp",
     "live_flows": "live_id bigint, ts timestamp, instance string, features array<double>",
     "predict_calls": "call_id bigint, ts timestamp, instance string, endpoint string, body string",
     "request_log": """
