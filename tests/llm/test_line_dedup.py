@@ -1,6 +1,7 @@
 """Content-defined chunks and their removal, against a sequential version."""
 
 import random
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -85,6 +86,29 @@ def test_a_passage_of_a_few_long_lines_goes_whole(spark, n_lines, n_words):
     assert [row.text for row in sorted(found.collect())] == list(map("\n".join, expected))
 
 
+@pytest.mark.parametrize(("n_lines", "min_lines"), [(2, 2), (3, 2), (3, 3)])
+def test_a_passage_goes_whole_however_few_lines_follow_either_copy(spark, n_lines, min_lines):
+    texts, expected = [], []
+    for i, (n_first, n_later) in enumerate(product(range(3), repeat=2)):
+        passage = prose(1_000 + i, n_lines, 30)
+        first = [prose(i, 2), passage, *prose(100 + i, n_first).splitlines()]
+        before, after = prose(200 + i, 1), prose(300 + i, n_later).splitlines()
+        texts += [first, [before, passage, *after], first]
+        expected += [first, [before, *after], []]
+    docs = documents(spark, enumerate(map("\n".join, texts)))
+    found = remove_repeated_chunks(docs, Chunking(min_lines=min_lines))
+    assert [row.text for row in sorted(found.collect())] == list(map("\n".join, expected))
+
+
+@pytest.mark.parametrize("n_after", [1, 2])
+def test_a_long_last_line_goes_with_the_short_lines_before_it(spark, n_after):
+    passages = [f"{prose(i, 1, 30)}\nNote {i}\nSee {i}\n{prose(50 + i, 1, 30)}" for i in range(20)]
+    endings = [prose(100 + i, n_after) for i in range(40)]
+    texts = [f"{passages[i % 20]}\n{ending}" for i, ending in enumerate(endings)]
+    found = remove_repeated_chunks(documents(spark, enumerate(texts)))
+    assert [row.text for row in sorted(found.collect())] == [*texts[:20], *endings[20:]]
+
+
 def test_a_shared_line_of_just_fifty_words_stays(spark):
     rows = [(i, f"{prose(i)}\n  {prose(-99, 1, 50)} \t\n{prose(100 + i)}") for i in range(5)]
     found = remove_repeated_chunks(documents(spark, rows))

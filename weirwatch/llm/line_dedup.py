@@ -43,6 +43,8 @@ def chunks(lines: Column, chunking: Chunking = Chunking()) -> Column:
 
     A chunk runs from a boundary to the first one at least ``min_lines`` on. A boundary that it
     passes over starts a chunk too; dropping it would make later chunks depend on earlier lines.
+    Likewise every boundary ends a chunk, from the nearest one at least ``min_lines`` back. So the
+    last line of a passage or a text is also in a chunk without whatever follows it.
     """
 
     def digest(line: Column) -> Column:
@@ -53,20 +55,24 @@ def chunks(lines: Column, chunking: Chunking = Chunking()) -> Column:
 
         def is_boundary(line: Column) -> Column:
             window = [F.get(digests, line - age) for age in range(chunking.window_lines)]
-            leaves_room = line + chunking.min_lines <= n_lines
-            is_inner = leaves_room & _is_marked(window, chunking.spacing_bytes)
-            return (line == 0) | (line == n_lines) | is_inner
+            return (line == 0) | (line == n_lines) | _is_marked(window, chunking.spacing_bytes)
 
         return F.filter(F.sequence(F.lit(0), n_lines), is_boundary)
 
     def spans(cuts: Column) -> Column:
+        enough = F.least(F.lit(chunking.min_lines), F.element_at(cuts, -1))
+
+        def between(i: Column, j: Column) -> Column:
+            start, end = cuts[i], F.get(cuts, j)
+            trimmed = F.least(F.get(cuts, j - 1) - start, end - F.get(cuts, i + 1))
+            chunk = F.struct(start.alias("first_line"), (end - start).alias("n_lines"))
+            return F.when((end - start >= enough) & (trimmed < enough), chunk)
+
         def starting_at(i: Column) -> Column:
-            lengths = (F.get(cuts, i + 1 + ahead) - cuts[i] for ahead in range(chunking.min_lines))
-            enough = (F.when(length >= chunking.min_lines, length) for length in lengths)
-            n_lines = F.coalesce(*enough, F.element_at(cuts, -1))
-            return F.struct(cuts[i].alias("first_line"), n_lines.alias("n_lines"))
+            return F.array(*(between(i, i + 1 + ahead) for ahead in range(chunking.min_lines)))
 
-        return F.transform(F.sequence(F.lit(0), F.size(cuts) - 2), starting_at)
+        starts = F.sequence(F.lit(0), F.size(cuts) - 2)
+        return F.array_compact(F.flatten(F.transform(starts, starting_at)))
 
     return let(let(F.transform(lines, digest), boundaries), spans)
 
