@@ -64,7 +64,8 @@ def test_short_texts_get_distinct_sketches_that_still_merge_exactly(spark):
     assert [row.sketch for row in sorted(sketched.collect())] == [[value] for value in every]
 
     pairs = [sorted(every[i::100]) for i in range(100)]
-    expected = [[value for value in pair if value < 2**60] or pair[:1] for pair in pairs]
+    threshold = 2**63 // sketches.SCALE
+    expected = [[value for value in pair if value < threshold] or pair[:1] for pair in pairs]
     group = F.col("doc_id") % 100
     merged = sketched.groupBy(group).agg(sketches.merge(F.min("sketch"), F.max("sketch")))
     assert sorted(merged.collect()) == list(enumerate(expected))
@@ -72,6 +73,16 @@ def test_short_texts_get_distinct_sketches_that_still_merge_exactly(spark):
     assert by_group == [(i, value) for i, values in enumerate(expected) for value in values]
 
 
+def test_a_short_text_stays_like_its_edit_and_is_found_in_a_longer_one(spark):
+    texts = [prose(i, 1, 20) for i in range(100)]
+    rows = [(t, f"{t.rsplit(' ', 4)[0]} and so on", f"{t} {prose(100)}") for t in texts]
+    own, edited, longer = (sketches.sketch(F.col(name)) for name in "abc")
+    found = literal_table(spark, rows, "a string, b string, c string").select(
+        sketches.containment(own, edited) > 0, sketches.containment(own, longer)
+    )
+    assert found.collect() == [(True, 1)] * 100
+
+
 def test_short_texts_are_alike_only_if_they_share_a_shingle(spark):
     assert compare(spark, "good morning", "see you soon", 2**20) == (0, 0, 0)
     assert compare(spark, "good morning", "Good  morning", 2**20) == (1, 1, 1)

@@ -5,7 +5,8 @@ is kept does not depend on its document, so sketches grow with their texts, merg
 estimate how much of a short text lies in a long one.
 
 A very short text may have no hash that low. It keeps its smallest one instead, so that unrelated
-short texts do not all share the empty fingerprint.
+short texts do not all share the empty fingerprint. A longer text does not keep that hash, so it
+takes a scale of 1 to be sure of finding such a text in a longer one.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 from weirwatch.llm.columns import let, or_empty, shingle_hashes
 
 SHINGLE_WORDS = 5
-SCALE = 8
+# A coarser scale leaves short or repetitive texts too few hashes to be found in their own edits.
+SCALE = 2
 
 
 def sketch(text: Column, shingle_words: int = SHINGLE_WORDS, scale: int = SCALE) -> Column:
