@@ -42,6 +42,21 @@ def test_neighbours_form_one_ring_across_all_ranges(spark, n_rows):
     assert sorted(found.collect()) == expected
 
 
+@pytest.mark.parametrize("n_runs", [1, 40])
+def test_unlike_neighbours_are_found_across_any_number_of_ranges(spark, n_runs):
+    draw = random.Random(0)
+    kinds = [k for k in draw.choices("abc", k=n_runs) for _ in range(draw.choice([1, 1, 3, 70]))]
+    rows = literal_table(spark, enumerate(kinds), "key long, kind string").repartition(3)
+    found = groups.with_unlike_neighbours(rows, "key", "kind", ["key"])
+
+    def nearest(i: int, others: range) -> int | None:
+        return next((j for j in others if kinds[j] != kinds[i]), None)
+
+    n = len(kinds)
+    expected = [(i, nearest(i, range(i)[::-1]), nearest(i, range(i, n))) for i in range(n)]
+    assert sorted(found.select("key", "previous.key", "following.key").collect()) == expected
+
+
 def test_long_chains_and_hubs_find_their_smallest_node(spark):
     chain = random.Random(1).sample(range(100, 160), 60)
     hub = [(1_500, leaf) for leaf in range(1_000, 2_000)]

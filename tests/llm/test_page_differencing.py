@@ -93,6 +93,18 @@ def test_pages_are_compared_within_their_section_and_never_with_copies(spark):
     ]
 
 
+@pytest.mark.parametrize("n_copies", [3, 300])
+def test_every_copy_in_a_run_loses_the_template(spark, n_copies):
+    rows, expected = [], []
+    for copied, site in enumerate(["a.example", "b.example", "c.example"]):
+        for page in range(3):
+            for i in range(n_copies if page == copied else 1):
+                html = f"<nav>Visitor {i}</nav>{unmarked_page(site, prose(page))}"
+                rows.append((f"http://{site}/news/{page}?utm_source={i // 2}", html))
+                expected.append(prose(page))
+    assert texts_of(spark, rows) == expected
+
+
 def test_odd_rows_and_columns(spark):
     long_text = prose(1, n_lines=5_000)
     cases = [

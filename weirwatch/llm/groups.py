@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from weirwatch.session import cut_lineage
@@ -91,6 +91,57 @@ def with_neighbours(rows: DataFrame, key: str, shown: Sequence[str]) -> DataFram
     )
 
 
+def with_unlike_neighbours(rows: DataFrame, key: str, kind: str, shown: Sequence[str]) -> DataFrame:
+    """Add ``previous`` and ``following``: the nearest rows of another ``kind`` in ``key`` order.
+
+    They are structs of the columns ``shown``, or null where there is no such row. Keys and kinds
+    must not be null. Rows are shuffled once, into ranges of keys. A row also visits every range
+    in which it is a neighbour, so a run of one kind may span any number of ranges.
+    """
+
+    def outermost(end: str, direction: Callable[[str], Column]) -> Column:
+        inwards = Window.partitionBy("range").orderBy(direction(end), direction(kind))
+        return F.when(F.row_number().over(inwards) <= 2, F.col(end))
+
+    # Only the two outermost kinds at each end can be seen from outside, so four rows stand for a
+    # range, and one task can link those of all ranges.
+    ranged = _with_ranges(rows, key)
+    ends = (
+        ranged.groupBy("range", kind)
+        .agg(F.min(key).alias("low"), F.max(key).alias("high"))
+        .withColumn("ends", F.array(outermost("low", F.asc), outermost("high", F.desc)))
+        .select("range", kind, F.explode(F.array_compact("ends")).alias(key))
+    )
+    visits = cut_lineage(
+        _with_nearest_unlike(ends, Window.orderBy(key, kind), kind, ["range", key, kind])
+        .select(F.col("range").alias("visited"), F.inline(F.array("previous", "following")))
+        .where(F.col("range") != F.col("visited"))
+        .groupBy(key, kind)
+        .agg(F.collect_set("visited").alias("visited"))
+    )
+    seats = F.concat(F.array("range"), F.coalesce("visited", F.array()))
+    seated = ranged.join(F.broadcast(visits), [key, kind], "left").select(
+        *rows.columns, F.posexplode_outer(seats).alias("seat", "range")
+    )
+    order = Window.partitionBy("range").orderBy(key, kind)
+    return _with_nearest_unlike(seated, order, kind, shown).where("seat = 0").drop("seat", "range")
+
+
+def _with_nearest_unlike(
+    rows: DataFrame, order: WindowSpec, kind: str, shown: Sequence[str]
+) -> DataFrame:
+    """Show each row the one that closes the run before its own, and the one that opens the next."""
+    edges = {
+        edge: F.when(shift(kind).over(order) != F.col(kind), F.struct(*shown))
+        for edge, shift in (("opening", F.lag), ("closing", F.lead))
+    }
+    nearest = {
+        "previous": F.expr("lag(closing) IGNORE NULLS").over(order),
+        "following": F.expr("lead(opening) IGNORE NULLS").over(order),
+    }
+    return rows.withColumns(edges).withColumns(nearest).drop(*edges)
+
+
 def _with_ranges(rows: DataFrame, key: str) -> DataFrame:
     """Number at most ``MAX_RANGES`` ranges of keys without gaps, cutting at keys drawn by hash."""
     wanted = min(_RANGES_PER_PARTITION * shuffle_partitions(rows), MAX_RANGES // 2)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from weirwatch.llm.batches import offsets
 from weirwatch.llm.columns import or_empty
-from weirwatch.llm.groups import with_neighbours
+from weirwatch.llm.groups import with_unlike_neighbours
 from weirwatch.llm.html_lines import FURNITURE, PROSE, text_lines
 
 # The host without user and port, and the path with its query but without the fragment.
@@ -34,13 +34,16 @@ def extract_main_text(pages: DataFrame, separator: str = "\n") -> DataFrame:
     n_lines counts the page's blocks, n_shared those deleted by the comparison, and n_furniture
     those that markup ruled out afterwards.
 
-    A page is compared with the adjacent pages of its host, in path order, that share the most path
-    segments with it; if both do, a line must be in both to go. A neighbour that has all of the
-    page's content is a copy and is ignored. A page without a host or a usable neighbour is judged
-    by its markup alone. Null or empty HTML gives an empty text, pages of any length are read whole,
-    equal URLs are ordered by page_id, and repeated rows stay repeated.
+    A page's content is its lines that markup does not rule out. Its neighbours are the nearest
+    pages of its host with other content, one on each side in path order, however many copies lie
+    between. It is compared with the one that shares the most path segments with it; if both do, a
+    line must be in both to go. A neighbour that has all of the page's content and more would leave
+    nothing, and is ignored. A page without a host or a usable neighbour is judged by its markup
+    alone. Null or empty HTML gives an empty text, pages of any length are read whole, equal URLs
+    are ordered by page_id, and repeated rows stay repeated.
 
     Only the visible text is shuffled, once, and a large host is split like any other range of URLs.
+    Pages are parsed twice, first to find the copies, so that their text need not be stored.
     """
 
     @F.arrow_udf("lines array<string>, roles array<tinyint>")
@@ -56,8 +59,11 @@ def extract_main_text(pages: DataFrame, separator: str = "\n") -> DataFrame:
     path = F.regexp_extract(or_empty("url"), _URL, 2)
     key = F.concat_ws("\0", host, path, F.col("page_id").cast("string"), F.hex(F.hash("url")))
     parsed = pages.select("page_id", "url", key.alias("key"), parse("html").alias("parsed"))
-    paired = with_neighbours(parsed.select("page_id", "url", "key", "parsed.*"), "key", _COMPARED)
-    found = difference(F.struct(*_COMPARED), "roles", F.array("previous", "following"))
+    content = F.filter("parsed.lines", lambda _, place: F.col("parsed.roles")[place] != FURNITURE)
+    hashed = parsed.select("page_id", "url", "key", "parsed.*", F.xxhash64(content).alias("digest"))
+    paired = with_unlike_neighbours(hashed, "key", "digest", _COMPARED)
+    neighbours = F.array_compact(F.array("previous", "following"))
+    found = difference(F.struct(*_COMPARED), "roles", neighbours)
     compared = paired.withColumn("found", found)
     return compared.select("page_id", "url", "found.*", F.size("lines").alias("n_lines"))
 
