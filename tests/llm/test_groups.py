@@ -42,6 +42,16 @@ def test_neighbours_form_one_ring_across_all_ranges(spark, n_rows):
     assert sorted(found.collect()) == expected
 
 
+def test_the_plan_for_neighbours_does_not_grow_with_the_ranges(spark):
+    def plan(n_rows: int) -> str:
+        found = groups.with_neighbours(spark.range(n_rows), "id", ["id"])
+        return found._jdf.queryExecution().optimizedPlan().toString()
+
+    few, many = plan(100), plan(10_000)
+    assert len(many.splitlines()) == len(few.splitlines())
+    assert "range_cuts" not in many, "the cuts must not be copied into every row"
+
+
 @pytest.mark.parametrize("n_runs", [1, 40])
 def test_unlike_neighbours_are_found_across_any_number_of_ranges(spark, n_runs):
     draw = random.Random(0)

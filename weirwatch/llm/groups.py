@@ -149,10 +149,14 @@ def _with_ranges(rows: DataFrame, key: str) -> DataFrame:
     drawn = rows.select(key).where(F.xxhash64(key) % spacing == 0).distinct().limit(MAX_RANGES - 1)
     stored = cut_lineage(drawn.agg(F.sort_array(F.collect_list(key)).alias("cuts")))
     (n_cuts,) = stored.select(F.size("cuts")).first()
-    # A binary search, unrolled into one step for each bit of the range's number.
-    ranged = rows.withColumn("range", F.lit(0))
-    for bit in reversed(range(max(n_cuts, 1).bit_length())):
-        further = F.col("range") + 2**bit
-        is_beyond = F.get(stored.scalar(), further - 1) < F.col(key)
-        ranged = ranged.withColumn("range", F.when(is_beyond, further).otherwise(F.col("range")))
-    return ranged
+
+    def advance(reached: Column, step: Column) -> Column:
+        is_beyond = F.get("range_cuts", reached + step - 1) < F.col(key)
+        return F.when(is_beyond, reached + step).otherwise(reached)
+
+    # A binary search as one fold. With a column for each step, the planner would substitute the
+    # steps into each other, and need three times the memory for twice the ranges.
+    steps = F.lit([2**bit for bit in reversed(range(max(n_cuts, 1).bit_length()))])
+    found = F.coalesce(F.aggregate(steps, F.lit(0), advance), F.lit(0))
+    with_cuts = rows.withColumn("range_cuts", stored.scalar())
+    return with_cuts.withColumn("range", found).drop("range_cuts")
